@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,21 +14,33 @@ TIE_DECIMALS = 9
 _SCORE_CELLS = 1 << 17
 
 
+@dataclass(frozen=True)
 class PostingLists:
-    """For each term, the documents that hold it and its weight in them."""
+    """A sparse term-by-document matrix: term i has the ``columns`` and ``weights`` from ``starts[i]`` on."""
+
+    terms: pa.Array
+    idf: np.ndarray
+    starts: np.ndarray
+    columns: np.ndarray
+    weights: np.ndarray
+    # Later documents come first, because the first of equal scores wins.
+    doc_nos: np.ndarray
 
-    def __init__(self, postings: pa.Table) -> None:
+    @classmethod
+    def pack(cls, postings: pa.Table) -> PostingLists:
         terms = postings["term"].combine_chunks().dictionary_encode()
         term_ids = terms.indices.to_numpy()
-        by_term = np.argsort(term_ids, kind="stable")
-        doc_nos, columns = np.unique(postings["doc_no"].to_numpy(), return_inverse=True)
-        self.terms = terms.dictionary
-        self.starts = np.searchsorted(term_ids[by_term], np.arange(len(self.terms) + 1))
-        self.idf = postings["idf"].to_numpy()[by_term[self.starts[:-1]]]
-        self.weights = postings["weight"].to_numpy()[by_term]
-        # Later documents come first, because the first of equal scores wins.
-        self.doc_nos = doc_nos[::-1].copy()
-        self.columns = (len(doc_nos) - 1 - columns)[by_term]
+        by_term = np.argsort(term_ids)
+        starts = np.searchsorted(term_ids[by_term], np.arange(len(terms.dictionary) + 1))
+        doc_nos, places = np.unique(postings["doc_no"].to_numpy(), return_inverse=True)
+        return cls(
+            terms=terms.dictionary,
+            idf=postings["idf"].to_numpy()[by_term[starts[:-1]]],
+            starts=starts,
+            columns=(len(doc_nos) - 1 - places).astype(np.int32)[by_term],
+            weights=postings["weight"].to_numpy()[by_term],
+            doc_nos=doc_nos[::-1].copy(),
+        )
 
     def top_hits(self, queries: pa.ListArray, k: int) -> pa.ListArray:
         """For each list of terms, its up to ``k`` best documents with a score above 0."""

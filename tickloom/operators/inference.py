@@ -15,6 +15,8 @@ from tickloom.kernels.lstm import Network
 from tickloom.operators.joins import SALT, salt_hot_keys, task_count
 from tickloom.session import SHARD_WINDOWS, ship_with_tasks
 
+# Scoring this many windows costs far more than copying their model to one more task.
+_WINDOWS_PER_COPY = 1_024
 _NETWORK_INPUTS = ["units", "weights", "sequence"]
 
 
@@ -35,7 +37,7 @@ def forecast(windows: DataFrame, models: DataFrame, keys: Sequence[str], steps:
         windows.withColumn("sequence", F.col("sequence").cast("array<float>")),
         models.select(*keys, "units", "weights"),
         keys,
-        SHARD_WINDOWS.of(windows),
+        min(_WINDOWS_PER_COPY, SHARD_WINDOWS.of(windows)),
     )
     return (
         windows.unionByName(models, allowMissingColumns=True)

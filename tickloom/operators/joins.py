@@ -40,10 +40,9 @@ def _bytes_of(value: str, data_type: T.DataType) -> str:
     return "8L"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` and tell whether it is within the broadcast limit."""
-    size = table.alias("entry").selectExpr(f"sum({_bytes_of('entry', table.schema)})").first()[0]
-    return (size or 0) <= BROADCAST_BYTES.of(table)
+def measured_bytes(table: DataFrame) -> int:
+    """The size of the values in ``table``, counted by a job."""
+    return table.alias("entry").selectExpr(f"sum({_bytes_of('entry', table.schema)})").first()[0] or 0
 
 
 def task_count(rows: DataFrame) -> int:
@@ -99,7 +98,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.table = materialize(table)
         self.keys = list(keys)
-        self.is_broadcast = fits_broadcast(self.table)
+        self.is_broadcast = measured_bytes(self.table) <= BROADCAST_BYTES.of(table)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""

@@ -81,13 +81,12 @@ def _rank_blocks(values: DataFrame, cuts: Cuts, policy: DriftPolicy) -> DataFram
 
 
 def _edges_and_counts(groups: DataFrame, keys: Sequence[str], policy: DriftPolicy) -> DataFrame:
-    def entry_at(rank: str) -> str:
-        return f"filter(ranked, entry -> entry.past > {rank})[0]"
-
-    neighbours = f"""transform(array({", ".join(policy.fractional_ranks("n_baseline"))}), rank -> struct(
-        rank AS rank,
-        {entry_at("floor(rank)")} AS low,
-        {entry_at("least(floor(rank) + 1, n_baseline - 1)")} AS high))"""
+    ranks = f"""transform(array({", ".join(policy.fractional_ranks("n_baseline"))}), rank -> struct(
+        rank AS rank, floor(rank) AS low, least(floor(rank) + 1, n_baseline - 1) AS high))"""
+    neighbours = f"""transform({ranks}, at -> struct(
+        at.rank AS rank,
+        filter(ranked, entry -> entry.past > at.low)[0] AS low,
+        filter(ranked, entry -> entry.past > at.high)[0] AS high))"""
     edge = interpolate("pair.low.value", "pair.high.value", "pair.rank")
     points = f"""sort_array(array_distinct(transform({neighbours}, pair -> struct(
         {edge} AS edge,

@@ -12,11 +12,11 @@ from tickloom.functions.numeric import ColumnOrName, as_column
 from tickloom.functions.text import document_text, search_terms, tokenize
 from tickloom.functions.wording import CONTEXT_ENTRY, NO_CONTEXT, render
 from tickloom.kernels.scoring import PostingLists
-from tickloom.operators.joins import Lookup, fits_broadcast, join_lookup
+from tickloom.operators.joins import Lookup, join_lookup, measured_bytes, task_count
 from tickloom.operators.ordered import top_per_group
 from tickloom.operators.tfidf import TfidfIndex
-from tickloom.operators.topk import EXACT, Effort, top_documents
-from tickloom.session import materialize, ship_with_tasks
+from tickloom.operators.topk import EXACT, top_documents
+from tickloom.session import INDEX_BROADCAST_BYTES, materialize, ship_with_tasks
 
 TOP_K = 3
 
@@ -25,19 +25,20 @@ class Retriever:
     """Finds the ``k`` documents most similar to each text; of equal scores the later document wins.
 
     An index within the broadcast limit goes to every task, and the texts are not shuffled.
-    A larger one is searched with joins.
+    A larger one is searched with joins, exactly unless ``caution`` is lowered.
     """
 
-    def __init__(self, index: TfidfIndex, k: int = TOP_K, effort: Effort = EXACT) -> None:
+    def __init__(self, index: TfidfIndex, k: int = TOP_K, caution: float = EXACT) -> None:
         if k < 1:
             raise ValueError(f"At least one document must be retrieved, not {k}")
         self.index = index
         self.k = k
-        self.effort = effort
+        self.caution = caution
         self._postings = materialize(index.postings.select("doc_no", "term", "idf", "weight"))
         self._shared = None
-        if fits_broadcast(self._postings):
-            self._shared = self._postings.sparkSession.sparkContext.broadcast(self._postings.toArrow())
+        if measured_bytes(self._postings) <= INDEX_BROADCAST_BYTES.of(self._postings):
+            lists = PostingLists.pack(self._postings.toArrow())
+            self._shared = self._postings.sparkSession.sparkContext.broadcast(vars(lists))
 
     def with_hits(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
         """Add ``hits``, an array of (doc_no, score), best first; it is empty if no term is shared."""
@@ -76,7 +77,7 @@ class Retriever:
 
         @F.arrow_udf("array<struct<doc_no: bigint, score: double>>")
         def top_hits(terms: pa.Array) -> pa.Array:
-            return PostingLists(shared.value).top_hits(terms, k)
+            return PostingLists(**shared.value).top_hits(terms, k)
 
         tokenized = rows.withColumn("_tokens", tokenize(text))
         return tokenized.withColumn("hits", top_hits(search_terms("_tokens"))).drop("_tokens")
@@ -84,13 +85,14 @@ class Retriever:
     def _hits_by_joins(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
         # Each distinct text is searched once, however often it is asked.
         keyed = rows.withColumn("_text", as_column(text))
-        texts = materialize(keyed.select("_text").distinct().withColumn("query_id", F.monotonically_increasing_id()))
+        texts = keyed.select("_text").distinct().repartition(task_count(rows), "_text")
+        texts = materialize(texts.withColumn("query_id", F.monotonically_increasing_id()))
         # Copies of a document tie, so only the last k of them can ever be hits.
         copies = self.index.documents.select("doc_no", F.sha2(document_text(), 256).alias("digest"))
         contenders = top_per_group(copies, ["digest"], [F.desc("doc_no")], self.k)
         postings = self._postings.join(contenders, "doc_no", "left_semi")
 
-        best = top_documents(self.index.vectorize(texts, "query_id", "_text"), postings, self.k, self.effort)
+        best = top_documents(self.index.vectorize(texts, "query_id", "_text"), postings, self.k, self.caution)
         in_order = "sort_array(collect_list(struct(hit_rank, struct(doc_no, score) AS hit))).hit AS hits"
         hits = best.groupBy("query_id").agg(F.expr(in_order)).join(texts, "query_id").drop("query_id")
         found = join_lookup(keyed, hits, ["_text"], "left")

@@ -53,7 +53,8 @@ class TfidfIndex:
 
     def vectorize(self, queries: DataFrame, key: str, text: ColumnOrName) -> DataFrame:
         """The ``term_count`` and ``weight`` of each query's terms; those no document holds are dropped first."""
-        known = self.vocabulary.attach(count_terms(queries, key, text))
+        counts = count_terms(queries, key, text)
+        known = self.vocabulary.attach(counts if self.vocabulary.is_broadcast else materialize(counts))
         return unit_vectors(known, key).select(key, "term", "term_count", "weight")
 
     def score_all(self, query: str) -> DataFrame:

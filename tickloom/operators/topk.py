@@ -3,118 +3,183 @@
 Some terms occur in nearly every document, so a plain join on terms would pair every query
 with every document. This follows the threshold algorithm (Fagin, Lotem and Naor, 2001):
 
-1. Each term's postings are ranked by weight and grouped into tiers that double in size.
-2. The first tiers yield a few documents per query. The k-th best of their scores is a floor
-   that the true k-th best can't be below.
-3. A query reads further tiers only while a document it has not met could still come near its
-   floor. Of the documents it meets, those that can reach the floor are scored in full.
+1. Each term's postings are sorted by falling weight and cut into pages.
+2. A query reads the first page of each of its terms. The k-th best of these partial scores
+   is a floor that the true k-th best can't be below.
+3. It reads 1, 2, 4, ... pages of each term: the fewest after which no document that it has
+   not met can reach the floor.
+4. Of the documents it met, only those that could still reach the floor are scored in full.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.kernels.scoring import TIE_DECIMALS
-from tickloom.operators.joins import Lookup
+from tickloom.operators.joins import Lookup, join_lookup, task_count
 from tickloom.operators.ordered import position, scan, top_per_group
-from tickloom.session import materialize
+from tickloom.session import BLOCK_ROWS, materialize, ship_with_tasks
 
-# A tier is stored in pages of at most this many postings, so no join key holds a long list.
-PAGE_POSTINGS = 256
-# Bounds are compared with this much room, so that a document that ties after rounding survives.
-_TIE_MARGIN = 10.0 ** (1 - TIE_DECIMALS)
+PAGE_POSTINGS = 64
+# A page takes about as much memory as this many ordinary rows.
+_ROWS_PER_PAGE = 8
 
+# How much of its upper bound an unread weight is taken to be. All of it gives the exact result;
+# less reads and scores fewer documents, and misses a few of the best.
+EXACT = 1.0
+APPROXIMATE = 0.4
 
-@dataclass(frozen=True)
-class Effort:
-    """How far a search goes."""
+# Unmet documents are pushed this far below the floor; the room rules out most of those met.
+_UNMET_SHARE = 0.8
+# Floors are lowered by this much, so that a document that ties after rounding survives.
+_TIE_MARGIN = 10.0 ** (1 - TIE_DECIMALS)
 
-    # Reading stops once no unmet document can score above this multiple of the floor. Up to 1
-    # the result is exact, and a lower value leaves fewer documents to score in full.
-    unmet_bound: float
-    # If set, only this many times k of the documents met are scored in full.
-    shortlist: int | None = None
 
+def top_documents(queries: DataFrame, postings: DataFrame, k: int, caution: float = EXACT) -> DataFrame:
+    """Rows (query_id, doc_no, score, hit_rank), from (query_id, term, weight) and (doc_no, term, weight)."""
+    queries = materialize(queries.selectExpr("query_id", "term", "weight AS query_weight"))
+    asked = Lookup(queries.select("term").distinct().withColumn("term_id", F.monotonically_increasing_id()), ["term"])
+    postings = materialize(asked.attach(postings).select("term_id", "doc_no", "weight"))
+    pages = Lookup(_pages(postings, max(k, PAGE_POSTINGS)), ["term_id", "page"])
+    vectors = materialize(_query_vectors(queries, _term_bounds(pages.table, k).join(asked.table, "term_id")))
+
+    seeds = _meet(_first_look(vectors), pages)
+    met = materialize(_meet(_deep_look(vectors.join(_floors(seeds, k), "query_id"), caution), pages))
+    raised = _floors(met, k).join(vectors, "query_id")
+    raised = raised.selectExpr("query_id", "floor", "terms.term_id AS term_ids", "terms.query_weight AS query_weights")
+    contenders = materialize(join_lookup(met, raised, ["query_id"]).where("at_most >= floor"))
+    ranking = [F.round("score", TIE_DECIMALS).desc(), F.desc("doc_no")]
+    return top_per_group(_full_scores(contenders, postings), ["query_id"], ranking, k, "hit_rank")
+
+
+def _pages(postings: DataFrame, size: int) -> DataFrame:
+    ranked = scan(postings.withColumn("lightness", -F.col("weight")), ["term_id"], ["lightness", "doc_no"], rank=position())
+    return (
+        ranked.groupBy("term_id", F.expr(f"(rank - 1) div {size} AS page"))
+        .agg(F.expr("collect_list(struct(doc_no, weight)) AS entries"))
+        .selectExpr("term_id", "page", "entries.doc_no AS doc_nos", "entries.weight AS weights")
+    )
 
-EXACT = Effort(unmet_bound=0.6)
-APPROXIMATE = Effort(unmet_bound=1.2, shortlist=8)
 
+def _term_bounds(pages: DataFrame, k: int) -> DataFrame:
+    """Per term: ``n_pages``, its ``kth_weight``, and the highest weights beyond 1, 2, 4, ... pages."""
+    return pages.groupBy("term_id").agg(
+        F.expr("count(1) AS n_pages"),
+        F.expr(f"coalesce(max(get(sort_array(weights, false), {k - 1})) FILTER (WHERE page = 0), 0D) AS kth_weight"),
+        F.expr("sort_array(collect_list(array_max(weights)) FILTER (WHERE bit_count(page) = 1), false) AS ceilings"),
+    )
 
-def top_documents(queries: DataFrame, postings: DataFrame, k: int, effort: Effort = EXACT) -> DataFrame:
-    """Rows (query_id, doc_no, score, hit_rank), from (query_id, term, weight) and (doc_no, term, weight)."""
-    queries = materialize(queries.selectExpr("query_id", "term", "weight AS query_weight"))
-    asked = Lookup(queries.select("term").distinct(), ["term"])
-    weights = Lookup(asked.attach(postings.select("doc_no", "term", "weight"), "left_semi"), ["doc_no", "term"])
-    pages = Lookup(_pages(weights.table, k), ["term", "tier", "page"])
-
-    def best(candidates: DataFrame) -> DataFrame:
-        shared = weights.attach(candidates.select("query_id", "doc_no").join(queries, "query_id"))
-        scores = shared.groupBy("query_id", "doc_no").agg(F.expr("sum(query_weight * weight) AS score"))
-        ranking = [F.round("score", TIE_DECIMALS).desc(), F.desc("doc_no")]
-        return top_per_group(scores, ["query_id"], ranking, k, "hit_rank")
-
-    def shortlist(met: DataFrame, size: int) -> DataFrame:
-        return top_per_group(met, ["query_id"], [F.desc("partial"), F.desc("doc_no")], size)
-
-    first_tiers = queries.selectExpr("*", "0 AS tier", "0L AS page", "0D AS unread", "0D AS needed")
-    seeds = best(shortlist(_meet(first_tiers, pages), 2 * k))
-    floors = seeds.groupBy("query_id").agg(F.min("score").alias("floor"))
-    met = _meet(_reading_plan(queries.join(floors, "query_id"), pages.table, effort), pages)
-    promising = met.where("gain >= needed")
-    return best(shortlist(promising, effort.shortlist * k) if effort.shortlist else promising)
-
-
-def _pages(postings: DataFrame, k: int) -> DataFrame:
-    """Each term's postings by falling weight: k in tier 0, then twice as many in each next tier."""
-    ranked = scan(postings.withColumn("lightness", -F.col("weight")), ["term"], ["lightness", "doc_no"], rank=position())
+
+def _query_vectors(queries: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Per query: its ``terms``, and a score that k documents reach through one term alone."""
     return (
-        ranked.withColumn("tier", F.expr(f"length(bin((rank - 1) div {k} + 1)) - 1"))
-        .withColumn("page", F.expr(f"(rank - 1) div {max(PAGE_POSTINGS, k)}"))
-        .groupBy("term", "tier", "page")
-        .agg(F.expr("collect_list(struct(doc_no, weight)) AS entries"), F.expr("max(weight) AS ceiling"))
+        join_lookup(queries, bounds, ["term"])
+        .groupBy("query_id")
+        .agg(
+            F.expr("collect_list(struct(term_id, query_weight, n_pages, ceilings)) AS terms"),
+            F.expr("max(query_weight * kth_weight) AS assured"),
+        )
     )
 
 
-def _reading_plan(queries: DataFrame, pages: DataFrame, effort: Effort) -> DataFrame:
-    """One row per query and page that it must read.
+def _first_look(vectors: DataFrame) -> DataFrame:
+    """The reading plan for the first pages, which takes unread weights as 0."""
+    return vectors.selectExpr(
+        "query_id",
+        f"assured - {_TIE_MARGIN}D AS floor",
+        "0D AS unmet",
+        "1L AS n_parts",
+        "inline(terms)",
+        "0D AS unread",
+        "0L AS page",
+    )
 
-    ``unread`` is the highest weight in the term's unread tiers. A document with just those
-    weights falls short of the floor by ``needed``, which it must gain on the pages read.
+
+def _deep_look(vectors: DataFrame, caution: float) -> DataFrame:
+    """The plan with one row per query and page that it must read.
+
+    ``unread`` bounds a term's weight beyond these pages, and ``unmet`` is the score that a
+    document would have with all such weights.
     """
-    tiers = pages.groupBy("term", "tier").agg(
-        F.max("ceiling").alias("ceiling"), F.min("page").alias("first_page"), F.max("page").alias("last_page")
+    unmet_by_depth = f"""aggregate(terms, CAST(array() AS array<double>), (sums, term) -> zip_with(
+        sums, term.ceilings, (sum, ceiling) -> nvl(sum, 0D) + {caution}D * term.query_weight * nvl(ceiling, 0D)))"""
+    pages_read = "aggregate(terms, 0L, (n, term) -> n + least(term.n_pages, shiftleft(1L, depth)))"
+    planned = (
+        vectors.withColumn("unmet", F.expr(unmet_by_depth))
+        .withColumn("depth", F.expr(f"size(filter(unmet, score -> score >= {_UNMET_SHARE}D * floor))"))
+        .withColumns(
+            {
+                "unmet": F.expr("nvl(get(unmet, depth), 0D)"),
+                "n_parts": F.expr(f"ceil({pages_read} * {_ROWS_PER_PAGE} / {BLOCK_ROWS.of(vectors)})"),
+            }
+        )
     )
-    following = F.lead("ceiling", default=0.0).over(Window.partitionBy("term").orderBy("tier"))
-    ladder = Lookup(tiers.withColumn("next_ceiling", following), ["term"]).attach(queries).repartition("query_id")
-
-    # The best score of a document that is in none of the query's earlier tiers.
-    unmet = F.sum(F.expr("query_weight * ceiling")).over(Window.partitionBy("query_id", "tier"))
-    left_out = F.max(F.expr("if(is_read, 0D, unmet)")).over(Window.partitionBy("query_id"))
     return (
-        ladder.withColumn("unmet", unmet)
-        .withColumn("is_read", F.expr(f"tier = 0 OR unmet >= {effort.unmet_bound}D * floor - {_TIE_MARGIN}D"))
-        .withColumn("needed", F.col("floor") - left_out - _TIE_MARGIN)
-        .where("is_read")
-        .withColumn("unread", F.min("next_ceiling").over(Window.partitionBy("query_id", "term")))
-        .withColumn("page", F.explode(F.sequence("first_page", "last_page")))
-        .select("query_id", "term", "tier", "page", "query_weight", "unread", "needed")
+        materialize(planned)
+        .selectExpr("query_id", "floor", "unmet", "n_parts", "depth", "inline(terms)")
+        .withColumn("unread", F.expr(f"{caution}D * nvl(get(ceilings, depth), 0D)"))
+        .withColumn("page", F.expr("explode(sequence(0L, least(n_pages, shiftleft(1L, depth)) - 1))"))
     )
 
 
 def _meet(plan: DataFrame, pages: Lookup) -> DataFrame:
-    """Per query and document on its pages: the ``partial`` score, and its ``gain`` over unread weights."""
-    # Whole pages are shuffled to their queries; the pairs in them are summed where they unfold.
+    """The documents on a query's pages that can reach its floor, with their ``partial`` score and ``at_most``.
+
+    Pages travel whole to their queries, so the pairs in them are never shuffled. Only a query
+    with more postings than one task should hold is split into parts, by document.
+    """
+    ship_with_tasks()
+    pieces = """inline(if(n_parts = 1,
+        array(struct(0L AS part, doc_nos, weights)),
+        zip_with(doc_nos, weights, (doc_no, weight) -> struct(
+            pmod(xxhash64(doc_no), n_parts) AS part, array(doc_no) AS doc_nos, array(weight) AS weights))))"""
     return (
-        pages.attach(plan)
-        .repartition("query_id")
-        .selectExpr("query_id", "needed", "query_weight", "unread", "inline(entries)")
+        pages.attach(plan.drop("n_pages", "ceilings"))
+        .selectExpr("query_id", "floor", "unmet", "query_weight", "unread", pieces)
+        .repartition(task_count(plan), "query_id", "part")
+        .groupBy("query_id", "part", "floor", "unmet")
+        .agg(F.expr("collect_list(struct(query_weight, unread, doc_nos, weights)) AS pages"))
+        .mapInArrow(_sum_pages, "query_id bigint, doc_no bigint, partial double, at_most double")
+    )
+
+
+def _sum_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for queries in batches:
+        pages = queries["pages"].flatten()
+        page_of = pc.list_parent_indices(pages.field("doc_nos")).to_numpy()
+        query_weight, unread = (pages.field(name).to_numpy()[page_of] for name in ("query_weight", "unread"))
+        weight = pages.field("weights").flatten().to_numpy()
+        entries = {
+            "row": pc.list_parent_indices(queries["pages"]).to_numpy()[page_of],
+            "doc_no": pages.field("doc_nos").flatten(),
+            "partial": query_weight * weight,
+            "gain": query_weight * (weight - unread),
+        }
+        by_pair = pa.table(entries).group_by(["row", "doc_no"], use_threads=False)
+        for pairs in by_pair.aggregate([("partial", "sum"), ("gain", "sum")]).to_batches():
+            query = queries.select(["query_id", "floor", "unmet"]).take(pairs["row"])
+            at_most = pc.add(query["unmet"], pairs["gain_sum"])
+            met = {"query_id": query["query_id"], "doc_no": pairs["doc_no"], "partial": pairs["partial_sum"]}
+            yield pa.record_batch(met | {"at_most": at_most}).filter(pc.greater_equal(at_most, query["floor"]))
+
+
+def _floors(met: DataFrame, k: int) -> DataFrame:
+    """The k-th best partial score of each query. One that met fewer documents has met all there are."""
+    best = top_per_group(met, ["query_id"], [F.desc("partial")], k)
+    return best.groupBy("query_id").agg(F.expr(f"min(partial) - {_TIE_MARGIN}D AS floor"))
+
+
+def _full_scores(contenders: DataFrame, postings: DataFrame) -> DataFrame:
+    documents = postings.groupBy("doc_no").agg(F.expr("map_from_entries(collect_list(struct(term_id, weight))) AS vector"))
+    return (
+        Lookup(documents, ["doc_no"])
+        .attach(contenders)
+        .selectExpr("query_id", "doc_no", "vector", "query_weights", "posexplode(term_ids) AS (at, term_id)")
         .groupBy("query_id", "doc_no")
-        .agg(
-            F.expr("min(needed) AS needed"),
-            F.expr("sum(query_weight * weight) AS partial"),
-            F.expr("sum(query_weight * (weight - unread)) AS gain"),
-        )
+        .agg(F.expr("sum(query_weights[at] * vector[term_id]) AS score"))
     )

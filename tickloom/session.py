@@ -41,8 +41,10 @@ class Limit:
 # A group with more rows than this is spread over several tasks.
 BLOCK_ROWS = Limit("spark.tickloom.blockRows", 100_000)
 # A table is broadcast only if it was measured to be no larger than this.
-BROADCAST_BYTES = Limit("spark.tickloom.broadcastBytes", 32 * 1024 * 1024)
-# The most windows of one model that a task trains on or scores.
+BROADCAST_BYTES = Limit("spark.tickloom.broadcastBytes", 64 * 1024 * 1024)
+# The same for a search index, which packs to a third of its measured size.
+INDEX_BROADCAST_BYTES = Limit("spark.tickloom.indexBroadcastBytes", 192 * 1024 * 1024)
+# The most windows of one model that a task holds for training.
 SHARD_WINDOWS = Limit("spark.tickloom.shardWindows", 8_192)
 
 
