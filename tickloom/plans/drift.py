@@ -176,3 +176,17 @@ def approx_market_drift(spark: SparkSession, data_dir: str, *, cutoff: date = CU
     return with_psi(counted.join(now, "feature")).select(
         "feature", "n_baseline", "n_current", "deciles", "psi", "status"
     )
+
+
+JOBS = (
+    price_drift_report,
+    market_wide_drift,
+    baseline_quantile_edges,
+    drift_bucket_histogram,
+    monthly_return_drift,
+    drift_check_summaries,
+    sample_drift_report,
+    request_input_drift,
+    approx_quantile_edges,
+    approx_market_drift,
+)

@@ -147,3 +147,15 @@ def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     served = read_input(spark, data_dir, "forecast_log").select("forecast_id", *keys, "predicted", "actual")
     metrics = regression_metrics(served.distinct(), keys, "actual", "predicted", F.expr("count(1) AS n_served"))
     return metrics.selectExpr(*keys, "n_scored", "n_served - n_scored AS n_unscored", *METRICS)
+
+
+JOBS = (
+    validate_prediction_requests,
+    serve_prediction_requests,
+    predict_test_samples,
+    predict_with_shared_model,
+    compare_model_versions,
+    forecast_next_steps,
+    backtest_forecast_horizons,
+    forecast_error_metrics,
+)

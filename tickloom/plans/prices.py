@@ -172,3 +172,17 @@ def prepare_sample_tables(
     job = JobRun(env)
     _, samples = run_preparation(spark, data_dir, *environment_home(spark, output_dir, job), job)
     return samples.select("symbol", "sample_no", "dataset", "bar_time", "sequence", "target", "target_unscaled")
+
+
+JOBS = (
+    scan_configured_prices,
+    preprocess_price_series,
+    fit_minmax_scalers,
+    scale_with_train_range,
+    sliding_price_windows,
+    export_latest_windows,
+    scaler_mismatch_audit,
+    last_value_baseline_metrics,
+    series_readiness_report,
+    prepare_sample_tables,
+)

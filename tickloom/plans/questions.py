@@ -131,3 +131,18 @@ def golden_keyword_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("line_id", "posexplode(arrays_zip(expected_keywords, outcomes)) AS (at, pair)")
         .selectExpr("line_id", "at + 1 AS keyword_no", "pair.expected_keywords AS keyword", "pair.outcomes AS outcome")
     )
+
+
+JOBS = (
+    extract_question_numbers,
+    risk_from_text,
+    screen_questions,
+    screen_note_texts,
+    route_questions,
+    describe_model_configs,
+    agent_tool_traces,
+    answer_questions,
+    read_golden_set,
+    evaluate_golden_set,
+    golden_keyword_grounding,
+)

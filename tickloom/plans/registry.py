@@ -120,3 +120,13 @@ def model_version_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """For an audit: which version held the latest-model alias when each request arrived."""
     requests = read_input(spark, data_dir, "predict_requests").drop("body").distinct()
     return alias_as_of(materialize(requests), read_input(spark, data_dir, "model_runs"), "request_id", "received_at")
+
+
+JOBS = (
+    register_model_runs,
+    latest_model_versions,
+    validate_deployed_models,
+    model_lineage,
+    governance_tag_audit,
+    model_version_at_request,
+)

@@ -45,3 +45,13 @@ def yearly_riskiest_symbols(spark: SparkSession, data_dir: str, *, top: int = 10
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fall below a running peak, with its trough, its depth and whether it recovered."""
     return episodes(read_closes(spark, data_dir), CLOSES)
+
+
+JOBS = (
+    simple_returns,
+    running_drawdown,
+    series_risk_summary,
+    rolling_window_risk,
+    yearly_riskiest_symbols,
+    drawdown_episodes,
+)

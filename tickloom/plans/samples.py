@@ -96,3 +96,6 @@ def merge_sample_changes(spark: SparkSession, data_dir: str, *, output_dir: str
     merged = copy.replace(apply_changes(copy.read() if copy.exists() else None, pending, SAMPLE_KEYS, PAYLOAD))
     progress.upsert(newest_versions(history), by_key("symbol"))
     return merged
+
+
+JOBS = (load_sample_tables, validation_tail_split, fit_label_scalers, sample_change_feed, merge_sample_changes)

@@ -113,3 +113,17 @@ def article_citation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     report = index.documents.select("doc_no", "doc_id").join(usage, "doc_no", "left")
     return report.fillna(0, ["n_hits", "n_first", "n_symbols"])
+
+
+JOBS = (
+    note_term_counts,
+    build_tfidf_index,
+    upsert_tfidf_vocabulary,
+    question_term_vectors,
+    score_notes_for_query,
+    retrieve_top_articles,
+    retrieve_top_notes,
+    approx_retrieve_notes,
+    format_retrieval_context,
+    article_citation_report,
+)

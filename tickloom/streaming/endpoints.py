@@ -55,3 +55,6 @@ def stream_answers(
 
     questions = pace.read(spark, data_dir, "agent_questions").dropDuplicates(["question_id"])
     return run_stream(questions, store, answers, pace)
+
+
+JOBS = (stream_predictions, stream_answers)

@@ -125,3 +125,6 @@ def stream_next_bar_forecasts(
         forecasts.upsert(fresh.select("symbol", "version", "n_prices", "last_close", "forecast"), by_key("symbol"), label)
 
     return run_stream(closes(pace.read(spark, data_dir, "price_bars")), store, forecasts, pace)
+
+
+JOBS = (stream_price_drift, stream_series_risk, stream_next_bar_forecasts)

@@ -19,9 +19,15 @@ from tickloom.streaming.runner import Pace, run_stream
 _COUNTED_TOOLS = {"n_model_tool": DESCRIBE_MODEL, "n_risk_tool": ESTIMATE_RISK, "n_drift_tool": EXPLAIN_DRIFT}
 
 
-def _upsert_updates(figures: DataFrame, table: PeriodTable, keys: list[str], pace: Pace) -> DataFrame:
-    """Run a streaming aggregation, and store the groups that each batch changes."""
-    return run_stream(figures, lambda changed, label: table.upsert(materialize(changed), by_key(*keys), label), table, pace)
+def _upsert_updates(figures: DataFrame, keys: list[str], folder: str, name: str, pace: Pace) -> DataFrame:
+    """Run a streaming aggregation, and store the groups that each batch changes by the month of their last key."""
+    table = PeriodTable(figures.sparkSession, folder, name, "month_start")
+
+    def store(changed: DataFrame, label: str) -> None:
+        table.upsert(materialize(changed), by_key(*keys), label)
+
+    by_month = figures.withColumn("month_start", F.trunc(keys[-1], "month"))
+    return run_stream(by_month, store, table, pace).drop("month_start")
 
 
 def stream_forecast_errors(
@@ -35,8 +41,8 @@ def stream_forecast_errors(
         .selectExpr("forecast_id", "symbol", "trunc(due_date, 'week') AS week_start", "predicted", "actual")
         .dropDuplicates(["forecast_id"])
     )
-    table = PeriodTable(spark, output_folder(spark, output_dir), "weekly_forecast_errors", "week_start")
-    return _upsert_updates(regression_metrics(outcomes, keys, "actual", "predicted"), table, keys, pace)
+    weekly = regression_metrics(outcomes, keys, "actual", "predicted")
+    return _upsert_updates(weekly, keys, output_folder(spark, output_dir), "weekly_forecast_errors", pace)
 
 
 def stream_guardrail_counts(
@@ -60,7 +66,8 @@ def stream_guardrail_counts(
             F.count_if(accepted).alias("n_accepted"),
             *(F.count_if(accepted & F.col(name)).alias(name) for name in _COUNTED_TOOLS),
         )
-        .withColumn("month_start", F.trunc("asked_date", "month"))
     )
-    table = PeriodTable(spark, output_folder(spark, output_dir), "daily_guardrail_counts", "month_start")
-    return _upsert_updates(daily, table, ["asked_date"], pace).drop("month_start")
+    return _upsert_updates(daily, ["asked_date"], output_folder(spark, output_dir), "daily_guardrail_counts", pace)
+
+
+JOBS = (stream_forecast_errors, stream_guardrail_counts)
