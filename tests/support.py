@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.session import BLOCK_ROWS, BROADCAST_BYTES, SHARD_WINDOWS
+from tickloom.session import BLOCK_ROWS, BROADCAST_BYTES, INDEX_BROADCAST_BYTES, SHARD_WINDOWS
 from tickloom.sources.schemas import INPUT_SCHEMAS
 
 TIGHT_LIMITS = {
     BLOCK_ROWS.setting: "40",
     BROADCAST_BYTES.setting: "0",
+    INDEX_BROADCAST_BYTES.setting: "0",
     SHARD_WINDOWS.setting: "50",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
