@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.odd_rows import write_odd_tables
 from tests.support import TIGHT_LIMITS, settings
 from tickloom.session import CHECKPOINT_SETTING, build_session
 
@@ -18,8 +19,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # On inputs this small the optimizing compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },
@@ -38,6 +37,13 @@ def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def tight_limits(spark):
     """Limits so low that small inputs take the paths meant for huge and skewed ones."""

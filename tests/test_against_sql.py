@@ -108,5 +108,5 @@ def test_job_matches_its_sql(spark, small_dir, job):
 
 
 @each_job
-def test_job_matches_its_sql_when_groups_are_split_and_nothing_is_broadcast(spark, tiny_dir, tight_limits, job):
-    assert_matches_sql(spark, job, tiny_dir)
+def test_job_matches_its_sql_on_odd_rows_with_split_groups_and_no_broadcast(spark, odd_dir, tight_limits, job):
+    assert_matches_sql(spark, job, odd_dir)
