@@ -38,7 +38,8 @@ class Guardrails:
 
     def blocks(self, text: ColumnOrName) -> Column:
         """The check on answers: whether any pattern is found."""
-        return F.size(self.matches(text)) > 0
+        any_pattern = "|".join(f"(?:{pattern})" for pattern in self.patterns.values())
+        return as_column(text).rlike(_FLAGS + any_pattern) if any_pattern else F.lit(False)
 
     def reject_reason(self, question: ColumnOrName) -> Column:
         """The check on questions: ``blank``, ``too_long``, ``blocked``, or null if accepted."""

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.operators.joins import join_null_safe
-from tickloom.session import BLOCK_ROWS, estimated_bytes
+from tickloom.sizing import BLOCK_ROWS, input_bytes
 
 BLOCK = "_block"
 SAMPLES_PER_BLOCK = 16
 # Blocks grow rather than multiply beyond this, which bounds the sample and every table of blocks.
 MAX_CUTS = 100_000
 # An input no larger than a block of rows of this size is not worth a sampling job.
-_STORED_ROW_BYTES = 24
+_STORED_ROW_BYTES = 40
 
 
 def sort_key(order: Sequence[str]) -> Column:
@@ -68,9 +68,9 @@ class Cuts:
 def plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Choose cuts for the groups that exceed a block; ``None`` if no group does."""
     block_rows = BLOCK_ROWS.of(rows)
-    positions = rows.select(*keys, *order)
-    if estimated_bytes(positions) <= block_rows * _STORED_ROW_BYTES:
+    if input_bytes(rows) <= block_rows * _STORED_ROW_BYTES:
         return None
+    positions = rows.select(*keys, *order)
     per_block = min(SAMPLES_PER_BLOCK, block_rows)
     most_samples = MAX_CUTS * per_block
 

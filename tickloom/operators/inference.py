@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.kernels.lstm import Network
-from tickloom.operators.joins import SALT, salt_hot_keys, task_count
-from tickloom.session import SHARD_WINDOWS, ship_with_tasks
+from tickloom.operators.joins import SALT, salt_hot_keys
+from tickloom.session import ship_with_tasks
+from tickloom.sizing import SHARD_WINDOWS, task_count
 
 # Scoring this many windows costs far more than copying their model to one more task.
 _WINDOWS_PER_COPY = 1_024

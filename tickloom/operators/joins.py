@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import AtomicType
 
-from tickloom.session import BLOCK_ROWS, BROADCAST_BYTES, materialize, spark_broadcasts
+from tickloom.session import materialize
+from tickloom.sizing import BLOCK_ROWS, BROADCAST_BYTES, measured_bytes, spark_broadcasts, task_count
 
 SALT = "_salt"
 SAMPLES_PER_SALT = 16
@@ -25,32 +26,6 @@ def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return rows.join(table.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
 
 
-def _bytes_of(value: str, data_type: T.DataType) -> str:
-    """SQL for the bytes that a value takes in a row."""
-    if isinstance(data_type, (T.StringType, T.BinaryType)):
-        return f"8L + coalesce(octet_length({value}), 0)"
-    if isinstance(data_type, T.StructType):
-        return " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in data_type)
-    if isinstance(data_type, T.ArrayType):
-        each = _bytes_of("element", data_type.elementType)
-        return f"8L + coalesce(aggregate({value}, 0L, (total, element) -> total + {each}), 0)"
-    if isinstance(data_type, T.MapType):
-        entry = T.StructType().add("key", data_type.keyType).add("value", data_type.valueType)
-        return _bytes_of(f"map_entries({value})", T.ArrayType(entry))
-    return "8L"
-
-
-def measured_bytes(table: DataFrame) -> int:
-    """The size of the values in ``table``, counted by a job."""
-    return table.alias("entry").selectExpr(f"sum({_bytes_of('entry', table.schema)})").first()[0] or 0
-
-
-def task_count(rows: DataFrame) -> int:
-    """How many tasks to use for work that is heavy on the processor but small in bytes."""
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def salt_hot_keys(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_salt: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +55,7 @@ def salt_hot_keys(
 
     salts = F.coalesce("_salts", F.lit(1))
     # A retried task gives each row the same salt, whatever order its rows come in.
-    scalars = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
+    scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     row_salt = F.pmod(F.hash(F.spark_partition_id(), *scalars), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (

@@ -17,6 +17,7 @@ from tickloom.functions.numeric import ColumnOrName
 from tickloom.operators.blocks import BLOCK, Cuts, plan_cuts, sort_key
 from tickloom.operators.joins import join_null_safe
 from tickloom.session import materialize
+from tickloom.sizing import spread
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,7 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures:
     cuts = plan_cuts(rows, keys, order)
     if cuts is None:
         frames = Frames(keys, order)
-        return rows.withColumns({name: measure.in_block(frames) for name, measure in measures.items()})
+        return spread(rows, *keys).withColumns({name: measure.in_block(frames) for name, measure in measures.items()})
     if cuts.has_heavy_ties:
         # No cut can fall between copies until they are told apart, by an id that is stored.
         told_apart = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))

@@ -12,11 +12,12 @@ from tickloom.functions.numeric import ColumnOrName, as_column
 from tickloom.functions.text import document_text, search_terms, tokenize
 from tickloom.functions.wording import CONTEXT_ENTRY, NO_CONTEXT, render
 from tickloom.kernels.scoring import PostingLists
-from tickloom.operators.joins import Lookup, join_lookup, measured_bytes, task_count
+from tickloom.operators.joins import Lookup, join_lookup
 from tickloom.operators.ordered import top_per_group
 from tickloom.operators.tfidf import TfidfIndex
 from tickloom.operators.topk import EXACT, top_documents
-from tickloom.session import INDEX_BROADCAST_BYTES, materialize, ship_with_tasks
+from tickloom.session import materialize, ship_with_tasks
+from tickloom.sizing import INDEX_BROADCAST_BYTES, measured_bytes, task_count
 
 TOP_K = 3
 

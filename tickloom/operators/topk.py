@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.kernels.scoring import TIE_DECIMALS
-from tickloom.operators.joins import Lookup, join_lookup, task_count
+from tickloom.operators.joins import Lookup, join_lookup
 from tickloom.operators.ordered import position, scan, top_per_group
-from tickloom.session import BLOCK_ROWS, materialize, ship_with_tasks
+from tickloom.session import materialize, ship_with_tasks
+from tickloom.sizing import BLOCK_ROWS, task_count
 
 PAGE_POSTINGS = 64
 # A page takes about as much memory as this many ordinary rows.

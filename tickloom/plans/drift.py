@@ -19,6 +19,7 @@ from tickloom.operators.serving import parse_requests
 from tickloom.plans.prices import CLOSES, read_closes
 from tickloom.plans.samples import current_samples
 from tickloom.session import materialize, output_folder
+from tickloom.sizing import spread
 from tickloom.sources.inputs import read_input
 from tickloom.sources.schemas import PRICE_FIELDS
 from tickloom.sources.tables import SnapshotTable
@@ -114,7 +115,7 @@ def monthly_return_drift(spark: SparkSession, data_dir: str, *, cutoff: date = C
 
 def drift_check_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each submitted pair of price lists for drift, and word the result."""
-    checks = read_input(spark, data_dir, "drift_checks", spread=True)
+    checks = spread(read_input(spark, data_dir, "drift_checks"), "check_id")
     summary = render(DRIFT_SUMMARY, feature=F.lit(DEFAULT_TARGET), psi=four_decimals("psi"))
     return list_drift(checks, "reference_values", "current_values").select(
         "check_id", "psi", "status", F.when(F.col("psi").isNotNull(), summary).alias("summary")
@@ -139,7 +140,7 @@ def request_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the windows that callers send still look like each symbol's training data."""
     train = current_samples(spark, data_dir).where("dataset = 'train'").selectExpr("symbol", "target AS value")
     baseline = Baseline.of(materialize(train), ["symbol"])
-    requests = read_input(spark, data_dir, "predict_requests", spread=True).distinct()
+    requests = spread(read_input(spark, data_dir, "predict_requests"), "request_id").distinct()
     sent = parse_requests(requests).selectExpr("symbol", "explode(flatten(sequences)) AS value")
     return baseline.judge(baseline.count(sent)).select("symbol", "n_baseline", "n_current", *_VERDICT)
 

@@ -18,6 +18,7 @@ from tickloom.plans.prices import CLOSES, WINDOW, read_closes
 from tickloom.plans.registry import open_registry
 from tickloom.plans.samples import current_samples
 from tickloom.session import materialize, output_folder
+from tickloom.sizing import spread
 from tickloom.sources.inputs import read_input
 from tickloom.sources.tables import SnapshotTable
 
@@ -29,7 +30,7 @@ def _serving_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "predict_requests", spread=True).distinct()
+    return spread(read_input(spark, data_dir, "predict_requests"), "request_id").distinct()
 
 
 def price_ranges(samples: DataFrame) -> DataFrame:

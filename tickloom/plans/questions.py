@@ -15,6 +15,7 @@ from tickloom.operators.golden import ground_keywords, keyword_hit_rates, parse_
 from tickloom.operators.search import Retriever
 from tickloom.plans.search import article_index, read_questions
 from tickloom.session import materialize, output_folder
+from tickloom.sizing import spread
 from tickloom.sources.inputs import read_input
 from tickloom.sources.tables import SnapshotTable
 
@@ -54,7 +55,7 @@ def screen_questions(spark: SparkSession, data_dir: str, *, guardrails: Guardrai
 
 def screen_note_texts(spark: SparkSession, data_dir: str, *, guardrails: Guardrails = Guardrails()) -> DataFrame:
     """Find the notes that would get any answer quoting them rejected."""
-    notes = read_input(spark, data_dir, "market_notes", spread=True)
+    notes = spread(read_input(spark, data_dir, "market_notes"), "doc_no")
     screened = notes.withColumn("matched", guardrails.matches(render(CONTEXT_ENTRY)))
     return screened.selectExpr("doc_no", "doc_id", "size(matched) > 0 AS blocked", "matched")
 
@@ -94,7 +95,7 @@ def answer_questions(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
 
 def _golden_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "golden_lines", spread=True)
+    return spread(read_input(spark, data_dir, "golden_lines"), "line_id")
 
 
 def read_golden_set(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -106,11 +106,9 @@ def model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def governance_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every registered version for its required tags and for training data that still exists."""
     surviving = _train_rows(spark, data_dir).groupBy(_SNAPSHOT).count()
+    versions = read_input(spark, data_dir, "model_runs").where("version IS NOT NULL")
     return (
-        read_input(spark, data_dir, "model_runs")
-        .where("version IS NOT NULL")
-        .withColumn("missing_tags", missing_tags())
-        .join(surviving, _SNAPSHOT, "left")
+        join_lookup(versions.withColumn("missing_tags", missing_tags()), surviving, _SNAPSHOT, "left")
         .selectExpr("run_id", "symbol", "version", "missing_tags", "coalesce(count, 0) AS n_train_rows")
         .withColumn("compliant", F.expr("size(missing_tags) = 0 AND n_train_rows > 0"))
     )

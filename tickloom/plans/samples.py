@@ -17,6 +17,7 @@ from tickloom.operators.samples import (
     usable_samples,
 )
 from tickloom.session import materialize, output_folder
+from tickloom.sizing import spread
 from tickloom.sources.inputs import read_input
 from tickloom.sources.tables import SnapshotTable, by_key
 
@@ -25,8 +26,8 @@ PAYLOAD = ("dataset", "bar_time", "sequence", "target", "target_unscaled")
 
 
 def _decoded_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    newest = newest_versions(read_input(spark, data_dir, "stored_samples"))
-    return decode_samples(in_snapshots(read_input(spark, data_dir, "stored_samples", spread=True), newest))
+    stored = read_input(spark, data_dir, "stored_samples")
+    return decode_samples(spread(in_snapshots(stored, newest_versions(stored)), "sample_id"))
 
 
 def current_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tickloom.operators.search import TOP_K, Retriever
 from tickloom.operators.tfidf import TfidfIndex, count_terms
 from tickloom.operators.topk import APPROXIMATE
 from tickloom.session import output_folder
+from tickloom.sizing import spread
 from tickloom.sources.index import LiveVocabulary, save_index
 from tickloom.sources.inputs import read_input
 
@@ -23,7 +24,7 @@ FIRST_LOAD_END = date(2024, 7, 1)
 
 def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question once, however often a retry repeated it."""
-    return read_input(spark, data_dir, "agent_questions", spread=True).distinct()
+    return spread(read_input(spark, data_dir, "agent_questions"), "question_id").distinct()
 
 
 def article_index(spark: SparkSession, data_dir: str) -> TfidfIndex:
@@ -31,7 +32,7 @@ def article_index(spark: SparkSession, data_dir: str) -> TfidfIndex:
 
 
 def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "market_notes", spread=True)
+    return spread(read_input(spark, data_dir, "market_notes"), "doc_no")
 
 
 def note_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
-"""Session set-up, size limits and the shared folder for intermediate results."""
+"""Session set-up, and the shared folder for intermediate results."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every id they have seen, which outgrows the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,28 +26,6 @@ SESSION_DEFAULTS = {
 }
 
 
-@dataclass(frozen=True)
-class Limit:
-    """A size limit that a session setting can override."""
-
-    setting: str
-    default: int
-
-    def of(self, rows: DataFrame) -> int:
-        """The limit in the session that ``rows`` belongs to."""
-        return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
-
-
-# A group with more rows than this is spread over several tasks.
-BLOCK_ROWS = Limit("spark.tickloom.blockRows", 100_000)
-# A table is broadcast only if it was measured to be no larger than this.
-BROADCAST_BYTES = Limit("spark.tickloom.broadcastBytes", 64 * 1024 * 1024)
-# The same for a search index, which packs to a third of its measured size.
-INDEX_BROADCAST_BYTES = Limit("spark.tickloom.indexBroadcastBytes", 192 * 1024 * 1024)
-# The most windows of one model that a task holds for training.
-SHARD_WINDOWS = Limit("spark.tickloom.shardWindows", 8_192)
-
-
 def build_session(
     app_name: str = "tickloom", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
@@ -80,16 +58,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which it derives from file sizes without running a job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spark_broadcasts(rows: DataFrame) -> bool:
-    """Whether ``rows`` pass the size check under which Spark broadcasts a join side unasked."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def ship_with_tasks() -> None:
     """Send this package's code along with Python tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(tickloom)

@@ -11,17 +11,9 @@ from pyspark.sql import functions as F
 from tickloom.sources.schemas import INPUT_SCHEMAS
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
-
-    Use ``spread`` ahead of costly parsing: an input with fewer splits than there are cores
-    is then repartitioned by its id column. A large input is never shuffled for this.
-    """
-    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if spread and rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_input(

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. The first column of each identifies its rows."""
+"""Declared schemas of the input tables."""
 
 INPUT_SCHEMAS = {
     "price_bars": """
