@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.session import BLOCK_ROWS, BROADCAST_BYTES, INDEX_BROADCAST_BYTES, SHARD_WINDOWS
+from tickloom.sizing import BLOCK_ROWS, BROADCAST_BYTES, INDEX_BROADCAST_BYTES, SHARD_WINDOWS
 from tickloom.sources.schemas import INPUT_SCHEMAS
 
 TIGHT_LIMITS = {

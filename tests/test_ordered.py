@@ -12,7 +12,7 @@ from tickloom.operators import blocks, windows
 from tickloom.operators.blocks import BLOCK, plan_cuts
 from tickloom.operators.joins import SALT, Lookup, measured_bytes, salt_hot_keys
 from tickloom.operators.ordered import group_max, group_min, group_size, position, previous, running_max, scan
-from tickloom.session import BLOCK_ROWS, BROADCAST_BYTES
+from tickloom.sizing import BLOCK_ROWS, BROADCAST_BYTES
 
 SCHEMA = "key string, time int, id int, value double"
 
