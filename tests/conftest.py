@@ -55,3 +55,11 @@ def tight_limits(spark):
 def any_limits(spark, request):
     with settings(spark, request.param):
         yield
+
+
+@pytest.fixture(params=["given_rows", "odd_rows_with_tight_limits"])
+def data_dir(request) -> str:
+    if request.param == "given_rows":
+        return request.getfixturevalue("small_dir")
+    request.getfixturevalue("tight_limits")
+    return request.getfixturevalue("odd_dir")

@@ -40,7 +40,9 @@ def _price_bars() -> list[dict]:
 
 def _price_downloads() -> list[dict]:
     usual = [["Date", ""], ["Close", "WAVE"]]
-    spellings = [" 5. ", ".5", "-1e2", "+3", "1e999", "NaN", "inf", "12,5", "1_000", "1d", "0x1p3", "7\n", "\t7", "", None]
+    spellings = [" 5. ", ".5", "-1e2", "+3", "1e999", "NaN", "inf", "12,5", "1_000", "1d", "0x1p3"]
+    spellings += ["7\n", "\t7", "", None]
+    false_dates = ["2023-02-29", " 2024-01-01", "2024-1-1", "2024-01-01 24:00:00", "2024-01-01\n"]
     frames = [
         (usual, [["2023-11-02", spelling] for spelling in spellings]),
         (usual, [["2023-11-05 10:00:00", "2"], None, [], ["", "3"], [None, "4"], ["2023-11-03", "1"], ["2023-11-04"]]),
@@ -48,7 +50,7 @@ def _price_downloads() -> list[dict]:
         ([["Close", "A"], ["CLOSE", "B"], ["Date"]], [["1", "2", "junk"]]),
         ([["Close", "A"], ["Close"], ["Close"], ["Date"], ["Date"]], [["1", "2", "3", "2024-02-29", "junk"]]),
         ([["Date"], ["Preço", "Ã"], ["close"]], [["junk", "1", "2"]]),
-        *((usual, [[day, "x"]]) for day in ("2023-02-29", " 2024-01-01", "2024-1-1", "2024-01-01 24:00:00", "2024-01-01\n")),
+        *((usual, [[day, "x"]]) for day in false_dates),
         (usual, []),
         ([], [["1"]]),
     ]
@@ -80,14 +82,17 @@ def _stored_samples() -> list[dict]:
         row = dict(sample_id=no, symbol=symbol, data_version=version, sequence=json.dumps([0.1, no % 5 / 5, 1]))
         return row | label | dict(bar_time=LONG_AGO, update_timestamp_utc=WHEN + timedelta(version)) | changes
 
-    texts = [None, "", "[]", "[1, 2", "[NaN]", "[1, null]", '["1"]', "[1e39]", "[[1]]", "[1] x", "[1]]", "3", " [1,\n2E-1] "]
+    texts = [None, "", "[]", "[1, 2", "[NaN]", "[1, null]", '["1"]', "[1e39]", "[[1]]", "[1] x", "[1]]"]
+    texts += ["3", " [1,\n2E-1] ", "[1 2]", '[1, "a", 2]', "[1, true]", "[1, {}]", "[01]", "[+1]", "[.5]", "[1,,2]"]
     rows = [sample("WAVE", version, no) for version in (0, 2, 7) for no in range(2, 12) if (version, no) != (2, 3)]
     rows += [sample("WAVE", 0, 0), sample("WAVE", 2, 1, target=9.0), sample("WAVE", 7, 1)]
     rows += [sample("WAVE", 7, 20 + at, sequence=text) for at, text in enumerate(texts)]
     rows += [sample("WAVE", 7, 50, dataset="Train"), sample("WAVE", 7, 51, target=nan)]
     rows += [sample("FLAT", version, 100, target_unscaled=nan) for version in (1, 2)]
     rows += [sample("FLAT", version, no, target_unscaled=None) for version in (1, 2) for no in (101, 110)]
-    return [*rows, sample("ONE", 1, 200), sample("wave", 1, 310), sample("GONE", 1, 400), sample("GONE", 2, 400, sequence="")]
+    rows += [sample("GONE", 1, 400), sample("GONE", 2, 400, sequence="")]
+    rows += [sample("SIXTY", 1, no, sequence=json.dumps([no % 7 / 7] * 60)) for no in range(500, 510)]
+    return [*rows, sample("ONE", 1, 200), sample("wave", 1, 310)]
 
 
 def _model_runs() -> list[dict]:
@@ -106,15 +111,17 @@ def _model_runs() -> list[dict]:
         dict(symbol="ZERO", version=1, weights=[nan, *weights[1:]]),
         dict(symbol="ONE", version=1, weights=None),
         dict(symbol="SIGNS", version=1, units=0, weights=[1.0]),
-        dict(symbol="SIXTY", version=1, sequence_length=61),
+        dict(symbol="SIXTY", version=2, sequence_length=61),
+        dict(symbol="SIXTY", version=1, sequence_length=60),
+        dict(symbol="NEW", sequence_length=60, logged_at=WHEN, weights=[]),
     ]
     usual = dict(symbol="WAVE", status="READY", logged_at=LONG_AGO, data_version=7, sequence_length=3, units=1)
     return [usual | dict(run_id=no, weights=weights, params=[]) | change for no, change in enumerate(changes)]
 
 
 def _predict_requests() -> list[dict]:
-    lists = ["[[1,2e0,\n-0.5],[0,0,0]]", "[[1,2]]", "[[1],[1,2]]", "[[1],[]]", "[]", "[1]", "[null]", "[[null]]", '[["1"]]']
-    lists += ["[[1e39]]", "[[NaN]]", "[[true]]", "[[[1]]]", "null", '"[[1]]"']
+    lists = ["[[1,2e0,\n-0.5],[0,0,0]]", "[[1,2]]", "[[1],[1,2]]", "[[1],[]]", "[]", "[1]", "[null]", "[[null]]"]
+    lists += ['[["1"]]', "[[1e39]]", "[[NaN]]", "[[true]]", "[[[1]]]", "null", '"[[1]]"']
     good = '{"client": {"sequences": 1}, "sequences": [[0.1, 0.2, 0.3]]}'
     bodies = [f'{{"sequences": {text}}}' for text in lists]
     bodies += [good, good[:-1], good + "x", good + "]", f"{good},{good}", f"[{good}]", good.title(), "", None]
@@ -124,10 +131,11 @@ def _predict_requests() -> list[dict]:
 
 
 def _forecast_log() -> list[dict]:
-    outcomes = [[(0, 1), (10, 12), (20, 20), (30, 27)], [(0.1, 4)] * 3, [(0, 1), (0, 1)], [(None, 1), (1, nan), (inf, 1)]]
-    ids = count()
+    unscored = [(None, 1), (1, nan), (inf, 1)]
+    outcomes = [[(0, 1), (10, 12), (20, 20), (30, 27)], [(0.1, 4)] * 3, [(0, 1), (0, 1)], unscored]
+    ids, friday = count(), date(2023, 12, 29)
     rows = [
-        dict(forecast_id=next(ids), horizon=horizon, due_date=date(2023, 12, 29) + timedelta(horizon), actual=y, predicted=p)
+        dict(forecast_id=next(ids), horizon=horizon, due_date=friday + timedelta(horizon), actual=y, predicted=p)
         for horizon, pairs in enumerate(outcomes, 1)
         for y, p in pairs
     ]
@@ -137,7 +145,8 @@ def _forecast_log() -> list[dict]:
 def _drift_checks() -> list[dict]:
     teens = list(range(10, 20))
     pairs = [(teens, teens), (teens, list(range(30, 40))), (teens, [10, 19, nan, None]), ([5, 5], [9]), ([1], [1])]
-    pairs += [([0.0, -0.0, 1, 1, 1, inf], [0, 1]), (None, teens), (teens, None), ([], []), (teens, [nan]), ([nan], teens)]
+    pairs += [([0.0, -0.0, 1, 1, 1, inf], [0, 1]), (None, teens), (teens, None)]
+    pairs += [([], []), (teens, [nan]), ([nan], teens)]
     return [
         dict(check_id=no, requested_at=WHEN, reference_values=before, current_values=now)
         for no, (before, now) in enumerate(pairs)
@@ -156,7 +165,8 @@ def _kb_articles() -> list[dict]:
 def _market_notes() -> list[dict]:
     months = [8, 1, 1, 1, 2, 9, 3, 7]
     notes = [article | dict(added_at=datetime(2024, month, 1)) for article, month in zip(_kb_articles(), months)]
-    return [*notes, dict(doc_no=50, doc_id="api-key", added_at=WHEN), dict(doc_no=51, doc_id="b", title="de", added_at=WHEN)]
+    bare = [dict(doc_no=50, doc_id="api-key"), dict(doc_no=51, doc_id="b", title="de")]
+    return notes + [note | dict(added_at=WHEN) for note in bare]
 
 
 QUESTIONS = [
@@ -183,14 +193,14 @@ QUESTIONS = [
 
 def _agent_questions() -> list[dict]:
     calls = [("WAVE", text) for text in QUESTIONS] + [(symbol, QUESTIONS[0]) for symbol in (None, "Wave", "ZERO")]
-    rows = [dict(question_id=no, symbol=symbol, asked_at=WHEN, question=text) for no, (symbol, text) in enumerate(calls)]
-    return rows + rows[:3]
+    rows = [dict(question_id=no, symbol=symbol, question=text) for no, (symbol, text) in enumerate(calls)]
+    return [row | dict(asked_at=WHEN) for row in rows + rows[:3]]
 
 
 def _golden_lines() -> list[dict]:
     items = [(QUESTIONS[0], ["LIQUIDEZ", "qual", "warning", "", "ausente", "ausente"]), ("acesso", ["x"]), (" ", [])]
     items += [(42, []), (None, []), ("a", "b"), ("a", None), ("a", [None]), ("a", [1]), ("a", [["b"]]), (["a"], [])]
-    texts = [json.dumps({"expected_keywords": keywords, "extra": {}, "question": question}) for question, keywords in items]
+    texts = [json.dumps({"expected_keywords": wanted, "extra": {}, "question": text}) for text, wanted in items]
     texts += [texts[0], texts[0][:-1], texts[0] + "}", f"[{texts[0]}]", '{"question": "a"}', "", "null"]
     lines = [("WAVE", text) for text in texts] + [("UNKNOWN", texts[0]), ("FLAT", "")]
     return [dict(line_id=no, symbol=symbol, line_text=text) for no, (symbol, text) in enumerate(lines)]

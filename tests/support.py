@@ -20,10 +20,10 @@ from tickloom.sources.schemas import INPUT_SCHEMAS
 TIGHT_LIMITS = {
     BLOCK_ROWS.setting: "40",
     BROADCAST_BYTES.setting: "0",
-    INDEX_BROADCAST_BYTES.setting: "0",
     SHARD_WINDOWS.setting: "50",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+SEARCH_BY_JOINS = {INDEX_BROADCAST_BYTES.setting: "0"}
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import SEARCH_BY_JOINS, assert_same_rows, run_sql, settings
 from tickloom.plans import (
     downloads,
     downloads_sql,
@@ -108,5 +108,11 @@ def test_job_matches_its_sql(spark, small_dir, job):
 
 
 @each_job
-def test_job_matches_its_sql_on_odd_rows_with_split_groups_and_no_broadcast(spark, odd_dir, tight_limits, job):
+def test_job_matches_its_sql_on_odd_rows_with_split_groups_and_salted_joins(spark, odd_dir, tight_limits, job):
     assert_matches_sql(spark, job, odd_dir)
+
+
+@pytest.mark.parametrize("job", [search.retrieve_top_notes, questions.answer_questions], ids=lambda job: job.__name__)
+def test_job_matches_its_sql_on_odd_rows_when_the_index_is_not_broadcast(spark, odd_dir, tight_limits, job):
+    with settings(spark, SEARCH_BY_JOINS):
+        assert_matches_sql(spark, job, odd_dir)

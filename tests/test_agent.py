@@ -15,7 +15,7 @@ from tickloom.operators.agent import Agent
 from tickloom.operators.search import Retriever
 from tickloom.operators.tfidf import TfidfIndex
 from tickloom.plans.questions import evaluate_golden_set
-from tickloom.sources.inputs import read_input, scan_golden_file
+from tickloom.sources.inputs import read_input
 
 ARTICLES = [
     (1, "previsao", "O que a rede prevê", "A rede estima o próximo fechamento.", "rede.md"),
@@ -55,7 +55,8 @@ def test_a_question_without_known_words_gets_the_fallback_context(ask):
 
 def test_tools_guardrails_and_wording_can_be_replaced(ask):
     shout = Tool("shout", "Repeats the question loudly.", ("c++",), F.upper)
-    options = dict(tools=[RETRIEVE_CONTEXT, shout], guardrails=Guardrails({"private": "públicas"}), template="{outputs}")
+    guardrails = Guardrails({"private": "públicas"})
+    options = dict(tools=[RETRIEVE_CONTEXT, shout], guardrails=guardrails, template="{outputs}")
     assert ask("c++ token", **options).answer == f"{NO_CONTEXT} C++ TOKEN"
     assert ask("privacidade", **options).reject_reason == "blocked_answer"
 
@@ -74,7 +75,8 @@ def test_screening_reasons(spark):
 
 
 def test_numbers_must_stand_alone(spark):
-    numbers = {"[10, 11]": [10, 11], "10,5 (21)": [10.5, 21], "10,11,12": [], "10 12?": [10], "1_000 1d -.5": [1000, -0.5]}
+    numbers = {"[10, 11]": [10, 11], "10,5 (21)": [10.5, 21], "10,11,12": [], "10 12?": [10]}
+    numbers["1_000 1d -.5"] = [1000, -0.5]
     assert applied(spark, extract_numbers, list(numbers)) == list(numbers.values())
 
 
@@ -96,8 +98,7 @@ def test_four_decimals_take_halves_to_even(spark):
 
 def test_the_hit_rate_of_a_golden_file_pools_its_keywords(spark, odd_dir, tmp_path):
     items = [{"question": "juros", "expected_keywords": keywords} for keywords in (["LIQUIDEZ"], ["x1", "x2", "x3"])]
-    (tmp_path / "golden.jsonl").write_text("\n".join(map(json.dumps, items)))
-    lines = scan_golden_file(spark, str(tmp_path / "golden.jsonl"), "WAVE")
-    evaluate_golden_set(spark, odd_dir, golden_lines=lines, output_dir=str(tmp_path))
+    (tmp_path / "WAVE.jsonl").write_text("\n".join(map(json.dumps, items)))
+    evaluate_golden_set(spark, odd_dir, golden_files=str(tmp_path / "WAVE.jsonl"), output_dir=str(tmp_path))
     (rates,) = [json.loads(line) for part in tmp_path.rglob("part-*.json") for line in part.read_text().splitlines()]
-    assert rates["keyword_hit_rate"] == 0.25
+    assert (rates["symbol"], rates["keyword_hit_rate"]) == ("WAVE", 0.25)

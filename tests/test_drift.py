@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.support import keyed, records, run_sql
+from tests.support import keyed, run_sql
 from tickloom.functions.drift import DriftPolicy
 from tickloom.operators.drift import drift_report, list_drift
 from tickloom.operators.quantiles import baseline_profile
@@ -74,25 +74,26 @@ def test_edges_and_counts_equal_numpy_to_the_last_bit(spark, any_limits, buckets
         assert profiles[key]["baseline_counts"] == counts + [0] * (buckets - len(counts))
 
 
-def test_sketched_deciles_are_within_their_rank_error(spark, small_dir):
-    edges = keyed(drift.approx_quantile_edges(spark, small_dir), "symbol", "feature", "decile")
-    baselines = run_sql(f"WITH {FEATURES} SELECT symbol, feature, list(value) AS xs FROM before GROUP BY ALL", small_dir)
+def values_of(side: str, data_dir: str, *keys: str) -> dict:
+    sql = f"WITH {FEATURES} SELECT {', '.join(keys)}, list(value) AS xs FROM {side} GROUP BY ALL"
+    return {key: row["xs"] for key, row in keyed(run_sql(sql, data_dir), *keys).items()}
+
+
+def test_sketched_deciles_are_within_their_rank_error(spark, data_dir):
+    edges = keyed(drift.approx_quantile_edges(spark, data_dir), "symbol", "feature", "decile")
+    baselines = values_of("before", data_dir, "symbol", "feature")
     assert len(edges) == 11 * len(baselines)
-    for group in records(baselines):
-        rows = [edges[group["symbol"], group["feature"], decile] for decile in range(11)]
-        assert {row["n_baseline"] for row in rows} == {len(group["xs"])}
-        assert_near_deciles([row["edge"] for row in rows], group["xs"])
-
-
-def test_sketched_market_drift_counts_every_value(spark, small_dir):
-    before, now = (
-        keyed(run_sql(f"WITH {FEATURES} SELECT feature, list(value) AS xs FROM {side} GROUP BY ALL", small_dir), "feature")
-        for side in ("before", "now")
-    )
-    report = keyed(drift.approx_market_drift(spark, small_dir), "feature")
-    assert report.keys() == before.keys()
+    for group, values in baselines.items():
+        rows = [edges[*group, decile] for decile in range(11)]
+        assert {row["n_baseline"] for row in rows} == {len(values)}
+        assert_near_deciles([row["edge"] for row in rows], values)
+
+
+def test_sketched_market_drift_counts_every_value(spark, data_dir):
+    before, now = values_of("before", data_dir, "feature"), values_of("now", data_dir, "feature")
+    report = keyed(drift.approx_market_drift(spark, data_dir), "feature")
+    assert report.keys() == before.keys() & now.keys()
     for feature, row in report.items():
-        sides = before[feature]["xs"], now[feature]["xs"]
-        assert_near_deciles(row["deciles"], sides[0])
-        assert [row["n_baseline"], row["n_current"]] == list(map(len, sides))
-        assert row["psi"] == pytest.approx(plain_psi(*sides, sorted(set(row["deciles"]))))
+        assert_near_deciles(row["deciles"], before[feature])
+        assert (row["n_baseline"], row["n_current"]) == (len(before[feature]), len(now[feature]))
+        assert row["psi"] == pytest.approx(plain_psi(before[feature], now[feature], sorted(set(row["deciles"]))))

@@ -3,11 +3,12 @@
 import json
 
 import numpy as np
-import pytest
 
 from tests import plain_models as plain
 from tests.plain_models import column
-from tests.support import assert_same_rows, input_table, keyed, run_sql
+from tests.support import assert_same_rows, input_table, keyed, run_sql, settings
+from tests.test_kernels import random_weights
+from tickloom.operators.inference import forecast
 from tickloom.plans import forecasts
 from tickloom.plans.forecasts_sql import VALIDATE_PREDICTION_REQUESTS
 from tickloom.sources.tables import SnapshotTable
@@ -16,8 +17,6 @@ from tickloom.streaming.market import stream_next_bar_forecasts
 
 SINGLE_PRECISION = 1e-5
 
-pytestmark = pytest.mark.usefixtures("any_limits")
-
 
 def expected_responses(data_dir) -> list[dict]:
     models = plain.serving_runs(data_dir)
@@ -35,9 +34,9 @@ def expected_responses(data_dir) -> list[dict]:
 
 def expected_streamed_predictions(data_dir) -> list[dict]:
     return [
-        dict(request_id=row["request_id"], sequence_no=no, symbol=row["symbol"], version=row["version"], prediction=value)
+        dict(request_id=row["request_id"], sequence_no=no, symbol=row["symbol"], version=row["version"], prediction=p)
         for row in expected_responses(data_dir)
-        for no, value in enumerate(row["predictions"] or [], 1)
+        for no, p in enumerate(row["predictions"] or [], 1)
     ]
 
 
@@ -62,9 +61,9 @@ def expected_next_bar_forecasts(data_dir) -> list[dict]:
     ]
 
 
-def test_requests_are_answered_or_quarantined(spark, small_dir, tmp_path):
-    expected = expected_responses(small_dir)
-    responses = forecasts.serve_prediction_requests(spark, small_dir, output_dir=str(tmp_path))
+def test_requests_are_answered_or_quarantined(spark, data_dir, tmp_path):
+    expected = expected_responses(data_dir)
+    responses = forecasts.serve_prediction_requests(spark, data_dir, output_dir=str(tmp_path))
     assert_same_rows(responses, expected, SINGLE_PRECISION)
     quarantined = keyed(SnapshotTable(spark, str(tmp_path), "rejected_requests").read(), "request_id")
     assert {request_id: row["reject_reason"] for request_id, row in quarantined.items()} == {
@@ -72,13 +71,13 @@ def test_requests_are_answered_or_quarantined(spark, small_dir, tmp_path):
     }
 
 
-def test_streamed_requests_get_one_prediction_per_sequence(spark, small_dir):
-    assert_same_rows(stream_predictions(spark, small_dir), expected_streamed_predictions(small_dir), SINGLE_PRECISION)
+def test_streamed_requests_get_one_prediction_per_sequence(spark, data_dir):
+    assert_same_rows(stream_predictions(spark, data_dir), expected_streamed_predictions(data_dir), SINGLE_PRECISION)
 
 
-def test_test_samples_are_predicted_by_their_own_model(spark, small_dir):
-    samples, expected = plain.loaded_samples(small_dir), []
-    for symbol, run in plain.serving_runs(small_dir).items():
+def test_test_samples_are_predicted_by_their_own_model(spark, data_dir):
+    samples, expected = plain.loaded_samples(data_dir), []
+    for symbol, run in plain.serving_runs(data_dir).items():
         for sample in plain.pick(samples[symbol], "test", run["sequence_length"]):
             output = plain.recursive_outputs(run, [sample["sequence"]], 1).item()
             price = plain.to_prices(output, column(samples[symbol], "target_unscaled"))
@@ -91,24 +90,24 @@ def test_test_samples_are_predicted_by_their_own_model(spark, small_dir):
                     predicted_price=None if np.isnan(price) else price,
                 )
             )
-    assert_same_rows(forecasts.predict_test_samples(spark, small_dir), expected, SINGLE_PRECISION)
+    assert_same_rows(forecasts.predict_test_samples(spark, data_dir), expected, SINGLE_PRECISION)
 
 
-def test_one_shared_model_scores_all_symbols(spark, small_dir):
-    runs = input_table(small_dir, "model_runs").to_pylist()
+def test_one_shared_model_scores_all_symbols(spark, data_dir):
+    runs = input_table(data_dir, "model_runs").to_pylist()
     usable = [run for run in runs if run["status"] == "READY" and run["sequence_length"] == 60 and plain.loads(run)]
     run = max(usable, key=lambda run: (run["logged_at"], run["run_id"]))
-    samples = [s for group in plain.loaded_samples(small_dir).values() for s in group if len(s["sequence"]) == 60]
+    samples = [s for group in plain.loaded_samples(data_dir).values() for s in group if len(s["sequence"]) == 60]
     outputs = plain.network_outputs(run["weights"], run["units"], column(samples, "sequence"))
     expected = [
-        dict(symbol=s["symbol"], sample_id=s["sample_id"], dataset=s["dataset"], run_id=run["run_id"], prediction=output)
-        for s, output in zip(samples, outputs)
+        dict(symbol=s["symbol"], sample_id=s["sample_id"], dataset=s["dataset"], run_id=run["run_id"], prediction=p)
+        for s, p in zip(samples, outputs)
     ]
-    assert_same_rows(forecasts.predict_with_shared_model(spark, small_dir), expected, SINGLE_PRECISION)
+    assert_same_rows(forecasts.predict_with_shared_model(spark, data_dir), expected, SINGLE_PRECISION)
 
 
-def test_every_ready_version_is_scored(spark, small_dir):
-    samples, latest = plain.loaded_samples(small_dir), plain.latest_runs(small_dir)
+def test_every_ready_version_is_scored(spark, data_dir):
+    samples, latest = plain.loaded_samples(data_dir), plain.latest_runs(data_dir)
     expected = [
         dict(
             run_id=run["run_id"],
@@ -117,13 +116,13 @@ def test_every_ready_version_is_scored(spark, small_dir):
             is_latest=latest[run["symbol"]]["run_id"] == run["run_id"],
             **scores,
         )
-        for run in plain.ready_runs(small_dir)
+        for run in plain.ready_runs(data_dir)
         if plain.loads(run) and (scores := plain.scores_on_test(run, samples[run["symbol"]]))
     ]
-    assert_same_rows(forecasts.compare_model_versions(spark, small_dir), expected, SINGLE_PRECISION)
+    assert_same_rows(forecasts.compare_model_versions(spark, data_dir), expected, SINGLE_PRECISION)
 
 
-def test_forecasts_feed_on_their_own_output(spark, small_dir):
+def test_forecasts_feed_on_their_own_output(spark, data_dir):
     expected = [
         dict(
             symbol=run["symbol"],
@@ -132,25 +131,26 @@ def test_forecasts_feed_on_their_own_output(spark, small_dir):
             scaled_forecast=scaled,
             forecast=plain.to_prices(scaled, closes),
         )
-        for run, closes, outputs in expected_forecasts(small_dir, 5)
+        for run, closes, outputs in expected_forecasts(data_dir, 5)
         for step, scaled in enumerate(outputs, 1)
     ]
-    assert_same_rows(forecasts.forecast_next_steps(spark, small_dir), expected, SINGLE_PRECISION)
+    assert_same_rows(forecasts.forecast_next_steps(spark, data_dir), expected, SINGLE_PRECISION)
 
 
-def test_streamed_forecast_follows_the_last_bars(spark, small_dir):
-    forecast = stream_next_bar_forecasts(spark, small_dir)
-    assert_same_rows(forecast, expected_next_bar_forecasts(small_dir), SINGLE_PRECISION)
+def test_streamed_forecast_follows_the_last_bars(spark, data_dir):
+    forecast = stream_next_bar_forecasts(spark, data_dir)
+    assert_same_rows(forecast, expected_next_bar_forecasts(data_dir), SINGLE_PRECISION)
 
 
-def test_backtest_compares_each_step_with_a_later_sample(spark, small_dir):
-    samples, expected = plain.loaded_samples(small_dir), []
-    for symbol, run in plain.serving_runs(small_dir).items():
+def test_backtest_compares_each_step_with_a_later_sample(spark, data_dir):
+    samples, expected = plain.loaded_samples(data_dir), []
+    for symbol, run in plain.serving_runs(data_dir).items():
         test = [sample for sample in samples[symbol] if sample["dataset"] == "test"]
         origins = [at for at, sample in enumerate(test) if len(sample["sequence"]) == run["sequence_length"]]
         outputs = plain.recursive_outputs(run, [test[at]["sequence"] for at in origins], 5) if origins else []
         for ahead in range(5):
-            pairs = [(test[at + ahead]["target"], row[ahead]) for at, row in zip(origins, outputs) if at + ahead < len(test)]
+            later = column(test, "target")[ahead:]
+            pairs = [(later[at], row[ahead]) for at, row in zip(origins, outputs) if at < len(later)]
             if pairs:
                 errors = plain.error_metrics(*np.array(pairs).T)
                 expected.append(
@@ -163,4 +163,24 @@ def test_backtest_compares_each_step_with_a_later_sample(spark, small_dir):
                         rmse=errors["rmse"],
                     )
                 )
-    assert_same_rows(forecasts.backtest_forecast_horizons(spark, small_dir), expected, SINGLE_PRECISION)
+    assert_same_rows(forecasts.backtest_forecast_horizons(spark, data_dir), expected, SINGLE_PRECISION)
+
+
+def test_windows_keep_their_model_across_tasks_and_arrow_batches(spark, tight_limits):
+    draw = np.random.default_rng(4)
+    runs = {f"m{units}": dict(units=units, weights=random_weights(units).tolist()) for units in range(1, 13)}
+    names = ["m3"] * 600 + ["m1"] + [f"m{units}" for units in range(5, 13)] * 9
+    windows = [(no, name, draw.random(runs[name]["units"]).tolist()) for no, name in enumerate(names)]
+    models = [(name, run["units"], run["weights"]) for name, run in runs.items()]
+    expected = [
+        dict(no=no, name=name, forecasts=plain.recursive_outputs(runs[name], [window], 2)[0].tolist())
+        for no, name, window in windows
+    ]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        scored = forecast(
+            spark.createDataFrame(windows, "no int, name string, sequence array<double>"),
+            spark.createDataFrame(models, "name string, units int, weights array<float>"),
+            ["name"],
+            steps=2,
+        )
+        assert_same_rows(scored, expected, SINGLE_PRECISION)

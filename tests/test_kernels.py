@@ -48,8 +48,8 @@ def test_the_gradient_matches_finite_differences():
     def loss_and_gradient(at):
         return Network(at, 3).loss_and_gradient(windows, targets, 0.2, np.random.default_rng(7))
 
-    nudges = 1e-6 * np.eye(len(weights))
-    slopes = [(loss_and_gradient(weights + nudge)[0] - loss_and_gradient(weights - nudge)[0]) / 2e-6 for nudge in nudges]
+    steps = 1e-6 * np.eye(len(weights))
+    slopes = [(loss_and_gradient(weights + step)[0] - loss_and_gradient(weights - step)[0]) / 2e-6 for step in steps]
     np.testing.assert_allclose(loss_and_gradient(weights)[1], slopes, atol=1e-8)
 
 

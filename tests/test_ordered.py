@@ -70,7 +70,8 @@ def test_scan_of_no_rows(spark, any_limits):
 
 
 def test_a_hot_group_is_cut_into_blocks_near_the_limit(spark):
-    frame = spark.range(60_000).selectExpr("if(id < 20000, -1, id div 50) AS key", "if(id < 9000, NULL, id) AS time", "id")
+    columns = "if(id < 20000, -1, id div 50) AS key", "if(id < 9000, NULL, id) AS time", "id"
+    frame = spark.range(60_000).selectExpr(*columns)
     with settings(spark, {BLOCK_ROWS.setting: "1000"}):
         cuts = plan_cuts(frame, ["key"], ["time", "id"])
     sizes = records(cuts.locate(frame, "inner").groupBy("key", BLOCK).count())
@@ -108,7 +109,8 @@ def test_a_window_needs_a_value(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, tight_limits, how):
     rows = spark.createDataFrame(skewed_rows(100), SCHEMA)
-    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold3", 3), ("absent", 4), (None, 5)], "key string, tag int")
+    entries = [("hot", 1), ("hot", 2), ("cold3", 3), ("absent", 4), (None, 5)]
+    table = spark.createDataFrame(entries, "key string, tag int")
     lookup = Lookup(table, ["key"])
     assert not lookup.is_broadcast
     assert_same_rows(lookup.attach(rows, how), rows.join(table, "key", how))

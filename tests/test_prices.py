@@ -22,8 +22,8 @@ from tickloom.sources.tables import AppendTable
 
 def test_a_single_downloaded_series_goes_from_nested_headers_to_windows(spark):
     days = [("2024-01-03", "30"), ("2024-01-01", "10"), ("2024-01-05", "abc"), ("2024-01-02", "20"), (None, "15")]
-    nested = spark.createDataFrame([(day, (close,)) for day, close in days], "Date string, Close struct<`AB.C`: string>")
-    flat = flatten_columns(nested)
+    nested = "Date string, Close struct<`AB.C`: string>"
+    flat = flatten_columns(spark.createDataFrame([(day, (close,)) for day, close in days], nested))
     assert flat.columns == ["Date", "Close_AB.C"]
     scaled = scale_series(clean_series(select_target(flat)), Series((), ("Date",), "Close"))
     assert_same_rows(
@@ -84,9 +84,9 @@ def test_downloads_can_arrive_in_any_order_and_be_merged_again(spark, tiny_dir,
         history = downloads.upsert_price_history(spark, data_dir, output_dir=output_dir)
     assert_same_rows(ingested, run_sql(downloads_sql.INGEST_PRICE_DOWNLOADS, tiny_dir))
     assert_same_rows(history, run_sql(downloads_sql.UPSERT_PRICE_HISTORY, tiny_dir))
-    broken = f"SELECT download_id, status AS reason FROM ({downloads_sql.VALIDATE_PRICE_DOWNLOADS}) WHERE status != 'ok'"
+    reasons = f"SELECT download_id, status AS reason FROM ({downloads_sql.VALIDATE_PRICE_DOWNLOADS})"
     quarantined = AppendTable(spark, output_dir, "rejected_downloads").read()
-    assert_same_rows(quarantined.select("download_id", "reason"), run_sql(broken, tiny_dir))
+    assert_same_rows(quarantined.select("download_id", "reason"), run_sql(f"{reasons} WHERE status != 'ok'", tiny_dir))
 
 
 def test_known_risk_figures(spark):

@@ -4,16 +4,14 @@ import random
 
 import pytest
 
-from tests.support import assert_same_rows, keyed, records, run_sql, settings
+from tests.support import SEARCH_BY_JOINS, assert_same_rows, keyed, records, run_sql, settings
 from tickloom.operators import topk
 from tickloom.operators.search import Retriever
 from tickloom.operators.tfidf import TfidfIndex
 from tickloom.plans import search, search_sql
-from tickloom.sizing import BLOCK_ROWS, INDEX_BROADCAST_BYTES
+from tickloom.sizing import BLOCK_ROWS
 from tickloom.sources.index import load_index, save_index
 
-BY_JOINS = {INDEX_BROADCAST_BYTES.setting: "0"}
-
 
 def corpus(spark, *texts: str):
     return spark.createDataFrame([(no, "", text) for no, text in enumerate(texts)], ["doc_no", "title", "content"])
@@ -47,13 +45,13 @@ def test_pruned_search_equals_scoring_every_document(spark, monkeypatch, k, bloc
     index = TfidfIndex.build(corpus(spark, *[copied] * 200, *tying, *(text(30) for _ in range(400))))
     questions = ["w1", copied, "only3 w1", *(text(8) for _ in range(150))]
     expected = records(hits(index, k, *questions))
-    with settings(spark, BY_JOINS | {BLOCK_ROWS.setting: str(block_rows)}):
+    with settings(spark, SEARCH_BY_JOINS | {BLOCK_ROWS.setting: str(block_rows)}):
         assert_same_rows(hits(index, k, *questions), expected)
 
 
 def test_approximate_search_finds_nine_in_ten_of_the_best_notes(spark, small_dir, monkeypatch):
     monkeypatch.setattr(topk, "PAGE_POSTINGS", 4)
-    with settings(spark, BY_JOINS):
+    with settings(spark, SEARCH_BY_JOINS):
         found = keyed(search.approx_retrieve_notes(spark, small_dir), "question_id", "doc_no")
     scores = keyed(search.retrieve_top_notes(spark, small_dir, k=200), "question_id", "doc_no")
     best = records(run_sql(f"{search_sql.RETRIEVE_TOP_NOTES} ORDER BY hit_rank", small_dir))

@@ -3,7 +3,6 @@
 import math
 from datetime import date, datetime, timedelta
 
-import numpy as np
 import pytest
 
 from tests import plain_models as plain
@@ -53,7 +52,8 @@ def test_preparation_publishes_both_tables_and_records_skipped_configs(spark, da
         assert_same_rows(table.select(*result[0]), [row for row in result if row["dataset"] == dataset])
         assert table.where("update_timestamp_utc IS NULL").isEmpty()
         assert table.where("symbol = 'FLAT'").select("data_min", "data_max").distinct().collect() == [(7.0, 7.0)]
-    statuses = dict(SnapshotTable(spark, str(tmp_path / "acc"), "config_status").read().select("symbol", "status").collect())
+    assessed = SnapshotTable(spark, str(tmp_path / "acc"), "config_status").read()
+    statuses = dict(assessed.select("symbol", "status").collect())
     skipped = {"ALL": "empty_split", "NONE": "too_short", "ZERO": "bad_config", "ADJ": "no_target"}
     assert statuses == skipped | dict.fromkeys(["WAVE", "FLAT", "TINY"], "ready")
 
@@ -93,7 +93,7 @@ def test_a_stopped_workflow_resumes_and_deploys_each_model_once(spark, data_dir,
         run("week-1")
     result = run("week-1")
 
-    assert {symbol: (row["status"], row["version"], row["n_train"], row["n_test"]) for symbol, row in result.items()} == {
+    assert {key: (row["status"], row["version"], row["n_train"], row["n_test"]) for key, row in result.items()} == {
         "WAVE": ("deployed", 5, 232, 58),
         "FLAT": ("deployed", 1, 24, 6),
         "TINY": ("too_few_samples", None, None, None),

@@ -52,6 +52,8 @@ _OPTIONS = {
     "top": {"type": int},
     "k": {"type": int, "help": "documents per question"},
     "query": {},
+    "golden_files": {"help": "a <symbol>.jsonl file, or a folder of them"},
+    "configs_path": {"help": "a Parquet table of configs"},
 }
 
 

@@ -16,6 +16,10 @@ from tickloom.operators.search import Retriever
 ANSWER_COLUMNS = ("reject_reason", "answer", "tools_used", "trace", "sources")
 
 
+def _step(tool: Tool, question: Column) -> Column:
+    return F.struct(F.lit(tool.name).alias("tool"), tool.run(question).alias("output"))
+
+
 def trace_lines(step: Column) -> dict[str, Column]:
     """The three lines that record one step."""
     return {
@@ -44,13 +48,11 @@ class Agent:
 
     def run_tools(self, questions: DataFrame) -> DataFrame:
         """Add ``reject_reason`` or, for accepted questions, ``steps`` (tool, output) and ``sources``."""
-        reason = F.coalesce(self.guardrails.reject_reason("question"), F.expr("if(description IS NULL, 'no_config', NULL)"))
+        no_config = F.expr("if(description IS NULL, 'no_config', NULL)")
+        reason = F.coalesce(self.guardrails.reject_reason("question"), no_config)
         screened = self._descriptions.attach(questions, "left").withColumn("reject_reason", reason)
         accepted, question = F.expr("reject_reason IS NULL"), F.col("question")
-        steps = [
-            F.when(tool.is_called_by(question), F.struct(F.lit(tool.name).alias("tool"), tool.run(question).alias("output")))
-            for tool in self.tools
-        ]
+        steps = [F.when(tool.is_called_by(question), _step(tool, question)) for tool in self.tools]
         return self.retriever.with_context(screened, F.when(accepted, question)).select(
             *questions.columns,
             "reject_reason",

@@ -59,9 +59,10 @@ def top_documents(queries: DataFrame, postings: DataFrame, k: int, caution: floa
 
 
 def _pages(postings: DataFrame, size: int) -> DataFrame:
-    ranked = scan(postings.withColumn("lightness", -F.col("weight")), ["term_id"], ["lightness", "doc_no"], rank=position())
+    negated = postings.withColumn("lightness", -F.col("weight"))
     return (
-        ranked.groupBy("term_id", F.expr(f"(rank - 1) div {size} AS page"))
+        scan(negated, ["term_id"], ["lightness", "doc_no"], rank=position())
+        .groupBy("term_id", F.expr(f"(rank - 1) div {size} AS page"))
         .agg(F.expr("collect_list(struct(doc_no, weight)) AS entries"))
         .selectExpr("term_id", "page", "entries.doc_no AS doc_nos", "entries.weight AS weights")
     )
@@ -176,9 +177,10 @@ def _floors(met: DataFrame, k: int) -> DataFrame:
 
 
 def _full_scores(contenders: DataFrame, postings: DataFrame) -> DataFrame:
-    documents = postings.groupBy("doc_no").agg(F.expr("map_from_entries(collect_list(struct(term_id, weight))) AS vector"))
+    """The cosine of each contender and its query, over all the terms they share."""
+    vector = F.expr("map_from_entries(collect_list(struct(term_id, weight))) AS vector")
     return (
-        Lookup(documents, ["doc_no"])
+        Lookup(postings.groupBy("doc_no").agg(vector), ["doc_no"])
         .attach(contenders)
         .selectExpr("query_id", "doc_no", "vector", "query_weights", "posexplode(term_ids) AS (at, term_id)")
         .groupBy("query_id", "doc_no")

@@ -16,13 +16,12 @@ from tickloom.operators.search import Retriever
 from tickloom.plans.search import article_index, read_questions
 from tickloom.session import materialize, output_folder
 from tickloom.sizing import spread
-from tickloom.sources.inputs import read_input
+from tickloom.sources.inputs import read_input, scan_golden_files
 from tickloom.sources.tables import SnapshotTable
 
 
-def _agent(spark: SparkSession, data_dir: str, configs: DataFrame | None = None) -> Agent:
-    if configs is None:
-        configs = read_input(spark, data_dir, "series_configs")
+def _agent(spark: SparkSession, data_dir: str, configs_path: str | None = None) -> Agent:
+    configs = read_input(spark, data_dir, "series_configs", configs_path)
     return Agent(Retriever(article_index(spark, data_dir)), configs)
 
 
@@ -110,16 +109,17 @@ def evaluate_golden_set(
     spark: SparkSession,
     data_dir: str,
     *,
-    golden_lines: DataFrame | None = None,
-    configs: DataFrame | None = None,
+    golden_files: str | None = None,
+    configs_path: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Answer each symbol's golden set, and write as JSON the share of expected keywords that were found.
 
-    ``golden_lines`` and ``configs`` default to the tables in ``data_dir``.
+    ``golden_files`` is a ``<symbol>.jsonl`` file or a folder of them, and ``configs_path`` a table
+    of configs. Both default to the tables in ``data_dir``.
     """
-    items = parse_golden_lines(_golden_lines(spark, data_dir) if golden_lines is None else golden_lines)
-    rates = keyword_hit_rates(_agent(spark, data_dir, configs).answer(items), "symbol")
+    lines = scan_golden_files(spark, golden_files) if golden_files else _golden_lines(spark, data_dir)
+    rates = keyword_hit_rates(_agent(spark, data_dir, configs_path).answer(parse_golden_lines(lines)), "symbol")
     folder = output_folder(spark, output_dir)
     return SnapshotTable(spark, folder, "keyword_hit_rates", file_format="json").replace(rates)
 

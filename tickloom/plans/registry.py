@@ -70,8 +70,8 @@ def validate_deployed_models(
     configs = read_input(spark, data_dir, "series_configs")
     checks = materialize(check_deployment(configs, registry.refresh_aliases(), registry.runs()))
     tally = checks.selectExpr("count(1) AS n_configs", "count_if(outcome != 'ok') AS n_failed")
-    verdict = SnapshotTable(spark, folder, "deployment_verdict").replace(tally.selectExpr("*", "n_failed = 0 AS passed"))
-    n_configs, n_failed, passed = verdict.first()
+    verdict = tally.selectExpr("*", "n_failed = 0 AS passed")
+    n_configs, n_failed, passed = SnapshotTable(spark, folder, "deployment_verdict").replace(verdict).first()
     report = f"Deployment check {'passed' if passed else 'failed'}: {n_failed} of {n_configs} symbols can't be served"
     log.log(logging.INFO if passed else logging.WARNING, report)
     if strict and not passed:

@@ -66,12 +66,13 @@ class LiveVocabulary:
 
     def _apply(self, commit: Commit) -> None:
         logged = self.revisions.read_commit(commit)
+        # Beyond the first load and its first merge, no news leaves the record of the last merge as it is.
+        if len(self.terms.commits()) > 1 and logged.isEmpty():
+            return
         added = logged.selectExpr("explode(terms) AS term", "1L AS change", "0L AS saved")
         removed = logged.selectExpr("explode(replaced) AS term", "-1L AS change", "0L AS saved")
         parts = added.unionByName(removed)
         if self.terms.exists():
-            if logged.isEmpty():
-                return
             parts = parts.unionByName(self.terms.read().selectExpr("term", "0L AS change", "doc_freq AS saved"))
         # Every doc_id has exactly one revision that replaced none.
         n_documents = self.revisions.read().where("replaced IS NULL").count()

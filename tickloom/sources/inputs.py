@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tickloom.sources.schemas import INPUT_SCHEMAS
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_input(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> DataFrame:
+    """Read an input table with its declared schema, from ``path`` or else ``<data_dir>/<name>.parquet``."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path or f"{data_dir}/{name}.parquet")
 
 
 def stream_input(
@@ -43,10 +43,10 @@ def scan_prices(
     return bars.where(F.col("symbol").isin(list(symbols)) & (time >= first) & (time < last))
 
 
-def scan_golden_file(spark: SparkSession, path: str, symbol: str) -> DataFrame:
-    """The lines of one symbol's JSON Lines evaluation file, shaped like ``golden_lines``."""
+def scan_golden_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of evaluation files named ``<symbol>.jsonl``, shaped like ``golden_lines``."""
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.lit(symbol).alias("symbol"),
+        F.regexp_replace("_metadata.file_name", r"\.jsonl$", "").alias("symbol"),
         F.col("value").alias("line_text"),
     )

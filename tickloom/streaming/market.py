@@ -113,7 +113,9 @@ def stream_next_bar_forecasts(
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         parts = stored.join(incoming, "symbol", "left_semi").unionByName(incoming)
         totals = parts.groupBy("symbol").agg(
-            F.sum("n_prices").alias("n_prices"), F.min("data_min").alias("data_min"), F.max("data_max").alias("data_max")
+            F.sum("n_prices").alias("n_prices"),
+            F.min("data_min").alias("data_min"),
+            F.max("data_max").alias("data_max"),
         )
         last_bars = tails_of(parts.select("symbol", F.inline("tail"))).select("symbol", "tail")
         return by_key("symbol")(stored, totals.join(last_bars, "symbol"))
@@ -121,8 +123,9 @@ def stream_next_bar_forecasts(
     def store(bars: DataFrame, label: str) -> None:
         incoming = materialize(tails_of(bars))
         changed = tails.upsert(incoming, merge, label).join(incoming, "symbol", "left_semi")
-        fresh = forecast_tails(changed, models, 1).withColumn("forecast", unscale(F.expr("forecasts[0]")))
-        forecasts.upsert(fresh.select("symbol", "version", "n_prices", "last_close", "forecast"), by_key("symbol"), label)
+        price = unscale(F.expr("forecasts[0]")).alias("forecast")
+        fresh = forecast_tails(changed, models, 1).select("symbol", "version", "n_prices", "last_close", price)
+        forecasts.upsert(fresh, by_key("symbol"), label)
 
     return run_stream(closes(pace.read(spark, data_dir, "price_bars")), store, forecasts, pace)
 
