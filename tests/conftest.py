@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.odd_rows import write_odd_tables
-from tests.support import TIGHT_LIMITS, settings
+from tests.support import TIGHT_LIMITS, Inputs, Run, settings
 from tickloom.session import CHECKPOINT_SETTING, build_session
 
 
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "8g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },
@@ -57,9 +60,24 @@ def any_limits(spark, request):
         yield
 
 
-@pytest.fixture(params=["given_rows", "odd_rows_with_tight_limits"])
-def data_dir(request) -> str:
-    if request.param == "given_rows":
-        return request.getfixturevalue("small_dir")
-    request.getfixturevalue("tight_limits")
-    return request.getfixturevalue("odd_dir")
+@pytest.fixture(scope="session")
+def job_runs(request, spark, small_dir, odd_dir, tmp_path_factory) -> dict[tuple, Future]:
+    """Run the jobs of all selected tests side by side; on small inputs they mostly wait."""
+
+    def execute(job, inputs: Inputs, output_dir: str) -> Run:
+        session, data_dir = spark.newSession(), odd_dir if inputs.odd_rows else small_dir
+        options = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
+        with settings(session, inputs.limits):
+            return Run(job, job(session, data_dir, **options).toArrow(), data_dir, output_dir)
+
+    # Streams start this on first use, which is not safe from several threads at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    wanted = dict.fromkeys(test.callspec.params["run"] for test in request.session.items if "run" in test.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(execute, *key, str(tmp_path_factory.mktemp("output"))) for key in reversed(wanted)}
+
+
+@pytest.fixture
+def run(request, job_runs) -> Run:
+    """The finished job that :func:`tests.support.runs` asked for."""
+    return job_runs[request.param].result()

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +29,33 @@ TIGHT_LIMITS = {
 SEARCH_BY_JOINS = {INDEX_BROADCAST_BYTES.setting: "0"}
 
 
+@dataclass(frozen=True, eq=False)
+class Inputs:
+    """What a job is run on: the given tables or the odd rows, and under which limits."""
+
+    name: str
+    odd_rows: bool
+    limits: dict[str, str]
+
+
+GIVEN = Inputs("given_rows", False, {})
+ODD = Inputs("odd_rows_with_tight_limits", True, TIGHT_LIMITS)
+
+
+@dataclass(frozen=True)
+class Run:
+    job: Callable
+    rows: pa.Table
+    data_dir: str
+    output_dir: str
+
+
+def runs(*jobs: Callable, on: Sequence[Inputs] = (GIVEN, ODD)):
+    """Give a test the fixture ``run``, once per job and input."""
+    cases = [pytest.param((job, inputs), id=f"{job.__name__}-{inputs.name}") for job in jobs for inputs in on]
+    return pytest.mark.parametrize("run", cases, indirect=True)
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     for name, value in values.items():

@@ -1,8 +1,6 @@
 """Every job that SQL can express returns what its SQL returns."""
 
-import pytest
-
-from tests.support import SEARCH_BY_JOINS, assert_same_rows, run_sql, settings
+from tests.support import SEARCH_BY_JOINS, TIGHT_LIMITS, Inputs, assert_same_rows, run_sql, runs
 from tickloom.plans import (
     downloads,
     downloads_sql,
@@ -92,27 +90,19 @@ JOB_SQL = {
     monitors.stream_guardrail_counts: monitors_sql.STREAM_GUARDRAIL_COUNTS,
 }
 
-each_job = pytest.mark.parametrize("job", JOB_SQL, ids=lambda job: job.__name__)
-
 
-def assert_matches_sql(spark, job, data_dir):
-    actual, expected = job(spark, data_dir), run_sql(JOB_SQL[job], data_dir)
-    assert actual.columns == expected.column_names
+def assert_matches_sql(run):
+    expected = run_sql(JOB_SQL[run.job], run.data_dir)
+    assert run.rows.column_names == expected.column_names
     assert len(expected) > 0
-    assert_same_rows(actual, expected)
-
-
-@each_job
-def test_job_matches_its_sql(spark, small_dir, job):
-    assert_matches_sql(spark, job, small_dir)
+    assert_same_rows(run.rows, expected)
 
 
-@each_job
-def test_job_matches_its_sql_on_odd_rows_with_split_groups_and_salted_joins(spark, odd_dir, tight_limits, job):
-    assert_matches_sql(spark, job, odd_dir)
+@runs(*JOB_SQL)
+def test_job_matches_its_sql(run):
+    assert_matches_sql(run)
 
 
-@pytest.mark.parametrize("job", [search.retrieve_top_notes, questions.answer_questions], ids=lambda job: job.__name__)
-def test_job_matches_its_sql_on_odd_rows_when_the_index_is_not_broadcast(spark, odd_dir, tight_limits, job):
-    with settings(spark, SEARCH_BY_JOINS):
-        assert_matches_sql(spark, job, odd_dir)
+@runs(search.retrieve_top_notes, questions.answer_questions, on=[Inputs("odd", True, TIGHT_LIMITS | SEARCH_BY_JOINS)])
+def test_job_matches_its_sql_when_the_index_is_not_broadcast(run):
+    assert_matches_sql(run)

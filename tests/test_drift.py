@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.support import keyed, run_sql
+from tests.support import keyed, run_sql, runs
 from tickloom.functions.drift import DriftPolicy
 from tickloom.operators.drift import drift_report, list_drift
 from tickloom.operators.quantiles import baseline_profile
@@ -79,9 +79,10 @@ def values_of(side: str, data_dir: str, *keys: str) -> dict:
     return {key: row["xs"] for key, row in keyed(run_sql(sql, data_dir), *keys).items()}
 
 
-def test_sketched_deciles_are_within_their_rank_error(spark, data_dir):
-    edges = keyed(drift.approx_quantile_edges(spark, data_dir), "symbol", "feature", "decile")
-    baselines = values_of("before", data_dir, "symbol", "feature")
+@runs(drift.approx_quantile_edges)
+def test_sketched_deciles_are_within_their_rank_error(run):
+    edges = keyed(run.rows, "symbol", "feature", "decile")
+    baselines = values_of("before", run.data_dir, "symbol", "feature")
     assert len(edges) == 11 * len(baselines)
     for group, values in baselines.items():
         rows = [edges[*group, decile] for decile in range(11)]
@@ -89,9 +90,10 @@ def test_sketched_deciles_are_within_their_rank_error(spark, data_dir):
         assert_near_deciles([row["edge"] for row in rows], values)
 
 
-def test_sketched_market_drift_counts_every_value(spark, data_dir):
-    before, now = values_of("before", data_dir, "feature"), values_of("now", data_dir, "feature")
-    report = keyed(drift.approx_market_drift(spark, data_dir), "feature")
+@runs(drift.approx_market_drift)
+def test_sketched_market_drift_counts_every_value(run):
+    before, now = values_of("before", run.data_dir, "feature"), values_of("now", run.data_dir, "feature")
+    report = keyed(run.rows, "feature")
     assert report.keys() == before.keys() & now.keys()
     for feature, row in report.items():
         assert_near_deciles(row["deciles"], before[feature])

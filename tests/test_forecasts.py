@@ -6,7 +6,7 @@ import numpy as np
 
 from tests import plain_models as plain
 from tests.plain_models import column
-from tests.support import assert_same_rows, input_table, keyed, run_sql, settings
+from tests.support import assert_same_rows, input_table, keyed, run_sql, runs, settings
 from tests.test_kernels import random_weights
 from tickloom.operators.inference import forecast
 from tickloom.plans import forecasts
@@ -42,112 +42,119 @@ def expected_streamed_predictions(data_dir) -> list[dict]:
 
 def expected_forecasts(data_dir, steps: int):
     series = plain.price_series(data_dir)
-    for symbol, run in plain.serving_runs(data_dir).items():
-        if len(series[symbol]) >= run["sequence_length"]:
-            window = column(series[symbol], "scaled_target")[-run["sequence_length"] :]
-            yield run, column(series[symbol], "close_price"), plain.recursive_outputs(run, [window], steps)[0].tolist()
+    for symbol, model in plain.serving_runs(data_dir).items():
+        if len(series[symbol]) >= model["sequence_length"]:
+            window = column(series[symbol], "scaled_target")[-model["sequence_length"] :]
+            (outputs,) = plain.recursive_outputs(model, [window], steps).tolist()
+            yield model, column(series[symbol], "close_price"), outputs
 
 
 def expected_next_bar_forecasts(data_dir) -> list[dict]:
     return [
         dict(
-            symbol=run["symbol"],
-            version=run["version"],
+            symbol=model["symbol"],
+            version=model["version"],
             n_prices=len(closes),
             last_close=closes[-1],
             forecast=plain.to_prices(scaled, closes),
         )
-        for run, closes, (scaled,) in expected_forecasts(data_dir, 1)
+        for model, closes, (scaled,) in expected_forecasts(data_dir, 1)
     ]
 
 
-def test_requests_are_answered_or_quarantined(spark, data_dir, tmp_path):
-    expected = expected_responses(data_dir)
-    responses = forecasts.serve_prediction_requests(spark, data_dir, output_dir=str(tmp_path))
-    assert_same_rows(responses, expected, SINGLE_PRECISION)
-    quarantined = keyed(SnapshotTable(spark, str(tmp_path), "rejected_requests").read(), "request_id")
+@runs(forecasts.serve_prediction_requests)
+def test_requests_are_answered_or_quarantined(spark, run):
+    expected = expected_responses(run.data_dir)
+    assert_same_rows(run.rows, expected, SINGLE_PRECISION)
+    quarantined = keyed(SnapshotTable(spark, run.output_dir, "rejected_requests").read(), "request_id")
     assert {request_id: row["reject_reason"] for request_id, row in quarantined.items()} == {
         row["request_id"]: row["reject_reason"] for row in expected if row["reject_reason"]
     }
 
 
-def test_streamed_requests_get_one_prediction_per_sequence(spark, data_dir):
-    assert_same_rows(stream_predictions(spark, data_dir), expected_streamed_predictions(data_dir), SINGLE_PRECISION)
+@runs(stream_predictions)
+def test_streamed_requests_get_one_prediction_per_sequence(run):
+    assert_same_rows(run.rows, expected_streamed_predictions(run.data_dir), SINGLE_PRECISION)
 
 
-def test_test_samples_are_predicted_by_their_own_model(spark, data_dir):
-    samples, expected = plain.loaded_samples(data_dir), []
-    for symbol, run in plain.serving_runs(data_dir).items():
-        for sample in plain.pick(samples[symbol], "test", run["sequence_length"]):
-            output = plain.recursive_outputs(run, [sample["sequence"]], 1).item()
+@runs(forecasts.predict_test_samples)
+def test_test_samples_are_predicted_by_their_own_model(run):
+    samples, expected = plain.loaded_samples(run.data_dir), []
+    for symbol, model in plain.serving_runs(run.data_dir).items():
+        for sample in plain.pick(samples[symbol], "test", model["sequence_length"]):
+            output = plain.recursive_outputs(model, [sample["sequence"]], 1).item()
             price = plain.to_prices(output, column(samples[symbol], "target_unscaled"))
             expected.append(
                 dict(
                     symbol=symbol,
                     sample_id=sample["sample_id"],
-                    version=run["version"],
+                    version=model["version"],
                     prediction=output,
                     predicted_price=None if np.isnan(price) else price,
                 )
             )
-    assert_same_rows(forecasts.predict_test_samples(spark, data_dir), expected, SINGLE_PRECISION)
+    assert_same_rows(run.rows, expected, SINGLE_PRECISION)
 
 
-def test_one_shared_model_scores_all_symbols(spark, data_dir):
-    runs = input_table(data_dir, "model_runs").to_pylist()
-    usable = [run for run in runs if run["status"] == "READY" and run["sequence_length"] == 60 and plain.loads(run)]
-    run = max(usable, key=lambda run: (run["logged_at"], run["run_id"]))
-    samples = [s for group in plain.loaded_samples(data_dir).values() for s in group if len(s["sequence"]) == 60]
-    outputs = plain.network_outputs(run["weights"], run["units"], column(samples, "sequence"))
+@runs(forecasts.predict_with_shared_model)
+def test_one_shared_model_scores_all_symbols(run):
+    models = input_table(run.data_dir, "model_runs").to_pylist()
+    ready = [model for model in models if model["status"] == "READY" and model["sequence_length"] == 60]
+    model = max(filter(plain.loads, ready), key=lambda model: (model["logged_at"], model["run_id"]))
+    samples = [s for group in plain.loaded_samples(run.data_dir).values() for s in group if len(s["sequence"]) == 60]
+    outputs = plain.network_outputs(model["weights"], model["units"], column(samples, "sequence"))
     expected = [
-        dict(symbol=s["symbol"], sample_id=s["sample_id"], dataset=s["dataset"], run_id=run["run_id"], prediction=p)
+        dict(symbol=s["symbol"], sample_id=s["sample_id"], dataset=s["dataset"], run_id=model["run_id"], prediction=p)
         for s, p in zip(samples, outputs)
     ]
-    assert_same_rows(forecasts.predict_with_shared_model(spark, data_dir), expected, SINGLE_PRECISION)
+    assert_same_rows(run.rows, expected, SINGLE_PRECISION)
 
 
-def test_every_ready_version_is_scored(spark, data_dir):
-    samples, latest = plain.loaded_samples(data_dir), plain.latest_runs(data_dir)
+@runs(forecasts.compare_model_versions)
+def test_every_ready_version_is_scored(run):
+    samples, latest = plain.loaded_samples(run.data_dir), plain.latest_runs(run.data_dir)
     expected = [
         dict(
-            run_id=run["run_id"],
-            symbol=run["symbol"],
-            version=run["version"],
-            is_latest=latest[run["symbol"]]["run_id"] == run["run_id"],
+            run_id=model["run_id"],
+            symbol=model["symbol"],
+            version=model["version"],
+            is_latest=latest[model["symbol"]]["run_id"] == model["run_id"],
             **scores,
         )
-        for run in plain.ready_runs(data_dir)
-        if plain.loads(run) and (scores := plain.scores_on_test(run, samples[run["symbol"]]))
+        for model in plain.ready_runs(run.data_dir)
+        if plain.loads(model) and (scores := plain.scores_on_test(model, samples[model["symbol"]]))
     ]
-    assert_same_rows(forecasts.compare_model_versions(spark, data_dir), expected, SINGLE_PRECISION)
+    assert_same_rows(run.rows, expected, SINGLE_PRECISION)
 
 
-def test_forecasts_feed_on_their_own_output(spark, data_dir):
+@runs(forecasts.forecast_next_steps)
+def test_forecasts_feed_on_their_own_output(run):
     expected = [
         dict(
-            symbol=run["symbol"],
+            symbol=model["symbol"],
             step=step,
-            version=run["version"],
+            version=model["version"],
             scaled_forecast=scaled,
             forecast=plain.to_prices(scaled, closes),
         )
-        for run, closes, outputs in expected_forecasts(data_dir, 5)
+        for model, closes, outputs in expected_forecasts(run.data_dir, 5)
         for step, scaled in enumerate(outputs, 1)
     ]
-    assert_same_rows(forecasts.forecast_next_steps(spark, data_dir), expected, SINGLE_PRECISION)
+    assert_same_rows(run.rows, expected, SINGLE_PRECISION)
 
 
-def test_streamed_forecast_follows_the_last_bars(spark, data_dir):
-    forecast = stream_next_bar_forecasts(spark, data_dir)
-    assert_same_rows(forecast, expected_next_bar_forecasts(data_dir), SINGLE_PRECISION)
+@runs(stream_next_bar_forecasts)
+def test_streamed_forecast_follows_the_last_bars(run):
+    assert_same_rows(run.rows, expected_next_bar_forecasts(run.data_dir), SINGLE_PRECISION)
 
 
-def test_backtest_compares_each_step_with_a_later_sample(spark, data_dir):
-    samples, expected = plain.loaded_samples(data_dir), []
-    for symbol, run in plain.serving_runs(data_dir).items():
+@runs(forecasts.backtest_forecast_horizons)
+def test_backtest_compares_each_step_with_a_later_sample(run):
+    samples, expected = plain.loaded_samples(run.data_dir), []
+    for symbol, model in plain.serving_runs(run.data_dir).items():
         test = [sample for sample in samples[symbol] if sample["dataset"] == "test"]
-        origins = [at for at, sample in enumerate(test) if len(sample["sequence"]) == run["sequence_length"]]
-        outputs = plain.recursive_outputs(run, [test[at]["sequence"] for at in origins], 5) if origins else []
+        origins = [at for at, sample in enumerate(test) if len(sample["sequence"]) == model["sequence_length"]]
+        outputs = plain.recursive_outputs(model, [test[at]["sequence"] for at in origins], 5) if origins else []
         for ahead in range(5):
             later = column(test, "target")[ahead:]
             pairs = [(later[at], row[ahead]) for at, row in zip(origins, outputs) if at < len(later)]
@@ -157,29 +164,29 @@ def test_backtest_compares_each_step_with_a_later_sample(spark, data_dir):
                     dict(
                         symbol=symbol,
                         horizon=ahead + 1,
-                        version=run["version"],
+                        version=model["version"],
                         n_forecasts=len(pairs),
                         mae=errors["mae"],
                         rmse=errors["rmse"],
                     )
                 )
-    assert_same_rows(forecasts.backtest_forecast_horizons(spark, data_dir), expected, SINGLE_PRECISION)
+    assert_same_rows(run.rows, expected, SINGLE_PRECISION)
 
 
 def test_windows_keep_their_model_across_tasks_and_arrow_batches(spark, tight_limits):
     draw = np.random.default_rng(4)
-    runs = {f"m{units}": dict(units=units, weights=random_weights(units).tolist()) for units in range(1, 13)}
+    models = {f"m{units}": dict(units=units, weights=random_weights(units).tolist()) for units in range(1, 13)}
     names = ["m3"] * 600 + ["m1"] + [f"m{units}" for units in range(5, 13)] * 9
-    windows = [(no, name, draw.random(runs[name]["units"]).tolist()) for no, name in enumerate(names)]
-    models = [(name, run["units"], run["weights"]) for name, run in runs.items()]
+    windows = [(no, name, draw.random(models[name]["units"]).tolist()) for no, name in enumerate(names)]
+    stored = [(name, model["units"], model["weights"]) for name, model in models.items()]
     expected = [
-        dict(no=no, name=name, forecasts=plain.recursive_outputs(runs[name], [window], 2)[0].tolist())
+        dict(no=no, name=name, forecasts=plain.recursive_outputs(models[name], [window], 2)[0].tolist())
         for no, name, window in windows
     ]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         scored = forecast(
             spark.createDataFrame(windows, "no int, name string, sequence array<double>"),
-            spark.createDataFrame(models, "name string, units int, weights array<float>"),
+            spark.createDataFrame(stored, "name string, units int, weights array<float>"),
             ["name"],
             steps=2,
         )

@@ -1,15 +1,14 @@
 """Streams end in the same rows however their input is cut, ordered, repeated or interrupted."""
 
 from datetime import datetime
+from functools import wraps
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pytest
-from pyspark.errors import StreamingQueryException
 
-from tests.support import add_file, assert_same_rows, input_table, keyed, run_sql
+from tests.support import GIVEN, add_file, assert_same_rows, input_table, keyed, run_sql, runs
 from tests.test_against_sql import JOB_SQL
 from tests.test_forecasts import SINGLE_PRECISION, expected_next_bar_forecasts, expected_streamed_predictions
 from tickloom.sources.schemas import INPUT_SCHEMAS
@@ -32,20 +31,6 @@ PLAIN_VERSION = {
 }
 
 
-def after_each_batch(monkeypatch, action) -> None:
-    """Call ``action(label)`` once a batch is stored, but before Spark records it as done."""
-
-    def run(stream, store, output, pace):
-        def store_then_act(batch, label):
-            store(batch, label)
-            action(label)
-
-        return run_stream(stream, store_then_act, output, pace)
-
-    for module in (endpoints, market, monitors):
-        monkeypatch.setattr(module, "run_stream", run)
-
-
 def deliveries(job, rows: pa.Table) -> list[pa.Table]:
     """The rows shuffled into three files, where the last repeats some rows of the second."""
     parts = [rows.take(part) for part in np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)]
@@ -57,31 +42,35 @@ def deliveries(job, rows: pa.Table) -> list[pa.Table]:
     return parts
 
 
-@pytest.mark.parametrize("job", STREAMED_TABLE, ids=lambda job: job.__name__)
-def test_a_stream_survives_a_stop_between_its_write_and_its_checkpoint(spark, tiny_dir, tmp_path, monkeypatch, job):
-    data_dir, streamed = tmp_path / "input", STREAMED_TABLE[job]
-    for name in INPUT_SCHEMAS.keys() - {streamed}:
-        add_file(data_dir, name, input_table(tiny_dir, name))
-    *early, late = deliveries(job, input_table(tiny_dir, streamed))
+def interrupted(job):
+    """The stream, stopped after it stored its second batch but before Spark noted that, then resumed."""
+
+    @wraps(job)
+    def stop_and_resume(spark, source_dir, output_dir):
+        data_dir, streamed = f"{output_dir}/input", STREAMED_TABLE[job]
+        for name in INPUT_SCHEMAS.keys() - {streamed}:
+            add_file(data_dir, name, input_table(source_dir, name))
+        *early, late = deliveries(job, input_table(source_dir, streamed))
+        for part in early:
+            add_file(data_dir, streamed, part)
+        job(spark, data_dir, pace=Pace(files_per_batch=1), output_dir=output_dir)
 
-    def run():
-        return job(spark, str(data_dir), pace=Pace(files_per_batch=1), output_dir=str(tmp_path / "output"))
+        (noted,) = Path(output_dir).glob("*/_checkpoint/commits/1")
+        noted.unlink()
+        noted.with_name(".1.crc").unlink()
+        add_file(data_dir, streamed, late)
+        return job(spark, data_dir, pace=Pace(files_per_batch=1), output_dir=output_dir)
 
-    def stop_at_second_batch(label):
-        if label == "batch-1":
-            raise InterruptedError
+    return stop_and_resume
 
-    for part in early:
-        add_file(data_dir, streamed, part)
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        after_each_batch(patched, stop_at_second_batch)
-        run()
-    add_file(data_dir, streamed, late)
 
+@runs(*map(interrupted, STREAMED_TABLE), on=[GIVEN])
+def test_a_stream_survives_a_stop_between_its_write_and_its_checkpoint(run):
+    job, delivered = run.job.__wrapped__, f"{run.output_dir}/input"
     if job in PLAIN_VERSION:
-        assert_same_rows(run(), PLAIN_VERSION[job](data_dir), SINGLE_PRECISION)
+        assert_same_rows(run.rows, PLAIN_VERSION[job](delivered), SINGLE_PRECISION)
     else:
-        assert_same_rows(run(), run_sql(JOB_SQL[job], data_dir))
+        assert_same_rows(run.rows, run_sql(JOB_SQL[job], delivered))
 
 
 def test_a_new_model_is_used_from_the_next_batch_on(spark, tmp_path, monkeypatch):
@@ -92,11 +81,19 @@ def test_a_new_model_is_used_from_the_next_batch_on(spark, tmp_path, monkeypatch
         run = dict(run_id=version, symbol="A", version=version, status="READY", logged_at=moment, data_version=0)
         add_file(data_dir, "model_runs", [run | dict(sequence_length=2, units=1, weights=constant_output, params=[])])
 
+    def run_with_release(stream, store, output, pace):
+        def store_then_release(batch, label):
+            store(batch, label)
+            if label == "batch-0":
+                release(2)
+
+        return run_stream(stream, store_then_release, output, pace)
+
     release(1)
     for request_id in (1, 2):
         good = dict(request_id=request_id, symbol="A", received_at=moment, body='{"sequences": [[0.1, 0.2]]}')
         add_file(data_dir, "predict_requests", [good, good | dict(request_id=-request_id, body="{")])
-    after_each_batch(monkeypatch, lambda label: release(2) if label == "batch-0" else None)
+    monkeypatch.setattr(endpoints, "run_stream", run_with_release)
 
     predictions = endpoints.stream_predictions(spark, str(data_dir), pace=Pace(1), output_dir=str(tmp_path))
     assert sorted(predictions.select("version", "prediction").collect()) == [(1, 1.0), (2, 2.0)]

@@ -17,6 +17,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs have many stages, and streams and training repeat them: compile each only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every id they have seen, which outgrows the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (
