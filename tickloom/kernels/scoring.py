@@ -11,36 +11,43 @@ import pyarrow.compute as pc
 # Scores that agree to this many decimals tie; the order of summation decides nothing.
 TIE_DECIMALS = 9
 # Queries times documents in one table of scores.
-_SCORE_CELLS = 1 << 17
+_SCORE_CELLS = 1 << 19
+# A term in more than this share of the documents is cheaper to score as a dense row.
+_DENSE_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
 class PostingLists:
-    """A sparse term-by-document matrix: term i has the ``columns`` and ``weights`` from ``starts[i]`` on."""
+    """A term-by-document matrix, dense for the common terms and sparse for the others."""
 
     terms: pa.Array
     idf: np.ndarray
+    # Later documents come first, because the first of equal scores wins.
+    doc_nos: np.ndarray
+    # The ids of the common terms, ascending, and a row of weights for each.
+    common: np.ndarray
+    dense: np.ndarray
+    # Any other term i has the columns and weights from starts[i] up to starts[i + 1].
     starts: np.ndarray
     columns: np.ndarray
     weights: np.ndarray
-    # Later documents come first, because the first of equal scores wins.
-    doc_nos: np.ndarray
 
     @classmethod
     def pack(cls, postings: pa.Table) -> PostingLists:
-        terms = postings["term"].combine_chunks().dictionary_encode()
-        term_ids = terms.indices.to_numpy()
-        by_term = np.argsort(term_ids)
-        starts = np.searchsorted(term_ids[by_term], np.arange(len(terms.dictionary) + 1))
+        encoded = postings["term"].combine_chunks().dictionary_encode()
+        terms, weights = encoded.indices.to_numpy(), postings["weight"].to_numpy()
         doc_nos, places = np.unique(postings["doc_no"].to_numpy(), return_inverse=True)
-        return cls(
-            terms=terms.dictionary,
-            idf=postings["idf"].to_numpy()[by_term[starts[:-1]]],
-            starts=starts,
-            columns=(len(doc_nos) - 1 - places).astype(np.int32)[by_term],
-            weights=postings["weight"].to_numpy()[by_term],
-            doc_nos=doc_nos[::-1].copy(),
-        )
+        columns = (len(doc_nos) - 1 - places).astype(np.int32)
+        idf = np.empty(len(encoded.dictionary))
+        idf[terms] = postings["idf"].to_numpy()
+
+        is_common = np.bincount(terms) > _DENSE_SHARE * len(doc_nos)
+        common, in_dense = np.flatnonzero(is_common), is_common[terms]
+        dense = np.zeros((len(common), len(doc_nos)))
+        dense[np.searchsorted(common, terms[in_dense]), columns[in_dense]] = weights[in_dense]
+        sparse = np.flatnonzero(~in_dense)[np.argsort(terms[~in_dense])]
+        starts = np.searchsorted(terms[sparse], np.arange(len(idf) + 1))
+        return cls(encoded.dictionary, idf, doc_nos[::-1], common, dense, starts, columns[sparse], weights[sparse])
 
     def top_hits(self, queries: pa.ListArray, k: int) -> pa.ListArray:
         """For each list of terms, its up to ``k`` best documents with a score above 0."""
@@ -71,15 +78,21 @@ class PostingLists:
         entries = np.repeat(self.starts[terms + 1] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
         cells = np.repeat(rows * len(self.doc_nos), lengths) + self.columns[entries]
         products = np.repeat(weights, lengths) * self.weights[entries]
-        return np.bincount(cells, products, n_rows * len(self.doc_nos)).reshape(n_rows, -1)
+        common_weights, is_common = np.zeros((n_rows, len(self.common))), lengths == 0
+        common_weights[rows[is_common], np.searchsorted(self.common, terms[is_common])] = weights[is_common]
+        table = common_weights @ self.dense
+        np.add.at(table.reshape(-1), cells, products)
+        return table
 
     def _best(self, table: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Take the ``k`` best documents out of each row. Once a row is used up, its scores are 0."""
         rows = np.arange(len(table))
-        remaining = np.where(table > 0, table.round(TIE_DECIMALS), -1)
         columns, scores = [], []
         for _ in range(k):
-            best = remaining.argmax(axis=1)
+            highest = table.max(axis=1, keepdims=True)
+            lowest_tie = np.minimum(highest, highest.round(TIE_DECIMALS) - 10.0**-TIE_DECIMALS / 2)
+            best = (table >= np.maximum(lowest_tie, np.finfo(float).tiny)).argmax(axis=1)
             columns.append(best)
-            scores.append(np.where(remaining[rows, best] < 0, 0, table[rows, best]))
-            remaining[rows, best] = -1
+            scores.append(table[rows, best])
+            table[rows, best] = 0
         return self.doc_nos[np.column_stack(columns)], np.column_stack(scores)

@@ -16,10 +16,11 @@ from tickloom.operators.joins import Lookup
 from tickloom.operators.quantiles import baseline_profile, sketched_quantiles
 from tickloom.operators.risk import returns
 from tickloom.operators.serving import parse_requests
+from tickloom.plans.forecasts import read_requests
 from tickloom.plans.prices import CLOSES, read_closes
 from tickloom.plans.samples import current_samples
 from tickloom.session import materialize, output_folder
-from tickloom.sizing import spread
+from tickloom.sizing import spread, task_count
 from tickloom.sources.inputs import read_input
 from tickloom.sources.schemas import PRICE_FIELDS
 from tickloom.sources.tables import SnapshotTable
@@ -140,8 +141,7 @@ def request_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the windows that callers send still look like each symbol's training data."""
     train = current_samples(spark, data_dir).where("dataset = 'train'").selectExpr("symbol", "target AS value")
     baseline = Baseline.of(materialize(train), ["symbol"])
-    requests = spread(read_input(spark, data_dir, "predict_requests"), "request_id").distinct()
-    sent = parse_requests(requests).selectExpr("symbol", "explode(flatten(sequences)) AS value")
+    sent = parse_requests(read_requests(spark, data_dir)).selectExpr("symbol", "explode(flatten(sequences)) AS value")
     return baseline.judge(baseline.count(sent)).select("symbol", "n_baseline", "n_current", *_VERDICT)
 
 
@@ -155,7 +155,8 @@ def _sketched_baselines(spark: SparkSession, data_dir: str, cutoff: date, *keys:
         )
         for name in PRICE_FIELDS
     ]
-    sketched = values.groupBy(*keys).agg(F.array(*sketches).alias("sketches"))
+    # A hot group's sketches, one per input task, are merged in one place, so those tasks are kept few.
+    sketched = values.coalesce(4 * task_count(values)).groupBy(*keys).agg(F.array(*sketches).alias("sketches"))
     return sketched.select(*keys, F.inline("sketches")).where("n_baseline > 0")
 
 

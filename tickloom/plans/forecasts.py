@@ -29,8 +29,9 @@ def _serving_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(serving_models(read_input(spark, data_dir, "model_runs")))
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, "predict_requests"), "request_id").distinct()
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prediction request once, however often a retry repeated it."""
+    return spread(read_input(spark, data_dir, "predict_requests").distinct(), "request_id")
 
 
 def price_ranges(samples: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def price_ranges(samples: DataFrame) -> DataFrame:
 
 def validate_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each raw prediction request can't be scored, if it can't."""
-    validated = validate_requests(_requests(spark, data_dir), serving_models(read_input(spark, data_dir, "model_runs")))
+    models = serving_models(read_input(spark, data_dir, "model_runs"))
+    validated = validate_requests(read_requests(spark, data_dir), models)
     return validated.select("request_id", "reject_reason", "n_sequences", "n_values")
 
 
@@ -51,7 +53,7 @@ def serve_prediction_requests(spark: SparkSession, data_dir: str, *, output_dir:
     """
     folder = output_folder(spark, output_dir)
     models = materialize(serving_models(open_registry(spark, data_dir, folder).runs()))
-    validated = materialize(validate_requests(_requests(spark, data_dir), models))
+    validated = materialize(validate_requests(read_requests(spark, data_dir), models))
     SnapshotTable(spark, folder, "rejected_requests").replace(rejected_requests(validated))
     in_order = F.expr("sort_array(collect_list(struct(sequence_no, prediction))).prediction AS predictions")
     predictions = score_requests(validated, models).groupBy("request_id").agg(in_order)

@@ -24,7 +24,7 @@ FIRST_LOAD_END = date(2024, 7, 1)
 
 def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question once, however often a retry repeated it."""
-    return spread(read_input(spark, data_dir, "agent_questions"), "question_id").distinct()
+    return spread(read_input(spark, data_dir, "agent_questions").distinct(), "question_id")
 
 
 def article_index(spark: SparkSession, data_dir: str) -> TfidfIndex:
@@ -84,7 +84,10 @@ def retrieve_top_notes(spark: SparkSession, data_dir: str, *, k: int = TOP_K) ->
 
 
 def approx_retrieve_notes(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
-    """Good notes for every question at lower cost. Scores are exact, but a few of the best may be missed."""
+    """Good notes for every question at lower cost. Scores are exact, but a few of the best may be missed.
+
+    The saving is in the search by joins. A corpus small enough to broadcast is still ranked exactly.
+    """
     retriever = Retriever(TfidfIndex.build(_notes(spark, data_dir)), k, APPROXIMATE)
     hits = retriever.search(read_questions(spark, data_dir), "question")
     return hits.select("question_id", "hit_rank", "doc_no", "score")

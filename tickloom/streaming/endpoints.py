@@ -1,7 +1,4 @@
-"""Streams that answer prediction requests and questions.
-
-A retry may come arbitrarily late and must still count once, so no watermark expires the ids.
-"""
+"""Streams that answer prediction requests and questions."""
 
 from __future__ import annotations
 
@@ -17,7 +14,7 @@ from tickloom.session import materialize, output_folder
 from tickloom.sources.index import load_index, save_index
 from tickloom.sources.inputs import read_input
 from tickloom.sources.tables import AppendTable
-from tickloom.streaming.runner import Pace, run_stream
+from tickloom.streaming.runner import Pace, once_per_id, run_stream
 
 
 def stream_predictions(
@@ -34,7 +31,7 @@ def stream_predictions(
         quarantine.append(rejected_requests(validated), label)
         predictions.append(score_requests(validated, models), label)
 
-    requests = pace.read(spark, data_dir, "predict_requests").dropDuplicates(["request_id"])
+    requests = once_per_id(pace.read(spark, data_dir, "predict_requests"), "request_id")
     return run_stream(requests, store, predictions, pace)
 
 
@@ -53,7 +50,7 @@ def stream_answers(
         answered = agent.answer(materialize(questions))
         answers.append(answered.select("question_id", "asked_at", *ANSWER_COLUMNS), label)
 
-    questions = pace.read(spark, data_dir, "agent_questions").dropDuplicates(["question_id"])
+    questions = once_per_id(pace.read(spark, data_dir, "agent_questions"), "question_id")
     return run_stream(questions, store, answers, pace)
 
 

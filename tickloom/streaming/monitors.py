@@ -14,7 +14,7 @@ from tickloom.functions.tools import DESCRIBE_MODEL, ESTIMATE_RISK, EXPLAIN_DRIF
 from tickloom.operators.metrics import regression_metrics
 from tickloom.session import materialize, output_folder
 from tickloom.sources.tables import PeriodTable, by_key
-from tickloom.streaming.runner import Pace, run_stream
+from tickloom.streaming.runner import Pace, once_per_id, run_stream
 
 _COUNTED_TOOLS = {"n_model_tool": DESCRIBE_MODEL, "n_risk_tool": ESTIMATE_RISK, "n_drift_tool": EXPLAIN_DRIFT}
 
@@ -39,9 +39,8 @@ def stream_forecast_errors(
         pace.read(spark, data_dir, "forecast_log")
         .where(is_finite("predicted") & is_finite("actual"))
         .selectExpr("forecast_id", "symbol", "trunc(due_date, 'week') AS week_start", "predicted", "actual")
-        .dropDuplicates(["forecast_id"])
     )
-    weekly = regression_metrics(outcomes, keys, "actual", "predicted")
+    weekly = regression_metrics(once_per_id(outcomes, "forecast_id"), keys, "actual", "predicted")
     return _upsert_updates(weekly, keys, output_folder(spark, output_dir), "weekly_forecast_errors", pace)
 
 
@@ -58,7 +57,7 @@ def stream_guardrail_counts(
         *(tool.is_called_by("question").alias(name) for name, tool in _COUNTED_TOOLS.items()),
     )
     daily = (
-        verdicts.dropDuplicates(["question_id"])
+        once_per_id(verdicts, "question_id")
         .groupBy("asked_date")
         .agg(
             F.expr("count(1) AS n_questions"),

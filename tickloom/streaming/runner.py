@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.inputs import stream_input
@@ -25,6 +27,20 @@ class Pace:
         return stream_input(spark, data_dir, name, self.files_per_batch)
 
 
+def once_per_id(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop repeated rows, however late they come; no watermark expires the ids.
+
+    Spark would send all copies of a row to one task, so each task first thins out its own.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column], return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+
+
 def run_stream(
     stream: DataFrame,
     store: Callable[[DataFrame, str], None],
