@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tickloom import sizing
 from tickloom.plans import downloads, prices, questions, risk, search
 
 
@@ -38,7 +39,12 @@ def test_downloads_are_judged_without_a_shuffle(plan_of):
     assert shuffles(plan_of(downloads.validate_price_downloads)) == 0
 
 
-def test_questions_are_shuffled_only_to_drop_repeats_and_are_ranked_once(plan_of):
+def test_few_questions_take_one_more_shuffle_to_reach_every_core(plan_of):
+    assert shuffles(plan_of(questions.agent_tool_traces)) == 2
+
+
+def test_many_questions_are_shuffled_only_to_drop_repeats_and_are_ranked_once(plan_of, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALLEST_SPLIT_BYTES", 0)
     plan = plan_of(questions.agent_tool_traces)
     assert shuffles(plan) == 1
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.MULTILINE)) == 1

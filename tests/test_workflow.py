@@ -8,10 +8,14 @@ import pytest
 from tests import plain_models as plain
 from tests.plain_models import column
 from tests.support import add_file, assert_same_rows, keyed, records
+from tickloom.plans.forecasts import forecast_next_steps
 from tickloom.plans.prices import prepare_sample_tables
 from tickloom.plans.prices_sql import PREPARE_SAMPLE_TABLES
-from tickloom.plans.registry import open_registry
+from tickloom.plans.registry import model_lineage, open_registry
+from tickloom.plans.samples import sample_change_feed
+from tickloom.plans.training import train_and_register_models
 from tickloom.plans.workflow import weekly_retrain_workflow
+from tickloom.sources.environment import with_environment
 from tickloom.sources.registry import ModelRegistry
 from tickloom.sources.samples import SampleTables
 from tickloom.sources.tables import AppendTable, SnapshotTable
@@ -118,3 +122,17 @@ def test_a_stopped_workflow_resumes_and_deploys_each_model_once(spark, data_dir,
     recorded = keyed(AppendTable(spark, str(tmp_path / "dev"), "workflow_runs").read(), "job_run_id", "symbol")
     assert len(recorded) == 2 * len(result)
     assert (recorded["week-1", "WAVE"]["status"], recorded["week-1", "WAVE"]["git_sha"]) == ("deployed", "abc123")
+
+
+def test_later_jobs_read_what_an_environment_has_stored(spark, data_dir, tmp_path):
+    prepare_sample_tables(spark, data_dir, output_dir=str(tmp_path))
+    environment = with_environment(spark, data_dir, str(tmp_path / "dev"))
+    trained = keyed(train_and_register_models(spark, environment, output_dir=str(tmp_path)), "symbol")
+    assert {symbol: row["version"] for symbol, row in trained.items()} == {"WAVE": 5, "FLAT": 1}
+
+    last_window = column(plain.price_series(data_dir)["WAVE"], "scaled_target")[-10:]
+    forecast = keyed(forecast_next_steps(spark, environment, steps=1), "symbol")["WAVE"]
+    expected = plain.network_outputs(trained["WAVE"]["weights"], 50, [last_window]).item()
+    assert forecast["scaled_forecast"] == pytest.approx(expected, abs=1e-5)
+    assert dict(model_lineage(spark, environment).groupBy("symbol").count().collect()) == {"WAVE": 232, "FLAT": 24}
+    assert sample_change_feed(spark, environment).groupBy("change_type").count().collect() == [("insert", 322)]

@@ -24,6 +24,7 @@ from tickloom.plans import (
     workflow,
 )
 from tickloom.session import build_session
+from tickloom.sources.environment import with_environment
 from tickloom.sources.tables import SnapshotTable
 from tickloom.streaming import endpoints, market, monitors
 from tickloom.streaming.runner import Pace
@@ -66,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
             name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
         )
         command.add_argument("--data-dir", required=True, help="the folder of input tables")
+        command.add_argument("--env-dir", help="also read the samples and models stored in <output-dir>/<env>")
         command.add_argument("--output-dir", help="where results are stored; without it the first rows are shown")
         for option in _OPTIONS:
             if option in parameters:
@@ -90,6 +92,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("tickloom").setLevel(logging.INFO)
     spark = build_session(f"tickloom {name}")
+    if "env_dir" in options:
+        data_dir = with_environment(spark, data_dir, options.pop("env_dir"))
     result = JOBS[name](spark, data_dir, **options)
     if output_dir is None:
         result.show()

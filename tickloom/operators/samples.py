@@ -37,12 +37,14 @@ def decode_samples(stored: DataFrame) -> DataFrame:
     reason = (
         F.when(F.expr("(dataset IN ('train', 'test')) IS NOT TRUE"), "bad_dataset")
         .when(finite_or_null("target").isNull(), "bad_target")
-        .when(~all_finite("sequence") | (F.size("sequence") == 0), "bad_sequence")
+        .when(~all_finite("_window") | (F.size("_window") == 0), "bad_sequence")
     )
+    raw = F.expr("if(reject_reason IS NOT NULL, string(sequence), NULL)")
     return (
-        stored.withColumns({"raw_sequence": F.col("sequence").cast("string"), "sequence": window})
+        stored.withColumn("_window", window)
         .withColumn("reject_reason", reason)
-        .withColumn("raw_sequence", F.expr("if(reject_reason IS NOT NULL, raw_sequence, NULL)"))
+        .withColumns({"raw_sequence": raw, "sequence": F.col("_window")})
+        .drop("_window")
     )
 
 

@@ -21,7 +21,7 @@ from tickloom.plans.prices import CLOSES, read_closes
 from tickloom.plans.samples import current_samples
 from tickloom.session import materialize, output_folder
 from tickloom.sizing import spread, task_count
-from tickloom.sources.inputs import read_input
+from tickloom.sources.inputs import DataDir, read_input
 from tickloom.sources.schemas import PRICE_FIELDS
 from tickloom.sources.tables import SnapshotTable
 
@@ -38,7 +38,7 @@ def split_at(bars: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return bars.where(f"bar_time < {midnight}"), bars.where(f"bar_time >= {midnight}")
 
 
-def _feature_sides(spark: SparkSession, data_dir: str, cutoff: date, *keep: str) -> list[DataFrame]:
+def _feature_sides(spark: SparkSession, data_dir: DataDir, cutoff: date, *keep: str) -> list[DataFrame]:
     sides = split_at(read_input(spark, data_dir, "price_bars"), cutoff)
     return [feature_values(side, PRICE_FIELDS, keep) for side in sides]
 
@@ -51,7 +51,7 @@ def _for_every_feature(groups: DataFrame, features: Sequence[str], report: DataF
 
 
 def price_drift_report(
-    spark: SparkSession, data_dir: str, *, features: Sequence[str] = PRICE_FIELDS, cutoff: date = CUTOFF
+    spark: SparkSession, data_dir: DataDir, *, features: Sequence[str] = PRICE_FIELDS, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Label each symbol's price and volume features ok, warning or critical against the baseline."""
     bars = read_input(spark, data_dir, "price_bars")
@@ -61,7 +61,7 @@ def price_drift_report(
 
 
 def market_wide_drift(
-    spark: SparkSession, data_dir: str, *, features: Sequence[str] = PRICE_FIELDS, cutoff: date = CUTOFF
+    spark: SparkSession, data_dir: DataDir, *, features: Sequence[str] = PRICE_FIELDS, cutoff: date = CUTOFF
 ) -> DataFrame:
     """The exact drift of each feature over all symbols pooled."""
     report = drift_report(*split_at(read_input(spark, data_dir, "price_bars"), cutoff), features)
@@ -70,7 +70,7 @@ def market_wide_drift(
 
 
 def baseline_quantile_edges(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, cutoff: date = CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
     """Compute and save the exact decile edges of each symbol's baseline.
 
@@ -85,7 +85,7 @@ def baseline_quantile_edges(
     )
 
 
-def drift_bucket_histogram(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def drift_bucket_histogram(spark: SparkSession, data_dir: DataDir, *, cutoff: date = CUTOFF) -> DataFrame:
     """Baseline and current counts of every bucket, to show where a distribution moved."""
     before, now = _feature_sides(spark, data_dir, cutoff, "symbol")
     return (
@@ -104,7 +104,7 @@ def drift_bucket_histogram(spark: SparkSession, data_dir: str, *, cutoff: date =
     )
 
 
-def monthly_return_drift(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def monthly_return_drift(spark: SparkSession, data_dir: DataDir, *, cutoff: date = CUTOFF) -> DataFrame:
     """Spot changes of regime: each month's returns against the symbol's baseline returns."""
     changes = returns(read_closes(spark, data_dir).where("bar_time IS NOT NULL"), CLOSES)
     values = changes.selectExpr("symbol", "bar_time", "simple_return AS value").where(is_finite("value"))
@@ -114,7 +114,7 @@ def monthly_return_drift(spark: SparkSession, data_dir: str, *, cutoff: date = C
     return baseline.judge(monthly).select("symbol", "month_start", "n_current", *_VERDICT)
 
 
-def drift_check_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_check_summaries(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check each submitted pair of price lists for drift, and word the result."""
     checks = spread(read_input(spark, data_dir, "drift_checks"), "check_id")
     summary = render(DRIFT_SUMMARY, feature=F.lit(DEFAULT_TARGET), psi=four_decimals("psi"))
@@ -131,13 +131,13 @@ def label_drift(samples: DataFrame) -> DataFrame:
     return report.select(*snapshot, "n_baseline", "n_current", *_VERDICT)
 
 
-def sample_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_drift_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check each symbol's stored test labels for drift against its train labels."""
     samples = current_samples(spark, data_dir).select("symbol", "data_version", "dataset", "target")
     return label_drift(materialize(samples))
 
 
-def request_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_input_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check whether the windows that callers send still look like each symbol's training data."""
     train = current_samples(spark, data_dir).where("dataset = 'train'").selectExpr("symbol", "target AS value")
     baseline = Baseline.of(materialize(train), ["symbol"])
@@ -145,7 +145,7 @@ def request_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.judge(baseline.count(sent)).select("symbol", "n_baseline", "n_current", *_VERDICT)
 
 
-def _sketched_baselines(spark: SparkSession, data_dir: str, cutoff: date, *keys: str) -> DataFrame:
+def _sketched_baselines(spark: SparkSession, data_dir: DataDir, cutoff: date, *keys: str) -> DataFrame:
     """Per group and feature with a baseline: ``n_baseline`` and eleven approximate ``deciles``."""
     before, _ = split_at(read_input(spark, data_dir, "price_bars"), cutoff)
     values = before.select(*keys, *(finite_or_null(F.col(name).cast("double")).alias(name) for name in PRICE_FIELDS))
@@ -160,7 +160,7 @@ def _sketched_baselines(spark: SparkSession, data_dir: str, cutoff: date, *keys:
     return sketched.select(*keys, F.inline("sketches")).where("n_baseline > 0")
 
 
-def approx_quantile_edges(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def approx_quantile_edges(spark: SparkSession, data_dir: DataDir, *, cutoff: date = CUTOFF) -> DataFrame:
     """Each symbol's baseline deciles in one pass, misplaced by less than one row in a thousand."""
     return (
         _sketched_baselines(spark, data_dir, cutoff, "symbol")
@@ -169,7 +169,7 @@ def approx_quantile_edges(spark: SparkSession, data_dir: str, *, cutoff: date =
     )
 
 
-def approx_market_drift(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def approx_market_drift(spark: SparkSession, data_dir: DataDir, *, cutoff: date = CUTOFF) -> DataFrame:
     """Drift over all symbols pooled, with sketched edges but exact counts. No value is shuffled."""
     sketches = _sketched_baselines(spark, data_dir, cutoff).withColumn("edges", F.array_distinct("deciles"))
     edges = Lookup(sketches, ["feature"])

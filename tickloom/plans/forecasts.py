@@ -15,21 +15,21 @@ from tickloom.operators.serving import rejected_requests, score_requests, valida
 from tickloom.operators.versions import RUN, is_loadable, latest_models, ready_versions, serving_models
 from tickloom.operators.windows import scaled_tail, series_tails
 from tickloom.plans.prices import CLOSES, WINDOW, read_closes
-from tickloom.plans.registry import open_registry
 from tickloom.plans.samples import current_samples
 from tickloom.session import materialize, output_folder
 from tickloom.sizing import spread
-from tickloom.sources.inputs import read_input
+from tickloom.sources.inputs import DataDir, read_input
 from tickloom.sources.tables import SnapshotTable
 
 FORECAST_STEPS = 5
 
 
-def _serving_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_serving_models(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each symbol's latest loadable model, as the registry stands now."""
     return materialize(serving_models(read_input(spark, data_dir, "model_runs")))
 
 
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each prediction request once, however often a retry repeated it."""
     return spread(read_input(spark, data_dir, "predict_requests").distinct(), "request_id")
 
@@ -39,20 +39,20 @@ def price_ranges(samples: DataFrame) -> DataFrame:
     return label_scalers(samples).selectExpr("symbol", "data_version", "label_min AS data_min", "label_max AS data_max")
 
 
-def validate_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_prediction_requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Why each raw prediction request can't be scored, if it can't."""
     models = serving_models(read_input(spark, data_dir, "model_runs"))
     validated = validate_requests(read_requests(spark, data_dir), models)
     return validated.select("request_id", "reject_reason", "n_sequences", "n_values")
 
 
-def serve_prediction_requests(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def serve_prediction_requests(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
     """Answer each request with its symbol's latest model, or with the reason for refusing it.
 
     Writes ``responses``, and ``rejected_requests`` with the bodies that were refused.
     """
     folder = output_folder(spark, output_dir)
-    models = materialize(serving_models(open_registry(spark, data_dir, folder).runs()))
+    models = read_serving_models(spark, data_dir)
     validated = materialize(validate_requests(read_requests(spark, data_dir), models))
     SnapshotTable(spark, folder, "rejected_requests").replace(rejected_requests(validated))
     in_order = F.expr("sort_array(collect_list(struct(sequence_no, prediction))).prediction AS predictions")
@@ -61,9 +61,9 @@ def serve_prediction_requests(spark: SparkSession, data_dir: str, *, output_dir:
     return SnapshotTable(spark, folder, "responses").replace(responses.join(predictions, "request_id", "left"))
 
 
-def predict_test_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_test_samples(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Predict every stored test window with its symbol's latest model, scaled and as a price."""
-    samples, models = materialize(current_samples(spark, data_dir)), _serving_models(spark, data_dir)
+    samples, models = materialize(current_samples(spark, data_dir)), read_serving_models(spark, data_dir)
     described = models.select("symbol", "version", "sequence_length").join(price_ranges(samples), "symbol")
     test = samples.where("dataset = 'test'").select("symbol", "sample_id", "sequence")
     return predict(windows_for_models(test, described), models, ["symbol"]).select(
@@ -71,7 +71,7 @@ def predict_test_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def predict_with_shared_model(spark: SparkSession, data_dir: str, *, length: int = WINDOW) -> DataFrame:
+def predict_with_shared_model(spark: SparkSession, data_dir: DataDir, *, length: int = WINDOW) -> DataFrame:
     """Score the current windows of all symbols with the one most recently logged ready model."""
     ready = read_input(spark, data_dir, "model_runs").where(f"status = 'READY' AND sequence_length = {length}")
     newest = ready.where(is_loadable()).orderBy(F.desc("logged_at"), F.desc("run_id"))
@@ -88,7 +88,7 @@ def predict_with_shared_model(spark: SparkSession, data_dir: str, *, length: int
     )
 
 
-def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_model_versions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Score every ready version on its symbol's current test set, to judge a promotion or a rollback."""
     samples, runs = materialize(current_samples(spark, data_dir)), read_input(spark, data_dir, "model_runs")
     versions = ready_versions(runs).where(is_loadable())
@@ -116,9 +116,9 @@ def forecast_tails(tails: DataFrame, models: DataFrame, steps: int) -> DataFrame
     return forecast(materialize(windows.drop("tail")), models, ["symbol"], steps)
 
 
-def forecast_next_steps(spark: SparkSession, data_dir: str, *, steps: int = FORECAST_STEPS) -> DataFrame:
+def forecast_next_steps(spark: SparkSession, data_dir: DataDir, *, steps: int = FORECAST_STEPS) -> DataFrame:
     """Forecast each symbol's next closes by feeding its latest model its own predictions."""
-    models = _serving_models(spark, data_dir)
+    models = read_serving_models(spark, data_dir)
     bars = join_lookup(read_closes(spark, data_dir), models.select("symbol", "sequence_length"), ["symbol"])
     return (
         forecast_tails(series_tails(bars, CLOSES, "sequence_length"), models, steps)
@@ -128,11 +128,11 @@ def forecast_next_steps(spark: SparkSession, data_dir: str, *, steps: int = FORE
     )
 
 
-def backtest_forecast_horizons(spark: SparkSession, data_dir: str, *, steps: int = FORECAST_STEPS) -> DataFrame:
+def backtest_forecast_horizons(spark: SparkSession, data_dir: DataDir, *, steps: int = FORECAST_STEPS) -> DataFrame:
     """How the scaled error of recursive forecasts grows with the horizon, from every test window."""
     test = current_samples(spark, data_dir).where("dataset = 'test'")
     test = materialize(number_samples(materialize(test)).select("symbol", "sample_no", "sequence", "target"))
-    models = _serving_models(spark, data_dir)
+    models = read_serving_models(spark, data_dir)
     origins = windows_for_models(test.drop("target"), models.select("symbol", "version", "sequence_length"))
     compared = (
         forecast(origins, models, ["symbol"], steps)
@@ -144,7 +144,7 @@ def backtest_forecast_horizons(spark: SparkSession, data_dir: str, *, steps: int
     return errors.selectExpr("symbol", "horizon", "version", "n_scored AS n_forecasts", "mae", "rmse")
 
 
-def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """MAE, RMSE, MAPE and R² of the forecasts that each model has served, per horizon."""
     keys = ["symbol", "run_id", "horizon"]
     served = read_input(spark, data_dir, "forecast_log").select("forecast_id", *keys, "predicted", "actual")

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.jsontext import window_to_json
 from tickloom.functions.numeric import head_size, is_finite, unscale
-from tickloom.operators.forecasters import JobRun
 from tickloom.operators.metrics import regression_metrics
 from tickloom.operators.ordered import Series, group_size, position, previous, scan
 from tickloom.operators.preparation import configured_bars, prepare_samples, readiness
 from tickloom.operators.scaling import apply_scalers, fit_scalers, scale_series
 from tickloom.operators.windows import scaled_tail, series_tails, sliding_windows
 from tickloom.session import materialize, output_folder
-from tickloom.sources.inputs import read_input
+from tickloom.sources.environment import JobRun
+from tickloom.sources.inputs import DataDir, read_input
 from tickloom.sources.samples import SampleTables
 from tickloom.sources.tables import SnapshotTable
 
@@ -32,23 +30,23 @@ def closes(bars: DataFrame) -> DataFrame:
     return bars.where(is_finite(CLOSES.value)).select(*CLOSES.keys, *CLOSES.order, CLOSES.value)
 
 
-def read_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_closes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return closes(read_input(spark, data_dir, "price_bars"))
 
 
-def scan_configured_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_configured_prices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The unchanged bars of each configured symbol and period."""
     bars = read_input(spark, data_dir, "price_bars").drop("fetched_at")
     return configured_bars(bars, read_input(spark, data_dir, "series_configs"))
 
 
-def preprocess_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def preprocess_price_series(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every symbol's finite closes, numbered in time and scaled to lie between 0 and 1."""
     scaled = scale_series(read_closes(spark, data_dir), CLOSES)
     return scaled.select("symbol", "seq_no", "bar_id", "bar_time", "close_price", "scaled_target")
 
 
-def fit_minmax_scalers(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def fit_minmax_scalers(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
     """Fit and save each symbol's scaler, to scale inputs and unscale predictions later."""
     scalers = fit_scalers(read_input(spark, data_dir, "price_bars"), ["symbol"], "close_price")
     return SnapshotTable(spark, output_folder(spark, output_dir), "scalers").replace(scalers)
@@ -59,7 +57,7 @@ def _is_train_bar() -> Column:
     return F.col("seq_no") <= WINDOW + head_size(F.col("n") - WINDOW, TRAIN_RATIO)
 
 
-def scale_with_train_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_with_train_range(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Scale each series by the range of its training period, so that test prices don't leak into it."""
     numbered = scan(read_closes(spark, data_dir), CLOSES.keys, CLOSES.order, seq_no=position(), n=group_size())
     dataset = F.when(_is_train_bar(), "train").otherwise("test").alias("dataset")
@@ -70,14 +68,14 @@ def scale_with_train_range(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sliding_price_windows(spark: SparkSession, data_dir: str, *, length: int = WINDOW) -> DataFrame:
+def sliding_price_windows(spark: SparkSession, data_dir: DataDir, *, length: int = WINDOW) -> DataFrame:
     """Every symbol's whole history as scaled windows, each labelled with the close that follows."""
     scaled = scale_series(read_closes(spark, data_dir), CLOSES)
     return sliding_windows(scaled, CLOSES.keys, "scaled_target", length, keep=["bar_time"])
 
 
 def export_latest_windows(
-    spark: SparkSession, data_dir: str, *, length: int = WINDOW, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, length: int = WINDOW, output_dir: str | None = None
 ) -> DataFrame:
     """Write each symbol's most recent scaled window as JSON Lines, ready for a prediction request."""
     windows = (
@@ -94,7 +92,7 @@ def export_latest_windows(
     return SnapshotTable(spark, folder, "latest_windows", file_format="json").replace(windows)
 
 
-def scaler_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaler_mismatch_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find series that a scaler fitted on labels would unscale wrongly.
 
     The first window holds no label, so an extreme price in it is missing from the label range.
@@ -118,7 +116,7 @@ def scaler_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def last_value_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_value_baseline_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Score "same as the last close" on each series' test period: the bar that a model must beat."""
     numbered = scan(
         read_closes(spark, data_dir),
@@ -133,14 +131,14 @@ def last_value_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics.withColumnRenamed("n_scored", "n_test")
 
 
-def series_readiness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_readiness_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each config's prices can be prepared, why not, and how many samples they give."""
     assessed = readiness(read_input(spark, data_dir, "price_bars"), read_input(spark, data_dir, "series_configs"))
     return assessed.select("symbol", "target_column", "n_values", "status", "n_train", "n_test")
 
 
 def run_preparation(
-    spark: SparkSession, data_dir: str, folder: str, schema_name: str, job: JobRun
+    spark: SparkSession, data_dir: DataDir, folder: str, schema_name: str, job: JobRun
 ) -> tuple[DataFrame, DataFrame]:
     """Write and publish the samples once per job run. Return the assessed configs and the stored samples."""
     bars = read_input(spark, data_dir, "price_bars")
@@ -152,17 +150,8 @@ def run_preparation(
     return assessed.withColumn("data_version", F.lit(snapshot.number).cast("bigint")), tables.read(snapshot)
 
 
-def environment_home(spark: SparkSession, output_dir: str | None, job: JobRun) -> tuple[str, str]:
-    """The folder and catalog schema of an environment.
-
-    A trial without ``output_dir`` gets a schema of its own, so it can't replace the real tables.
-    """
-    suffix = "" if output_dir else f"_{uuid.uuid4().hex[:12]}"
-    return f"{output_folder(spark, output_dir)}/{job.env}", f"tickloom_{job.env}{suffix}"
-
-
 def prepare_sample_tables(
-    spark: SparkSession, data_dir: str, *, env: str = "dev", output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, env: str = "dev", output_dir: str | None = None
 ) -> DataFrame:
     """Turn raw prices into the ``train_set`` and ``test_set`` tables of an environment.
 
@@ -170,7 +159,7 @@ def prepare_sample_tables(
     :meth:`SampleTables.changes` gives the row changes between any two.
     """
     job = JobRun(env)
-    _, samples = run_preparation(spark, data_dir, *environment_home(spark, output_dir, job), job)
+    _, samples = run_preparation(spark, data_dir, job.folder(spark, output_dir), job.schema_name(output_dir), job)
     return samples.select("symbol", "sample_no", "dataset", "bar_time", "sequence", "target", "target_unscaled")
 
 

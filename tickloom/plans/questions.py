@@ -16,21 +16,21 @@ from tickloom.operators.search import Retriever
 from tickloom.plans.search import article_index, read_questions
 from tickloom.session import materialize, output_folder
 from tickloom.sizing import spread
-from tickloom.sources.inputs import read_input, scan_golden_files
+from tickloom.sources.inputs import DataDir, read_input, scan_golden_files
 from tickloom.sources.tables import SnapshotTable
 
 
-def _agent(spark: SparkSession, data_dir: str, configs_path: str | None = None) -> Agent:
+def _agent(spark: SparkSession, data_dir: DataDir, configs_path: str | None = None) -> Agent:
     configs = read_input(spark, data_dir, "series_configs", configs_path)
     return Agent(Retriever(article_index(spark, data_dir)), configs)
 
 
-def extract_question_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_question_numbers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The numbers quoted in each question, in order, with commas read as decimal points."""
     return read_questions(spark, data_dir).select("question_id", extract_numbers("question").alias("numbers"))
 
 
-def risk_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_from_text(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Volatility and maximum drawdown of the numbers in each question, and the sentence that reports them."""
     figures = {"volatility": list_volatility("numbers"), "max_drawdown": list_max_drawdown("numbers")}
     return (
@@ -41,7 +41,7 @@ def risk_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def screen_questions(spark: SparkSession, data_dir: str, *, guardrails: Guardrails = Guardrails()) -> DataFrame:
+def screen_questions(spark: SparkSession, data_dir: DataDir, *, guardrails: Guardrails = Guardrails()) -> DataFrame:
     """Screen every question for blank, oversized or malicious input."""
     first_match = F.get(guardrails.matches("question"), 0)
     return (
@@ -52,24 +52,24 @@ def screen_questions(spark: SparkSession, data_dir: str, *, guardrails: Guardrai
     )
 
 
-def screen_note_texts(spark: SparkSession, data_dir: str, *, guardrails: Guardrails = Guardrails()) -> DataFrame:
+def screen_note_texts(spark: SparkSession, data_dir: DataDir, *, guardrails: Guardrails = Guardrails()) -> DataFrame:
     """Find the notes that would get any answer quoting them rejected."""
     notes = spread(read_input(spark, data_dir, "market_notes"), "doc_no")
     screened = notes.withColumn("matched", guardrails.matches(render(CONTEXT_ENTRY)))
     return screened.selectExpr("doc_no", "doc_id", "size(matched) > 0 AS blocked", "matched")
 
 
-def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_questions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The tools that each question's keywords call, in order."""
     return read_questions(spark, data_dir).select("question_id", route("question").alias("tools_used"))
 
 
-def describe_model_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_model_configs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each symbol's settings as the agent words them."""
     return read_input(spark, data_dir, "series_configs").select("symbol", model_description().alias("description"))
 
 
-def agent_tool_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_tool_traces(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Run the tools on every accepted question, and keep an auditable record of each step."""
     steps = _agent(spark, data_dir).run_tools(read_questions(spark, data_dir))
     return (
@@ -80,7 +80,7 @@ def agent_tool_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def answer_questions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def answer_questions(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
     """Screen, route, retrieve, run the tools, compose the answer and screen it again.
 
     Writes ``answers``, with traces and sources, and ``rejected_questions``.
@@ -93,11 +93,11 @@ def answer_questions(spark: SparkSession, data_dir: str, *, output_dir: str | No
     return answers.select("question_id", *ANSWER_COLUMNS)
 
 
-def _golden_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _golden_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return spread(read_input(spark, data_dir, "golden_lines"), "line_id")
 
 
-def read_golden_set(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def read_golden_set(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
     """Decode the evaluation lines; those that don't fit the schema go to ``rejected_golden_lines``."""
     items = materialize(parse_golden_lines(_golden_lines(spark, data_dir)))
     rejected = items.where("NOT valid").select("line_id", "symbol", "line_text")
@@ -107,7 +107,7 @@ def read_golden_set(spark: SparkSession, data_dir: str, *, output_dir: str | Non
 
 def evaluate_golden_set(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     golden_files: str | None = None,
     configs_path: str | None = None,
@@ -124,7 +124,7 @@ def evaluate_golden_set(
     return SnapshotTable(spark, folder, "keyword_hit_rates", file_format="json").replace(rates)
 
 
-def golden_keyword_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
+def golden_keyword_grounding(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each expected keyword came from the articles, from the echoed question, or from other wording."""
     answered = _agent(spark, data_dir).answer(parse_golden_lines(_golden_lines(spark, data_dir)))
     return (

@@ -12,7 +12,7 @@ from tickloom.operators.joins import join_lookup
 from tickloom.operators.metrics import METRICS
 from tickloom.operators.versions import RUN, alias_as_of, check_deployment, is_loadable
 from tickloom.session import materialize, output_folder
-from tickloom.sources.inputs import read_input
+from tickloom.sources.inputs import DataDir, read_input
 from tickloom.sources.registry import ModelRegistry
 from tickloom.sources.tables import SnapshotTable
 
@@ -26,12 +26,12 @@ class DeploymentError(RuntimeError):
     """A configured symbol can't be served."""
 
 
-def open_registry(spark: SparkSession, data_dir: str, output_dir: str | None) -> ModelRegistry:
+def open_registry(spark: SparkSession, data_dir: DataDir, output_dir: str | None) -> ModelRegistry:
     """The registry under ``output_dir``, continuing the runs in ``data_dir``."""
     return ModelRegistry(read_input(spark, data_dir, "model_runs"), output_folder(spark, output_dir))
 
 
-def register_model_runs(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def register_model_runs(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
     """Give each loadable run that was logged but never registered its next version and its tags."""
     registry = open_registry(spark, data_dir, output_dir)
     unregistered = registry.earlier_runs.where("version IS NULL")
@@ -52,13 +52,13 @@ def register_model_runs(spark: SparkSession, data_dir: str, *, output_dir: str |
     )
 
 
-def latest_model_versions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def latest_model_versions(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
     """Store each symbol's latest-model alias, with the version to roll back to."""
     return open_registry(spark, data_dir, output_dir).refresh_aliases()
 
 
 def validate_deployed_models(
-    spark: SparkSession, data_dir: str, *, strict: bool = False, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, strict: bool = False, output_dir: str | None = None
 ) -> DataFrame:
     """Check that each configured symbol's latest model exists, loads and takes the configured window.
 
@@ -79,11 +79,11 @@ def validate_deployed_models(
     return checks
 
 
-def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _train_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_input(spark, data_dir, "stored_samples").where("dataset = 'train'")
 
 
-def model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_lineage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Trace every registered version to its parameters, its metrics and the rows it was trained on."""
     settings = ("epochs", "batch_size")
     versions = (
@@ -103,7 +103,7 @@ def model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def governance_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def governance_tag_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Audit every registered version for its required tags and for training data that still exists."""
     surviving = _train_rows(spark, data_dir).groupBy(_SNAPSHOT).count()
     versions = read_input(spark, data_dir, "model_runs").where("version IS NOT NULL")
@@ -114,7 +114,7 @@ def governance_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_version_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_version_at_request(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For an audit: which version held the latest-model alias when each request arrived."""
     requests = read_input(spark, data_dir, "predict_requests").drop("body").distinct()
     return alias_as_of(materialize(requests), read_input(spark, data_dir, "model_runs"), "request_id", "received_at")

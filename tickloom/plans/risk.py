@@ -10,31 +10,31 @@ from tickloom.operators.risk import drawdowns, episodes, returns, risk_summary,
 from tickloom.plans.prices import CLOSES, WINDOW, read_closes
 
 
-def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def simple_returns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The bar-to-bar return of every series; null after a close of 0."""
     return returns(read_closes(spark, data_dir), CLOSES).selectExpr(
         "symbol", "seq_no", "bar_time", "close_price", "previous AS previous_close", "simple_return"
     )
 
 
-def running_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_drawdown(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The running peak of every series, and how far each close lies below it."""
     tracked = drawdowns(read_closes(spark, data_dir), CLOSES)
     return tracked.select("symbol", "seq_no", "bar_time", "close_price", "peak", "drawdown")
 
 
-def series_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_risk_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Volatility and maximum drawdown of every symbol over its whole history."""
     return risk_summary(read_closes(spark, data_dir), CLOSES)
 
 
-def rolling_window_risk(spark: SparkSession, data_dir: str, *, length: int = WINDOW) -> DataFrame:
+def rolling_window_risk(spark: SparkSession, data_dir: DataDir, *, length: int = WINDOW) -> DataFrame:
     """Volatility and maximum drawdown through time, over the window that a model sees."""
     rolling = rolling_risk(read_closes(spark, data_dir), CLOSES, length)
     return rolling.select("symbol", "seq_no", "bar_time", "volatility", "max_drawdown")
 
 
-def yearly_riskiest_symbols(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+def yearly_riskiest_symbols(spark: SparkSession, data_dir: DataDir, *, top: int = 10) -> DataFrame:
     """The most volatile symbols of each calendar year, with their drawdowns."""
     dated = read_closes(spark, data_dir).where("bar_time IS NOT NULL").withColumn("bar_year", F.year("bar_time"))
     yearly = risk_summary(dated, CLOSES.per("bar_year")).where("volatility IS NOT NULL")
@@ -42,7 +42,7 @@ def yearly_riskiest_symbols(spark: SparkSession, data_dir: str, *, top: int = 10
     return ranked.select("bar_year", "risk_rank", "symbol", "n_prices", "volatility", "max_drawdown")
 
 
-def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_episodes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every fall below a running peak, with its trough, its depth and whether it recovered."""
     return episodes(read_closes(spark, data_dir), CLOSES)
 

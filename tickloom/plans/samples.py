@@ -18,24 +18,24 @@ from tickloom.operators.samples import (
 )
 from tickloom.session import materialize, output_folder
 from tickloom.sizing import spread
-from tickloom.sources.inputs import read_input
+from tickloom.sources.inputs import DataDir, read_input
 from tickloom.sources.tables import SnapshotTable, by_key
 
 SAMPLE_KEYS = ("symbol", "sample_id")
 PAYLOAD = ("dataset", "bar_time", "sequence", "target", "target_unscaled")
 
 
-def _decoded_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def _decoded_snapshots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     stored = read_input(spark, data_dir, "stored_samples")
     return decode_samples(spread(in_snapshots(stored, newest_versions(stored)), "sample_id"))
 
 
-def current_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_samples(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The decodable samples of each symbol's newest snapshot. Materialize them to use them twice."""
     return usable_samples(_decoded_snapshots(spark, data_dir)).drop("update_timestamp_utc")
 
 
-def load_sample_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def load_sample_tables(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
     """Decode and number each symbol's current samples; the rest go to ``rejected_samples``.
 
     A symbol keeps its unscaled labels only if all of its samples have one.
@@ -58,7 +58,7 @@ def load_sample_tables(spark: SparkSession, data_dir: str, *, output_dir: str |
     )
 
 
-def validation_tail_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_tail_split(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Hold out the last tenth of each symbol's train samples for validation."""
     train = current_samples(spark, data_dir).where("dataset = 'train'")
     numbered = number_samples(materialize(train.select(*SAMPLE_KEYS, "bar_time", "target")))
@@ -66,13 +66,13 @@ def validation_tail_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("symbol", "sample_no", "sample_id", subset.alias("subset"), "target")
 
 
-def fit_label_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_label_scalers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each symbol's price range as its stored labels show it, for samples saved without a scaler."""
     return label_scalers(current_samples(spark, data_dir))
 
 
 def sample_change_feed(
-    spark: SparkSession, data_dir: str, *, from_version: int | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, from_version: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Write the row changes between consecutive snapshots, and return those from ``from_version`` on."""
     changes = change_feed(read_input(spark, data_dir, "stored_samples"), *SAMPLE_KEYS, PAYLOAD)
@@ -81,7 +81,7 @@ def sample_change_feed(
     return feed if from_version is None else feed.where(F.col("data_version") >= from_version)
 
 
-def merge_sample_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def merge_sample_changes(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
     """Bring a downstream copy of the samples up to date, from the last version it applied per symbol."""
     folder = output_folder(spark, output_dir)
     copy, progress = (SnapshotTable(spark, folder, name) for name in ("sample_copy", "sample_copy_versions"))

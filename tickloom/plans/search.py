@@ -16,38 +16,38 @@ from tickloom.operators.topk import APPROXIMATE
 from tickloom.session import output_folder
 from tickloom.sizing import spread
 from tickloom.sources.index import LiveVocabulary, save_index
-from tickloom.sources.inputs import read_input
+from tickloom.sources.inputs import DataDir, read_input
 
 DEFAULT_QUERY = "Risco de crédito e liquidez da carteira"
 FIRST_LOAD_END = date(2024, 7, 1)
 
 
-def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_questions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each question once, however often a retry repeated it."""
     return spread(read_input(spark, data_dir, "agent_questions").distinct(), "question_id")
 
 
-def article_index(spark: SparkSession, data_dir: str) -> TfidfIndex:
+def article_index(spark: SparkSession, data_dir: DataDir) -> TfidfIndex:
     return TfidfIndex.build(read_input(spark, data_dir, "kb_articles"))
 
 
-def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _notes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return spread(read_input(spark, data_dir, "market_notes"), "doc_no")
 
 
-def note_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def note_term_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How often each word and each pair of neighbouring words occurs in each note."""
     counts = count_terms(_notes(spark, data_dir), "doc_no", document_text())
     return counts.selectExpr("doc_no", "term", "if(contains(term, ' '), 2, 1) AS n_words", "term_count")
 
 
-def build_tfidf_index(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def build_tfidf_index(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
     """Build the search index of the notes, and replace the saved ``vocabulary`` and ``postings``."""
     return save_index(TfidfIndex.build(_notes(spark, data_dir)), f"{output_folder(spark, output_dir)}/note_index")
 
 
 def upsert_tfidf_vocabulary(
-    spark: SparkSession, data_dir: str, *, first_load_end: date = FIRST_LOAD_END, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, first_load_end: date = FIRST_LOAD_END, output_dir: str | None = None
 ) -> DataFrame:
     """Save the vocabulary of the early notes, then merge in the later and revised ones."""
     notes = read_input(spark, data_dir, "market_notes")
@@ -57,18 +57,18 @@ def upsert_tfidf_vocabulary(
     return vocabulary.merge(notes.where(~is_early))
 
 
-def question_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_term_vectors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each question as a TF-IDF vector of length 1 over the knowledge base's vocabulary."""
     return article_index(spark, data_dir).vectorize(read_questions(spark, data_dir), "question_id", "question")
 
 
-def score_notes_for_query(spark: SparkSession, data_dir: str, *, query: str = DEFAULT_QUERY) -> DataFrame:
+def score_notes_for_query(spark: SparkSession, data_dir: DataDir, *, query: str = DEFAULT_QUERY) -> DataFrame:
     """The cosine similarity of one search query to every note."""
     scored = TfidfIndex.build(_notes(spark, data_dir)).score_all(query)
     return scored.select("doc_no", "doc_id", "n_shared_terms", "score")
 
 
-def retrieve_top_articles(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
+def retrieve_top_articles(spark: SparkSession, data_dir: DataDir, *, k: int = TOP_K) -> DataFrame:
     """The best knowledge-base articles for every question."""
     index = article_index(spark, data_dir)
     hits = Retriever(index, k).search(read_questions(spark, data_dir), "question")
@@ -76,14 +76,14 @@ def retrieve_top_articles(spark: SparkSession, data_dir: str, *, k: int = TOP_K)
     return named.select("question_id", "hit_rank", "doc_no", "doc_id", "score")
 
 
-def retrieve_top_notes(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
+def retrieve_top_notes(spark: SparkSession, data_dir: DataDir, *, k: int = TOP_K) -> DataFrame:
     """Exactly the best notes for every question, however many there are of both."""
     retriever = Retriever(TfidfIndex.build(_notes(spark, data_dir)), k)
     hits = retriever.search(read_questions(spark, data_dir), "question")
     return hits.select("question_id", "hit_rank", "doc_no", "score")
 
 
-def approx_retrieve_notes(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
+def approx_retrieve_notes(spark: SparkSession, data_dir: DataDir, *, k: int = TOP_K) -> DataFrame:
     """Good notes for every question at lower cost. Scores are exact, but a few of the best may be missed.
 
     The saving is in the search by joins. A corpus small enough to broadcast is still ranked exactly.
@@ -93,13 +93,13 @@ def approx_retrieve_notes(spark: SparkSession, data_dir: str, *, k: int = TOP_K)
     return hits.select("question_id", "hit_rank", "doc_no", "score")
 
 
-def format_retrieval_context(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
+def format_retrieval_context(spark: SparkSession, data_dir: DataDir, *, k: int = TOP_K) -> DataFrame:
     """Each question's retrieved articles as one context text and a list of sources."""
     quoted = Retriever(article_index(spark, data_dir), k).with_context(read_questions(spark, data_dir), "question")
     return quoted.select("question_id", "n_hits", "context", "sources")
 
 
-def article_citation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_citation_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Which articles the accepted questions rely on, and which are never retrieved."""
     index = article_index(spark, data_dir)
     accepted = F.when(Guardrails().reject_reason("question").isNull(), F.col("question"))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 _MB = 1024 * 1024
+# Spark cuts files no finer than this, however many cores there are.
+SMALLEST_SPLIT_BYTES = 4 * _MB
 
 
 @dataclass(frozen=True)
@@ -85,4 +87,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     A larger input is returned as it is. Grouping by ``keys`` afterwards needs no second shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if input_bytes(rows) < 4 * _MB * cores else rows
+    return rows.repartition(cores, *keys) if input_bytes(rows) < SMALLEST_SPLIT_BYTES * cores else rows

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,29 @@ from pyspark.sql import functions as F
 from tickloom.sources.schemas import INPUT_SCHEMAS
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Overlay:
+    """A folder of input tables, where those named in ``tables`` are read in some other way."""
+
+    folder: str
+    tables: Mapping[str, Callable[[], DataFrame]]
+
+    def __str__(self) -> str:
+        return self.folder
+
+
+DataDir = str | Overlay
+
+
+def read_input(spark: SparkSession, data_dir: DataDir, name: str, path: str | None = None) -> DataFrame:
     """Read an input table with its declared schema, from ``path`` or else ``<data_dir>/<name>.parquet``."""
+    if path is None and isinstance(data_dir, Overlay) and name in data_dir.tables:
+        return data_dir.tables[name]()
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path or f"{data_dir}/{name}.parquet")
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: DataDir, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of the files that appear in it."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])

@@ -52,11 +52,12 @@ class _Table:
         file_format: str = "parquet",
     ) -> None:
         self.spark = spark
-        self.path = f"{folder}/{name}"
         self.partition_by = partition_by
         self.file_format = file_format
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._hadoop_path(folder, name)
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(location).toString()
 
     def commits(self) -> list[Commit]:
         """The completed writes, oldest first."""

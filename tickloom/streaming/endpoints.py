@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators.agent import ANSWER_COLUMNS, Agent
 from tickloom.operators.search import Retriever
 from tickloom.operators.serving import rejected_requests, score_requests, validate_requests
-from tickloom.operators.versions import serving_models
-from tickloom.plans.registry import open_registry
+from tickloom.plans.forecasts import read_serving_models
 from tickloom.plans.search import article_index
 from tickloom.session import materialize, output_folder
 from tickloom.sources.index import load_index, save_index
-from tickloom.sources.inputs import read_input
+from tickloom.sources.inputs import DataDir, read_input
 from tickloom.sources.tables import AppendTable
 from tickloom.streaming.runner import Pace, once_per_id, run_stream
 
 
 def stream_predictions(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, pace: Pace = Pace(), output_dir: str | None = None
 ) -> DataFrame:
     """Score requests as they arrive. Each batch reads the registry anew, so new models need no restart."""
     folder = output_folder(spark, output_dir)
@@ -26,7 +25,7 @@ def stream_predictions(
     quarantine = AppendTable(spark, folder, "streamed_rejected_requests")
 
     def store(requests: DataFrame, label: str) -> None:
-        models = materialize(serving_models(open_registry(spark, data_dir, folder).runs()))
+        models = read_serving_models(spark, data_dir)
         validated = materialize(validate_requests(requests, models))
         quarantine.append(rejected_requests(validated), label)
         predictions.append(score_requests(validated, models), label)
@@ -36,7 +35,7 @@ def stream_predictions(
 
 
 def stream_answers(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, pace: Pace = Pace(), output_dir: str | None = None
 ) -> DataFrame:
     """Answer questions as they arrive, against an index of the knowledge base saved at the start."""
     folder = output_folder(spark, output_dir)

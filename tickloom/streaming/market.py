@@ -18,14 +18,12 @@ from tickloom.operators.drift import Baseline, add_counts, feature_values
 from tickloom.operators.joins import join_lookup
 from tickloom.operators.quantiles import baseline_profile
 from tickloom.operators.risk import risk_summary
-from tickloom.operators.versions import serving_models
 from tickloom.operators.windows import series_tails
 from tickloom.plans.drift import CUTOFF, MONTH_START, split_at
-from tickloom.plans.forecasts import forecast_tails
+from tickloom.plans.forecasts import forecast_tails, read_serving_models
 from tickloom.plans.prices import CLOSES, closes
-from tickloom.plans.registry import open_registry
 from tickloom.session import materialize, output_folder
-from tickloom.sources.inputs import read_input
+from tickloom.sources.inputs import DataDir, read_input
 from tickloom.sources.tables import AppendTable, PeriodTable, SnapshotTable, by_key, in_periods_of
 from tickloom.streaming.runner import Pace, run_stream
 
@@ -36,7 +34,7 @@ MIN_TAIL = 128
 
 def stream_price_drift(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     features: Sequence[str] = MONITORED_FEATURES,
     cutoff: date = CUTOFF,
@@ -69,7 +67,7 @@ def stream_price_drift(
 
 
 def stream_series_risk(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, pace: Pace = Pace(), output_dir: str | None = None
 ) -> DataFrame:
     """Keep each symbol's monthly volatility and drawdown current as bars arrive.
 
@@ -95,14 +93,14 @@ def stream_series_risk(
 
 
 def stream_next_bar_forecasts(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, pace: Pace = Pace(), output_dir: str | None = None
 ) -> DataFrame:
     """Keep a fresh next-close forecast for every symbol as its bars arrive.
 
     The state of a symbol is small: its count, its range and its last bars.
     """
     folder = output_folder(spark, output_dir)
-    models = materialize(serving_models(open_registry(spark, data_dir, folder).runs()))
+    models = read_serving_models(spark, data_dir)
     tails = SnapshotTable(spark, folder, "series_tails")
     forecasts = SnapshotTable(spark, folder, "next_bar_forecasts")
 

@@ -13,6 +13,7 @@ from tickloom.functions.numeric import is_finite
 from tickloom.functions.tools import DESCRIBE_MODEL, ESTIMATE_RISK, EXPLAIN_DRIFT
 from tickloom.operators.metrics import regression_metrics
 from tickloom.session import materialize, output_folder
+from tickloom.sources.inputs import DataDir
 from tickloom.sources.tables import PeriodTable, by_key
 from tickloom.streaming.runner import Pace, once_per_id, run_stream
 
@@ -31,7 +32,7 @@ def _upsert_updates(figures: DataFrame, keys: list[str], folder: str, name: str,
 
 
 def stream_forecast_errors(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, pace: Pace = Pace(), output_dir: str | None = None
 ) -> DataFrame:
     """Track each symbol's weekly forecast accuracy as forecasts and their outcomes arrive."""
     keys = ["symbol", "week_start"]
@@ -45,7 +46,7 @@ def stream_forecast_errors(
 
 
 def stream_guardrail_counts(
-    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, pace: Pace = Pace(), output_dir: str | None = None
 ) -> DataFrame:
     """Watch daily question traffic: how much the guardrails reject, and which tools the rest calls."""
     accepted = F.expr("reason IS NULL")

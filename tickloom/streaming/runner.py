@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.inputs import stream_input
+from tickloom.sources.inputs import DataDir, stream_input
 from tickloom.sources.tables import AppendTable, PeriodTable, SnapshotTable
 
 
@@ -23,7 +23,7 @@ class Pace:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    def read(self, spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
         return stream_input(spark, data_dir, name, self.files_per_batch)
 
 
