@@ -43,8 +43,9 @@ def metrics_json() -> Column:
 
 def complete_tags() -> Column:
     """A run's tags with all required ones filled in; its other tags stay."""
+    is_affirmed = _tag("fairness_checked").rlike(rf"(?i)\A({'|'.join(AFFIRMATIVES)})\z")
     required = {name: F.coalesce(_tag(name), F.lit(default)) for name, default in TAG_DEFAULTS.items()} | {
-        "fairness_checked": F.when(F.lower(_tag("fairness_checked")).isin(*AFFIRMATIVES), "true").otherwise("false"),
+        "fairness_checked": F.when(is_affirmed, "true").otherwise("false"),
         "metrics": metrics_json(),
         "model_name": F.coalesce(_tag("model_name"), F.concat(F.lit("lstm."), "symbol")),
         "model_type": F.lit("regression"),

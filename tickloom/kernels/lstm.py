@@ -9,6 +9,9 @@ Arrays are laid out (step, feature, window), which makes each gate of a step con
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
 import numpy as np
 
 # Windows times units in one scoring batch: enough to hide call overhead, small enough for the cache.
@@ -43,62 +46,70 @@ def initial_weights(units: int, random: np.random.Generator) -> np.ndarray:
     return weights
 
 
+class _Memory:
+    """Named arrays that all batches reuse, which spares each the page faults of fresh memory."""
+
+    def __init__(self, dtype: np.dtype) -> None:
+        self._arrays = defaultdict(lambda: np.empty(0, dtype))
+
+    def take(self, name: str, *shape: int) -> np.ndarray:
+        """An array of this shape, with undefined contents."""
+        size = math.prod(shape)
+        if len(self._arrays[name]) < size:
+            self._arrays[name] = np.empty_like(self._arrays[name], shape=size)
+        return self._arrays[name][:size].reshape(shape)
+
+
 class _Layer:
-    """One layer's passes, with buffers for batches of one shape."""
+    """One layer's forward and backward pass."""
 
-    def __init__(self, matrix: np.ndarray, steps: int, batch: int) -> None:
+    def __init__(self, matrix: np.ndarray) -> None:
         self.matrix = matrix
-        units = matrix.shape[1] // 4
-        self.n_inputs = len(matrix) - units - 1
+        self.units = matrix.shape[1] // 4
+        self.n_inputs = len(matrix) - self.units - 1
+        self.memory = _Memory(matrix.dtype)
+
+    def forward(self, inputs: np.ndarray) -> np.ndarray:
+        """Run over ``inputs`` from a zero state, and return the output of every step."""
+        (steps, _, batch), take = inputs.shape, self.memory.take
         # What a step multiplies by the matrix: its input, the previous output and a 1.
-        self.stacked = np.zeros((steps + 1, len(matrix), batch), matrix.dtype)
-        self.stacked[:, -1] = 1
-        self.inputs = self.stacked[:-1, : self.n_inputs]
-        self.outputs = self.stacked[1:, self.n_inputs : -1]
+        stacked = take("stacked", steps + 1, len(self.matrix), batch)
+        stacked[0], stacked[:, -1], stacked[:-1, : self.n_inputs] = 0, 1, inputs
         # Per step: the previous cell state, then the four gates.
-        self.state = np.zeros((steps + 1, 5, units, batch), matrix.dtype)
-        self.squashed = np.empty((steps, units, batch), matrix.dtype)
-        # tanh(z) = 2 sigmoid(2z) - 1, so one exponential serves all four gates.
-        self.gain = np.repeat(np.array([1, 1, 2, 1], matrix.dtype), units * batch).reshape(-1, batch)
-        self.slopes: np.ndarray | None = None
+        state = take("state", steps + 1, 5, self.units, batch)
+        state[0, 0] = 0
+        squashed, outputs = take("squashed", steps, self.units, batch), stacked[1:, self.n_inputs : -1]
+        self.last_pass = stacked[:-1], state[:-1], squashed, outputs
 
-    def forward(self) -> np.ndarray:
-        """Run over ``inputs`` from a zero state, and return the output of every step."""
-        gain, state, one = self.gain, self.state, np.ones((), self.gain.dtype)
-        matrix = np.ascontiguousarray(self.matrix.T * -gain[:, :1])
-        kept, added = products = np.empty_like(state[0, :2])
-        all_gates = state[:, 1:].reshape(len(state), *gain.shape)
-        steps = zip(self.stacked, all_gates, state, state[1:, 0], self.squashed, self.outputs)
+        # tanh(z) = 2 sigmoid(2z) - 1, so one exponential serves all four gates.
+        gain = np.repeat(np.array([1, 1, 2, 1], state.dtype), self.units * batch).reshape(-1, batch)
+        matrix = np.multiply(self.matrix.T, -gain[:, :1], take("matrix", *self.matrix.T.shape))
+        one = np.ones((), state.dtype)
+        kept, added = products = take("products", 2, self.units, batch)
+        per_step = zip(stacked, state[:, 1:].reshape(-1, *gain.shape), state, state[1:, 0], squashed, outputs)
         # An exponential that overflows closes its gate, as it should.
         with np.errstate(over="ignore"):
-            for stacked, gates, now, cell, squashed, output in steps:
-                np.dot(matrix, stacked, gates)
+            for operands, gates, now, cell, squashed_cell, output in per_step:
+                np.dot(matrix, operands, gates)
                 np.exp(gates, gates)
                 np.add(gates, one, gates)
                 np.divide(gain, gates, gates)
-                np.subtract(now[3], one, now[3])
+                candidate = now[3]
+                np.subtract(candidate, one, candidate)
                 np.multiply(now[:2], now[2:4], products)
                 np.add(kept, added, cell)
-                np.tanh(cell, squashed)
-                np.multiply(now[4], squashed, output)
-        return self.outputs
+                np.tanh(cell, squashed_cell)
+                np.multiply(now[4], squashed_cell, output)
+        return outputs
 
     def backward(self, d_outputs: np.ndarray, d_matrix: np.ndarray) -> np.ndarray:
-        """From the loss's gradient at the outputs, fill ``d_matrix`` and return that at the inputs."""
-        state, squashed = self.state[:-1], self.squashed
-        cell_before, gate_in, forget, candidate, gate_out = state.swapaxes(0, 1)
-        # How the cell state (first three gates) or the output (last) responds to each gate's input.
-        slopes = self.slopes = np.subtract(1, state[:, 1:], out=self.slopes)
-        slopes[:, 0] *= gate_in * candidate
-        slopes[:, 1] *= forget * cell_before
-        slopes[:, 2] *= gate_in * (1 + candidate)
-        slopes[:, 3] *= self.outputs
-        to_cell = gate_out - self.outputs * squashed
-
-        d_gates = slopes.reshape(len(slopes), *self.gain.shape)
-        d_stacked = np.empty_like(self.stacked[:-1, :-1])
+        """From the loss's gradient at the last pass's outputs, fill ``d_matrix`` and return that at its inputs."""
+        stacked, state, squashed, _ = self.last_pass
+        slopes, to_cell = self._local_slopes()
+        d_gates = slopes.reshape(len(slopes), 4 * self.units, -1)
+        d_stacked = self.memory.take("d_stacked", *stacked[:, :-1].shape)
         d_cell, d_output = np.zeros_like(squashed[0]), np.zeros_like(squashed[0])
-        matrix = self.matrix[:-1]
+        matrix, forget = self.matrix[:-1], state[:, 2]
         for step in reversed(range(len(state))):
             d_output += d_outputs[step]
             d_cell += d_output * to_cell[step]
@@ -107,9 +118,28 @@ class _Layer:
             output_gate *= d_output
             d_cell *= forget[step]
             d_output = np.dot(matrix, d_gates[step], d_stacked[step])[self.n_inputs :]
-        d_matrix[:] = np.tensordot(self.stacked[:-1], d_gates, ([0, 2], [0, 2]))
+        np.dot(self._side_by_side("all_operands", stacked), self._side_by_side("all_gates", d_gates).T, d_matrix)
         return d_stacked[:, : self.n_inputs]
 
+    def _local_slopes(self) -> tuple[np.ndarray, np.ndarray]:
+        """How the cell (for the output gate: the output) responds to each gate's input, and the output to the cell."""
+        _, state, squashed, outputs = self.last_pass
+        cell_before, gate_in, forget, candidate, gate_out = state.swapaxes(0, 1)
+        slopes = np.subtract(1, state[:, 1:], self.memory.take("slopes", *state[:, 1:].shape))
+        factor = self.memory.take("factor", *squashed.shape)
+        slopes[:, 0] *= np.multiply(gate_in, candidate, factor)
+        slopes[:, 2] *= np.add(gate_in, factor, factor)
+        slopes[:, 1] *= np.multiply(forget, cell_before, factor)
+        slopes[:, 3] *= outputs
+        return slopes, np.subtract(gate_out, np.multiply(outputs, squashed, factor), factor)
+
+    def _side_by_side(self, name: str, per_step: np.ndarray) -> np.ndarray:
+        """The steps' matrices as one, so that a single product sums over steps and windows."""
+        steps, features, batch = per_step.shape
+        joined = self.memory.take(name, features, steps, batch)
+        joined[:] = per_step.swapaxes(0, 1)
+        return joined.reshape(features, -1)
+
 
 class Network:
     """A network over ``weights``, which it shares: changing them in place changes the network."""
@@ -117,25 +147,17 @@ class Network:
     def __init__(self, weights: np.ndarray, units: int) -> None:
         self.weights = weights
         self.units = units
-        *self._matrices, self._output = _sections(weights, units)
-        self._layers: dict[tuple[int, int], list[_Layer]] = {}
-
-    def _layers_for(self, windows: np.ndarray) -> list[_Layer]:
-        if windows.shape not in self._layers:
-            batch, steps = windows.shape
-            self._layers[windows.shape] = [_Layer(matrix, steps, batch) for matrix in self._matrices]
-        first, second = self._layers[windows.shape]
-        first.inputs[:, 0] = windows.T
-        return [first, second]
+        first, second, self._output = _sections(weights, units)
+        self._first, self._second = _Layer(first), _Layer(second)
+        self._memory = _Memory(weights.dtype)
 
     def predict(self, windows: np.ndarray) -> np.ndarray:
         """The next value after each row of ``windows``."""
         predictions = np.empty(len(windows), self.weights.dtype)
         batch = max(1, _SCORING_CELLS // self.units)
         for start in range(0, len(windows), batch):
-            first, second = self._layers_for(windows[start : start + batch])
-            second.inputs[:] = first.forward()
-            predictions[start : start + batch] = self._output[:-1] @ second.forward()[-1] + self._output[-1]
+            features = self._second.forward(self._first.forward(windows[start : start + batch].T[:, None]))[-1]
+            predictions[start : start + batch] = self._output[:-1] @ features + self._output[-1]
         return predictions
 
     def forecast(self, windows: np.ndarray, steps: int) -> np.ndarray:
@@ -150,18 +172,18 @@ class Network:
         self, windows: np.ndarray, targets: np.ndarray, dropout: float, random: np.random.Generator
     ) -> tuple[float, np.ndarray]:
         """The batch's mean squared error, with dropout after each layer, and its gradient."""
-        first, second = self._layers_for(windows)
-        draws = random.random((windows.shape[1] + 1, self.units, len(windows)), np.float32)
-        masks = np.multiply(draws >= dropout, 1 / (1 - dropout), dtype=self.weights.dtype)
-        np.multiply(first.forward(), masks[:-1], second.inputs)
-        features = second.forward()[-1] * masks[-1]
+        (batch, steps), take = windows.shape, self._memory.take
+        masks = random.random(dtype=self.weights.dtype, out=take("masks", steps + 1, self.units, batch))
+        np.multiply(masks >= dropout, 1 / (1 - dropout), masks, dtype=masks.dtype)
+        between = take("between", steps, self.units, batch)
+        np.multiply(self._first.forward(windows.T[:, None]), masks[:-1], between)
+        features = self._second.forward(between)[-1] * masks[-1]
         errors = self._output[:-1] @ features + self._output[-1] - targets
 
         gradient = np.empty_like(self.weights)
         d_first, d_second, d_output = _sections(gradient, self.units)
-        d_prediction = errors * (2 / len(errors))
+        d_prediction = errors * (2 / batch)
         d_output[:-1], d_output[-1] = features @ d_prediction, d_prediction.sum()
-        d_last = np.zeros_like(second.outputs)
-        d_last[-1] = np.outer(self._output[:-1], d_prediction) * masks[-1]
-        first.backward(second.backward(d_last, d_second) * masks[:-1], d_first)
+        between[:-1], between[-1] = 0, np.outer(self._output[:-1], d_prediction) * masks[-1]
+        self._first.backward(np.multiply(self._second.backward(between, d_second), masks[:-1], between), d_first)
         return float(np.square(errors, dtype=np.float64).mean()), gradient

@@ -72,34 +72,34 @@ def plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         return None
     positions = rows.select(*keys, *order)
     per_block = min(SAMPLES_PER_BLOCK, block_rows)
-    most_samples = MAX_CUTS * per_block
-
-    def cut_sample(fraction: float) -> pa.Table:
-        sample = positions.sample(fraction, seed=1).limit(most_samples).withColumn("_at", sort_key(order))
-        cuts = f"sort_array(collect_set(_at) FILTER (WHERE pmod(_rank, {per_block}) = 0)) AS _cuts"
-        return (
-            sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_at")))
-            .groupBy(*keys)
-            .agg(F.expr(cuts), F.expr("count(1) AS _sampled"))
-            .withColumn("_group", F.struct(*keys, "_cuts"))
-            .selectExpr(
-                "collect_list(_group) FILTER (WHERE size(_cuts) > 0) AS groups",
-                f"sum(_sampled) = {most_samples} AS overflowed",
-                "max(size(_cuts)) AS most_per_group",
-                f"any(size(_cuts) < _sampled div {per_block}) AS has_heavy_ties",
-            )
-            .toArrow()
-        )
-
-    found = cut_sample(per_block / block_rows)
+    found = _cut_sample(positions.sample(per_block / block_rows, seed=1), keys, order, per_block)
     if found["overflowed"][0].as_py():
-        found = cut_sample(0.9 * most_samples / positions.count())
+        fraction = 0.9 * MAX_CUTS * per_block / positions.count()
+        found = _cut_sample(positions.sample(fraction, seed=1), keys, order, per_block)
     facts = found.select(["most_per_group", "has_heavy_ties"]).to_pylist()[0]
     if not facts["most_per_group"]:
         return None
     groups = pa.Table.from_struct_array(found["groups"].combine_chunks().flatten())
-    return Cuts(rows.sparkSession.createDataFrame(groups, _cuts_schema(positions, keys, order)), keys, order, **facts)
+    schema = positions.select(*keys, F.array(sort_key(order)).alias("_cuts")).schema
+    return Cuts(rows.sparkSession.createDataFrame(groups, schema), keys, order, **facts)
 
 
-def _cuts_schema(positions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> StructType:
-    return positions.select(*keys, F.array(sort_key(order)).alias("_cuts")).schema
+def _cut_sample(sample: DataFrame, keys: Sequence[str], order: Sequence[str], per_block: int) -> pa.Table:
+    """One row that lists, per group, the sort key of every ``per_block``-th sampled row."""
+    most_samples = MAX_CUTS * per_block
+    cuts = f"sort_array(collect_set(_at) FILTER (WHERE pmod(_rank, {per_block}) = 0)) AS _cuts"
+    return (
+        sample.limit(most_samples)
+        .withColumn("_at", sort_key(order))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_at")))
+        .groupBy(*keys)
+        .agg(F.expr(cuts), F.expr("count(1) AS _sampled"))
+        .withColumn("_group", F.struct(*keys, "_cuts"))
+        .selectExpr(
+            "collect_list(_group) FILTER (WHERE size(_cuts) > 0) AS groups",
+            f"sum(_sampled) = {most_samples} AS overflowed",
+            "max(size(_cuts)) AS most_per_group",
+            f"any(size(_cuts) < _sampled div {per_block}) AS has_heavy_ties",
+        )
+        .toArrow()
+    )

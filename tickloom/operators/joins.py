@@ -75,11 +75,14 @@ class Lookup:
         self.keys = list(keys)
         self.is_broadcast = measured_bytes(self.table) <= BROADCAST_BYTES.of(table)
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+    def attach(self, rows: DataFrame, how: str = "inner", hot_from: int | None = None) -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        A key is hot if it has more than a block of rows, or more than ``hot_from`` for heavy rows.
+        """
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        rows, table = salt_hot_keys(rows, self.table, self.keys, BLOCK_ROWS.of(rows))
+        rows, table = salt_hot_keys(rows, self.table, self.keys, hot_from or BLOCK_ROWS.of(rows))
         return rows.join(table.hint("merge"), [*self.keys, SALT], how).drop(SALT)
 
 

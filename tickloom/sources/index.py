@@ -66,7 +66,7 @@ class LiveVocabulary:
 
     def _apply(self, commit: Commit) -> None:
         logged = self.revisions.read_commit(commit)
-        # Beyond the first load and its first merge, no news leaves the record of the last merge as it is.
+        # Once a merge is on record, one that brings nothing must not overwrite its previous_doc_freq.
         if len(self.terms.commits()) > 1 and logged.isEmpty():
             return
         added = logged.selectExpr("explode(terms) AS term", "1L AS change", "0L AS saved")
