@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickloom.operators.joins import join_null_safe
 from tickloom.sizing import BLOCK_ROWS, input_bytes
