@@ -124,6 +124,12 @@ def test_salting_spreads_only_hot_keys(spark):
     assert all(salt == 0 for key, salt in sizes if key != -1)
 
 
+def test_a_retried_task_salts_its_rows_alike_in_any_order(spark):
+    rows = spark.range(2_000).selectExpr("0 AS key", "id")
+    attempts = rows, rows.sortWithinPartitions(F.desc("id"))
+    assert_same_rows(*(salt_hot_keys(attempt, rows.limit(1), ["key"], 16)[0] for attempt in attempts))
+
+
 def test_a_lookup_is_broadcast_by_its_measured_size(spark):
     table = spark.range(10).select("id", F.array_repeat(F.struct(F.repeat(F.lit("x"), 100)), 50).alias("nested"))
     assert measured_bytes(table) > 50_000
