@@ -28,6 +28,7 @@ JOB_SQL = {
     downloads.validate_price_downloads: downloads_sql.VALIDATE_PRICE_DOWNLOADS,
     downloads.ingest_price_downloads: downloads_sql.INGEST_PRICE_DOWNLOADS,
     downloads.upsert_price_history: downloads_sql.UPSERT_PRICE_HISTORY,
+    downloads.prepare_history_samples: downloads_sql.PREPARE_HISTORY_SAMPLES,
     drift.price_drift_report: drift_sql.PRICE_DRIFT_REPORT,
     drift.market_wide_drift: drift_sql.MARKET_WIDE_DRIFT,
     drift.baseline_quantile_edges: drift_sql.BASELINE_QUANTILE_EDGES,

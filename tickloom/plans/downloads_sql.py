@@ -1,5 +1,7 @@
 """The download jobs as DuckDB SQL."""
 
+from tickloom.plans.prices_sql import PREPARE_SAMPLE_TABLES
+
 _NAMED = """
 named AS (
     SELECT download_id, column_no::INT AS column_no, coalesce(
@@ -55,3 +57,9 @@ SELECT symbol, bar_time, close_price, fetched_at, origin FROM (
 WHERE bar_time IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY symbol, bar_time ORDER BY fetched_at DESC, origin = 'bar', id DESC, seq_no DESC) = 1"""
+
+PREPARE_HISTORY_SAMPLES = f"""WITH history AS ({UPSERT_PRICE_HISTORY})
+SELECT * FROM (
+    WITH price_bars AS (
+        SELECT *, 0 AS bar_id, NULL AS open_price, NULL AS high_price, NULL AS low_price, NULL AS volume FROM history)
+    SELECT * FROM ({PREPARE_SAMPLE_TABLES}))"""
