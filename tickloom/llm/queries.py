@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe, language, simhash
+from tickloom.llm import bpe, embedding_dedup, language, simhash, substring_dedup, suffix_dedup
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +40,21 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints of 3-word shingles differ in at most two bits."""
     found = simhash.simhash_components(read_documents(spark, data_dir), shingle_words=3, max_distance=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the embeddings of one label at a cosine of 0.93 or more, and keep the first of each group."""
+    return embedding_dedup.embedding_components(spark.read.parquet(f"{data_dir}/embeddings.parquet"), threshold=0.93)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 200-byte string that occurs twice in the corpus, and report what each document loses."""
+    cut = suffix_dedup.remove_repeated_bytes(read_documents(spark, data_dir), window=200)
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every run of 35 words that occurs twice in the corpus, and report what each document loses."""
+    cut = substring_dedup.remove_repeated_words(read_documents(spark, data_dir), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
