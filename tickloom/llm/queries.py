@@ -5,7 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe, embedding_dedup, language, simhash, substring_dedup, suffix_dedup
+from tickloom.llm import (
+    bpe,
+    embedding_dedup,
+    language,
+    mixing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+)
+from tickloom.session import output_folder
+
+SECRET_SETTING = "spark.tickloom.surrogateSecret"
+# The sources of each curated domain. All others are web text.
+DOMAINS = {"reference": ("src1", "src2", "src3"), "books": ("src4", "src5"), "news": ("src6", "src7", "src8", "src9")}
+# Sources have equal weights within their language, so one that floods the corpus is thinned out.
+TRAINING_MIX = (
+    mixing.Level("domain", {"web": 0.45, "reference": 0.2, "books": 0.2, "news": 0.15}),
+    mixing.Level("lang", {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}, default=0.05),
+    mixing.Level("source"),
+)
+SHARD_BYTES = 16 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,15 +41,30 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Encode and decode every document, and report its token count with digests of the ids and the text."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return bpe.round_trip(docs, bpe.load_vocabulary(tokenizer_file)).select(
-        "doc_id",
+def surrogate_secret(spark: SparkSession) -> str:
+    """The session's secret for surrogates. The default is public, so set your own before you release a corpus."""
+    return spark.conf.get(SECRET_SETTING, "tickloom")
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    """Add the ``domain`` of each document's source."""
+    curated = (F.when(F.col("source").isin(*sources), domain) for domain, sources in DOMAINS.items())
+    return docs.withColumn("domain", F.coalesce(*curated, F.lit("web")))
+
+
+def token_digests() -> list[Column]:
+    """The token count and the digests of what :func:`tickloom.llm.bpe.round_trip` adds."""
+    return [
         (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    ]
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode and decode every document, and report its token count with digests of the ids and the text."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return bpe.round_trip(docs, bpe.load_vocabulary(tokenizer_file)).select("doc_id", *token_digests())
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +96,26 @@ def word_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 35 words that occurs twice in the corpus, and report what each document loses."""
     cut = substring_dedup.remove_repeated_words(read_documents(spark, data_dir), window=35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data and secrets replaced by look-alikes, and what was replaced."""
+    replaced = pii.replace_personal_data(read_documents(spark, data_dir).select("doc_id", "text"), surrogate_secret(spark))
+    return replaced.withColumn("kinds", F.array_join("kinds", ","))
+
+
+def quality_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its length, its repetition and its distance from the usual text of its language."""
+    return quality.assess_quality(read_documents(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training mix with as many words as the corpus, in up to three epochs: one row per use of a document."""
+    chosen = mixing.mix(with_domain(read_documents(spark, data_dir)), TRAINING_MIX, corpus_share=1.0, max_epochs=3)
+    return chosen.select("doc_id", "epoch", "domain", "lang", "source", "n_tokens")
+
+
+def hash_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the documents as shards of at most 16 MiB of text, and report where each one went."""
+    stored = sharding.write_shards(read_documents(spark, data_dir), output_folder(spark, output_dir), SHARD_BYTES)
+    return stored.select("doc_id", "shard", "depth", "n_bytes")
