@@ -6,11 +6,12 @@ import numpy as np
 
 from tests import plain_models as plain
 from tests.plain_models import column
-from tests.support import assert_same_rows, input_table, keyed, run_sql, runs, settings
+from tests.support import add_file, assert_same_rows, input_table, keyed, run_sql, runs, settings
 from tests.test_kernels import random_weights
 from tickloom.operators.inference import forecast
 from tickloom.plans import forecasts
 from tickloom.plans.forecasts_sql import VALIDATE_PREDICTION_REQUESTS
+from tickloom.plans.questions import read_golden_set
 from tickloom.sources.tables import SnapshotTable
 from tickloom.streaming.endpoints import stream_predictions
 from tickloom.streaming.market import stream_next_bar_forecasts
@@ -191,3 +192,23 @@ def test_windows_keep_their_model_across_tasks_and_arrow_batches(spark, tight_li
             steps=2,
         )
         assert_same_rows(scored, expected, SINGLE_PRECISION)
+
+
+def test_a_text_cannot_forge_the_end_of_its_json_object(spark, odd_dir, tmp_path):
+    # The forged endings are made up for the test.
+    endings = ["", ',{"_end":true}] junk', ',{"_end":"true"}]', ",{}] junk"]
+    body, line = '{"sequences":[[1,2,3]]}', '{"question":"a","expected_keywords":[]}'
+    add_file(tmp_path, "model_runs", input_table(odd_dir, "model_runs"))
+    add_file(
+        tmp_path,
+        "predict_requests",
+        [dict(request_id=no, symbol="WAVE", body=body + end) for no, end in enumerate(endings)],
+    )
+    add_file(
+        tmp_path,
+        "golden_lines",
+        [dict(line_id=no, symbol="WAVE", line_text=line + end) for no, end in enumerate(endings)],
+    )
+    verdicts = sorted(forecasts.validate_prediction_requests(spark, str(tmp_path)).collect())
+    assert [row.reject_reason for row in verdicts] == [None, "malformed", "malformed", "malformed"]
+    assert [row.valid for row in sorted(read_golden_set(spark, str(tmp_path)).collect())] == [True, False, False, False]

@@ -27,11 +27,12 @@ def object_from_json(text: ColumnOrName, members: str) -> Column:
 
     A member that is missing or has another type is null. The text is parsed as the first
     element of an array whose second is a marker: only a text that ends where its object ends
-    lets the parser reach the marker.
+    lets the parser reach the marker. The marker is the text's digest, which no text can contain.
     """
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    elements = F.from_json(framed, f"array<struct<{members}, _end: boolean>>", _STRICT)
-    whole = F.transform(F.array(elements), lambda e: F.when((F.size(e) == 2) & e[1]["_end"], e[0]))
+    marker = F.sha2(text, 256)
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), marker, F.lit('"}]'))
+    elements = F.from_json(framed, f"array<struct<{members}, _end: string>>", _STRICT)
+    whole = F.transform(F.array(elements), lambda e: F.when((F.size(e) == 2) & (e[1]["_end"] == marker), e[0]))
     return whole[0]
 
 
