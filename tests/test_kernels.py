@@ -55,7 +55,7 @@ def test_the_gradient_matches_finite_differences():
 
 def test_fitting_learns_a_sine_wave_and_repeats_under_a_seed():
     recipe, validation = Recipe(units=12, learning_rate=0.01), sine_samples(300, 350)
-    first, second = (fit(recipe, sine_samples(0, 300), validation, 20, 16, np.random.default_rng(0)) for _ in range(2))
+    first, second = (fit(recipe, sine_samples(0, 300), validation, 20, 16, seed=0) for _ in range(2))
     assert min(first.val_loss) < np.square(validation.targets - validation.windows[:, -1]).mean()
     np.testing.assert_array_equal(first.weights, second.weights)
 
@@ -63,7 +63,17 @@ def test_fitting_learns_a_sine_wave_and_repeats_under_a_seed():
 def test_fitting_stops_early_and_keeps_the_best_weights():
     fitting = sine_samples(0, 100)
     contrary = Samples(fitting.windows, 1 - fitting.targets)
-    fitted = fit(Recipe(units=6, learning_rate=0.01), fitting, contrary, 100, 16, np.random.default_rng(0))
+    fitted = fit(Recipe(units=6, learning_rate=0.01), fitting, contrary, 100, 16, seed=0)
     assert len(fitted.val_loss) == len(fitted.train_loss) == np.argmin(fitted.val_loss) + 1 + 10
     restored = np.square(Network(fitted.weights, 6).predict(contrary.windows) - contrary.targets).mean()
     assert restored == pytest.approx(min(fitted.val_loss))
+
+
+def test_a_huge_label_leaves_finite_weights_and_an_overflow_leaves_none():
+    fitting, validation = sine_samples(0, 40), sine_samples(40, 50)
+    huge, overflowing = (
+        fit(Recipe(units=4), fitting._replace(targets=np.append(fitting.targets[1:], label)), validation, 3, 16, seed=0)
+        for label in (1e25, 1e200)
+    )
+    assert np.isfinite([*huge.weights, *huge.train_loss, *huge.val_loss]).all() and len(huge.val_loss) == 3
+    assert np.isnan(overflowing.weights).all() and overflowing.val_loss == []

@@ -28,10 +28,10 @@ class Limit:
 BLOCK_ROWS = Limit("spark.tickloom.blockRows", 100_000)
 # A table is broadcast only if it was measured to be no larger than this.
 BROADCAST_BYTES = Limit("spark.tickloom.broadcastBytes", 64 * _MB)
-# The same for a search index, which packs to less than half of its measured size.
-INDEX_BROADCAST_BYTES = Limit("spark.tickloom.indexBroadcastBytes", 192 * _MB)
-# The most windows of one model that a task holds for training.
-SHARD_WINDOWS = Limit("spark.tickloom.shardWindows", 8_192)
+# The same for a knowledge base's search index, which packs to less than half of its measured size.
+INDEX_BROADCAST_BYTES = Limit("spark.tickloom.indexBroadcastBytes", 32 * _MB)
+# The most windows of one model that a task holds for training. More are streamed, to the same result.
+SHARD_WINDOWS = Limit("spark.tickloom.shardWindows", 32_768)
 
 
 def input_bytes(rows: DataFrame) -> int:
