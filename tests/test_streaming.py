@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tests.support import GIVEN, add_file, assert_same_rows, input_table, keyed, run_sql, runs
+from tests.support import GIVEN, add_file, assert_same_rows, input_table, keyed, records, run_sql, runs
 from tests.test_against_sql import JOB_SQL
 from tests.test_forecasts import SINGLE_PRECISION, expected_next_bar_forecasts, expected_streamed_predictions
+from tests.test_release import constant_run
+from tests.test_workflow import bars
 from tickloom.sources.schemas import INPUT_SCHEMAS
 from tickloom.sources.tables import AppendTable
 from tickloom.streaming import endpoints, market, monitors
@@ -101,6 +103,32 @@ def test_a_new_model_is_used_from_the_next_batch_on(spark, tmp_path, monkeypatch
     assert {key: row["reject_reason"] for key, row in quarantined.items()} == {-1: "malformed", -2: "malformed"}
 
 
+def test_forecasts_follow_the_registry_when_a_stream_resumes(spark, tmp_path):
+    data_dir, weights = str(tmp_path / "input"), np.sin(np.arange(26)).tolist()
+
+    def resume() -> dict[str, int]:
+        rows = records(market.stream_next_bar_forecasts(spark, data_dir, output_dir=str(tmp_path)))
+        assert_same_rows(rows, expected_next_bar_forecasts(data_dir), SINGLE_PRECISION)
+        return {row["symbol"]: row["version"] for row in rows}
+
+    def release(*models: tuple) -> None:
+        changes = (dict(sequence_length=length, weights=weights if loads else None) for *_, length, loads in models)
+        runs = [constant_run(version * 100 + ord(symbol), version, symbol) for symbol, version, *_ in models]
+        add_file(data_dir, "model_runs", [run | change for run, change in zip(runs, changes)])
+
+    add_file(
+        data_dir, "price_bars", [bar for symbol in "ABCD" for bar in bars(symbol, np.cos(np.arange(300)).tolist(), 1)]
+    )
+    release(("A", 1, 3, True), ("B", 1, 3, True), ("C", 1, 3, True))
+    assert resume() == {"A": 1, "B": 1, "C": 1}
+    # A gets a longer window and a late bar, B no bar, C a model that doesn't load, and D its first model.
+    release(("A", 2, 200, True), ("B", 2, 3, True), ("C", 2, 3, False), ("D", 1, 200, True))
+    add_file(data_dir, "price_bars", bars("A", [5.0]) + bars("C", [5.0], 301) + bars("D", [5.0], 301))
+    assert resume() == {"A": 2, "B": 2, "D": 1}
+    release(("C", 3, 301, True), ("D", 2, 302, True))
+    assert resume() == {"A": 2, "B": 2, "C": 3}
+
+
 def test_a_stream_without_files_ends_in_an_empty_table(spark, tmp_path):
     Path(tmp_path, "forecast_log.parquet").mkdir()
     errors = monitors.stream_forecast_errors(spark, str(tmp_path))

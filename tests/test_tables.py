@@ -1,12 +1,13 @@
 """Output tables stay whole when a write fails or is repeated."""
 
+import shutil
 from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tickloom.sources.tables import AppendTable, PeriodTable, SnapshotTable, by_key
+from tickloom.sources.tables import AppendTable, PartitionedTable, SnapshotTable, by_key
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -53,7 +54,7 @@ def test_append_new_skips_known_keys(spark, tmp_path, frame):
 
 
 def test_an_upsert_rewrites_only_the_periods_it_touches(spark, tmp_path, frame):
-    table, merge = PeriodTable(spark, str(tmp_path), "t", "month"), by_key("key", "month")
+    table, merge = PartitionedTable(spark, str(tmp_path), "t", "month"), by_key("key", "month")
     table.upsert(frame(), merge)
     assert contents(table) == []
     table.upsert(frame(("a", JANUARY, 1), ("a", FEBRUARY, 2), ("b", FEBRUARY, 3)), merge)
@@ -66,3 +67,47 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(spark, tmp_path, frame):
 def test_reading_an_unwritten_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         SnapshotTable(spark, str(tmp_path), "t").read()
+
+
+class CountingFiles:
+    """A file system that counts its calls and the entries that it lists."""
+
+    def __init__(self, files) -> None:
+        self.files, self.cost = files, 0
+
+    def __getattr__(self, name: str):
+        def call(*arguments):
+            result = getattr(self.files, name)(*arguments)
+            self.cost += 1 + (len(result or []) if name == "globStatus" else 0)
+            return result
+
+        return call
+
+
+def test_a_batch_costs_the_same_after_a_thousand_commits(spark, tmp_path, frame):
+    table = PartitionedTable(spark, str(tmp_path), "t", "month")
+    table._files = CountingFiles(table._files)
+
+    def cost_of_batch(label: str) -> int:
+        table._files.cost = 0
+        table.upsert(frame((label, JANUARY, 1)), by_key("key"), label)
+        return table._files.cost
+
+    _, early = cost_of_batch("first"), cost_of_batch("second")
+    for number in range(3, 1_001):
+        shutil.copytree(tmp_path / "t/commit=000002", tmp_path / f"t/commit={number:06d}")
+    # Catching up with another writer, as after a restart, takes two probes per doubling.
+    assert cost_of_batch("catching up") <= early + 2 * 10
+    assert cost_of_batch("late") == early
+    assert len(contents(table)) == 4
+
+
+def test_a_writer_deletes_only_its_own_replaced_copies(spark, tmp_path, frame):
+    PartitionedTable(spark, str(tmp_path), "t", "month").upsert(frame(("a", JANUARY, 0)), by_key("key"))
+    table = PartitionedTable(spark, str(tmp_path), "t", "month", keep=2)
+    for value in (1, 2, 3):
+        table.upsert(frame(("b", JANUARY, value)), by_key("key"))
+    assert sorted(int(path.parent.name[-6:]) for path in tmp_path.glob("t/*/month=*")) == [1, 3, 4]
+    assert contents(table) == [("a", JANUARY, 0), ("b", JANUARY, 3)]
+    table.replace([str(JANUARY)], frame())
+    assert contents(table) == []

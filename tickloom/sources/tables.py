@@ -1,40 +1,37 @@
 """Output tables that a stopped or repeated job can't damage.
 
-Plain files can't be replaced or merged in place without a moment at which a crash loses
-rows. So each write goes to a new numbered folder, ``<table>/commit=<n>``, which counts once
-Spark has left its ``_SUCCESS`` marker there. Nothing is ever deleted. A write may carry a
-label, such as a batch or job run id; repeating a labelled write does nothing. A table has
-one writer at a time.
+Plain files can't be replaced in place without a moment at which a crash loses rows. So each write goes to
+the next numbered folder, ``<table>/commit=<n>``, which counts once Spark has left its ``_SUCCESS`` marker
+there. A write may carry a label, such as a batch id; repeating a labelled write does nothing. No write lists
+the earlier ones, so its cost doesn't grow with their number. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from itertools import count
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SCHEMA_FILE = "_schema.json"
-
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Commit:
-    """One write to a table."""
+    """One write to a table. ``inherited`` names the commit that holds each partition it left alone."""
 
     number: int
-    label: str
     path: str
-
-    @classmethod
-    def at(cls, path: str) -> Commit:
-        number, _, label = path.rpartition("/commit=")[2].partition("-")
-        return cls(int(number), unquote(label), path)
+    label: str
+    schema: dict
+    inherited: dict[str, int]
 
 
 def by_key(*keys: str) -> Merge:
@@ -42,83 +39,98 @@ def by_key(*keys: str) -> Merge:
     return lambda stored, incoming: stored.join(incoming, list(keys), "left_anti").unionByName(incoming)
 
 
+def symbol_bucket() -> Column:
+    """One of sixteen partitions, for tables that change symbol by symbol."""
+    return F.pmod(F.xxhash64("symbol"), F.lit(16))
+
+
 class _Table:
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        name: str,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
+        self, spark: SparkSession, folder: str, name: str, partition_by: str | None = None, file_format: str = "parquet"
     ) -> None:
-        self.spark = spark
-        self.partition_by = partition_by
-        self.file_format = file_format
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        location = self._hadoop_path(folder, name)
-        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = self._files.makeQualified(location).toString()
+        self.spark, self.partition_by, self.file_format = spark, partition_by, file_format
+        self._at = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._at(folder, name).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(self._at(folder, name)).toString()
+        self._taken = 0
 
     def commits(self) -> list[Commit]:
         """The completed writes, oldest first."""
-        markers = self._glob("commit=*/_SUCCESS")
-        return sorted(Commit.at(marker.rpartition("/")[0]) for marker in markers)
+        return list(self._completed(range(1, self._next_number())))
+
+    def latest(self) -> Commit | None:
+        return next(self._completed(range(self._next_number() - 1, 0, -1)), None)
 
     def exists(self) -> bool:
-        return bool(self.commits())
+        return self.latest() is not None
 
     def find(self, label: str) -> Commit | None:
         """The completed write with this label, if any."""
-        return next((commit for commit in self.commits() if label and commit.label == label), None)
+        return next(self._completed(map(int, self._names(f"{self._attempts(label)}/*"))), None) if label else None
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows of one write."""
         return self._load([commit.path], commit)
 
-    def _latest(self) -> Commit:
-        commits = self.commits()
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return commits[-1]
+    def _current(self) -> Commit:
+        if commit := self.latest():
+            return commit
+        raise FileNotFoundError(f"Nothing has been written to {self.path}")
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/commit={number:06d}"
 
-    def _write(self, rows: DataFrame, label: str) -> Commit:
+    def _attempts(self, label: str) -> str:
+        return f"{self.path}/_labels/label={quote(label, safe='')}"
+
+    def _next_number(self) -> int:
+        """Numbers have no gaps, so the first free one is found by doubling and halving from the last one seen."""
+
+        def is_free(step: int) -> bool:
+            return not self._files.exists(self._at(self._folder(self._taken + step)))
+
+        beyond = next(1 << power for power in count() if is_free(1 << power))
+        self._taken += bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
+        return self._taken + 1
+
+    def _completed(self, numbers: Iterable[int]) -> Iterable[Commit]:
+        for number in numbers:
+            if self._files.exists(self._at(self._folder(number), "_SUCCESS")):
+                stream = self._files.open(self._at(self._folder(number), "_commit.json"))
+                described = json.loads(stream.readAllBytes())
+                stream.close()
+                yield Commit(number, self._folder(number), **described)
+
+    def _write(self, rows: DataFrame, label: str, inherited: dict[str, int] | None = None) -> Commit:
         if done := self.find(label):
             return done
-        number = 1 + max((Commit.at(path).number for path in self._glob("commit=*")), default=0)
-        suffix = f"-{quote(label, safe='')}" if label else ""
-        commit = Commit(number, label, f"{self.path}/commit={number:06d}{suffix}")
+        number = self._next_number()
         # The stored schema spares readers the inference, and lets an empty write be read.
-        stream = self._files.create(self._hadoop_path(commit.path, SCHEMA_FILE), False)
-        try:
-            stream.write(rows.schema.json().encode())
-        finally:
-            stream.close()
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
-            commit.path, self.file_format, "append", self.partition_by
-        )
-        return commit
+        described = {"label": label, "schema": rows.schema.jsonValue(), "inherited": inherited or {}}
+        stream = self._files.create(self._at(self._folder(number), "_commit.json"), False)
+        stream.write(json.dumps(described).encode())
+        stream.close()
+        if label:
+            self._files.createNewFile(self._at(self._attempts(label), str(number)))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(self._folder(number), self.file_format, "append", self.partition_by)
+        return Commit(number, self._folder(number), **described)
 
     def _load(self, paths: Sequence[str], newest: Commit) -> DataFrame:
-        stream = self._files.open(self._hadoop_path(newest.path, SCHEMA_FILE))
-        try:
-            schema = StructType.fromJson(json.loads(stream.readAllBytes()))
-        finally:
-            stream.close()
+        schema = StructType.fromJson(newest.schema)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.load(list(paths), self.file_format, schema, basePath=self.path)
-        return rows.select(schema.names)
+        return self.spark.read.load(list(paths), self.file_format, schema, basePath=self.path).select(schema.names)
 
-    def _glob(self, pattern: str) -> list[str]:
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
-        return [status.getPath().toString() for status in found or []]
+    def _names(self, pattern: str) -> list[str]:
+        return [status.getPath().getName() for status in self._files.globStatus(self._at(pattern)) or []]
 
 
 class SnapshotTable(_Table):
     """A table whose every write holds all of its rows. Earlier snapshots stay readable."""
 
     def read(self) -> DataFrame:
-        return self.read_commit(self._latest())
+        return self.read_commit(self._current())
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Replace data and schema, and return the rows as stored."""
@@ -133,7 +145,7 @@ class AppendTable(_Table):
     """A table that only grows."""
 
     def read(self) -> DataFrame:
-        return self._load([commit.path for commit in self.commits()], self._latest())
+        return self._load([commit.path for commit in self.commits()], self._current())
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows``, and return them as stored."""
@@ -144,24 +156,42 @@ class AppendTable(_Table):
         return self.append(rows.join(self.read(), list(keys), "left_anti") if self.exists() else rows)
 
 
-class PeriodTable(_Table):
-    """A table partitioned by a date column, where a write replaces only the periods it touches."""
-
-    def read(self) -> DataFrame:
-        completed = {commit.number for commit in self.commits()}
-        folders = (path.rpartition("/") for path in self._glob(f"commit=*/{self.partition_by}=*"))
-        written = sorted((Commit.at(parent), period) for parent, _, period in folders)
-        newest = {period: commit for commit, period in written if commit.number in completed}
-        return self._load([f"{commit.path}/{period}" for period, commit in newest.items()], self._latest())
-
-    def upsert(self, rows: DataFrame, merge: Merge, label: str = "") -> None:
-        """Merge ``rows``, which may be read several times, into the periods they fall in."""
-        if self.exists():
-            rows = merge(in_periods_of(self.read(), rows, self.partition_by), rows)
-        self._write(rows.hint("rebalance", self.partition_by), label)
-
-
-def in_periods_of(stored: DataFrame, rows: DataFrame, period: str) -> DataFrame:
-    """The partitions of ``stored`` whose ``period`` occurs in ``rows``; the calendar bounds their list."""
-    periods = rows.agg(F.collect_set(period)).first()[0]
-    return stored.where(F.col(period).isin(periods))
+class PartitionedTable(_Table):
+    """A table of a few periods or buckets, where a write replaces only those it touches.
+
+    With ``keep``, this object deletes the copies of a partition that it wrote itself, but for the last few.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, partition_by: str, keep: int | None = None) -> None:
+        super().__init__(spark, folder, name, partition_by)
+        self._keep, self._written = keep, defaultdict(deque)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        return rows.agg(F.collect_set(F.col(self.partition_by).cast("string"))).first()[0]
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        commit = self._current()
+        held = [pair for pair in self._holders(commit).items() if partitions is None or pair[0] in partitions]
+        return self._load([f"{self._folder(number)}/{self.partition_by}={value}" for value, number in held], commit)
+
+    def replace(self, partitions: Sequence[str], rows: DataFrame, label: str = "") -> None:
+        """Make ``rows`` the contents of ``partitions``."""
+        if self.find(label):
+            return
+        held = self._holders(latest) if (latest := self.latest()) else {}
+        others = {value: number for value, number in held.items() if value not in partitions}
+        commit = self._write(rows.hint("rebalance", self.partition_by), label, others)
+        for value in partitions if self._keep else ():
+            self._written[value].append(f"{commit.path}/{self.partition_by}={value}")
+            if len(self._written[value]) > self._keep:
+                self._files.delete(self._at(self._written[value].popleft()), True)
+
+    def upsert(self, rows: DataFrame, merge: Merge, label: str = "") -> list[str]:
+        """Merge ``rows``, which are read twice, into the partitions they fall in, and return those."""
+        touched = self.partitions_of(rows)
+        self.replace(touched, merge(self.read(touched), rows) if self.exists() else rows, label)
+        return touched
+
+    def _holders(self, commit: Commit) -> dict[str, int]:
+        own = self._names(f"{commit.path}/{self.partition_by}=*")
+        return commit.inherited | {name.partition("=")[2]: commit.number for name in own}

@@ -25,7 +25,7 @@ def stream_predictions(
     quarantine = AppendTable(spark, folder, "streamed_rejected_requests")
 
     def store(requests: DataFrame, label: str) -> None:
-        models = read_serving_models(spark, data_dir)
+        models = read_serving_models(spark, data_dir, folder)
         validated = materialize(validate_requests(requests, models))
         quarantine.append(rejected_requests(validated), label)
         predictions.append(score_requests(validated, models), label)

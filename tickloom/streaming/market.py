@@ -13,23 +13,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.drift import DriftPolicy
 from tickloom.functions.numeric import unscale
 from tickloom.operators.drift import Baseline, add_counts, feature_values
 from tickloom.operators.joins import join_lookup
-from tickloom.operators.quantiles import baseline_profile
 from tickloom.operators.risk import risk_summary
 from tickloom.operators.windows import series_tails
-from tickloom.plans.drift import CUTOFF, MONTH_START, split_at
+from tickloom.plans.drift import CUTOFF, MONTH_START, price_baseline, split_at
 from tickloom.plans.forecasts import forecast_tails, read_serving_models
 from tickloom.plans.prices import CLOSES, closes
 from tickloom.session import materialize, output_folder
 from tickloom.sources.inputs import DataDir, read_input
-from tickloom.sources.tables import AppendTable, PeriodTable, SnapshotTable, by_key, in_periods_of
-from tickloom.streaming.runner import Pace, run_stream
+from tickloom.sources.tables import AppendTable, PartitionedTable, SnapshotTable, by_key, symbol_bucket
+from tickloom.streaming.runner import KEPT_COPIES, Pace, run_stream
 
 MONITORED_FEATURES = ("close_price", "volume")
-# At least this many bars are kept per symbol, for a later model with a longer window.
-MIN_TAIL = 128
 
 
 def stream_price_drift(
@@ -38,24 +36,29 @@ def stream_price_drift(
     *,
     features: Sequence[str] = MONITORED_FEATURES,
     cutoff: date = CUTOFF,
+    policy: DriftPolicy = DriftPolicy(),
+    baseline_dir: str | None = None,
     pace: Pace = Pace(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Monitor arriving bars for drift, month by month, against a baseline fixed at the first start."""
+    """Monitor arriving bars for drift, month by month, against a baseline fixed at the first start.
+
+    With ``baseline_dir``, that is the baseline which ``baseline_quantile_edges`` saved there.
+    """
     folder = output_folder(spark, output_dir)
     group, month = ["symbol", "feature"], ["symbol", "feature", "month_start"]
     fixed = SnapshotTable(spark, folder, "monitored_baseline")
     if not fixed.exists():
         before, _ = split_at(read_input(spark, data_dir, "price_bars"), cutoff)
-        fixed.replace(baseline_profile(feature_values(before, features, ["symbol"]), group))
-    baseline = Baseline(fixed.read(), group)
-    monthly = PeriodTable(spark, folder, "monthly_drift", "month_start")
+        fixed.replace(price_baseline(before, features, policy, baseline_dir).profile.table)
+    baseline = Baseline.saved(fixed.read(), group, policy)
+    monthly = PartitionedTable(spark, folder, "monthly_drift", "month_start", KEPT_COPIES)
 
     def judged(counts: DataFrame) -> DataFrame:
         return baseline.judge(counts).select(*month, "n_current", "current_counts", "n_out_of_range", "psi", "status")
 
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return judged(add_counts(stored.unionByName(incoming), month))
+        return judged(add_counts(stored.unionByName(incoming), month, policy))
 
     def store(bars: DataFrame, label: str) -> None:
         values = feature_values(bars, features, ["symbol", "month_start"])
@@ -76,14 +79,13 @@ def stream_series_risk(
     """
     folder = output_folder(spark, output_dir)
     by_month = CLOSES.per("month_start")
-    received = AppendTable(spark, folder, "received_closes")
-    monthly = PeriodTable(spark, folder, "monthly_risk", "year_start")
+    received = PartitionedTable(spark, folder, "received_closes", "month_start", KEPT_COPIES)
+    monthly = PartitionedTable(spark, folder, "monthly_risk", "year_start", KEPT_COPIES)
 
     def store(bars: DataFrame, label: str) -> None:
-        # Sorted files let later batches skip the months they don't touch.
-        new = received.append(bars.sortWithinPartitions("month_start"), label)
-        touched = materialize(new.select(*by_month.keys).distinct())
-        months = in_periods_of(received.read(), touched, "month_start")
+        bars = materialize(bars)
+        months = received.read(received.upsert(bars, DataFrame.unionByName, label))
+        touched = bars.select(*by_month.keys).distinct()
         figures = risk_summary(join_lookup(months, touched, by_month.keys, "left_semi"), by_month)
         figures = figures.drop("n_undefined_returns").withColumn("year_start", F.trunc("month_start", "year"))
         monthly.upsert(materialize(figures), by_key(*by_month.keys), label)
@@ -92,40 +94,90 @@ def stream_series_risk(
     return run_stream(dated.withColumn("month_start", F.expr(MONTH_START)), store, monthly, pace).drop("year_start")
 
 
+class _LiveForecasts:
+    """The tables behind :func:`stream_next_bar_forecasts`.
+
+    A symbol's state is its count, its range and its last ``depth`` bars. The log of all bars is only read to
+    deepen a tail, when a model with a longer window takes over.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.log = AppendTable(spark, folder, "forecast_bars")
+        self.tails = PartitionedTable(spark, folder, "series_tails", "bucket", KEPT_COPIES)
+        self.forecasts = PartitionedTable(spark, folder, "next_bar_forecasts", "bucket", KEPT_COPIES)
+
+    def is_settled(self) -> bool:
+        """Whether there are tails, and they hold all bars of the log."""
+        return (last := self.log.latest()) is not None and self.tails.find(last.label) is not None
+
+    def take_in(self, bars: DataFrame, models: DataFrame, label: str) -> None:
+        """Log a batch, and fold it into the tails of its symbols."""
+
+        def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            parts = stored.join(incoming, "symbol", "left_semi").unionByName(incoming)
+            totals = parts.groupBy("symbol").agg(
+                F.sum("n_prices").alias("n_prices"),
+                F.min("data_min").alias("data_min"),
+                F.max("data_max").alias("data_max"),
+            )
+            # Beyond the shallower part, a dropped bar may be later than a kept one.
+            depths = parts.groupBy("symbol").agg(F.min("depth").alias("sequence_length"))
+            last_bars = self._tails_of(parts.select("symbol", F.inline("tail")), depths).drop(*totals.columns[1:])
+            return by_key("symbol")(stored, totals.join(last_bars, "symbol"))
+
+        self.tails.upsert(materialize(self._tails_of(self.log.append(bars, label), models)), merge, label)
+
+    def refresh(self, models: DataFrame) -> None:
+        """Forecast anew where the bars or the model changed, and remove forecasts that lost their model."""
+        basis = ["symbol", "run_id", "version", "n_prices"]
+        served = models.select("symbol", "run_id", "version", "sequence_length")
+        due = self.tails.read().drop("tail").join(served, "symbol").where("n_prices >= sequence_length")
+        outdated = due.limit(0)
+        if self.forecasts.exists():
+            stored = self.forecasts.read()
+            due, outdated = due.join(stored, basis, "left_anti"), stored.join(due, basis, "left_anti")
+        due = materialize(due)
+        buckets = self.forecasts.partitions_of(due.select("bucket").union(outdated.select("bucket")))
+        if not buckets and self.forecasts.exists():
+            return
+
+        shallow = due.where("depth < sequence_length").select("symbol")
+        if not shallow.isEmpty():
+            deeper = self._tails_of(materialize(join_lookup(self.log.read(), shallow, ["symbol"])), models)
+            self.tails.upsert(materialize(deeper), by_key("symbol"))
+        tails = self.tails.read(buckets).join(due.select("symbol", "run_id"), "symbol")
+        price = unscale(F.expr("forecasts[0]")).alias("forecast")
+        rows = forecast_tails(tails, models, 1).select(*basis, "last_close", price, "bucket")
+        if self.forecasts.exists():
+            rows = rows.unionByName(self.forecasts.read(buckets).join(outdated, "symbol", "left_anti"))
+        self.forecasts.replace(buckets, rows)
+
+    @staticmethod
+    def _tails_of(bars: DataFrame, windows: DataFrame) -> DataFrame:
+        depths = windows.selectExpr("symbol", "sequence_length AS depth")
+        sized = join_lookup(bars, depths, ["symbol"], "left").fillna(1, ["depth"])
+        return series_tails(sized, CLOSES.per("depth"), "depth").withColumn("bucket", symbol_bucket())
+
+
 def stream_next_bar_forecasts(
     spark: SparkSession, data_dir: DataDir, *, pace: Pace = Pace(), output_dir: str | None = None
 ) -> DataFrame:
     """Keep a fresh next-close forecast for every symbol as its bars arrive.
 
-    The state of a symbol is small: its count, its range and its last bars.
+    The registry is read at the start and in each batch, so a symbol follows its model even without a new bar.
     """
     folder = output_folder(spark, output_dir)
-    models = read_serving_models(spark, data_dir)
-    tails = SnapshotTable(spark, folder, "series_tails")
-    forecasts = SnapshotTable(spark, folder, "next_bar_forecasts")
-
-    def tails_of(bars: DataFrame) -> DataFrame:
-        sized = join_lookup(bars, models.select("symbol", "sequence_length"), ["symbol"], "left")
-        return series_tails(sized, CLOSES, f"greatest(sequence_length, {MIN_TAIL})")
-
-    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        parts = stored.join(incoming, "symbol", "left_semi").unionByName(incoming)
-        totals = parts.groupBy("symbol").agg(
-            F.sum("n_prices").alias("n_prices"),
-            F.min("data_min").alias("data_min"),
-            F.max("data_max").alias("data_max"),
-        )
-        last_bars = tails_of(parts.select("symbol", F.inline("tail"))).select("symbol", "tail")
-        return by_key("symbol")(stored, totals.join(last_bars, "symbol"))
+    live = _LiveForecasts(spark, folder)
 
     def store(bars: DataFrame, label: str) -> None:
-        incoming = materialize(tails_of(bars))
-        changed = tails.upsert(incoming, merge, label).join(incoming, "symbol", "left_semi")
-        price = unscale(F.expr("forecasts[0]")).alias("forecast")
-        fresh = forecast_tails(changed, models, 1).select("symbol", "version", "n_prices", "last_close", price)
-        forecasts.upsert(fresh, by_key("symbol"), label)
-
-    return run_stream(closes(pace.read(spark, data_dir, "price_bars")), store, forecasts, pace)
+        models = read_serving_models(spark, data_dir, folder)
+        live.take_in(bars, models, label)
+        live.refresh(models)
+
+    if live.is_settled():
+        live.refresh(read_serving_models(spark, data_dir, folder))
+    arriving = closes(pace.read(spark, data_dir, "price_bars"))
+    return run_stream(arriving, store, live.forecasts, pace).drop("run_id", "bucket")
 
 
 JOBS = (stream_price_drift, stream_series_risk, stream_next_bar_forecasts)

@@ -14,15 +14,15 @@ from tickloom.functions.tools import DESCRIBE_MODEL, ESTIMATE_RISK, EXPLAIN_DRIF
 from tickloom.operators.metrics import regression_metrics
 from tickloom.session import materialize, output_folder
 from tickloom.sources.inputs import DataDir
-from tickloom.sources.tables import PeriodTable, by_key
-from tickloom.streaming.runner import Pace, once_per_id, run_stream
+from tickloom.sources.tables import PartitionedTable, by_key
+from tickloom.streaming.runner import KEPT_COPIES, Pace, once_per_id, run_stream
 
 _COUNTED_TOOLS = {"n_model_tool": DESCRIBE_MODEL, "n_risk_tool": ESTIMATE_RISK, "n_drift_tool": EXPLAIN_DRIFT}
 
 
 def _upsert_updates(figures: DataFrame, keys: list[str], folder: str, name: str, pace: Pace) -> DataFrame:
     """Run a streaming aggregation, and store the groups that each batch changes by the month of their last key."""
-    table = PeriodTable(figures.sparkSession, folder, name, "month_start")
+    table = PartitionedTable(figures.sparkSession, folder, name, "month_start", KEPT_COPIES)
 
     def store(changed: DataFrame, label: str) -> None:
         table.upsert(materialize(changed), by_key(*keys), label)

@@ -10,7 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.inputs import DataDir, stream_input
-from tickloom.sources.tables import AppendTable, PeriodTable, SnapshotTable
+from tickloom.sources.tables import AppendTable, PartitionedTable
+
+# A running stream keeps so many copies of each partition that it rewrites, for readers that are still at work.
+KEPT_COPIES = 20
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ def once_per_id(stream: DataFrame, id_column: str) -> DataFrame:
 def run_stream(
     stream: DataFrame,
     store: Callable[[DataFrame, str], None],
-    output: AppendTable | PeriodTable | SnapshotTable,
+    output: AppendTable | PartitionedTable,
     pace: Pace,
 ) -> DataFrame:
     """Call ``store(batch, label)`` for each batch, and return ``output`` once the stream has ended.
