@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tickloom import sizing
-from tickloom.plans import downloads, prices, questions, risk, search
+from tickloom.operators.changes import change_feed
+from tickloom.plans import downloads, forecasts, prices, questions, risk, samples, search
+from tickloom.sources.inputs import read_input
 
 
 @pytest.fixture
@@ -35,6 +37,24 @@ def test_windows_of_long_series_are_cut_after_the_last_shuffle(plan_of, tight_li
     assert not re.search(r"Exchange\nInput .*sequence#", plan)
 
 
+def test_the_change_feed_shuffles_each_window_once(plan_of):
+    def feed(spark, data_dir):
+        return change_feed(read_input(spark, data_dir, "stored_samples"), *samples.SAMPLE_KEYS, samples.PAYLOAD)
+
+    assert len(re.findall(r"\) Exchange\nInput .*(?:sequence|record)#", plan_of(feed))) == 1
+
+
+def test_request_bodies_are_judged_where_they_are_read(plan_of, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALLEST_SPLIT_BYTES", 0)
+    assert not re.search(r"Exchange\nInput .*body#", plan_of(forecasts.validate_prediction_requests))
+
+
+def test_long_series_are_scanned_twice_and_their_bars_shuffled_once(plan_of, tight_limits):
+    plan = plan_of(prices.preprocess_price_series)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 2
+    assert len(re.findall(r"\) Exchange\nInput .*close_price#", plan)) == 1
+
+
 def test_downloads_are_judged_without_a_shuffle(plan_of):
     assert shuffles(plan_of(downloads.validate_price_downloads)) == 0
 

@@ -40,6 +40,16 @@ def test_the_copy_resumes_from_the_last_version_it_applied(spark, odd_dir, tmp_p
         assert_same_rows(copy, run_sql(samples_sql.MERGE_SAMPLE_CHANGES, data_dir))
 
 
+def test_a_new_snapshot_rewrites_one_bucket_and_a_rerun_none(spark, odd_dir, tmp_path):
+    data_dir, history = tmp_path / "input", input_table(odd_dir, "stored_samples")
+    is_late, written = (pc.field("symbol") == "GONE") & (pc.field("data_version") == 2), []
+    for arriving in (history.filter(~is_late), history.filter(is_late), history[:0]):
+        add_file(data_dir, "stored_samples", arriving)
+        samples.merge_sample_changes(spark, str(data_dir), output_dir=str(tmp_path))
+        written.append(len(list(max(tmp_path.glob("sample_copy/commit=*")).glob("bucket=*"))))
+    assert written[0] > 2 and written[1:] == [1, 0]
+
+
 def test_applying_changes_again_changes_nothing(spark, odd_dir):
     feed = samples.sample_change_feed(spark, odd_dir)
     copy = apply_changes(None, feed, SAMPLE_KEYS, PAYLOAD)

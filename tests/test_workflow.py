@@ -8,14 +8,15 @@ import pytest
 from tests import plain_models as plain
 from tests.plain_models import column
 from tests.support import add_file, assert_same_rows, keyed, records
+from tickloom.plans.downloads import upsert_price_history
 from tickloom.plans.forecasts import forecast_next_steps
 from tickloom.plans.prices import prepare_sample_tables
 from tickloom.plans.prices_sql import PREPARE_SAMPLE_TABLES
 from tickloom.plans.registry import model_lineage, open_registry
-from tickloom.plans.samples import sample_change_feed
+from tickloom.plans.samples import fit_label_scalers, sample_change_feed
 from tickloom.plans.training import train_and_register_models
 from tickloom.plans.workflow import weekly_retrain_workflow
-from tickloom.sources.environment import with_environment
+from tickloom.sources.environment import with_environment, with_published_samples
 from tickloom.sources.registry import ModelRegistry
 from tickloom.sources.samples import SampleTables
 from tickloom.sources.tables import AppendTable, SnapshotTable
@@ -136,3 +137,44 @@ def test_later_jobs_read_what_an_environment_has_stored(spark, data_dir, tmp_pat
     assert forecast["scaled_forecast"] == pytest.approx(expected, abs=1e-5)
     assert dict(model_lineage(spark, environment).groupBy("symbol").count().collect()) == {"WAVE": 232, "FLAT": 24}
     assert sample_change_feed(spark, environment).groupBy("change_type").count().collect() == [("insert", 322)]
+
+
+def test_a_late_bar_changes_only_the_windows_it_enters_and_a_skipped_symbol_is_gone(spark, tmp_path):
+    wave = bars("WAVE", [math.sin(day) for day in range(300)])
+    late = wave.pop(100)
+    for week, (feed, length) in enumerate([(wave + wave[200:202], 3), ([*wave, *wave[200:202], late], 0)]):
+        data_dir = str(tmp_path / f"week-{week}")
+        add_file(data_dir, "price_bars", feed + bars("FLAT", [7.0] * 40, 400))
+        add_file(
+            data_dir, "series_configs", [config("WAVE", sequence_length=3), config("FLAT", sequence_length=length)]
+        )
+        prepare_sample_tables(spark, data_dir, env="prd", output_dir=str(tmp_path))
+    tables = SampleTables(spark, str(tmp_path / "prd"))
+    changes = tables.changes(*tables.snapshots.commits()).where("symbol = 'WAVE' AND change_type != 'update_preimage'")
+    updates = [(bar_id, "update_postimage") for bar_id in (101, 102, 103)]
+    assert sorted(changes.select("sample_id", "change_type").collect()) == [(100, "insert"), *updates]
+    for source in (
+        with_environment(spark, data_dir, f"{tmp_path}/prd"), with_published_samples(spark, data_dir, "tickloom_prd")
+    ):
+        assert [row[:3] for row in fit_label_scalers(spark, source).collect()] == [("WAVE", 2, 299)]
+
+
+def test_a_restated_download_rewrites_one_month_and_reaches_the_weights(spark, data_dir, tmp_path):
+    def retrain() -> tuple[list, float]:
+        result = keyed(weekly_retrain_workflow(spark, data_dir, from_history=True, output_dir=str(tmp_path)), "symbol")
+        assert len(result) == 7
+        label = spark.table("tickloom_dev.train_set").where("symbol = 'WAVE' AND bar_time = '2020-03-05'")
+        return result["WAVE"]["weights"], label.first().target_unscaled
+
+    def rewritten() -> list[str]:
+        return [path.name for path in max(tmp_path.glob("price_history/commit=*")).glob("month_start=*")]
+
+    add_file(data_dir, "price_downloads", [])
+    weights, label = retrain()
+    restated = dict(headers=[["Date"], ["Close"]], cells=[["2020-03-05", "99.5"]], fetched_at=START + timedelta(1))
+    add_file(data_dir, "price_downloads", [dict(download_id=1, symbol="WAVE") | restated])
+    new_weights, new_label = retrain()
+    assert new_weights != weights and label != new_label == 99.5
+    assert rewritten() == ["month_start=2020-03-01"]
+    assert upsert_price_history(spark, data_dir, output_dir=str(tmp_path)).count() == 382
+    assert rewritten() == []

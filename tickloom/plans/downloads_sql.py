@@ -58,8 +58,13 @@ WHERE bar_time IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY symbol, bar_time ORDER BY fetched_at DESC, origin = 'bar', id DESC, seq_no DESC) = 1"""
 
-PREPARE_HISTORY_SAMPLES = f"""WITH history AS ({UPSERT_PRICE_HISTORY})
+_FRESHEST_FIELDS = ", ".join(
+    f"arg_max({field}, (fetched_at, bar_id)) FILTER (isfinite({field})) AS {field}"
+    for field in ("open_price", "high_price", "low_price", "volume")
+)
+
+PREPARE_HISTORY_SAMPLES = f"""WITH history AS ({UPSERT_PRICE_HISTORY}),
+corrected AS (SELECT symbol, bar_time, {_FRESHEST_FIELDS} FROM price_bars GROUP BY ALL)
 SELECT * FROM (
-    WITH price_bars AS (
-        SELECT *, 0 AS bar_id, NULL AS open_price, NULL AS high_price, NULL AS low_price, NULL AS volume FROM history)
+    WITH price_bars AS (SELECT *, 0 AS bar_id FROM history FULL JOIN corrected USING (symbol, bar_time))
     SELECT * FROM ({PREPARE_SAMPLE_TABLES}))"""

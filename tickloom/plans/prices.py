@@ -23,6 +23,7 @@ WINDOW = 60
 TRAIN_RATIO = 0.8
 
 CLOSES = Series(keys=("symbol",), order=("bar_time", "bar_id"), value="close_price")
+SAMPLE_COLUMNS = ("symbol", "sample_no", "dataset", "bar_time", "sequence", "target", "target_unscaled")
 
 
 def closes(bars: DataFrame) -> DataFrame:
@@ -138,12 +139,11 @@ def series_readiness_report(spark: SparkSession, data_dir: DataDir) -> DataFrame
 
 
 def run_preparation(
-    spark: SparkSession, data_dir: DataDir, folder: str, schema_name: str, job: JobRun
+    bars: DataFrame, configs: DataFrame, folder: str, schema_name: str, job: JobRun
 ) -> tuple[DataFrame, DataFrame]:
     """Write and publish the samples once per job run. Return the assessed configs and the stored samples."""
-    bars = read_input(spark, data_dir, "price_bars")
-    assessed = readiness(bars, read_input(spark, data_dir, "series_configs"))
-    assessed = SnapshotTable(spark, folder, "config_status").replace(assessed, job.job_run_id)
+    spark = bars.sparkSession
+    assessed = SnapshotTable(spark, folder, "config_status").replace(readiness(bars, configs), job.job_run_id)
     tables = SampleTables(spark, folder)
     snapshot = tables.write(prepare_samples(bars, assessed), job.job_run_id)
     tables.publish(snapshot, schema_name)
@@ -159,8 +159,9 @@ def prepare_sample_tables(
     :meth:`SampleTables.changes` gives the row changes between any two.
     """
     job = JobRun(env)
-    _, samples = run_preparation(spark, data_dir, job.folder(spark, output_dir), job.schema_name(output_dir), job)
-    return samples.select("symbol", "sample_no", "dataset", "bar_time", "sequence", "target", "target_unscaled")
+    bars, configs = (read_input(spark, data_dir, name) for name in ("price_bars", "series_configs"))
+    _, samples = run_preparation(bars, configs, job.folder(spark, output_dir), job.schema_name(output_dir), job)
+    return samples.select(*SAMPLE_COLUMNS)
 
 
 JOBS = (

@@ -18,14 +18,16 @@ from tickloom.operators.samples import (
 )
 from tickloom.session import materialize, output_folder
 from tickloom.sizing import spread
-from tickloom.sources.inputs import DataDir, read_input
-from tickloom.sources.tables import SnapshotTable, by_key
+from tickloom.sources.inputs import DataDir, overlaid, read_input
+from tickloom.sources.tables import PartitionedTable, SnapshotTable, by_key, symbol_bucket
 
 SAMPLE_KEYS = ("symbol", "sample_id")
 PAYLOAD = ("dataset", "bar_time", "sequence", "target", "target_unscaled")
 
 
 def _decoded_snapshots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    if prepared := overlaid(data_dir, "current_samples"):
+        return decode_samples(prepared())
     stored = read_input(spark, data_dir, "stored_samples")
     return decode_samples(spread(in_snapshots(stored, newest_versions(stored)), "sample_id"))
 
@@ -82,21 +84,29 @@ def sample_change_feed(
 
 
 def merge_sample_changes(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
-    """Bring a downstream copy of the samples up to date, from the last version it applied per symbol."""
+    """Bring a downstream copy of the samples up to date, from the last version it applied per symbol.
+
+    Only symbols with a newer snapshot are compared, and only the buckets that hold them are rewritten.
+    """
     folder = output_folder(spark, output_dir)
-    copy, progress = (SnapshotTable(spark, folder, name) for name in ("sample_copy", "sample_copy_versions"))
+    copy = PartitionedTable(spark, folder, "sample_copy", "bucket")
+    progress = SnapshotTable(spark, folder, "sample_copy_versions")
     history = read_input(spark, data_dir, "stored_samples")
+    newest = newest_versions(history)
     if progress.exists():
         applied = progress.read().withColumnRenamed("data_version", "applied")
+        behind = newest.join(applied, "symbol", "left").where("(data_version <= applied) IS NOT TRUE")
         # The applied snapshot stays in as the base of the next one, but its own rows are no news.
-        history = join_lookup(history, applied, ["symbol"], "left").where("(data_version < applied) IS NOT TRUE")
-        feed = change_feed(history, *SAMPLE_KEYS, PAYLOAD)
-        pending = join_lookup(feed, progress.read(), ["symbol", "data_version"], "left_anti")
+        recent = join_lookup(history, behind.drop("data_version"), ["symbol"])
+        feed = change_feed(recent.where("(data_version < applied) IS NOT TRUE"), *SAMPLE_KEYS, PAYLOAD)
+        pending = materialize(join_lookup(feed, progress.read(), ["symbol", "data_version"], "left_anti"))
+        buckets = copy.partitions_of(pending.withColumn("bucket", symbol_bucket()))
+        stored = copy.read(buckets).drop("bucket")
     else:
-        pending = change_feed(history, *SAMPLE_KEYS, PAYLOAD)
-    merged = copy.replace(apply_changes(copy.read() if copy.exists() else None, pending, SAMPLE_KEYS, PAYLOAD))
-    progress.upsert(newest_versions(history), by_key("symbol"))
-    return merged
+        pending, buckets, stored = change_feed(history, *SAMPLE_KEYS, PAYLOAD), [], None
+    copy.replace(buckets, apply_changes(stored, pending, SAMPLE_KEYS, PAYLOAD).withColumn("bucket", symbol_bucket()))
+    progress.upsert(newest, by_key("symbol"))
+    return copy.read().drop("bucket")
 
 
 JOBS = (load_sample_tables, validation_tail_split, fit_label_scalers, sample_change_feed, merge_sample_changes)

@@ -2,46 +2,88 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickloom.session import materialize
 from tickloom.sources.schemas import INPUT_SCHEMAS
+from tickloom.sources.tables import AppendTable
+
+# As a job's ``data_dir``, this prefix and a schema stand for the tables of that schema in the catalog.
+CATALOG = "catalog:"
 
 
 @dataclass(frozen=True)
 class Overlay:
-    """A folder of input tables, where those named in ``tables`` are read in some other way."""
-
-    folder: str
-    tables: Mapping[str, Callable[[], DataFrame]]
+    """A place of input tables, where those in ``tables`` are catalog names or functions that read them."""
 
-    def __str__(self) -> str:
-        return self.folder
+    base: DataDir
+    tables: Mapping[str, str | Callable[[], DataFrame]]
 
 
 DataDir = str | Overlay
 
 
+def overlaid(data_dir: DataDir, name: str) -> str | Callable[[], DataFrame] | None:
+    """What the outermost overlay that knows ``name`` puts in its place."""
+    return data_dir.tables.get(name) or overlaid(data_dir.base, name) if isinstance(data_dir, Overlay) else None
+
+
+def _base(data_dir: DataDir) -> str:
+    return _base(data_dir.base) if isinstance(data_dir, Overlay) else str(data_dir)
+
+
+def _source(data_dir: DataDir, name: str) -> str | Callable[[], DataFrame] | None:
+    """A table's catalog name or reader; ``None`` if it lies in the folder."""
+    base = _base(data_dir)
+    return overlaid(data_dir, name) or (f"{base.removeprefix(CATALOG)}.{name}" if base.startswith(CATALOG) else None)
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(INPUT_SCHEMAS[name])))
+
+
 def read_input(spark: SparkSession, data_dir: DataDir, name: str, path: str | None = None) -> DataFrame:
-    """Read an input table with its declared schema, from ``path`` or else ``<data_dir>/<name>.parquet``."""
-    if path is None and isinstance(data_dir, Overlay) and name in data_dir.tables:
-        return data_dir.tables[name]()
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path or f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema, from ``path``, the catalog or ``<data_dir>/<name>.parquet``."""
+    if path is None and (source := _source(data_dir, name)):
+        return _as_declared(spark.table(source), name) if isinstance(source, str) else source()
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path or f"{_base(data_dir)}/{name}.parquet")
 
 
 def stream_input(
     spark: SparkSession, data_dir: DataDir, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of the files that appear in it."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    if isinstance(source := _source(data_dir, name), str):
+        return _as_declared(reader.table(source), name)
     # The file source takes a folder or a glob; as a glob, the name may also be a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{_base(data_dir)}/{{{name}.parquet}}")
+
+
+@contextmanager
+def unseen_rows(rows: DataFrame, seen_files: AppendTable) -> Iterator[DataFrame]:
+    """The rows of the files that are new or changed. These count as seen once the block has ended well.
+
+    The other files are not read. Of a table that isn't made of files, all rows are new each time.
+    """
+    try:
+        files = rows.select(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))).distinct()
+    except AnalysisException:
+        files = None
+    if files is not None and seen_files.exists():
+        files = materialize(files.join(seen_files.read(), files.columns, "left_anti"))
+        rows = rows.where(F.col("_metadata.file_path").isin([file.file_path for file in files.collect()]))
+    yield rows
+    if files is not None:
+        seen_files.append(files)
 
 
 def scan_prices(
