@@ -9,7 +9,7 @@ from tickloom.operators import topk
 from tickloom.operators.search import Retriever
 from tickloom.operators.tfidf import TfidfIndex
 from tickloom.plans import search, search_sql
-from tickloom.sizing import BLOCK_ROWS
+from tickloom.sizing import BLOCK_ROWS, BROADCAST_BYTES
 from tickloom.sources.index import load_index, save_index
 
 
@@ -49,11 +49,22 @@ def test_pruned_search_equals_scoring_every_document(spark, monkeypatch, k, bloc
         assert_same_rows(hits(index, k, *questions), expected)
 
 
-def test_approximate_search_finds_nine_in_ten_of_the_best_notes(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(topk, "PAGE_POSTINGS", 4)
-    with settings(spark, SEARCH_BY_JOINS):
-        found = keyed(search.approx_retrieve_notes(spark, small_dir), "question_id", "doc_no")
-    scores = keyed(search.retrieve_top_notes(spark, small_dir, k=200), "question_id", "doc_no")
+def test_approximate_search_finds_nine_in_ten_of_the_best_notes_for_less(spark, small_dir, tmp_path, monkeypatch):
+    def count_pairs(contenders, postings):
+        scored_pairs.append(contenders.count())
+        return full_scores(contenders, postings)
+
+    scored_pairs, full_scores, saved = [], topk._full_scores, {"index_dir": str(tmp_path)}
+    monkeypatch.setattr(topk, "_full_scores", count_pairs)
+    search.retrieve_top_notes(spark, small_dir, **saved)
+    monkeypatch.delattr(TfidfIndex, "build")
+    found = keyed(search.approx_retrieve_notes(spark, small_dir, **saved), "question_id", "doc_no")
+    with settings(spark, SEARCH_BY_JOINS | {BROADCAST_BYTES.setting: "0"}):
+        assert_same_rows(search.approx_retrieve_notes(spark, small_dir, **saved), list(found.values()))
+    assert scored_pairs[1] < scored_pairs[0]
+
+    every_note = Retriever(search.note_index(spark, small_dir, **saved), 200)
+    scores = keyed(every_note.search(search.read_questions(spark, small_dir), "question"), "question_id", "doc_no")
     best = records(run_sql(f"{search_sql.RETRIEVE_TOP_NOTES} ORDER BY hit_rank", small_dir))
     lowest = {hit["question_id"]: hit["score"] for hit in best}
     assert all(hit["score"] == pytest.approx(scores[pair]["score"]) for pair, hit in found.items())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import ColumnOrName, as_column
-from tickloom.functions.text import document_text, search_terms, tokenize
+from tickloom.functions.text import search_terms, tokenize
 from tickloom.functions.wording import CONTEXT_ENTRY, NO_CONTEXT, render
 from tickloom.kernels.scoring import PostingLists
 from tickloom.operators.joins import Lookup, join_lookup
@@ -25,18 +25,21 @@ TOP_K = 3
 class Retriever:
     """Finds the ``k`` documents most similar to each text; of equal scores the later document wins.
 
-    An index within the broadcast limit goes to every task, and the texts are not shuffled.
-    A larger one is searched with joins, exactly unless ``caution`` is lowered.
+    A small knowledge base, whose index is within the broadcast limit, goes to every task, and the texts are
+    not shuffled. Any other index, and every one with ``by_joins``, stays distributed and is searched with
+    joins. Both ways are exact; a lower ``caution`` always searches with joins, and misses a few documents.
     """
 
-    def __init__(self, index: TfidfIndex, k: int = TOP_K, caution: float = EXACT) -> None:
+    def __init__(self, index: TfidfIndex, k: int = TOP_K, caution: float = EXACT, by_joins: bool = False) -> None:
         if k < 1:
             raise ValueError(f"At least one document must be retrieved, not {k}")
         self.index = index
         self.k = k
         self.caution = caution
-        self._postings = materialize(index.postings.select("doc_no", "term", "idf", "weight"))
-        self._shared = None
+        self._postings, self._shared = index.postings.select("doc_no", "term", "idf", "weight"), None
+        if by_joins or caution < EXACT:
+            return
+        self._postings = materialize(self._postings)
         if measured_bytes(self._postings) <= INDEX_BROADCAST_BYTES.of(self._postings):
             lists = PostingLists.pack(self._postings.toArrow())
             self._shared = self._postings.sparkSession.sparkContext.broadcast(vars(lists))
@@ -88,8 +91,9 @@ class Retriever:
         keyed = rows.withColumn("_text", as_column(text))
         texts = keyed.select("_text").distinct().repartition(task_count(rows), "_text")
         texts = materialize(texts.withColumn("query_id", F.monotonically_increasing_id()))
-        # Copies of a document tie, so only the last k of them can ever be hits.
-        copies = self.index.documents.select("doc_no", F.sha2(document_text(), 256).alias("digest"))
+        # Documents with one vector tie, so only the last k of them can ever be hits.
+        halves = (F.bit_xor(F.xxhash64(F.lit(half), "term", "weight")).alias(half) for half in ("high", "low"))
+        copies = self._postings.groupBy("doc_no").agg(F.struct(*halves).alias("digest"))
         contenders = top_per_group(copies, ["digest"], [F.desc("doc_no")], self.k)
         postings = self._postings.join(contenders, "doc_no", "left_semi")
 

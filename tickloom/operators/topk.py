@@ -6,8 +6,8 @@ with every document. This follows the threshold algorithm (Fagin, Lotem and Naor
 1. Each term's postings are sorted by falling weight and cut into pages.
 2. A query reads the first page of each of its terms. The k-th best of these partial scores
    is a floor that the true k-th best can't be below.
-3. It reads 1, 2, 4, ... pages of each term: the fewest after which no document that it has
-   not met can reach the floor.
+3. It reads 1, 2, 4, ... pages of a term, going deeper first where a page lowers the bound on unread
+   weights most, until no document that it has not met can reach the floor.
 4. Of the documents it met, only those that could still reach the floor are scored in full.
 """
 
@@ -69,11 +69,25 @@ def _pages(postings: DataFrame, size: int) -> DataFrame:
 
 
 def _term_bounds(pages: DataFrame, k: int) -> DataFrame:
-    """Per term: ``n_pages``, its ``kth_weight``, and the highest weights beyond 1, 2, 4, ... pages."""
-    return pages.groupBy("term_id").agg(
-        F.expr("count(1) AS n_pages"),
-        F.expr(f"coalesce(max(get(sort_array(weights, false), {k - 1})) FILTER (WHERE page = 0), 0D) AS kth_weight"),
-        F.expr("sort_array(collect_list(array_max(weights)) FILTER (WHERE bit_count(page) = 1), false) AS ceilings"),
+    """Per term: ``n_pages``, its ``kth_weight``, and as ``ceilings`` the highest weights beyond 1, 2, 4, ... pages.
+
+    ``steps`` tells how far each doubling lowers the ceiling, and the best fall per page from there on.
+    """
+    falls = "transform(ceilings, (ceiling, depth) -> ceiling - nvl(get(ceilings, depth + 1), 0D))"
+    rates = "transform(falls, (fall, depth) -> fall / least(shiftleft(1L, depth), n_pages - shiftleft(1L, depth)))"
+    steps = "transform(falls, (fall, depth) -> struct(array_max(slice(rates, depth + 1, size(rates))) AS rate, fall))"
+    return (
+        pages.groupBy("term_id")
+        .agg(
+            F.expr("count(1) AS n_pages"),
+            F.expr(f"nvl(max(get(sort_array(weights, false), {k - 1})) FILTER (WHERE page = 0), 0D) AS kth_weight"),
+            F.expr(
+                "sort_array(collect_list(array_max(weights)) FILTER (WHERE bit_count(page) = 1), false) AS ceilings"
+            ),
+        )
+        .withColumn("falls", F.expr(falls))
+        .withColumn("rates", F.expr(rates))
+        .selectExpr("term_id", "n_pages", "kth_weight", "ceilings", f"{steps} AS steps")
     )
 
 
@@ -83,7 +97,7 @@ def _query_vectors(queries: DataFrame, bounds: DataFrame) -> DataFrame:
         join_lookup(queries, bounds, ["term"])
         .groupBy("query_id")
         .agg(
-            F.expr("collect_list(struct(term_id, query_weight, n_pages, ceilings)) AS terms"),
+            F.expr("collect_list(struct(term_id, query_weight, n_pages, ceilings, steps)) AS terms"),
             F.expr("max(query_weight * kth_weight) AS assured"),
         )
     )
@@ -108,24 +122,28 @@ def _deep_look(vectors: DataFrame, caution: float) -> DataFrame:
     ``unread`` bounds a term's weight beyond these pages, and ``unmet`` is the score that a
     document would have with all such weights.
     """
-    unmet_by_depth = f"""aggregate(terms, CAST(array() AS array<double>), (sums, term) -> zip_with(
-        sums, term.ceilings, (sum, ceiling) -> nvl(sum, 0D) + {caution}D * term.query_weight * nvl(ceiling, 0D)))"""
-    pages_read = "aggregate(terms, 0L, (n, term) -> n + least(term.n_pages, shiftleft(1L, depth)))"
-    planned = (
-        vectors.withColumn("unmet", F.expr(unmet_by_depth))
-        .withColumn("depth", F.expr(f"size(filter(unmet, score -> score >= {_UNMET_SHARE}D * floor))"))
-        .withColumns(
-            {
-                "unmet": F.expr("nvl(get(unmet, depth), 0D)"),
-                "n_parts": F.expr(f"ceil({pages_read} * {_ROWS_PER_PAGE} / {BLOCK_ROWS.of(vectors)})"),
-            }
-        )
-    )
+    cheapest_first = f"""sort_array(flatten(transform(terms, term -> transform(term.steps, step -> struct(
+        term.query_weight * step.rate AS rate, {caution}D * term.query_weight * step.fall AS fall)))))"""
+    # The doublings that gain least are left out, for as long as what they would rule out stays below the floor.
+    least_rate = f"""aggregate({cheapest_first}, struct(0D AS unmet, double('inf') AS rate), (so_far, step) -> struct(
+        so_far.unmet + step.fall AS unmet,
+        if(so_far.unmet + step.fall < {_UNMET_SHARE}D * floor, so_far.rate, least(so_far.rate, step.rate)) AS rate)
+    ).rate"""
+    depths = "transform(terms, term -> size(filter(term.steps, step -> term.query_weight * step.rate >= least_rate)))"
+    reads = f"""zip_with(terms, {depths}, (term, depth) -> struct(
+        term.term_id, term.query_weight, {caution}D * nvl(get(term.ceilings, depth), 0D) AS unread,
+        least(term.n_pages, shiftleft(1L, depth)) AS n_pages))"""
+    pages_read = "aggregate(reads, 0L, (n, term) -> n + term.n_pages)"
+    planned = vectors.withColumn("least_rate", F.expr(f"explode(array({least_rate}))"))
     return (
-        materialize(planned)
-        .selectExpr("query_id", "floor", "unmet", "n_parts", "depth", "inline(terms)")
-        .withColumn("unread", F.expr(f"{caution}D * nvl(get(ceilings, depth), 0D)"))
-        .withColumn("page", F.expr("explode(sequence(0L, least(n_pages, shiftleft(1L, depth)) - 1))"))
+        materialize(planned.selectExpr("query_id", "floor", f"{reads} AS reads"))
+        .selectExpr(
+            "*",
+            "aggregate(reads, 0D, (sum, term) -> sum + term.query_weight * term.unread) AS unmet",
+            f"ceil({pages_read} * {_ROWS_PER_PAGE} / {BLOCK_ROWS.of(vectors)}) AS n_parts",
+        )
+        .selectExpr("query_id", "floor", "unmet", "n_parts", "inline(reads)")
+        .withColumn("page", F.expr("explode(sequence(0L, n_pages - 1))"))
     )
 
 
@@ -141,7 +159,7 @@ def _meet(plan: DataFrame, pages: Lookup) -> DataFrame:
         zip_with(doc_nos, weights, (doc_no, weight) -> struct(
             pmod(xxhash64(doc_no), n_parts) AS part, array(doc_no) AS doc_nos, array(weight) AS weights))))"""
     return (
-        pages.attach(plan.drop("n_pages", "ceilings"))
+        pages.attach(plan.drop("n_pages", "ceilings", "steps"))
         .selectExpr("query_id", "floor", "unmet", "query_weight", "unread", pieces)
         .repartition(task_count(plan), "query_id", "part")
         .groupBy("query_id", "part", "floor", "unmet")

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.guardrails import Guardrails
-from tickloom.functions.text import document_text
+from tickloom.functions.text import document_text, search_terms, tokenize
+from tickloom.kernels.scoring import TIE_DECIMALS
 from tickloom.operators.joins import join_lookup
 from tickloom.operators.search import TOP_K, Retriever
 from tickloom.operators.tfidf import TfidfIndex, count_terms
 from tickloom.operators.topk import APPROXIMATE
-from tickloom.session import output_folder
+from tickloom.session import materialize, output_folder
 from tickloom.sizing import spread
-from tickloom.sources.index import LiveVocabulary, save_index
+from tickloom.sources.index import LiveVocabulary, open_index, save_index
 from tickloom.sources.inputs import DataDir, read_input
 
 DEFAULT_QUERY = "Risco de crédito e liquidez da carteira"
@@ -35,6 +36,11 @@ def _notes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return spread(read_input(spark, data_dir, "market_notes"), "doc_no")
 
 
+def note_index(spark: SparkSession, data_dir: DataDir, index_dir: str | None) -> TfidfIndex:
+    """The index that :func:`build_tfidf_index` saved under ``index_dir``. If there is none, it is built and saved."""
+    return open_index(_notes(spark, data_dir), f"{output_folder(spark, index_dir)}/note_index")
+
+
 def note_term_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How often each word and each pair of neighbouring words occurs in each note."""
     counts = count_terms(_notes(spark, data_dir), "doc_no", document_text())
@@ -62,9 +68,11 @@ def question_term_vectors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return article_index(spark, data_dir).vectorize(read_questions(spark, data_dir), "question_id", "question")
 
 
-def score_notes_for_query(spark: SparkSession, data_dir: DataDir, *, query: str = DEFAULT_QUERY) -> DataFrame:
+def score_notes_for_query(
+    spark: SparkSession, data_dir: DataDir, *, query: str = DEFAULT_QUERY, index_dir: str | None = None
+) -> DataFrame:
     """The cosine similarity of one search query to every note."""
-    scored = TfidfIndex.build(_notes(spark, data_dir)).score_all(query)
+    scored = note_index(spark, data_dir, index_dir).score_all(query)
     return scored.select("doc_no", "doc_id", "n_shared_terms", "score")
 
 
@@ -76,19 +84,23 @@ def retrieve_top_articles(spark: SparkSession, data_dir: DataDir, *, k: int = TO
     return named.select("question_id", "hit_rank", "doc_no", "doc_id", "score")
 
 
-def retrieve_top_notes(spark: SparkSession, data_dir: DataDir, *, k: int = TOP_K) -> DataFrame:
+def retrieve_top_notes(
+    spark: SparkSession, data_dir: DataDir, *, k: int = TOP_K, index_dir: str | None = None
+) -> DataFrame:
     """Exactly the best notes for every question, however many there are of both."""
-    retriever = Retriever(TfidfIndex.build(_notes(spark, data_dir)), k)
+    retriever = Retriever(note_index(spark, data_dir, index_dir), k, by_joins=True)
     hits = retriever.search(read_questions(spark, data_dir), "question")
     return hits.select("question_id", "hit_rank", "doc_no", "score")
 
 
-def approx_retrieve_notes(spark: SparkSession, data_dir: DataDir, *, k: int = TOP_K) -> DataFrame:
+def approx_retrieve_notes(
+    spark: SparkSession, data_dir: DataDir, *, k: int = TOP_K, index_dir: str | None = None
+) -> DataFrame:
     """Good notes for every question at lower cost. Scores are exact, but a few of the best may be missed.
 
-    The saving is in the search by joins. A corpus small enough to broadcast is still ranked exactly.
+    Candidates come from the rare terms and from the heaviest postings of the common ones, at every corpus size.
     """
-    retriever = Retriever(TfidfIndex.build(_notes(spark, data_dir)), k, APPROXIMATE)
+    retriever = Retriever(note_index(spark, data_dir, index_dir), k, APPROXIMATE)
     hits = retriever.search(read_questions(spark, data_dir), "question")
     return hits.select("question_id", "hit_rank", "doc_no", "score")
 
@@ -119,6 +131,32 @@ def article_citation_report(spark: SparkSession, data_dir: DataDir) -> DataFrame
     return report.fillna(0, ["n_hits", "n_first", "n_symbols"])
 
 
+def knowledge_base_gaps(spark: SparkSession, data_dir: DataDir, *, index_dir: str | None = None) -> DataFrame:
+    """The terms that accepted questions use but no article holds, each with the note that weighs it most."""
+
+    def distinct_terms(rows: DataFrame, text: Column) -> DataFrame:
+        return rows.withColumn("tokens", tokenize(text)).withColumn(
+            "term", F.explode(F.array_distinct(search_terms("tokens")))
+        )
+
+    accepted = read_questions(spark, data_dir).where(Guardrails().reject_reason("question").isNull())
+    covered = distinct_terms(read_input(spark, data_dir, "kb_articles"), document_text()).select("term").distinct()
+    gaps = materialize(
+        distinct_terms(accepted, F.col("question"))
+        .groupBy("term")
+        .agg(F.expr("count(1) AS n_questions"), F.expr("max(asked_at) AS last_asked_at"))
+        .join(covered, "term", "left_anti")
+    )
+    best = (
+        join_lookup(note_index(spark, data_dir, index_dir).postings, gaps.select("term"), ["term"])
+        .groupBy("term", "doc_freq")
+        .agg(F.max(F.struct(F.round("weight", TIE_DECIMALS), "doc_no", "weight")).alias("best"))
+    )
+    return gaps.join(best, "term", "left").selectExpr(
+        *gaps.columns, "coalesce(doc_freq, 0) AS n_notes", "best.doc_no AS best_doc_no", "best.weight AS best_weight"
+    )
+
+
 JOBS = (
     note_term_counts,
     build_tfidf_index,
@@ -130,4 +168,5 @@ JOBS = (
     approx_retrieve_notes,
     format_retrieval_context,
     article_citation_report,
+    knowledge_base_gaps,
 )

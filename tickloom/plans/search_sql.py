@@ -101,3 +101,13 @@ questions AS (SELECT DISTINCT * FROM agent_questions WHERE {SCREENING} IS NULL),
 SELECT doc_no, doc_id, count(hit_rank) AS n_hits, count(*) FILTER (hit_rank = 1) AS n_first,
     count(DISTINCT symbol) AS n_symbols, avg(score) AS mean_score, max(asked_at) AS last_hit_at
 FROM kb_articles LEFT JOIN hits USING (doc_no) LEFT JOIN questions USING (question_id) GROUP BY doc_no, doc_id"""
+
+KNOWLEDGE_BASE_GAPS = f"""WITH
+questions AS (SELECT DISTINCT * FROM agent_questions WHERE {SCREENING} IS NULL), {_index("market_notes")},
+gaps AS (
+    SELECT term, count(*) AS n_questions, max(asked_at) AS last_asked_at
+    FROM ({_term_counts("questions", "question_id", "question")}) JOIN questions USING (question_id)
+    ANTI JOIN ({_term_counts("kb_articles", "doc_no", _TEXT)}) USING (term) GROUP BY term)
+SELECT gaps.*, coalesce(doc_freq, 0) AS n_notes, doc_no AS best_doc_no, weight AS best_weight
+FROM gaps LEFT JOIN postings USING (term)
+QUALIFY row_number() OVER (PARTITION BY term ORDER BY round(weight, 9) DESC, doc_no DESC) = 1"""

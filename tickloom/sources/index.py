@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def save_index(index: TfidfIndex, folder: str) -> DataFrame:
     vocabulary = SnapshotTable(spark, folder, "vocabulary")
     vocabulary.replace(index.vocabulary.table)
     # Postings are written last and name their vocabulary, so a stopped rebuild mixes nothing up.
-    return SnapshotTable(spark, folder, "postings").replace(index.postings, str(vocabulary.commits()[-1].number))
+    return SnapshotTable(spark, folder, "postings").replace(index.postings, str(vocabulary.latest().number))
 
 
 def load_index(documents: DataFrame, folder: str) -> TfidfIndex:
@@ -27,10 +29,18 @@ def load_index(documents: DataFrame, folder: str) -> TfidfIndex:
     vocabulary, postings = (SnapshotTable(spark, folder, name) for name in ("vocabulary", "postings"))
     weights = postings.read()
     by_number = {str(commit.number): commit for commit in vocabulary.commits()}
-    terms = vocabulary.read_commit(by_number[postings.commits()[-1].label])
+    terms = vocabulary.read_commit(by_number[postings.latest().label])
     return TfidfIndex(documents, Lookup(terms, ["term"]), weights)
 
 
+def open_index(documents: DataFrame, folder: str) -> TfidfIndex:
+    """The index saved under ``folder``, which is built from ``documents`` only if there is none."""
+    if SnapshotTable(documents.sparkSession, folder, "postings").exists():
+        return load_index(documents, folder)
+    built = TfidfIndex.build(documents)
+    return replace(built, postings=save_index(built, folder))
+
+
 class LiveVocabulary:
     """Document frequencies over the current revision of each ``doc_id``.
 
