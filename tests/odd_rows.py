@@ -119,6 +119,17 @@ def _model_runs() -> list[dict]:
     return [usual | dict(run_id=no, weights=weights, params=[]) | change for no, change in enumerate(changes)]
 
 
+def _model_approvals() -> list[dict]:
+    later = WHEN + timedelta(1)
+    decisions = [(4, False, WHEN), (4, True, WHEN), (4, None, later), (5, True, later), (5, False, WHEN)]
+    decisions += [(6, True, WHEN), (15, True, WHEN), (0, False, WHEN), (99, True, WHEN)]
+    rows = [
+        dict(approval_id=no, symbol="WAVE", run_id=run_id, approved=approved, decided_at=when)
+        for no, (run_id, approved, when) in enumerate(decisions)
+    ]
+    return rows + rows[:2]
+
+
 def _predict_requests() -> list[dict]:
     lists = ["[[1,2e0,\n-0.5],[0,0,0]]", "[[1,2]]", "[[1],[1,2]]", "[[1],[]]", "[]", "[1]", "[null]", "[[null]]"]
     lists += ['[["1"]]', "[[1e39]]", "[[NaN]]", "[[true]]", "[[[1]]]", "null", '"[[1]]"']
@@ -213,6 +224,7 @@ def write_odd_tables(folder) -> None:
         _series_configs,
         _stored_samples,
         _model_runs,
+        _model_approvals,
         _predict_requests,
         _forecast_log,
         _drift_checks,

@@ -8,12 +8,16 @@ from tickloom.plans import (
     drift_sql,
     forecasts,
     forecasts_sql,
+    monitoring,
+    monitoring_sql,
     prices,
     prices_sql,
     questions,
     questions_sql,
     registry,
     registry_sql,
+    release,
+    release_sql,
     risk,
     risk_sql,
     samples,
@@ -64,6 +68,10 @@ JOB_SQL = {
     registry.model_lineage: registry_sql.MODEL_LINEAGE,
     registry.governance_tag_audit: registry_sql.GOVERNANCE_TAG_AUDIT,
     registry.model_version_at_request: registry_sql.MODEL_VERSION_AT_REQUEST,
+    release.promote_model_candidates: release_sql.PROMOTE_MODEL_CANDIDATES,
+    release.rollback_model_aliases: release_sql.ROLLBACK_MODEL_ALIASES,
+    monitoring.monitor_deployed_models: monitoring_sql.MONITOR_DEPLOYED_MODELS,
+    monitoring.settle_forecast_outcomes: monitoring_sql.SETTLE_FORECAST_OUTCOMES,
     risk.simple_returns: risk_sql.SIMPLE_RETURNS,
     risk.running_drawdown: risk_sql.RUNNING_DRAWDOWN,
     risk.series_risk_summary: risk_sql.SERIES_RISK_SUMMARY,
@@ -84,6 +92,7 @@ JOB_SQL = {
     search.retrieve_top_notes: search_sql.RETRIEVE_TOP_NOTES,
     search.format_retrieval_context: search_sql.FORMAT_RETRIEVAL_CONTEXT,
     search.article_citation_report: search_sql.ARTICLE_CITATION_REPORT,
+    search.knowledge_base_gaps: search_sql.KNOWLEDGE_BASE_GAPS,
     endpoints.stream_answers: endpoints_sql.STREAM_ANSWERS,
     market.stream_price_drift: market_sql.STREAM_PRICE_DRIFT,
     market.stream_series_risk: market_sql.STREAM_SERIES_RISK,

@@ -1,14 +1,17 @@
 """The command line, and the folder that jobs share."""
 
+import math
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from tests.support import add_file
 from tickloom.cli import JOBS, main
 from tickloom.plans.registry import DeploymentError
 from tickloom.session import CHECKPOINT_SETTING, output_folder, shared_folder
-from tickloom.sources.tables import PeriodTable, SnapshotTable
+from tickloom.sources.tables import PartitionedTable, SnapshotTable
 
 
 def test_help_and_readme_list_every_job(capsys):
@@ -31,7 +34,32 @@ def test_without_an_output_folder_the_rows_are_shown(spark, odd_dir, capsys):
 
 def test_a_stream_takes_its_pace(spark, odd_dir, tmp_path):
     main(["stream_forecast_errors", "--data-dir", odd_dir, "--output-dir", str(tmp_path), "--files-per-batch", "1"])
-    assert PeriodTable(spark, str(tmp_path), "weekly_forecast_errors", "month_start").read().count() == 2
+    assert PartitionedTable(spark, str(tmp_path), "weekly_forecast_errors", "month_start").read().count() == 2
+
+
+def test_drift_is_checked_with_a_policy_against_a_saved_baseline_from_the_catalog(spark, tmp_path):
+    def closes(first_day, values):
+        return [dict(bar_id=1, symbol="A", bar_time=first_day, close_price=float(value)) for value in values]
+
+    add_file(tmp_path / "old", "price_bars", closes(datetime(2023, 1, 1), range(8)))
+    add_file(tmp_path / "new", "price_bars", closes(datetime(2024, 1, 1), [0, 1, 2, 7]))
+    spark.sql(f"CREATE SCHEMA market LOCATION '{tmp_path}/catalog'")
+    spark.catalog.createTable("market.price_bars", f"{tmp_path}/new/price_bars.parquet")
+    main(["baseline_quantile_edges", "--data-dir", f"{tmp_path}/old", "--output-dir", str(tmp_path), "--buckets", "2"])
+    check = [
+        "price_drift_report",
+        "--data-dir",
+        "catalog:market",
+        "--baseline-dir",
+        str(tmp_path),
+        "--features",
+        "close_price",
+    ]
+    main([*check, "--output-dir", str(tmp_path), "--buckets", "2", "--critical", "0.3"])
+    (row,) = SnapshotTable(spark, str(tmp_path), "price_drift_report").read().collect()
+    assert (row.n_baseline, row.psi, row.status) == (8, pytest.approx(math.log(3) / 4), "warning")
+    with pytest.raises(ValueError, match="10 buckets"):
+        main(check)
 
 
 def test_a_strict_deployment_check_fails_the_command(spark, odd_dir):

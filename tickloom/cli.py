@@ -10,13 +10,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tickloom.functions.drift import DriftPolicy
 from tickloom.plans import (
     downloads,
     drift,
     forecasts,
+    monitoring,
     prices,
     questions,
     registry,
+    release,
     risk,
     samples,
     search,
@@ -24,25 +27,34 @@ from tickloom.plans import (
     workflow,
 )
 from tickloom.session import build_session
-from tickloom.sources.environment import with_environment
+from tickloom.sources.environment import with_environment, with_published_samples
+from tickloom.sources.inputs import Overlay
 from tickloom.sources.tables import SnapshotTable
 from tickloom.streaming import endpoints, market, monitors
 from tickloom.streaming.runner import Pace
 
-_BATCH = (prices, downloads, samples, risk, drift, registry, forecasts, training, workflow, search, questions)
+_DATA = (prices, downloads, samples, risk, drift, search, questions)
+_MODELS = (registry, release, forecasts, monitoring, training, workflow)
 _STREAMING = (endpoints, market, monitors)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    job.__name__: job for module in (*_BATCH, *_STREAMING) for job in module.JOBS
+    job.__name__: job for module in (*_DATA, *_MODELS, *_STREAMING) for job in module.JOBS
 }
 
+_PAIRS = {"nargs": "+", "type": lambda pair: pair.split("=", 1), "metavar": "NAME=VALUE"}
+_POLICY = {"buckets": int, "warning": float, "critical": float}
+
 # How to read each job parameter that the command line offers.
 _OPTIONS = {
     "env": {"help": "dev, acc or prd"},
     "git_sha": {"help": "the commit that is recorded with the models"},
     "branch": {"help": "the branch that is recorded with the models"},
     "job_run_id": {"help": "repeat an id to resume that run"},
-    "tags": {"nargs": "+", "type": lambda pair: pair.split("=", 1), "metavar": "NAME=VALUE"},
+    "tags": _PAIRS,
+    "from_history": {"action": "store_true", "help": "train on the merged history instead of the raw feed"},
+    "symbols": {"nargs": "+", "help": "roll these back to their previous version"},
+    "baseline_dir": {"help": "the output folder of baseline_quantile_edges"},
+    "index_dir": {"help": "the output folder of build_tfidf_index"},
     "strict": {"action": "store_true", "help": "fail unless every symbol can be served"},
     "features": {"nargs": "+"},
     "cutoff": {"type": date.fromisoformat, "help": "the day after the baseline period"},
@@ -66,12 +78,21 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
         )
-        command.add_argument("--data-dir", required=True, help="the folder of input tables")
+        command.add_argument("--data-dir", required=True, help="the folder of input tables, or catalog:<schema>")
+        command.add_argument(
+            "--tables", **_PAIRS, help="input tables to read from the catalog, as price_bars=market.bars"
+        )
+        command.add_argument("--samples-schema", help="read this schema's train_set and test_set as the stored samples")
         command.add_argument("--env-dir", help="also read the samples and models stored in <output-dir>/<env>")
         command.add_argument("--output-dir", help="where results are stored; without it the first rows are shown")
         for option in _OPTIONS:
             if option in parameters:
                 command.add_argument("--" + option.replace("_", "-"), **_OPTIONS[option])
+        if "policy" in parameters:
+            for option, kind in _POLICY.items():
+                command.add_argument(
+                    f"--{option}", type=kind, help=f"for drift; {getattr(DriftPolicy, option)} by default"
+                )
         if "pace" in parameters:
             command.add_argument("--files-per-batch", type=int)
             command.add_argument("--interval", help="keep running, with a batch every so often, as in '30 seconds'")
@@ -84,6 +105,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(JOBS[name]).parameters
     if "pace" in parameters:
         options["pace"] = Pace(options.pop("files_per_batch", None), options.pop("interval", None))
+    if "policy" in parameters:
+        options["policy"] = DriftPolicy(**{option: options.pop(option) for option in _POLICY if option in options})
     if "tags" in options:
         options["tags"] = dict(options["tags"])
     if "output_dir" in parameters:
@@ -92,8 +115,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("tickloom").setLevel(logging.INFO)
     spark = build_session(f"tickloom {name}")
+    if "tables" in options:
+        data_dir = Overlay(data_dir, dict(options.pop("tables")))
     if "env_dir" in options:
         data_dir = with_environment(spark, data_dir, options.pop("env_dir"))
+    if "samples_schema" in options:
+        data_dir = with_published_samples(spark, data_dir, options.pop("samples_schema"))
     result = JOBS[name](spark, data_dir, **options)
     if output_dir is None:
         result.show()

@@ -66,6 +66,13 @@ class Baseline:
         """Profile rows that have the ``keys`` and a finite ``value``."""
         return cls(baseline_profile(values, keys, policy), keys, policy)
 
+    @classmethod
+    def saved(cls, profile: DataFrame, keys: Sequence[str], policy: DriftPolicy = DriftPolicy()) -> Baseline:
+        """Take up a stored profile, which must have been made with the policy's number of buckets."""
+        if not profile.where(F.size("baseline_counts") != policy.buckets).isEmpty():
+            raise ValueError(f"The saved baseline does not have {policy.buckets} buckets")
+        return cls(profile, keys, policy)
+
     def count(self, current: DataFrame, periods: Sequence[str] = (), how: str = "inner") -> DataFrame:
         """Bucket counts of ``current`` per group and period; ``left`` keeps groups without a baseline."""
         return count_buckets(self.profile.attach(current, how), [*self.keys, *periods], self.policy)

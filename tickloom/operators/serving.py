@@ -26,8 +26,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def validate_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``sequences``, their counts, and either a ``reject_reason`` or the serving model's ``version``."""
-    windows = models.select("symbol", "version", "sequence_length")
+    """Add ``sequences``, their counts, and either a ``reject_reason`` or the serving ``run_id`` and ``version``."""
+    windows = models.select("symbol", "run_id", "version", "sequence_length")
     return (
         parse_requests(join_lookup(requests, windows, ["symbol"], "left"))
         .withColumn("lengths", F.transform("sequences", lambda window: F.size(window)))
@@ -35,7 +35,7 @@ def validate_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
         .selectExpr(
             *requests.columns,
             "reject_reason",
-            "if(reject_reason IS NULL, version, NULL) AS version",
+            *(f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in ("run_id", "version")),
             "bigint(array_size(lengths)) AS n_sequences",
             "aggregate(lengths, 0L, (total, length) -> total + length) AS n_values",
             "sequences",
@@ -45,7 +45,8 @@ def validate_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
 
 def rejected_requests(validated: DataFrame) -> DataFrame:
     """The refused requests as they came, with their reason."""
-    return validated.where("reject_reason IS NOT NULL").drop("version", "n_sequences", "n_values", "sequences")
+    refused = validated.where("reject_reason IS NOT NULL")
+    return refused.drop("run_id", "version", "n_sequences", "n_values", "sequences")
 
 
 def score_requests(validated: DataFrame, models: DataFrame) -> DataFrame:

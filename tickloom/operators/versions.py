@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,12 @@ from tickloom.operators.ordered import group_max, position, running_max, scan, t
 # The columns that identify a run.
 RUN = ["symbol", "run_id"]
 
+_CHECK = """CASE
+    WHEN run_id IS NULL THEN 'no_model'
+    WHEN loadable IS NOT TRUE THEN 'unloadable'
+    WHEN model_window != sequence_length THEN 'window_mismatch'
+    ELSE 'ok' END"""
+
 
 def is_loadable() -> Column:
     """Whether a run's weights are complete and finite."""
@@ -57,20 +65,50 @@ def resolve_aliases(runs: DataFrame) -> DataFrame:
 
 def check_deployment(configs: DataFrame, aliases: DataFrame, runs: DataFrame) -> DataFrame:
     """Per config, the run that its alias names and the ``outcome`` of trying to serve it."""
-    named = runs.select(*RUN, F.col("sequence_length").alias("model_window"), is_loadable().alias("loadable"))
-    outcome = """CASE
-        WHEN run_id IS NULL THEN 'no_model'
-        WHEN loadable IS NOT TRUE THEN 'unloadable'
-        WHEN model_window != sequence_length THEN 'window_mismatch'
-        ELSE 'ok' END AS outcome"""
-    resolved = aliases.select(*RUN, "version").join(named, RUN, "left")
-    return configs.join(resolved, "symbol", "left").selectExpr(*RUN, "version", outcome)
-
-
-def next_versions(new_runs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Number ``new_runs`` in logging order, on from each symbol's highest version in ``runs``."""
+    resolved = aliases.select(*RUN, "version").join(_to_check(runs).drop("version"), RUN, "left")
+    return configs.join(resolved, "symbol", "left").selectExpr(*RUN, "version", f"{_CHECK} AS outcome")
+
+
+def _to_check(runs: DataFrame) -> DataFrame:
+    return runs.select(*RUN, "version", F.col("sequence_length").alias("model_window"), is_loadable().alias("loadable"))
+
+
+def plan_rollbacks(configs: DataFrame, aliases: DataFrame, runs: DataFrame, requested: Sequence[str] = ()) -> DataFrame:
+    """Per alias: the check of its run, the ``action`` to take and its ``reason``, and the run to hold it afterwards.
+
+    That is the newest run, from the alias backwards, that passes the check. For a ``requested`` symbol it is the
+    run just before the alias. Without such a run the alias stays.
+    """
+    held = aliases.selectExpr("symbol", "run_id AS from_run_id", "version AS from_version")
+    held = held.join(configs.select("symbol", "sequence_length"), "symbol", "left")
+    return (
+        join_lookup(_to_check(ready_versions(runs)), held, ["symbol"])
+        .where("(version, run_id) <= (from_version, from_run_id)")
+        .withColumns({"checked": F.expr(_CHECK), "requested": F.col("symbol").isin(list(requested))})
+        .groupBy("symbol", "from_run_id", "from_version", "requested")
+        .agg(
+            F.expr("max(checked) FILTER (WHERE run_id = from_run_id) AS from_check"),
+            F.expr(
+                "max((version, run_id)) FILTER (WHERE if(requested, run_id != from_run_id, checked = 'ok')) AS best"
+            ),
+        )
+        .selectExpr(
+            "symbol",
+            "from_run_id",
+            "from_version",
+            "from_check",
+            "if(best IS NULL, 'no_fallback', if(best.run_id = from_run_id, 'kept', 'rolled_back')) AS action",
+            "coalesce(best.run_id, from_run_id) AS to_run_id",
+            "coalesce(best.version, from_version) AS to_version",
+            "if(requested, 'requested', from_check) AS reason",
+        )
+    )
+
+
+def next_versions(new_runs: DataFrame, runs: DataFrame, order: str = "logged_at") -> DataFrame:
+    """Number ``new_runs`` by the column ``order``, on from each symbol's highest version in ``runs``."""
     highest = runs.groupBy("symbol").agg(F.max("version").alias("highest"))
-    numbered = scan(new_runs, ["symbol"], ["logged_at", "run_id"], number=position())
+    numbered = scan(new_runs, ["symbol"], [order, "run_id"], number=position())
     return (
         join_lookup(numbered, highest, ["symbol"], "left")
         .withColumn("version", F.expr("coalesce(highest, 0) + number"))

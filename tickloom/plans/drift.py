@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import DEFAULT_TARGET
+from tickloom.functions.drift import DriftPolicy
 from tickloom.functions.numeric import finite_or_null, four_decimals, is_finite
 from tickloom.functions.wording import DRIFT_SUMMARY, render
 from tickloom.operators.drift import Baseline, count_buckets, drift_report, feature_values, list_drift, with_psi
@@ -50,47 +51,84 @@ def _for_every_feature(groups: DataFrame, features: Sequence[str], report: DataF
     return completed.fillna({"n_baseline": 0, "n_current": 0, "status": "no_data"})
 
 
+def price_baseline(
+    before: DataFrame, features: Sequence[str], policy: DriftPolicy, baseline_dir: str | None = None
+) -> Baseline:
+    """Each symbol's baseline as saved under ``baseline_dir``, or else from the bars ``before``."""
+    if baseline_dir is None:
+        return Baseline.of(feature_values(before, features, ["symbol"]), ["symbol", "feature"], policy)
+    saved = SnapshotTable(before.sparkSession, baseline_dir, "baseline_edges").read()
+    return Baseline.saved(saved.where(F.col("feature").isin(*features)), ["symbol", "feature"], policy)
+
+
 def price_drift_report(
-    spark: SparkSession, data_dir: DataDir, *, features: Sequence[str] = PRICE_FIELDS, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    features: Sequence[str] = PRICE_FIELDS,
+    cutoff: date = CUTOFF,
+    policy: DriftPolicy = DriftPolicy(),
+    baseline_dir: str | None = None,
 ) -> DataFrame:
-    """Label each symbol's price and volume features ok, warning or critical against the baseline."""
+    """Label each symbol's price and volume features ok, warning or critical against the baseline.
+
+    With ``baseline_dir``, the baseline is the one that ``baseline_quantile_edges`` saved there.
+    """
     bars = read_input(spark, data_dir, "price_bars")
-    report = drift_report(*split_at(bars, cutoff), features, ["symbol"])
+    before, now = split_at(bars, cutoff)
+    report = price_baseline(before, features, policy, baseline_dir).compare(feature_values(now, features, ["symbol"]))
     report = _for_every_feature(bars.select("symbol").distinct(), features, report)
     return report.select("symbol", "feature", "n_baseline", "n_current", *_VERDICT)
 
 
 def market_wide_drift(
-    spark: SparkSession, data_dir: DataDir, *, features: Sequence[str] = PRICE_FIELDS, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    features: Sequence[str] = PRICE_FIELDS,
+    cutoff: date = CUTOFF,
+    policy: DriftPolicy = DriftPolicy(),
 ) -> DataFrame:
     """The exact drift of each feature over all symbols pooled."""
-    report = drift_report(*split_at(read_input(spark, data_dir, "price_bars"), cutoff), features)
+    report = drift_report(*split_at(read_input(spark, data_dir, "price_bars"), cutoff), features, policy=policy)
     report = _for_every_feature(spark.range(1, numPartitions=1).select(), features, report)
     return report.selectExpr("feature", "n_baseline", "n_current", "coalesce(edges, array()) AS edges", *_VERDICT)
 
 
 def baseline_quantile_edges(
-    spark: SparkSession, data_dir: DataDir, *, cutoff: date = CUTOFF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    cutoff: date = CUTOFF,
+    policy: DriftPolicy = DriftPolicy(),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Compute and save the exact decile edges of each symbol's baseline.
 
-    The saved ``baseline_edges`` table is a profile that :class:`Baseline` takes for later checks.
+    The saved ``baseline_edges`` table serves later checks that get ``output_dir`` as their ``baseline_dir``.
     """
     before, _ = _feature_sides(spark, data_dir, cutoff, "symbol")
     table = SnapshotTable(spark, output_folder(spark, output_dir), "baseline_edges")
     return (
-        table.replace(baseline_profile(before, ["symbol", "feature"]))
+        table.replace(baseline_profile(before, ["symbol", "feature"], policy))
         .selectExpr("symbol", "feature", "n_baseline", "posexplode(edges) AS (at, edge)")
         .selectExpr("symbol", "feature", "at + 1 AS edge_no", "edge", "n_baseline")
     )
 
 
-def drift_bucket_histogram(spark: SparkSession, data_dir: DataDir, *, cutoff: date = CUTOFF) -> DataFrame:
+def drift_bucket_histogram(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    cutoff: date = CUTOFF,
+    policy: DriftPolicy = DriftPolicy(),
+    baseline_dir: str | None = None,
+) -> DataFrame:
     """Baseline and current counts of every bucket, to show where a distribution moved."""
-    before, now = _feature_sides(spark, data_dir, cutoff, "symbol")
+    before, now = split_at(read_input(spark, data_dir, "price_bars"), cutoff)
     return (
-        Baseline.of(before, ["symbol", "feature"])
-        .compare(now)
+        price_baseline(before, PRICE_FIELDS, policy, baseline_dir)
+        .compare(feature_values(now, PRICE_FIELDS, ["symbol"]))
         .selectExpr("*", "posexplode(slice(edges, 2, size(edges))) AS (at, upper_edge)")
         .selectExpr(
             "symbol",
@@ -104,54 +142,61 @@ def drift_bucket_histogram(spark: SparkSession, data_dir: DataDir, *, cutoff: da
     )
 
 
-def monthly_return_drift(spark: SparkSession, data_dir: DataDir, *, cutoff: date = CUTOFF) -> DataFrame:
+def monthly_return_drift(
+    spark: SparkSession, data_dir: DataDir, *, cutoff: date = CUTOFF, policy: DriftPolicy = DriftPolicy()
+) -> DataFrame:
     """Spot changes of regime: each month's returns against the symbol's baseline returns."""
     changes = returns(read_closes(spark, data_dir).where("bar_time IS NOT NULL"), CLOSES)
     values = changes.selectExpr("symbol", "bar_time", "simple_return AS value").where(is_finite("value"))
     before, now = split_at(materialize(values), cutoff)
-    baseline = Baseline.of(before, ["symbol"])
+    baseline = Baseline.of(before, ["symbol"], policy)
     monthly = baseline.count(now.withColumn("month_start", F.expr(MONTH_START)), ["month_start"])
     return baseline.judge(monthly).select("symbol", "month_start", "n_current", *_VERDICT)
 
 
-def drift_check_summaries(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def drift_check_summaries(spark: SparkSession, data_dir: DataDir, *, policy: DriftPolicy = DriftPolicy()) -> DataFrame:
     """Check each submitted pair of price lists for drift, and word the result."""
     checks = spread(read_input(spark, data_dir, "drift_checks"), "check_id")
     summary = render(DRIFT_SUMMARY, feature=F.lit(DEFAULT_TARGET), psi=four_decimals("psi"))
-    return list_drift(checks, "reference_values", "current_values").select(
+    return list_drift(checks, "reference_values", "current_values", policy).select(
         "check_id", "psi", "status", F.when(F.col("psi").isNotNull(), summary).alias("summary")
     )
 
 
-def label_drift(samples: DataFrame) -> DataFrame:
+def label_drift(samples: DataFrame, policy: DriftPolicy = DriftPolicy()) -> DataFrame:
     """The drift of each snapshot's test labels against its train labels."""
     snapshot = ["symbol", "data_version"]
     labels = samples.selectExpr(*snapshot, "dataset", "target AS value")
-    report = Baseline.of(labels.where("dataset = 'train'"), snapshot).compare(labels.where("dataset = 'test'"))
+    baseline = Baseline.of(labels.where("dataset = 'train'"), snapshot, policy)
+    report = baseline.compare(labels.where("dataset = 'test'"))
     return report.select(*snapshot, "n_baseline", "n_current", *_VERDICT)
 
 
-def sample_drift_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def sample_drift_report(spark: SparkSession, data_dir: DataDir, *, policy: DriftPolicy = DriftPolicy()) -> DataFrame:
     """Check each symbol's stored test labels for drift against its train labels."""
     samples = current_samples(spark, data_dir).select("symbol", "data_version", "dataset", "target")
-    return label_drift(materialize(samples))
+    return label_drift(materialize(samples), policy)
 
 
-def request_input_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def request_input_drift(spark: SparkSession, data_dir: DataDir, *, policy: DriftPolicy = DriftPolicy()) -> DataFrame:
     """Check whether the windows that callers send still look like each symbol's training data."""
     train = current_samples(spark, data_dir).where("dataset = 'train'").selectExpr("symbol", "target AS value")
-    baseline = Baseline.of(materialize(train), ["symbol"])
+    baseline = Baseline.of(materialize(train), ["symbol"], policy)
     sent = parse_requests(read_requests(spark, data_dir)).selectExpr("symbol", "explode(flatten(sequences)) AS value")
     return baseline.judge(baseline.count(sent)).select("symbol", "n_baseline", "n_current", *_VERDICT)
 
 
-def _sketched_baselines(spark: SparkSession, data_dir: DataDir, cutoff: date, *keys: str) -> DataFrame:
-    """Per group and feature with a baseline: ``n_baseline`` and eleven approximate ``deciles``."""
+def _sketched_baselines(
+    spark: SparkSession, data_dir: DataDir, cutoff: date, policy: DriftPolicy, *keys: str
+) -> DataFrame:
+    """Per group and feature with a baseline: ``n_baseline``, and the policy's approximate quantiles as ``deciles``."""
     before, _ = split_at(read_input(spark, data_dir, "price_bars"), cutoff)
     values = before.select(*keys, *(finite_or_null(F.col(name).cast("double")).alias(name) for name in PRICE_FIELDS))
     sketches = [
         F.struct(
-            F.lit(name).alias("feature"), F.count(name).alias("n_baseline"), sketched_quantiles(name).alias("deciles")
+            F.lit(name).alias("feature"),
+            F.count(name).alias("n_baseline"),
+            sketched_quantiles(name, policy).alias("deciles"),
         )
         for name in PRICE_FIELDS
     ]
@@ -163,19 +208,22 @@ def _sketched_baselines(spark: SparkSession, data_dir: DataDir, cutoff: date, *k
 def approx_quantile_edges(spark: SparkSession, data_dir: DataDir, *, cutoff: date = CUTOFF) -> DataFrame:
     """Each symbol's baseline deciles in one pass, misplaced by less than one row in a thousand."""
     return (
-        _sketched_baselines(spark, data_dir, cutoff, "symbol")
+        _sketched_baselines(spark, data_dir, cutoff, DriftPolicy(), "symbol")
         .selectExpr("*", "posexplode(deciles) AS (decile, edge)")
         .select("symbol", "feature", "decile", "n_baseline", "edge")
     )
 
 
-def approx_market_drift(spark: SparkSession, data_dir: DataDir, *, cutoff: date = CUTOFF) -> DataFrame:
+def approx_market_drift(
+    spark: SparkSession, data_dir: DataDir, *, cutoff: date = CUTOFF, policy: DriftPolicy = DriftPolicy()
+) -> DataFrame:
     """Drift over all symbols pooled, with sketched edges but exact counts. No value is shuffled."""
-    sketches = _sketched_baselines(spark, data_dir, cutoff).withColumn("edges", F.array_distinct("deciles"))
+    sketches = _sketched_baselines(spark, data_dir, cutoff, policy).withColumn("edges", F.array_distinct("deciles"))
     edges = Lookup(sketches, ["feature"])
-    before, now = (count_buckets(edges.attach(side), ["feature"]) for side in _feature_sides(spark, data_dir, cutoff))
+    sides = _feature_sides(spark, data_dir, cutoff)
+    before, now = (count_buckets(edges.attach(side), ["feature"], policy) for side in sides)
     counted = edges.table.join(before.selectExpr("feature", "current_counts AS baseline_counts"), "feature")
-    return with_psi(counted.join(now, "feature")).select(
+    return with_psi(counted.join(now, "feature"), policy).select(
         "feature", "n_baseline", "n_current", "deciles", "psi", "status"
     )
 

@@ -51,12 +51,14 @@ def stability(group: str, period: str = "") -> str:
         LEFT JOIN indices USING ({cell}))"""
 
 
-FEATURES = """
+CELLS = """
 cells AS (
     SELECT symbol, bar_time, date_trunc('month', bar_time)::DATE AS month_start,
         unnest(['open_price', 'high_price', 'low_price', 'close_price', 'volume']) AS feature,
         unnest([open_price, high_price, low_price, close_price, volume::DOUBLE]) AS value
-    FROM price_bars),
+    FROM price_bars)"""
+
+FEATURES = f"""{CELLS},
 before AS (SELECT symbol, feature, value FROM cells WHERE isfinite(value) AND bar_time < '2024-01-01'),
 now AS (SELECT * FROM cells WHERE isfinite(value) AND bar_time >= '2024-01-01')"""
 

@@ -18,20 +18,29 @@ from tickloom.plans.prices import CLOSES, WINDOW, read_closes
 from tickloom.plans.samples import current_samples
 from tickloom.session import materialize, output_folder
 from tickloom.sizing import spread
-from tickloom.sources.inputs import DataDir, read_input
+from tickloom.sources.inputs import DataDir, overlaid, read_input
+from tickloom.sources.registry import ModelRegistry
 from tickloom.sources.tables import SnapshotTable
 
 FORECAST_STEPS = 5
 
 
-def read_serving_models(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Each symbol's latest loadable model, as the registry stands now."""
-    return materialize(serving_models(read_input(spark, data_dir, "model_runs")))
+def read_deployed_runs(spark: SparkSession, data_dir: DataDir, folder: str | None = None) -> DataFrame:
+    """The runs that the aliases stored in ``folder`` name, or else those of the environment. Without any, all runs."""
+    runs = read_input(spark, data_dir, "model_runs")
+    if folder and (registry := ModelRegistry(runs, folder)).aliases.exists():
+        return registry.aliased_runs()
+    return aliased() if (aliased := overlaid(data_dir, "aliased_runs")) else runs
+
+
+def read_serving_models(spark: SparkSession, data_dir: DataDir, folder: str | None = None) -> DataFrame:
+    """The model that each symbol serves now, if it loads: the one its alias names, by default the latest."""
+    return materialize(serving_models(read_deployed_runs(spark, data_dir, folder)))
 
 
 def read_requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each prediction request once, however often a retry repeated it."""
-    return spread(read_input(spark, data_dir, "predict_requests").distinct(), "request_id")
+    return spread(read_input(spark, data_dir, "predict_requests"), "request_id").dropDuplicates(["request_id"])
 
 
 def price_ranges(samples: DataFrame) -> DataFrame:
@@ -41,26 +50,32 @@ def price_ranges(samples: DataFrame) -> DataFrame:
 
 def validate_prediction_requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Why each raw prediction request can't be scored, if it can't."""
-    models = serving_models(read_input(spark, data_dir, "model_runs"))
-    validated = validate_requests(read_requests(spark, data_dir), models)
-    return validated.select("request_id", "reject_reason", "n_sequences", "n_values")
+    models = serving_models(read_deployed_runs(spark, data_dir))
+    # Repeats are dropped after judging, when only the verdicts are left to shuffle.
+    validated = validate_requests(spread(read_input(spark, data_dir, "predict_requests"), "request_id"), models)
+    return validated.select("request_id", "reject_reason", "n_sequences", "n_values").distinct()
 
 
-def serve_prediction_requests(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
-    """Answer each request with its symbol's latest model, or with the reason for refusing it.
-
-    Writes ``responses``, and ``rejected_requests`` with the bodies that were refused.
-    """
-    folder = output_folder(spark, output_dir)
-    models = read_serving_models(spark, data_dir)
+def answer_requests(spark: SparkSession, data_dir: DataDir, models: DataFrame, folder: str) -> DataFrame:
+    """Write ``rejected_requests``, and ``responses`` with the run and version that gave each answer."""
     validated = materialize(validate_requests(read_requests(spark, data_dir), models))
     SnapshotTable(spark, folder, "rejected_requests").replace(rejected_requests(validated))
     in_order = F.expr("sort_array(collect_list(struct(sequence_no, prediction))).prediction AS predictions")
     predictions = score_requests(validated, models).groupBy("request_id").agg(in_order)
-    responses = validated.select("request_id", "symbol", "reject_reason", "version")
+    responses = validated.select("request_id", "symbol", "reject_reason", "run_id", "version")
     return SnapshotTable(spark, folder, "responses").replace(responses.join(predictions, "request_id", "left"))
 
 
+def serve_prediction_requests(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
+    """Answer each request with the model that its symbol's alias names, or with the reason for refusing it.
+
+    Without stored aliases that is the latest model. Writes ``responses``, and ``rejected_requests`` with the
+    bodies that were refused.
+    """
+    folder = output_folder(spark, output_dir)
+    return answer_requests(spark, data_dir, read_serving_models(spark, data_dir, folder), folder).drop("run_id")
+
+
 def predict_test_samples(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Predict every stored test window with its symbol's latest model, scaled and as a price."""
     samples, models = materialize(current_samples(spark, data_dir)), read_serving_models(spark, data_dir)

@@ -12,7 +12,7 @@ from tickloom.operators.joins import join_lookup
 from tickloom.operators.metrics import METRICS
 from tickloom.operators.versions import RUN, alias_as_of, check_deployment, is_loadable
 from tickloom.session import materialize, output_folder
-from tickloom.sources.inputs import DataDir, read_input
+from tickloom.sources.inputs import DataDir, overlaid, read_input
 from tickloom.sources.registry import ModelRegistry
 from tickloom.sources.tables import SnapshotTable
 
@@ -53,8 +53,8 @@ def register_model_runs(spark: SparkSession, data_dir: DataDir, *, output_dir: s
 
 
 def latest_model_versions(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
-    """Store each symbol's latest-model alias, with the version to roll back to."""
-    return open_registry(spark, data_dir, output_dir).refresh_aliases()
+    """Store each symbol's latest-model alias, with the version to roll back to. A rollback is not undone."""
+    return open_registry(spark, data_dir, output_dir).refresh_aliases().drop("newest_run_id")
 
 
 def validate_deployed_models(
@@ -68,7 +68,8 @@ def validate_deployed_models(
     folder = output_folder(spark, output_dir)
     registry = open_registry(spark, data_dir, folder)
     configs = read_input(spark, data_dir, "series_configs")
-    checks = materialize(check_deployment(configs, registry.refresh_aliases(), registry.runs()))
+    aliases = (overlaid(data_dir, "aliased_runs") or registry.refresh_aliases)()
+    checks = materialize(check_deployment(configs, aliases, registry.runs()))
     tally = checks.selectExpr("count(1) AS n_configs", "count_if(outcome != 'ok') AS n_failed")
     verdict = tally.selectExpr("*", "n_failed = 0 AS passed")
     n_configs, n_failed, passed = SnapshotTable(spark, folder, "deployment_verdict").replace(verdict).first()

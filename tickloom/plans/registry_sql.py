@@ -1,11 +1,12 @@
 """The registry jobs as DuckDB SQL."""
 
-LATEST = """
+LOADABLE = """coalesce(units > 0 AND sequence_length > 0 AND len(weights) = 12 * units::BIGINT * units + 13 * units + 1
+    AND len(list_filter(weights, lambda w: isfinite(w))) = len(weights), false)"""
+
+LATEST = f"""
 ready AS (
     SELECT *, row_number() OVER newest_first AS recency, lead(version) OVER newest_first AS previous_version,
-        count(*) OVER (PARTITION BY symbol) AS n_ready,
-        coalesce(units > 0 AND sequence_length > 0 AND len(weights) = 12 * units::BIGINT * units + 13 * units + 1
-            AND len(list_filter(weights, lambda w: isfinite(w))) = len(weights), false) AS loadable
+        count(*) OVER (PARTITION BY symbol) AS n_ready, {LOADABLE} AS loadable
     FROM model_runs WHERE status = 'READY' AND version IS NOT NULL
     WINDOW newest_first AS (PARTITION BY symbol ORDER BY version DESC, run_id DESC)),
 latest AS (SELECT * FROM ready WHERE recency = 1)"""

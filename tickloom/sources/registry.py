@@ -1,4 +1,4 @@
-"""The model registry: a growing table of versions, and the latest-model alias of each symbol."""
+"""The model registry: a growing table of versions, and the alias that names the one each symbol serves."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.governance import complete_tags
-from tickloom.operators.versions import RUN, next_versions, resolve_aliases
+from tickloom.operators.versions import RUN, is_loadable, next_versions, resolve_aliases
 from tickloom.session import materialize
 from tickloom.sources.tables import AppendTable, SnapshotTable, by_key
 
@@ -22,6 +22,8 @@ class ModelRegistry:
         self.versions = AppendTable(spark, folder, "model_versions")
         self.aliases = SnapshotTable(spark, folder, "model_aliases")
         self.candidates = AppendTable(spark, folder, "model_candidates")
+        self.refused = AppendTable(spark, folder, "refused_runs")
+        self.rollbacks = AppendTable(spark, folder, "alias_rollbacks")
 
     def runs(self) -> DataFrame:
         """All runs, each in its current state."""
@@ -29,14 +31,23 @@ class ModelRegistry:
             return self.earlier_runs
         return by_key(*RUN)(self.earlier_runs, self.versions.read())
 
-    def register(self, new_runs: DataFrame, label: str = "") -> DataFrame:
+    def aliased_runs(self) -> DataFrame:
+        """The run that each symbol's alias names."""
+        return self.runs().join(self._current_aliases(), RUN, "left_semi")
+
+    def register(self, new_runs: DataFrame, label: str = "", order: str = "logged_at") -> DataFrame:
         """Store the runs not yet registered as ready versions with full tags, then move the aliases.
 
+        Versions follow the column ``order``. A run that doesn't load goes to ``refused_runs`` instead.
         Returns the versions stored by this call, or by an earlier one with the same ``label``.
         """
         if self.versions.exists():
             new_runs = new_runs.join(self.versions.read(), RUN, "left_anti")
-        numbered = next_versions(materialize(new_runs), self.runs())
+        new_runs = materialize(new_runs.withColumn("loadable", is_loadable()))
+        refused = new_runs.where("NOT loadable").selectExpr(*RUN, "logged_at", "'unloadable' AS reason")
+        if not refused.isEmpty():
+            self.refused.append_new(refused, RUN)
+        numbered = next_versions(new_runs.where("loadable"), self.runs(), order)
         ready = numbered.withColumns({"status": F.lit("READY"), "tags": complete_tags()})
         stored = self.versions.append(ready.select(self.earlier_runs.columns), label)
         self.refresh_aliases()
@@ -51,10 +62,33 @@ class ModelRegistry:
         return self.versions.read_commit(earlier)
 
     def refresh_aliases(self) -> DataFrame:
-        """Point each symbol's alias at its newest ready version, and return the alias table."""
-        return self.aliases.upsert(resolve_aliases(self.runs()), by_key("symbol"))
+        """Point each alias at its symbol's newest ready version, and return the alias table.
+
+        An alias that was rolled back stays where it is until a newer version is registered.
+        """
+        return self.aliases.replace(self._current_aliases())
+
+    def roll_back(self, moves: DataFrame) -> None:
+        """Record ``moves`` (symbol, from_run_id, to_run_id, to_version, reason, ...), then carry them out."""
+        moves = materialize(moves.join(self.aliases.read().select("symbol", "newest_run_id", "n_ready"), "symbol"))
+        logged = moves.drop("n_ready").withColumn("moved_at", F.current_timestamp())
+        self.rollbacks.append_new(logged, ["symbol", "newest_run_id", "from_run_id", "to_run_id"])
+        remaining = self.runs().join(moves, "symbol").where("(version, run_id) <= (to_version, to_run_id)")
+        moved = resolve_aliases(remaining).drop("n_ready").join(
+            moves.select("symbol", "n_ready", "newest_run_id"), "symbol"
+        )
+        self.aliases.upsert(moved, by_key("symbol"))
 
     def hold_for_approval(self, new_runs: DataFrame, label: str = "") -> DataFrame:
-        """Store runs as candidates. They get no version, and no alias moves, until they are registered."""
+        """Store runs as candidates, each once. They get no version, and no alias moves, until they are registered."""
+        if self.candidates.exists():
+            new_runs = new_runs.join(self.candidates.read(), RUN, "left_anti")
         held = new_runs.withColumns({"status": F.lit("AWAITING_APPROVAL"), "tags": complete_tags()})
         return self.candidates.append(held.select(self.earlier_runs.columns), label)
+
+    def _current_aliases(self) -> DataFrame:
+        newest = resolve_aliases(self.runs()).withColumn("newest_run_id", F.col("run_id"))
+        if not (self.rollbacks.exists() and self.aliases.exists()):
+            return newest
+        rolled_back = self.aliases.read().where("run_id != newest_run_id")
+        return by_key("symbol")(newest, rolled_back.join(newest, ["symbol", "newest_run_id"], "left_semi"))

@@ -19,6 +19,8 @@ INPUT_SCHEMAS = {
         run_id bigint, symbol string, version bigint, status string, logged_at timestamp_ntz,
         data_version bigint, sequence_length int, units int, weights array<float>,
         params map<string,string>, metrics map<string,double>, tags map<string,string>""",
+    "model_approvals": """
+        approval_id bigint, symbol string, run_id bigint, approved boolean, decided_at timestamp_ntz""",
     "predict_requests": """
         request_id bigint, symbol string, received_at timestamp_ntz, body string""",
     "forecast_log": """
