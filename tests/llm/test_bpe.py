@@ -47,12 +47,16 @@ def test_glued_tokens_and_long_runs_need_backtracking(vocabulary, library):
     draw = random.Random(0)
     words = [spelling for spelling in vocabulary.spellings if spelling.isascii() and spelling.isalpha()]
     texts = ["".join(draw.choices(words, k=6)) for _ in range(5_000)]
-    texts += [unit * count for unit in ("a", "ab", "0", "=", ".", "-", "\n", " ", "ÃÂ") for count in (*range(1, 70), 20_001)]
+    texts += [
+        unit * count for unit in ("a", "ab", "0", "=", ".", "-", "\n", " ", "ÃÂ") for count in (*range(1, 70), 20_001)
+    ]
     assert bpe.Codec(vocabulary).encode(pa.array(texts)).to_pylist() == ids_of(library, texts)
 
 
 def test_characters_of_every_plane_split_like_the_library(vocabulary, library):
-    texts = ["".join(f"a{chr(point)}'s1" for point in range(first, first + 0x800, 7)) for first in range(0, 0xD800, 0x800)]
+    texts = [
+        "".join(f"a{chr(point)}'s1" for point in range(first, first + 0x800, 7)) for first in range(0, 0xD800, 0x800)
+    ]
     texts.append("".join(f" {chr(point)}'s" for point in range(0xE000, 0x34000, 5)))
     assert bpe.Codec(vocabulary).encode(pa.array(texts)).to_pylist() == ids_of(library, texts)
 
@@ -77,7 +81,8 @@ def test_odd_rows_round_trip_and_other_columns_stay(spark, vocabulary, library):
 def test_cut_characters_and_unknown_ids_decode_like_the_library(codec, library):
     lists = [[47249], [64, 99_999, 50_256], [], *np.random.default_rng(0).integers(0, 256, (200, 6)).tolist()]
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists]
-    assert codec.decode(pa.array([*lists, None, [None, -1, 64]], pa.list_(pa.int32()))).to_pylist() == [*expected, "", "a"]
+    decoded = codec.decode(pa.array([*lists, None, [None, -1, 64]], pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [*expected, "", "a"]
 
 
 def test_other_kinds_of_tokenizer_are_refused():

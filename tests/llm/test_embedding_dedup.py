@@ -17,7 +17,10 @@ def brute_force(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
     components = smallest_reachable(len(units), np.argwhere(linked).tolist())
-    return [(no, links - 1, component, no == component) for no, (links, component) in enumerate(zip(linked.sum(1), components))]
+    return [
+        (no, links - 1, component, no == component)
+        for no, (links, component) in enumerate(zip(linked.sum(1), components))
+    ]
 
 
 def test_estimates_are_unbiased_and_within_their_bound():
@@ -57,6 +60,8 @@ def test_an_empty_table(spark):
 
 def test_the_job_matches_brute_force(spark, small_dir):
     table = input_table(small_dir, "embeddings").sort_by("vec_id")
-    ids, plain = table["vec_id"].to_pylist(), brute_force(np.array(table["embedding"].to_pylist()), table["label"].to_numpy())
+    ids, plain = table["vec_id"].to_pylist(), brute_force(
+        np.array(table["embedding"].to_pylist()), table["label"].to_numpy()
+    )
     expected = [(ids[no], links, ids[component], kept) for no, links, component, kept in plain]
     assert in_order(queries.embedding_near_duplicates(spark, small_dir), "vec_id") == expected

@@ -10,7 +10,9 @@ from tickloom.llm import queries
 from tickloom.llm.mixing import Level, mix, plan_budgets
 
 TREE = (Level("domain", {"web": 3, "spam": 0}), Level("lang", {"en": 2, ("books", "en"): 1}), Level("source"))
-SUPPLY = {"web/en/a": 5_000, "web/en/b": 100, "web/de/a": 400, "books/en/c": 5_000, "books/de/c": 5_000, "spam/en/d": 9_000}
+SUPPLY = {
+    "web/en/a": 5_000, "web/en/b": 100, "web/de/a": 400, "books/en/c": 5_000, "books/de/c": 5_000, "spam/en/d": 9_000
+}
 
 
 @pytest.mark.parametrize(
@@ -25,7 +27,9 @@ SUPPLY = {"web/en/a": 5_000, "web/en/b": 100, "web/de/a": 400, "books/en/c": 5_0
     ],
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, total, epochs, expected):
-    leaves = spark.createDataFrame([(path.split("/"), n) for path, n in SUPPLY.items()], "path array<string>, tokens long")
+    leaves = spark.createDataFrame(
+        [(path.split("/"), n) for path, n in SUPPLY.items()], "path array<string>, tokens long"
+    )
     budgets = {"/".join(row.path): row.budget for row in plan_budgets(leaves, TREE, total, epochs).collect()}
     assert budgets == dict(zip(SUPPLY, expected))
 
@@ -33,7 +37,8 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, epochs, expecte
 @pytest.mark.parametrize("seed, partitions", [(1, 1), (2, 7)])
 def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark, seed, partitions):
     source = "CASE WHEN id < 3000 THEN 'hot' WHEN id < 3200 THEN 'rare' END AS source"
-    docs = spark.range(3_900, numPartitions=partitions).selectExpr("id AS doc_id", "repeat('w ', 1 + id % 9) AS text", source)
+    ids = spark.range(3_900, numPartitions=partitions)
+    docs = ids.selectExpr("id AS doc_id", "repeat('w ', 1 + id % 9) AS text", source)
     stream = docs.withColumn("epoch", F.expr("explode(sequence(0, 3))")).orderBy(
         "epoch", F.expr(f"xxhash64({seed}, epoch, xxhash64(doc_id, text))")
     )
@@ -48,7 +53,9 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark, seed, partitions
 
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " ", "a"), (3, "w " * 300_000, "a"), *[(None, "tied rows", None)] * 3, (4, "x", "b")]
-    docs = with_decoys(spark.createDataFrame(rows, "doc_id long, text string, source string"), "path", "Epoch", "tokens", "a.b")
+    docs = with_decoys(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), "path", "Epoch", "tokens", "a.b"
+    )
     chosen = mix(docs, [Level("source", {"b": 0, None: 1})], total_tokens=2)
     assert Counter(chosen.select("doc_id", "epoch", "n_tokens", "path", "tokens").collect()) == {
         (3, 0, 300_000, "decoy", "decoy"): 1,

@@ -56,7 +56,9 @@ def test_the_mix_is_tokenised(stages):
 
 
 def test_the_mix_thins_out_a_flooding_source(spark):
-    docs = documents(spark, TEXTS).selectExpr("doc_id", "text", "lang", "if(doc_id < 90, 'flood', 'src1') AS source", "n_chars")
+    docs = documents(spark, TEXTS).selectExpr(
+        "doc_id", "text", "lang", "if(doc_id < 90, 'flood', 'src1') AS source", "n_chars"
+    )
     # Four fifths of 120 equal texts, shared 0.45 to 0.2, are 66.5 and 29.5 texts.
     mixed = corpus_pipeline.mix_sources(spark, docs, "")
     assert dict(mixed.groupBy("source").count().collect()) == {"flood": 67, "src1": 30}

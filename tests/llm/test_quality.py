@@ -16,7 +16,9 @@ ODD = [None, "", " \n\n", "a", "a a a", "a a a a", "a b c\na b c\n\n \n \na b c\
 JUNK = {
     "shouting": (prose("en", 300, -1).upper(), "en", "char_divergence"),
     "symbols": (prose("en", 300, -2).replace(" ", "### "), "en", "char_divergence"),
-    "no common words": (" ".join(word for word in prose("en", 600, -3).split() if len(word) > 6), "en", "word_divergence"),
+    "no common words": (
+        " ".join(word for word in prose("en", 600, -3).split() if len(word) > 6), "en", "word_divergence"
+    ),
     "another language": (prose("es", 300, -4), "de", "word_divergence"),
     "too short to compare": (prose("es", 60, -5), "de", None),
     "no reference": (prose("ru", 300, -6).upper(), "ru", None),
@@ -38,7 +40,8 @@ def plain_counts(text: str | None) -> tuple:
     counts = Counter(windows)
     repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated), failed
+    n_symbols = len(re.findall("[#*$%&|<>]", text))
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +77,8 @@ def test_a_table_that_is_empty_or_all_null(spark, n_rows):
 
 
 def test_the_job_agrees_with_the_quality_labels(spark, small_dir):
-    rows, docs = queries.quality_divergence(spark, small_dir).collect(), keyed(input_table(small_dir, "documents"), "doc_id")
+    rows = queries.quality_divergence(spark, small_dir).collect()
+    docs = keyed(input_table(small_dir, "documents"), "doc_id")
     assert {row.doc_id: row[1:7] for row in rows} == {no: plain_counts(doc["text"]) for no, doc in docs.items()}
     labels = keyed(input_table(small_dir, "labels"), "doc_id")
     judged = [(labels[row.doc_id]["quality"], row.kept) for row in rows if row.doc_id in labels and not row.base_failed]

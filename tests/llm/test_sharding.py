@@ -14,12 +14,16 @@ from tickloom.llm.sharding import assign_shards, plan_directory, write_shards
 def plain_shards(rows: list[tuple[int, str, int]], limit: int, prefix: str = "") -> dict[int, str]:
     if len(rows) <= 1 or sum(size for *_, size in rows) <= limit:
         return {key: f"b{prefix}" for key, *_ in rows}
-    zeros, ones = (plain_shards([row for row in rows if row[1][len(prefix)] == bit], limit, prefix + bit) for bit in "01")
+    zeros, ones = (
+        plain_shards([row for row in rows if row[1][len(prefix)] == bit], limit, prefix + bit) for bit in "01"
+    )
     return zeros | ones
 
 
 def uneven(spark, n_rows: int):
-    return spark.range(n_rows).selectExpr("id AS doc_id", "repeat('é', if(id % 3 = 0, 400 + id % 200, id % 20)) AS text")
+    return spark.range(n_rows).selectExpr(
+        "id AS doc_id", "repeat('é', if(id % 3 = 0, 400 + id % 200, id % 20)) AS text"
+    )
 
 
 def test_only_oversized_buckets_split(spark, any_limits):

@@ -27,7 +27,20 @@ def plain_components(prints, radius: int) -> list[int]:
 def test_the_job_matches_comparing_every_pair(spark, tiny_dir, tmp_path):
     texts = input_table(tiny_dir, "documents")["text"].to_pylist()
     long = prose("en", 30_000, 0)
-    texts += [None, "", " \t\n", "One", "one\x0btwo", "ONE two", "Ä b c", "ä b c", "a\xa0b c d", "a b c a b d", long, long + " end"]
+    texts += [
+        None,
+        "",
+        " \t\n",
+        "One",
+        "one\x0btwo",
+        "ONE two",
+        "Ä b c",
+        "ä b c",
+        "a\xa0b c d",
+        "a b c a b d",
+        long,
+        long + " end",
+    ]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     prints = [plain_fingerprint(text) for text in texts]
     rows = in_order(queries.simhash_near_duplicates(spark, str(tmp_path)))

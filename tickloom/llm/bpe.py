@@ -84,7 +84,9 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 def _require_plain_byte_level(description: dict) -> None:
     model, split = description["model"], description.get("pre_tokenizer") or {}
     extras = [description.get("normalizer"), split.get("add_prefix_space"), not split.get("use_regex", True)]
-    extras += [model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    extras += [
+        model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    ]
     extras += [token.get(key) for token in description["added_tokens"] for key in ("single_word", "lstrip", "rstrip")]
     if model.get("type") != "BPE" or split.get("type") != "ByteLevel" or any(extras):
         raise ValueError("Only plain byte-level BPE tokenizers are supported")
@@ -183,9 +185,13 @@ class Codec:
             flat = ids.flatten().fill_null(-1).to_numpy()
             rows = np.split(flat, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))[:-1]
         else:
-            rows = (np.frombuffer(value.as_buffer(), "<u4", len(value.as_buffer()) // 4) for value in ids.fill_null(b""))
+            rows = (
+                np.frombuffer(value.as_buffer(), "<u4", len(value.as_buffer()) // 4) for value in ids.fill_null(b"")
+            )
         spelt = (self._offset_table.take(row[(row >= 0) & (row < len(self._sizes))]) for row in rows)
-        return pa.array([byte_view(tokens)[0].tobytes().decode(errors="replace").encode() for tokens in spelt], pa.string())
+        return pa.array(
+            [byte_view(tokens)[0].tobytes().decode(errors="replace").encode() for tokens in spelt], pa.string()
+        )
 
 
 def _pack(ids: pa.ListArray) -> pa.Array:

@@ -49,7 +49,9 @@ def quantize(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.packbits(offsets >= 0, axis=1), radii, np.divide(along, radii, out=np.ones_like(radii), where=radii > 0)
 
 
-def estimate(queries: np.ndarray, codes: np.ndarray, radii: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate(
+    queries: np.ndarray, codes: np.ndarray, radii: np.ndarray, factors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Unbiased inner products of rotated ``queries`` with the coded offsets, and bounds on their standard errors."""
     dimensions = queries.shape[1]
     corners = (2 * np.unpackbits(codes, axis=1, count=dimensions).astype(np.float32) - 1) / dimensions**0.5
@@ -124,7 +126,9 @@ class _Index:
             reach = (2 - 2 * self.threshold) ** 0.5 * min(1.0, self.sigmas / length**0.5) / 2
             gaps = np.sqrt(np.maximum((own**2).sum(1, keepdims=True) - 2 * _closeness(own, centres), 0))
             near = closeness.max(1, keepdims=True) - closeness <= reach * gaps + 1e-4
-            cells = pa.ListArray.from_arrays(offsets_of(near.sum(1)).astype(np.int32), np.nonzero(near)[1].astype(np.int32))
+            cells = pa.ListArray.from_arrays(
+                offsets_of(near.sum(1)).astype(np.int32), np.nonzero(near)[1].astype(np.int32)
+            )
             codes, radii, factors = quantize((points - own) @ turn)
             yield pa.record_batch(
                 {name: rows[name] for name in ("label_key", "node", "copies", "vector")}
@@ -136,7 +140,9 @@ class _Index:
         """Link a tile's queries to its residents: for each linked node, its links here and one node of its tree."""
         rows = tile.sort_by("node").combine_chunks().to_batches()[0]
         node, copies, home, radius, factor, offset, asks = (
-            rows[name].to_numpy(zero_copy_only=False) for name in ("node", "copies", "home", "radius", "factor", "offset", "asks")
+            rows[name].to_numpy(zero_copy_only=False) for name in (
+                "node", "copies", "home", "radius", "factor", "offset", "asks"
+            )
         )
         points, cell = _unit_rows(rows["vector"]), rows["cell"][0].as_py()
         centres, turn = self._frame(points.shape[1])
@@ -168,7 +174,8 @@ def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
     visits = indexed.withColumn("cell", F.explode("cells"))
     at_home = F.col("cell") == F.col("home")
     blocks = visits.groupBy("label_key", "cell").agg(
-        F.ceil(F.count("*") / tile_rows).alias("query_blocks"), F.ceil(F.count_if(at_home) / tile_rows).alias("resident_blocks")
+        F.ceil(F.count("*") / tile_rows).alias("query_blocks"),
+        F.ceil(F.count_if(at_home) / tile_rows).alias("resident_blocks"),
     )
     visits = visits.join(stage(blocks.where("resident_blocks > 0")), ["label_key", "cell"])
 
@@ -176,7 +183,9 @@ def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
         placed = rows.withColumns({own: F.pmod(F.hash("node"), f"{own}s"), "asks": F.lit(own == "query_block")})
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
 
-    return side(visits, "query_block", "resident_block").unionByName(side(visits.where(at_home), "resident_block", "query_block"))
+    return side(visits, "query_block", "resident_block").unionByName(
+        side(visits.where(at_home), "resident_block", "query_block")
+    )
 
 
 def embedding_components(
@@ -208,7 +217,10 @@ def embedding_components(
     label_key = digest(F.to_json(F.struct(column(label).alias("label"), F.size(values).alias("length"))))
     hashes = F.struct(*(F.xxhash64(F.lit(salt), label_key, values).alias(salt) for salt in ("high", "low")))
     rows = vectors.select(
-        column(key).alias("id"), label_key.alias("label_key"), values.alias("vector"), F.when(usable, digest(F.to_json(hashes))).alias("identity")
+        column(key).alias("id"),
+        label_key.alias("label_key"),
+        values.alias("vector"),
+        F.when(usable, digest(F.to_json(hashes))).alias("identity"),
     )
     linkable = rows.where(F.col("identity").isNotNull())
     distinct = stage(

@@ -30,7 +30,8 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]*+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
-_SETTING = r"""(?=[\w-]{3,24}+["']?[ \t]*[=:])(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secret)[_-]?key)["']?"""
+_SECRET_NAME = "(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secret)[_-]?key)"
+_SETTING = rf"""(?=[\w-]{{3,24}}+["']?[ \t]*[=:]){_SECRET_NAME}["']?"""
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,9 @@ FORMS = (
     Form(IPV4, rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Form(IPV6, rf"{_HEXTET}+:(?:(?:{_HEXTET}:){{6}}|(?:{_HEXTET}:){{1,5}}:(?:{_HEXTET}:){{0,4}}){_HEXTET}"),
     Form(PHONE, r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[.-]\d{4}", r"(?:\+?1[ .-]?)?"),
-    Form(PHONE, r"(?=(?:[ .()-]{0,2}\d){7})\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}", r"\+(?:[17]|\d{3}(?=[ .(-])|\d\d)[ .-]?"),
+    Form(
+        PHONE, r"(?=(?:[ .()-]{0,2}\d){7})\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}", r"\+(?:[17]|\d{3}(?=[ .(-])|\d\d)[ .-]?"
+    ),
 )
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())

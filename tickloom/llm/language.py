@@ -189,7 +189,9 @@ def train_language_model(
         describe = arrow_function(
             lambda: _sparse_features, "slots array<smallint>, values array<float>", _SLICE_BYTES, _FEATURES // 4
         )
-        sample = stage(with_fields(drawn.dropDuplicates(["label", "draw"]), describe("text"), "slots", "values").drop("text"))
+        sample = stage(
+            with_fields(drawn.dropDuplicates(["label", "draw"]), describe("text"), "slots", "values").drop("text")
+        )
         place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
         seated = sample.select("label", "draw", place.alias("place")).join(seats, "label").where("place <= places")
         examples = sample.join(seated, ["label", "draw"]).select("machine", "draw", "side", "slots", "values")

@@ -67,7 +67,9 @@ def _share_out(children: DataFrame) -> DataFrame:
     claim = F.when(F.col("exhausted"), 0).otherwise(weight)
     claims = F.sum(claim).over(siblings)
     share = F.least(capacity, part(left, before(claim) + claim, claims) - part(left, before(claim), claims))
-    return children.withColumn("exhausted", exhausted).select("path", F.when(F.col("exhausted"), capacity).otherwise(share).alias("budget"))
+    return children.withColumn("exhausted", exhausted).select(
+        "path", F.when(F.col("exhausted"), capacity).otherwise(share).alias("budget")
+    )
 
 
 def plan_budgets(leaves: DataFrame, levels: Sequence[Level], total_tokens: int, max_epochs: int) -> DataFrame:
@@ -79,8 +81,9 @@ def plan_budgets(leaves: DataFrame, levels: Sequence[Level], total_tokens: int,
     for depth, level in enumerate(levels, 1):
         leaves = leaves.where(level.weight(F.slice("path", 1, depth)) > 0)
     budgets = leaves.sparkSession.range(1).select(F.array().cast("array<string>"), F.lit(total_tokens).cast("long"))
+    capacity = (F.sum("tokens") * max_epochs).alias("capacity")
     for depth, level in enumerate(levels, 1):
-        nodes = leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg((F.sum("tokens") * max_epochs).alias("capacity"))
+        nodes = leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg(capacity)
         nodes = nodes.withColumns({"parent": F.slice("path", 1, depth - 1), "weight": level.weight(F.col("path"))})
         budgets = _share_out(nodes.join(budgets.toDF("parent", "budget"), "parent"))
     return leaves.join(budgets, "path")
@@ -102,8 +105,8 @@ def _last_places(units: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     place, order = _place(seed, F.col("epochs"), F.col("identity")), Window.partitionBy("path").orderBy("last")
     in_range = F.call_function("shiftright", place, F.col("shift"))
     for within, step in ((F.lit(True), in_range), (in_range == F.col("last"), place)):
-        steps = join_lookup(units, search, ["path"]).where(within)
-        steps = steps.groupBy("path", "epochs", "wanted", "shift", step.alias("last")).agg(F.sum("tokens").alias("held"))
+        steps = join_lookup(units, search, ["path"]).where(within).withColumn("last", step)
+        steps = steps.groupBy("path", "epochs", "wanted", "shift", "last").agg(F.sum("tokens").alias("held"))
         still_wanted = F.col("wanted") - F.sum("held").over(order) + F.col("held")
         search = stage(steps.withColumn("wanted", still_wanted).where("wanted BETWEEN 1 AND held").drop("held"))
     return search.select("path", "last")
@@ -144,7 +147,9 @@ def mix(
     if total_tokens is None:
         total_tokens = round(corpus_share * (leaves.agg(F.sum("tokens")).first()[0] or 0))
     budgets = plan_budgets(leaves, levels, total_tokens, max_epochs)
-    plan = stage(budgets.selectExpr("path", "documents", "int(budget div tokens) AS epochs", "budget % tokens AS wanted"))
+    plan = stage(
+        budgets.selectExpr("path", "documents", "int(budget div tokens) AS epochs", "budget % tokens AS wanted")
+    )
     prefixes = stage(plan.join(_last_places(units, plan, seed), "path", "left").select("path", "epochs", "last"))
 
     once_more = F.coalesce(_place(seed, F.col("epochs"), F.col("identity")) <= F.col("last"), F.lit(False))

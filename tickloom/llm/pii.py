@@ -19,6 +19,7 @@ from tickloom.llm.entities import GIVEN_NAME, SURNAME
 from tickloom.llm.staging import column, let, stage, unused_name, with_fields
 from tickloom.llm.surrogates import by_kind, canonical, given_name_cycle, keyed_hash, look_alike, spell_like
 
+_PATTERNS = (entities.MENTION, entities.MENTION_OR_NAME_WORD)
 _DRAWS_PER_PASS = 4
 # An entity whose format has no free value after so many passes gets one more character with each further pass.
 _PASSES_IN_FORMAT = 3
@@ -31,15 +32,14 @@ def _names_person(matches: Column) -> Column:
 
 def _matches(text: Column) -> Column:
     """The mentions in a text, in order. If one is a person, all other capitalised words come along."""
-    wider = F.regexp_extract_all(text, F.lit(entities.MENTION_OR_NAME_WORD), 0)
-    return let(
-        F.regexp_extract_all(text, F.lit(entities.MENTION), 0), lambda found: F.when(_names_person(found), wider).otherwise(found)
-    )
+    narrow, wide = (F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in _PATTERNS)
+    return let(narrow, lambda found: F.when(_names_person(found), wide).otherwise(found))
 
 
 def _gaps(text: Column, matches: Column) -> Column:
     """The text before, between and after its :func:`_matches`."""
-    return F.when(_names_person(matches), F.split(text, entities.MENTION_OR_NAME_WORD)).otherwise(F.split(text, entities.MENTION))
+    narrow, wide = (F.split(text, pattern) for pattern in _PATTERNS)
+    return F.when(_names_person(matches), wide).otherwise(narrow)
 
 
 def _parts(match: Column, given_names: list[str]) -> Column:
@@ -58,7 +58,9 @@ def _parts(match: Column, given_names: list[str]) -> Column:
         return F.when(match.rlike(whole), F.array(part(context, None), part(value, form.kind.name)))
 
     words = F.regexp_extract_all(F.regexp_replace(match, entities.TITLES, ""), F.lit("[ -]|[^ -]+"), 0)
-    person = F.array_prepend(F.transform(words, lambda word: name_part(word, True)), part(F.regexp_extract(match, entities.TITLES, 0), None))
+    person = F.array_prepend(
+        F.transform(words, lambda word: name_part(word, True)), part(F.regexp_extract(match, entities.TITLES, 0), None)
+    )
     is_person = match.rlike(f"^{entities.PERSON}$")
     return F.coalesce(*map(as_form, entities.FORMS), F.when(is_person, person), F.array(name_part(match, False)))
 
@@ -114,7 +116,9 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
     value = by_kind(F.col("kind"), lambda kind: canonical(kind, F.col("surface")))
     confirmed = F.bool_or("sure").over(Window.partitionBy("row", "kind", "value"))
     parts = stage(
-        each_part.select("row", "place", "pos", "col.*").withColumn("value", value).withColumn("kind", F.when(confirmed, F.col("kind")))
+        each_part.select("row", "place", "pos", "col.*")
+        .withColumn("value", value)
+        .withColumn("kind", F.when(confirmed, F.col("kind")))
     )
 
     mentions = parts.where(F.col("kind").isNotNull())
@@ -138,5 +142,7 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
     rewritten = F.array_join(F.sort_array(F.concat(gaps, pieces))["surface"], "")
     has_matches = F.coalesce(F.size(matches) > 0, F.lit(False))
     changed = scanned.where(has_matches).join(rewrites, row).withColumn(text, rewritten).drop(pieces)
-    clean = scanned.where(~has_matches).withColumns({"n_replaced": F.lit(0).cast("long"), "kinds": F.array().cast("array<string>")})
+    clean = scanned.where(~has_matches).withColumns(
+        {"n_replaced": F.lit(0).cast("long"), "kinds": F.array().cast("array<string>")}
+    )
     return clean.unionByName(changed).drop(row, matches)

@@ -50,7 +50,9 @@ def piece_offsets(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, ad
     raw = data.tobytes()
     literals = []
     if added and added.search(raw):
-        literals = [match.span() for first, end in pairwise(offsets.tolist()) for match in added.finditer(raw, first, end)]
+        literals = [
+            match.span() for first, end in pairwise(offsets.tolist()) for match in added.finditer(raw, first, end)
+        ]
     padded = np.frombuffer(raw + b"\0\0", np.uint8)
     walls = np.zeros(len(padded), bool)
     walls[offsets] = walls[np.array(literals, np.int64).ravel()] = True

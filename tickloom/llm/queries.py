@@ -71,7 +71,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict that of every document."""
     docs = read_documents(spark, data_dir)
     model = language.train_language_model(docs.where(~is_held_out()))
-    return language.identify_languages(docs, model).select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+    return language.identify_languages(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score"
+    )
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,9 @@ def word_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data and secrets replaced by look-alikes, and what was replaced."""
-    replaced = pii.replace_personal_data(read_documents(spark, data_dir).select("doc_id", "text"), surrogate_secret(spark))
+    replaced = pii.replace_personal_data(
+        read_documents(spark, data_dir).select("doc_id", "text"), surrogate_secret(spark)
+    )
     return replaced.withColumn("kinds", F.array_join("kinds", ","))
 
 

@@ -54,16 +54,22 @@ class Directory:
         first, after = (F.call_function("shiftleft", F.col("bucket") + step, spare) for step in (0, 1))
         # Many slots point to a shallow bucket. The few buckets that are deeper than the index share a slot.
         slots = F.when(spare >= 0, F.sequence(first, after - 1)).otherwise(F.array(_above("bucket", -spare)))
-        entries = self.buckets.select(F.explode(slots).alias("slot"), F.struct("bucket", "depth", "bytes", "rows").alias("entry"))
+        entries = self.buckets.select(
+            F.explode(slots).alias("slot"), F.struct("bucket", "depth", "bytes", "rows").alias("entry")
+        )
         index = stage(entries.groupBy("slot").agg(F.collect_list("entry").alias("entries")))
 
         code = _hash(F.col("key"), self.seed)
-        indexed = join_lookup(rows.withColumn("slot", _above(code, _HASH_BITS - self.index_bits)), index, ["slot"], "left")
+        indexed = join_lookup(
+            rows.withColumn("slot", _above(code, _HASH_BITS - self.index_bits)), index, ["slot"], "left"
+        )
         own = F.filter("entries", lambda entry: _above(code, _HASH_BITS - entry["depth"]) == entry["bucket"])
         return indexed.withColumn("entry", F.get(own, 0)).drop("slot", "entries")
 
 
-def plan_directory(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: str = "text", seed: int = 0) -> Directory:
+def plan_directory(
+    docs: DataFrame, max_bytes: int, key: str = "doc_id", text: str = "text", seed: int = 0
+) -> Directory:
     """Split buckets until each has at most ``max_bytes``, or only one hash, which no further bit can split."""
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
@@ -80,15 +86,29 @@ def plan_directory(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: s
     while True:
         # Rows are summed once at the deepest level of this pass, and the levels above are summed from those.
         cells = pending.groupBy(_above("code", _HASH_BITS - bottom).alias("cell")).agg(
-            F.sum("bytes").alias("bytes"), F.count("*").alias("rows"), F.min("code").alias("low"), F.max("code").alias("high")
+            F.sum("bytes").alias("bytes"),
+            F.count("*").alias("rows"),
+            F.min("code").alias("low"),
+            F.max("code").alias("high"),
         )
         nodes = stage(
             cells.withColumn("depth", F.explode(F.sequence(F.lit(top), F.lit(bottom))))
             .groupBy(_above("cell", bottom - F.col("depth")).alias("bucket"), "depth")
-            .agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high"))
+            .agg(
+                F.sum("bytes").alias("bytes"),
+                F.sum("rows").alias("rows"),
+                F.min("low").alias("low"),
+                F.max("high").alias("high"),
+            )
             .withColumn("exists", (F.col("depth") == 0) | parent_splits)
             .where("exists")
-            .select("bucket", "depth", "bytes", "rows", must_split(F.col("bytes"), F.col("low"), F.col("high")).alias("splits"))
+            .select(
+                "bucket",
+                "depth",
+                "bytes",
+                "rows",
+                must_split(F.col("bytes"), F.col("low"), F.col("high")).alias("splits"),
+            )
         )
         leaves.append(nodes.where("NOT splits").drop("splits"))
         oversized = nodes.where(F.col("splits") & (F.col("depth") == bottom)).select("bucket")
@@ -113,7 +133,8 @@ def _with_pages(overflow: DataFrame, max_bytes: int) -> DataFrame:
     earlier = F.sum("held").over(Window.partitionBy("bucket", "large").orderBy("block")) - F.col("held")
     start = F.col("earlier") + F.sum("n_bytes").over(Window.partitionBy(*block).orderBy("row")) - F.col("n_bytes")
     page = 2 * F.call_function("div", start, F.lit(half)) + F.col("large").cast("long")
-    return rows.join(blocks.select(*block, earlier.alias("earlier")), block).select(*overflow.columns, page.alias("page"))
+    offsets = blocks.select(*block, earlier.alias("earlier"))
+    return rows.join(offsets, block).select(*overflow.columns, page.alias("page"))
 
 
 def assign_shards(docs: DataFrame, directory: Directory, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -123,18 +144,24 @@ def assign_shards(docs: DataFrame, directory: Directory, key: str = "doc_id", te
     one key, null included, share a bucket; if they overflow it, its shards are numbered pages. A null text
     weighs as an empty one. Each row gives one row. Other columns pass through, unless they have the new names.
     """
-    rows = docs.select(column(key).alias("key"), _row_bytes(text).alias("n_bytes"), F.struct(*map(column, docs.columns)).alias("doc"))
+    rows = docs.select(
+        column(key).alias("key"), _row_bytes(text).alias("n_bytes"), F.struct(*map(column, docs.columns)).alias("doc")
+    )
     rows, page = directory.locate(rows), F.lit(None)
     if not directory.buckets.where((F.col("bytes") > directory.max_bytes) & (F.col("rows") > 1)).isEmpty():
         overflows = (F.col("entry.bytes") > directory.max_bytes) & (F.col("entry.rows") > 1)
         paged = _with_pages(rows.where(overflows), directory.max_bytes)
         rows, page = rows.where(~overflows).withColumn("page", page).unionByName(paged), F.col("page")
     shard = F.concat_ws("-", F.overlay(F.bin("entry.bucket"), F.lit("b"), 1), page.cast("string"))
-    others = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "depth", "n_bytes")]
+    others = [
+        F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "depth", "n_bytes")
+    ]
     return rows.select(*others, shard.alias("shard"), "entry.depth", "n_bytes")
 
 
-def write_shards(docs: DataFrame, path: str, max_bytes: int, key: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
+def write_shards(
+    docs: DataFrame, path: str, max_bytes: int, key: str = "doc_id", text: str = "text", seed: int = 0
+) -> DataFrame:
     """Write one Parquet file per shard under ``<path>/shards``, sorted by key, and return the stored rows.
 
     ``<path>/directory`` lists the buckets and is written last. Neither may exist yet. An empty table gives no shard.

@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 from tickloom.llm.batches import arrow_function, map_groups
 from tickloom.llm.components import label_components, unite
 from tickloom.llm.staging import busy_tasks, column, digest, stage, unused_name
+from tickloom.session import ship_with_tasks
 
 SEED = 42
 _LEAF_SIZE = 256
@@ -70,7 +71,9 @@ def _best_split(prints: np.ndarray, radius: int) -> tuple[np.uint64, int, np.nda
     inner, outer = _branches(distances, boundaries, radius)
     pairs = inner.sum(1) ** 2 + outer.sum(1) ** 2
     best = pairs.argmin()
-    return (vantages[best], boundaries[best].item(), inner[best], outer[best]) if pairs[best] < len(prints) ** 2 else None
+    if pairs[best] >= len(prints) ** 2:
+        return None
+    return vantages[best], boundaries[best].item(), inner[best], outer[best]
 
 
 def _grow_top(sample: np.ndarray, per_shard: float, radius: int) -> Tree:
@@ -87,7 +90,9 @@ def _deal(prints: np.ndarray, tree: Tree, radius: int, shard: str = "") -> Itera
         return
     if isinstance(tree, int):
         size = len(prints)
-        yield pa.record_batch({"node": prints.view(np.int64), "shard": pa.repeat(shard, size), "blocks": np.full(size, tree)})
+        yield pa.record_batch(
+            {"node": prints.view(np.int64), "shard": pa.repeat(shard, size), "blocks": np.full(size, tree)}
+        )
         return
     vantage, boundary, *subtrees = tree
     for turn, members, subtree in zip("io", _branches(np.bitwise_count(prints ^ vantage), boundary, radius), subtrees):
@@ -121,6 +126,7 @@ def _link_shard(radius: int, shard: pa.Table) -> Iterator[pa.RecordBatch]:
 
 def link_fingerprints(prints: DataFrame, max_distance: int, shard_rows: int | None = None) -> DataFrame:
     """Links (node, other) with the components of all pairs of ``prints`` (node) within ``max_distance`` bits."""
+    ship_with_tasks()
     total = prints.count()
     shard_rows = shard_rows or int(np.clip(total // busy_tasks(prints), *_SHARD_ROWS))
     share = min(1.0, _SAMPLE_PER_SHARD / shard_rows, _MOST_SAMPLED / max(total, 1))
@@ -138,7 +144,9 @@ def link_fingerprints(prints: DataFrame, max_distance: int, shard_rows: int | No
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("node", "shard", F.least(own, "partner").alias("low"), F.greatest(own, "partner").alias("high"))
     )
-    return stage(map_groups(tiles, ["shard", "low", "high"], partial(_link_shard, max_distance), "node long, other long"))
+    return stage(
+        map_groups(tiles, ["shard", "low", "high"], partial(_link_shard, max_distance), "node long, other long")
+    )
 
 
 def _label(prints: DataFrame, max_distance: int, shard_rows: int | None) -> DataFrame:
@@ -179,7 +187,9 @@ def drop_near_duplicates(
     are equal in both, any one stays.
     """
     identity = digest(F.to_json(F.struct(column(key).alias("key"), F.sha2(column(text), 256).alias("text"))))
-    prints = docs.select(column(key).alias("id"), identity.alias("row"), fingerprint(column(text), shingle_words).alias("node"))
+    prints = docs.select(
+        column(key).alias("id"), identity.alias("row"), fingerprint(column(text), shingle_words).alias("node")
+    )
     row = unused_name(docs, "row")
     first = F.min(F.struct(F.isnull("id"), "id", "row"))["row"].alias(row)
     keepers = stage(_label(prints, max_distance, None).groupBy("root").agg(first).select(row))

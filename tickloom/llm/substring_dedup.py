@@ -83,7 +83,9 @@ class FmIndex:
         stops, places = offsets[:-1], offsets[1:] - 1
         lengths, intervals = np.zeros(len(places), np.int64), np.repeat([[0], [self._rows]], len(places), 1)
         while (going := places >= stops).any():
-            stops, places, needed, lengths, intervals = (part[..., going] for part in (stops, places, needed, lengths, intervals))
+            stops, places, needed, lengths, intervals = (
+                part[..., going] for part in (stops, places, needed, lengths, intervals)
+            )
             before = symbols[places] + 1
             extended = self._smaller[before] + self._tree.rank(before, intervals)
             found = extended[1] - extended[0] >= needed
@@ -103,7 +105,9 @@ def repeated_starts(passages: Words, copies: np.ndarray, window: int) -> np.ndar
     return index.matching_statistics(symbols, passages.offsets, np.where(copies > 1, 1, 2)) >= window
 
 
-def remove_repeated_words(docs: DataFrame, text: str = "text", window: int = 35, shard_words: int = 1 << 17) -> DataFrame:
+def remove_repeated_words(
+    docs: DataFrame, text: str = "text", window: int = 35, shard_words: int = 1 << 17
+) -> DataFrame:
     """Cut out every word that lies in ``window`` consecutive words which also start anywhere else.
 
     Words are what lies between ASCII white space, compared unchanged. Adds ``n_words``, ``n_removed``,

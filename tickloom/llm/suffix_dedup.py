@@ -95,7 +95,9 @@ def repeated_starts(passages: Bytes, copies: np.ndarray, window: int) -> np.ndar
     return repeated[:-1]
 
 
-def remove_repeated_bytes(docs: DataFrame, text: str = "text", window: int = 200, shard_bytes: int = 1 << 17) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, text: str = "text", window: int = 200, shard_bytes: int = 1 << 17
+) -> DataFrame:
     """Cut out every byte that lies in a ``window``-byte string which also starts anywhere else.
 
     Adds ``n_bytes``, ``n_removed``, ``spans`` (the maximal removed byte ranges, end exclusive) and ``kept``,

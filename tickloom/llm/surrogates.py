@@ -79,7 +79,9 @@ def _scramble(body: Column, seed: Column, is_hex: Column) -> Column:
         classes = (F.when(character.rlike(f"(?iu){members}"), letters) for members, letters in _ALPHABETS.items())
         drawn = let(
             F.coalesce(hex_letters, *classes, character),
-            lambda letters: F.substr(letters, F.pmod(F.xxhash64(seed, at), F.length(letters)).cast("int") + 1, F.lit(1)),
+            lambda letters: F.substr(
+                letters, F.pmod(F.xxhash64(seed, at), F.length(letters)).cast("int") + 1, F.lit(1)
+            ),
         )
         return _in_case_of(character, drawn)
 
@@ -97,24 +99,30 @@ def _address(value: Column, seed: Column, any_width: Column) -> Column:
 
 
 def _with_luhn_digit(number: Column) -> Column:
+    def term(digit: Column, at: Column) -> Column:
+        return F.when(at % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
+
     payload = F.left(number, F.length(number) - 1)
-    terms = F.transform(
-        F.split(F.reverse(payload), ""),
-        lambda digit, at: F.when(at % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int"),
-    )
-    return F.concat(payload, F.pmod(-F.aggregate(terms, F.lit(0), lambda total, term: total + term), F.lit(10)).cast("string"))
+    total = F.aggregate(F.transform(F.split(F.reverse(payload), ""), term), F.lit(0), lambda total, each: total + each)
+    return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
 
 
 def _with_iban_check(iban: Column) -> Column:
     country, account = F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))
-    numbers = F.transform(F.split(F.concat(account, country, F.lit("00")), ""), lambda sign: F.conv(sign, 36, 10).cast("int"))
-    rest = F.aggregate(numbers, F.lit(0), lambda rest, number: (rest * F.when(number > 9, 100).otherwise(10) + number) % 97)
+    numbers = F.transform(
+        F.split(F.concat(account, country, F.lit("00")), ""), lambda sign: F.conv(sign, 36, 10).cast("int")
+    )
+    rest = F.aggregate(
+        numbers, F.lit(0), lambda rest, number: (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
+    )
     return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
 
 
 def look_alike(kind: Column, value: Column, seed: Column, extra: int) -> Column:
     """A value of the same kind, script and format, drawn by ``seed``, with ``extra`` more characters."""
-    ends = by_kind(kind, lambda each: F.array(*(F.regexp_extract(value, kept, 0) for kept in (each.kept_head, each.kept_tail))))
+    ends = by_kind(
+        kind, lambda each: F.array(*(F.regexp_extract(value, kept, 0) for kept in (each.kept_head, each.kept_tail)))
+    )
     is_hex = kind.isin(SECRET.name, IPV6.name) & value.rlike(r"^[0-9A-Fa-f:-]+$")
 
     def between(ends: Column) -> Column:
@@ -124,9 +132,11 @@ def look_alike(kind: Column, value: Column, seed: Column, extra: int) -> Column:
         return F.concat(head, let(is_hex, lambda is_hex: _scramble(longer, seed, is_hex)), tail)
 
     def checked(drawn: Column) -> Column:
-        return F.when(kind == CARD.name, _with_luhn_digit(drawn)).when(kind == IBAN.name, _with_iban_check(drawn)).otherwise(drawn)
+        as_card = F.when(kind == CARD.name, _with_luhn_digit(drawn))
+        return as_card.when(kind == IBAN.name, _with_iban_check(drawn)).otherwise(drawn)
 
-    return F.when(kind == IPV4.name, _address(value, seed, F.lit(extra > 0))).otherwise(let(let(ends, between), checked))
+    as_address = F.when(kind == IPV4.name, _address(value, seed, F.lit(extra > 0)))
+    return as_address.otherwise(let(let(ends, between), checked))
 
 
 def spell_like(kind: Kind, surface: Column, surrogate: Column) -> Column:
