@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.sources.inputs import DataDir, stream_input
 from tickloom.sources.tables import AppendTable, PartitionedTable
@@ -33,15 +34,16 @@ class Pace:
 def once_per_id(stream: DataFrame, id_column: str) -> DataFrame:
     """Drop repeated rows, however late they come; no watermark expires the ids.
 
-    Spark would send all copies of a row to one task, so each task first thins out its own.
+    Spark would send all copies of a row to one task, so each task first thins out its own, by their ids alone.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[id_column], return_index=True)
-            yield batch.take(firsts)
+    @F.arrow_udf("boolean")
+    def is_first(ids: pa.Array) -> pa.Array:
+        firsts = np.zeros(len(ids), bool)
+        firsts[np.unique(ids, return_index=True)[1]] = True
+        return pa.array(firsts)
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+    return stream.where(is_first(id_column)).dropDuplicates([id_column])
 
 
 def run_stream(
