@@ -31,7 +31,7 @@ _SAMPLE_PER_CELL = 32
 _MOST_CELLS = 4_096
 _QUERIES_AT_ONCE = 256
 _INDEXED = (
-    "node long, copies long, vector array<double>, home int, cells array<int>, "
+    "label_key binary, node long, copies long, vector array<double>, home int, cells array<int>, "
     "code binary, radius float, factor float, offset float"
 )
 
@@ -59,6 +59,15 @@ def estimate(
     return queries @ corners.T * (radii / factors), np.outer(np.linalg.norm(queries, axis=1), spread)
 
 
+def _confirm(left: np.ndarray, right: np.ndarray, suspects: np.ndarray, threshold: float) -> np.ndarray:
+    """The rows and the columns of the ``suspects`` whose exact cosine reaches the threshold."""
+    pairs = np.array(np.nonzero(suspects))
+    # In a crowd of near copies, one matrix product is smaller than the gathered pairs would be.
+    if pairs.shape[1] * left.shape[1] > 4 * suspects.size:
+        return pairs[:, (left @ right.T)[suspects] >= threshold]
+    return pairs[:, np.einsum("pd,pd->p", left[pairs[0]], right[pairs[1]]) >= threshold]
+
+
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length as a matrix of unit rows. Scaling by a power of two first keeps the squares in range."""
     rows = vectors.flatten().to_numpy().reshape(len(vectors), -1)
@@ -139,11 +148,9 @@ class _Index:
     def search(self, tile: pa.Table) -> Iterator[pa.RecordBatch]:
         """Link a tile's queries to its residents: for each linked node, its links here and one node of its tree."""
         rows = tile.sort_by("node").combine_chunks().to_batches()[0]
-        node, copies, home, radius, factor, offset, asks = (
-            rows[name].to_numpy(zero_copy_only=False) for name in (
-                "node", "copies", "home", "radius", "factor", "offset", "asks"
-            )
-        )
+        node, copies, home = (rows[name].to_numpy() for name in ("node", "copies", "home"))
+        radius, factor, offset = (rows[name].to_numpy() for name in ("radius", "factor", "offset"))
+        asks = rows["asks"].to_numpy(zero_copy_only=False)
         points, cell = _unit_rows(rows["vector"]), rows["cell"][0].as_py()
         centres, turn = self._frame(points.shape[1])
         queries, residents = np.flatnonzero(asks), np.flatnonzero(~asks)
@@ -152,7 +159,7 @@ class _Index:
         trips = rows["cells"].take(residents)
         visited[trips.flatten().to_numpy(), trips.value_parent_indices().to_numpy()] = True
 
-        links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        held, links, roots = points[residents], np.zeros(len(rows), np.int64), np.arange(len(rows))
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             asking = queries[first : first + _QUERIES_AT_ONCE]
             rough = points[asking].astype(np.float32)
@@ -160,12 +167,11 @@ class _Index:
             upper = guess + (rough @ centres[cell])[:, None] + offset[residents] + self.sigmas * error + 1e-4
             # Where both ends query each other's cell, the smaller node does the counting.
             suspects = (upper >= self.threshold) & ((node[asking, None] < node[residents]) | ~visited[home[asking]])
-            some, others = suspects.any(1), suspects.any(0)
-            left, right = asking[some], residents[others]
-            linked = suspects[some][:, others] & (points[left] @ points[right].T >= self.threshold)
-            links[left] += linked @ copies[right]
-            links[right] += copies[left] @ linked
-            unite(roots, *(ends[at] for ends, at in zip((left, right), np.nonzero(linked))))
+            left, right = _confirm(points[asking], held, suspects, self.threshold)
+            left, right = asking[left], residents[right]
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            unite(roots, left, right)
         yield pa.record_batch({"node": node, "other": node[roots], "links": links}).filter(links > 0)
 
 
@@ -183,9 +189,8 @@ def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
         placed = rows.withColumns({own: F.pmod(F.hash("node"), f"{own}s"), "asks": F.lit(own == "query_block")})
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
 
-    return side(visits, "query_block", "resident_block").unionByName(
-        side(visits.where(at_home), "resident_block", "query_block")
-    )
+    queries = side(visits, "query_block", "resident_block")
+    return queries.unionByName(side(visits.where(at_home), "resident_block", "query_block"))
 
 
 def embedding_components(
@@ -202,7 +207,7 @@ def embedding_components(
 
     Rows of equal label and length link if their cosine, in double precision, is at least ``threshold``.
     Estimates and cell borders allow for ``sigmas`` standard errors; at 4, the estimate of a link at the very
-    threshold falls short less than once in 30,000 times.
+    threshold falls short about once in 30,000 times at most.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero, or holds a null or
     non-finite component. Repeated rows each get a row and link with each other. A row with a null key links,
@@ -229,7 +234,7 @@ def embedding_components(
         .withColumn("node", F.monotonically_increasing_id())
     )
     index = _Index(vectors.sparkSession.sparkContext.broadcast(_fit_centres(distinct)), threshold, sigmas, seed, {})
-    indexed = stage(distinct.drop("identity", "first_id").mapInArrow(index.add, f"label_key binary, {_INDEXED}"))
+    indexed = stage(distinct.drop("identity", "first_id").mapInArrow(index.add, _INDEXED))
     tile = ["label_key", "cell", "query_block", "resident_block"]
     found = stage(map_groups(_tiles(indexed, tile_rows), tile, index.search, "node long, other long, links long"))
 
