@@ -80,12 +80,14 @@ def plan_budgets(leaves: DataFrame, levels: Sequence[Level], total_tokens: int,
     """
     for depth, level in enumerate(levels, 1):
         leaves = leaves.where(level.weight(F.slice("path", 1, depth)) > 0)
-    budgets = leaves.sparkSession.range(1).select(F.array().cast("array<string>"), F.lit(total_tokens).cast("long"))
-    capacity = (F.sum("tokens") * max_epochs).alias("capacity")
+    budgets, capacity = None, (F.sum("tokens") * max_epochs).alias("capacity")
     for depth, level in enumerate(levels, 1):
         nodes = leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg(capacity)
         nodes = nodes.withColumns({"parent": F.slice("path", 1, depth - 1), "weight": level.weight(F.col("path"))})
-        budgets = _share_out(nodes.join(budgets.toDF("parent", "budget"), "parent"))
+        if budgets is None:
+            budgets = _share_out(nodes.withColumn("budget", F.lit(total_tokens).cast("long")))
+        else:
+            budgets = _share_out(nodes.join(budgets.toDF("parent", "budget"), "parent"))
     return leaves.join(budgets, "path")
 
 
