@@ -6,6 +6,7 @@ import pytest
 
 from tickloom import sizing
 from tickloom.operators.changes import change_feed
+from tickloom.operators.quantiles import baseline_profile
 from tickloom.plans import downloads, forecasts, prices, questions, risk, samples, search
 from tickloom.sources.inputs import read_input
 
@@ -55,6 +56,16 @@ def test_long_series_are_scanned_twice_and_their_bars_shuffled_once(plan_of, tig
     assert len(re.findall(r"\) Exchange\nInput .*close_price#", plan)) == 1
 
 
+def test_a_baseline_with_long_groups_is_scanned_twice_and_its_values_shuffled_once(plan_of, tight_limits):
+    def profile(spark, data_dir):
+        values = read_input(spark, data_dir, "price_bars").selectExpr("symbol", "double(bar_id) AS value")
+        return baseline_profile(values, ["symbol"])
+
+    plan = plan_of(profile)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 2
+    assert len(re.findall(r"\) Exchange\nInput .*value#", plan)) == 1
+
+
 def test_downloads_are_judged_without_a_shuffle(plan_of):
     assert shuffles(plan_of(downloads.validate_price_downloads)) == 0
 

@@ -27,9 +27,9 @@ def baseline_profile(values: DataFrame, keys: Sequence[str], policy: DriftPolicy
     values = values.selectExpr(*keys, "value + 0D AS value")
     cuts = plan_cuts(values, keys, ["value"])
     if cuts is None:
-        ranked = _rank_whole_groups(values, keys)
+        ranked = _ranked(values.selectExpr("*", "0L AS start", "NULL AS n_baseline"), keys, merge_ties=False)
     else:
-        ranked = _rank_whole_groups(cuts.uncut(values), keys).unionByName(_rank_blocks(values, cuts, policy))
+        ranked = _ranked(_blocks_with_an_edge(values, cuts, policy), [*keys, BLOCK], cuts.has_heavy_ties)
     around_edges = (
         ranked.where(_holds_an_edge("first", "past", policy))
         .groupBy(*keys, "n_baseline")
@@ -44,40 +44,37 @@ def _holds_an_edge(first: str, past: str, policy: DriftPolicy) -> str:
     return " OR ".join(f"({first} <= floor({rank}) + 1 AND floor({rank}) < {past})" for rank in ranks)
 
 
-def _rank_whole_groups(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row its ranks, ``first`` up to ``past``, and the number of values ``below`` it."""
-    frames = Frames(keys, ["value"])
-    number = F.row_number().over(frames.ordered).cast("bigint")
-    return values.withColumns(
+def _ranked(values: DataFrame, part: Sequence[str], merge_ties: bool) -> DataFrame:
+    """Give each row its ranks, ``first`` up to ``past``, and the number of values ``below`` it.
+
+    A part's ranks go on from its ``start``. It is a whole group unless it brings ``n_baseline`` along.
+    """
+    frames, start, size = Frames(part, ["value"]), F.col("start"), F.sum("count")
+    counted = values.groupBy(values.columns).count() if merge_ties else values.withColumn("count", F.lit(1))
+    first = start + size.over(frames.so_far) - F.col("count")
+    return counted.withColumns(
         {
-            "past": number,
-            "below": F.rank().over(frames.ordered).cast("bigint") - 1,
-            "n_baseline": F.count("*").over(frames.whole),
+            "first": first,
+            "below": first if merge_ties else start + F.rank().over(frames.ordered) - 1,
+            "n_baseline": F.coalesce("n_baseline", size.over(frames.whole)),
         }
-    ).withColumn("first", F.expr("past - 1"))
+    ).withColumn("past", F.expr("first + count"))
 
 
-def _rank_blocks(values: DataFrame, cuts: Cuts, policy: DriftPolicy) -> DataFrame:
-    """The same for long groups, shuffling only the distinct values of the blocks that hold an edge."""
-    block = [*cuts.keys, BLOCK]
-    across, within = Frames(cuts.keys, [BLOCK]), Frames(block, ["value"])
-    located = cuts.locate(values, "inner")
-    size = F.sum("count")
+def _blocks_with_an_edge(values: DataFrame, cuts: Cuts, policy: DriftPolicy) -> DataFrame:
+    """In one scan, the values of the short groups and of those blocks of the long ones that hold an edge."""
+    block, across, size = [*cuts.keys, BLOCK], Frames(cuts.keys, [BLOCK]), F.sum("count")
     wanted = (
-        located.groupBy(*block)
+        cuts.locate(values, "inner")
+        .groupBy(*block)
         .count()
         .withColumns({"start": size.over(across.so_far) - F.col("count"), "n_baseline": size.over(across.whole)})
         .where(_holds_an_edge("start", "start + count", policy))
         .drop("count")
     )
     # These are some of the blocks of the cut groups, whose number is bounded.
-    return (
-        join_null_safe(located, F.broadcast(wanted), block, "inner")
-        .groupBy(*block, "start", "n_baseline", "value")
-        .count()
-        .withColumn("past", F.col("start") + size.over(within.so_far))
-        .selectExpr(*cuts.keys, "value", "past", "past - count AS below", "n_baseline", "past - count AS first")
-    )
+    located = join_null_safe(cuts.locate(values, "left"), F.broadcast(wanted), block, "left")
+    return located.where(f"{BLOCK} IS NULL OR start IS NOT NULL").fillna(0, ["start"])
 
 
 def _edges_and_counts(groups: DataFrame, keys: Sequence[str], policy: DriftPolicy) -> DataFrame:
