@@ -25,9 +25,8 @@ def _stars(links: DataFrame) -> DataFrame:
     other links move to the parents of their ends (Liu and Tarjan, 2019). Paths halve with each pass.
     """
     node, other = F.col("node"), F.col("other")
-    links = links.where(node != other).select(
-        F.greatest(node, other).alias("node"), F.least(node, other).alias("other")
-    )
+    links = links.select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
+    links = links.where(node != other)
     while True:
         # A stored table on the other side lets Spark split the partition of a node with very many links.
         parents = stage(links.groupBy("node").agg(F.min("other").alias("parent")))

@@ -18,13 +18,18 @@ from tickloom.llm import (
     suffix_dedup,
 )
 from tickloom.session import output_folder
+from tickloom.sizing import spread
 
 SECRET_SETTING = "spark.tickloom.surrogateSecret"
 # The sources of each curated domain. All others are web text.
-DOMAINS = {"reference": ("src1", "src2", "src3"), "books": ("src4", "src5"), "news": ("src6", "src7", "src8", "src9")}
+DOMAINS = {
+    "encyclopedia": ("src1", "src2", "src3"),
+    "books": ("src4", "src5"),
+    "news": ("src6", "src7", "src8", "src9"),
+}
 # Sources have equal weights within their language, so one that floods the corpus is thinned out.
 TRAINING_MIX = (
-    mixing.Level("domain", {"web": 0.45, "reference": 0.2, "books": 0.2, "news": 0.15}),
+    mixing.Level("domain", {"web": 0.45, "encyclopedia": 0.2, "books": 0.2, "news": 0.15}),
     mixing.Level("lang", {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}, default=0.05),
     mixing.Level("source"),
 )
@@ -33,7 +38,7 @@ SHARD_BYTES = 16 << 20
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``: doc_id, text, lang, source and n_chars."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
 
 
 def is_held_out() -> Column:
@@ -71,9 +76,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict that of every document."""
     docs = read_documents(spark, data_dir)
     model = language.train_language_model(docs.where(~is_held_out()))
-    return language.identify_languages(docs, model).select(
-        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score"
-    )
+    predicted = language.identify_languages(docs, model)
+    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +106,8 @@ def word_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data and secrets replaced by look-alikes, and what was replaced."""
-    replaced = pii.replace_personal_data(
-        read_documents(spark, data_dir).select("doc_id", "text"), surrogate_secret(spark)
-    )
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    replaced = pii.replace_personal_data(docs, surrogate_secret(spark))
     return replaced.withColumn("kinds", F.array_join("kinds", ","))
 
 

@@ -28,6 +28,8 @@ from tickloom.session import ship_with_tasks
 
 SEED = 42
 _LEAF_SIZE = 256
+# A split must leave no more than this share of the pairs, which bounds the depth of a tree.
+_MOST_PAIRS_LEFT = 0.96
 _SAMPLE_PER_SHARD = 64
 _MOST_SAMPLED = 1 << 19
 _SHARD_ROWS = (2_048, 1 << 20)
@@ -64,14 +66,14 @@ def _branches(distances: np.ndarray, boundary: np.ndarray | int, radius: int) ->
 
 
 def _best_split(prints: np.ndarray, radius: int) -> tuple[np.uint64, int, np.ndarray, np.ndarray] | None:
-    """Of a few vantage points the one that leaves the fewest pairs, or ``None`` if none of them saves any."""
+    """Of a few vantage points the one that leaves the fewest pairs, or ``None`` if none saves enough."""
     vantages = prints[:: -(-len(prints) // 6)]
     distances = np.bitwise_count(vantages[:, None] ^ prints)
     boundaries = np.rint(distances.mean(1, keepdims=True) - (radius - 1) / 2).astype(np.int16)
     inner, outer = _branches(distances, boundaries, radius)
     pairs = inner.sum(1) ** 2 + outer.sum(1) ** 2
     best = pairs.argmin()
-    if pairs[best] >= len(prints) ** 2:
+    if pairs[best] > _MOST_PAIRS_LEFT * len(prints) ** 2:
         return None
     return vantages[best], boundaries[best].item(), inner[best], outer[best]
 
