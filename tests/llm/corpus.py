@@ -5,6 +5,13 @@ from __future__ import annotations
 import random
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+# Makes every join shuffle, and splits each of its partitions that is above the median.
+SPLIT_SKEWED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+}
 COMMON_WORDS = {
     "en": "the of and to is that with was for this which they have",
     "de": "der die und den von das nicht sich für ist auch eine über",
@@ -27,7 +34,9 @@ def prose(lang: str, n_words: int, seed: int) -> str:
     """Sentences of a language's common words and of words built from its syllables."""
     draw, common = random.Random(f"{lang} {seed}"), COMMON_WORDS[lang].split()
     words = [
-        draw.choice(common) if draw.random() < 0.35 else "".join(draw.choices(SYLLABLES[lang].split(), k=draw.randint(2, 4)))
+        draw.choice(common) if draw.random() < 0.35 else "".join(
+            draw.choices(SYLLABLES[lang].split(), k=draw.randint(2, 4))
+        )
         for _ in range(n_words)
     ]
     return " ".join(" ".join(words[at : at + 12]).capitalize() + "." for at in range(0, n_words, 12))
@@ -36,7 +45,9 @@ def prose(lang: str, n_words: int, seed: int) -> str:
 def documents(spark, texts, langs=None):
     """A table of documents, numbered from 0."""
     langs = langs or ["en"] * len(texts)
-    rows = [(no, text, lang, f"src{no % 5}", text and len(text) or 0) for no, (text, lang) in enumerate(zip(texts, langs))]
+    rows = [
+        (no, text, lang, f"src{no % 5}", text and len(text) or 0) for no, (text, lang) in enumerate(zip(texts, langs))
+    ]
     return spark.createDataFrame(rows, DOCUMENTS)
 
 

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 from itertools import groupby
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, in_order, prose, with_decoys
+from tests.llm.corpus import SPLIT_SKEWED_JOINS, documents, in_order, prose, with_decoys
 from tests.support import input_table
-from tickloom.llm import queries, substring_dedup, suffix_dedup
+from tests.support import settings as session_settings
+from tickloom.llm import queries, repeats, substring_dedup, suffix_dedup
 from tickloom.llm.batches import byte_view
-from tickloom.llm.repeats import Bytes, Words
+from tickloom.llm.repeats import Bytes, RepeatSearch, Words
 
 STRINGS = st.lists(st.text("ab\0", min_size=1, max_size=24).map(str.encode), min_size=1, max_size=7)
 quickly = settings(max_examples=150, deadline=None, database=None)
@@ -67,7 +69,9 @@ def test_merged_transforms_are_in_suffix_order_with_their_common_prefixes(shards
 @quickly
 @given(STRINGS, st.integers(1, 20), st.integers(1, 3))
 def test_matching_statistics_are_the_longest_matches(strings, depth, needed):
-    counts = Counter(text[at:end] for text in strings for at in range(len(text)) for end in range(at + 1, len(text) + 1))
+    counts = Counter(
+        text[at:end] for text in strings for at in range(len(text)) for end in range(at + 1, len(text) + 1)
+    )
     expected = [
         sum(counts[text[at:end]] >= needed for end in range(at + 1, min(at + depth, len(text)) + 1))
         for text in strings
@@ -88,15 +92,38 @@ def test_both_indexes_find_the_repeated_windows_and_count_copies(strings, window
     assert substring_dedup.repeated_starts(Words(pa.array(spaced)), copies, window).tolist() == expected
 
 
+@quickly
+@given(st.lists(st.none() | st.text("ab \n", max_size=40), min_size=1), st.integers(1, 9), st.integers(0, 8))
+def test_every_window_is_in_one_passage_and_equal_windows_share_their_anchor(texts, gram, slack):
+    window = gram + slack
+    batch = pa.record_batch(
+        {"key": range(len(texts)), "copies": [1] * len(texts), "text": pa.array(texts, pa.string())}
+    )
+    for units, split in ((Bytes, tuple), (Words, str.split)):
+        with mock.patch.object(repeats, "_SLICE_BYTES", 16):
+            passages = RepeatSearch(units, window, None, 1).anchor(batch, gram).to_pylist()
+        sequences = [tuple(split(text or "")) for text in texts]
+        placed = [(p["key"], p["start"] + step, p["anchor"]) for p in passages for step in range(p["windows"])]
+        assert [place[:2] for place in placed] == [
+            (key, at) for key, sequence in enumerate(sequences) for at in range(len(sequence) - window + 1)
+        ]
+        routes = Counter((sequences[key][at : at + window], anchor) for key, at, anchor in placed)
+        assert len(routes) == len(dict(list(routes)))
+        for (_, anchor), count in routes.items():
+            assert count == 1 or sum(p["sightings"] for p in passages if p["anchor"] == anchor) > 1
+
+
 def odd_texts() -> list[str | None]:
     """Copies, periodic texts, a passage in a third of all rows, and halves of it that only meet across texts."""
     draw, passage = random.Random(0), prose("de", 25, 0)
     texts = [None, "", " \n", "short", "short", "x" * 3_000, "na " * 500, "é" * 30, *[prose("ru", 40, 0)] * 30]
     texts += [passage.replace(" ", "\t \n"), passage.upper(), f"{prose('es', 20, 1)} - {prose('es', 20, 1)}"]
-    texts += [f"{prose('en', draw.randrange(15), no)} {passage} {prose('nl', draw.randrange(15), no)}" for no in range(70)]
+    texts += [
+        f"{prose('en', draw.randrange(15), no)} {passage} {prose('nl', draw.randrange(15), no)}" for no in range(70)
+    ]
     texts += [" ".join(draw.choices("ab", k=draw.randrange(60))) for _ in range(80)]
     once = prose("pt", 8, 5)
-    return [*texts, once, once[: len(once) // 2], once[len(once) // 2 :], prose("en", 60_000, -1) + passage]
+    return [*texts, once, once[: len(once) // 2], once[len(once) // 2 :], " ".join(map(str, range(100_000))) + passage]
 
 
 @pytest.mark.parametrize(
@@ -107,7 +134,8 @@ class TestRemoval:
     def test_odd_rows_in_shards_so_small_that_hot_anchors_are_dealt_again(self, spark, remove, plain, window):
         texts = odd_texts()
         docs = with_decoys(documents(spark, texts), "key", "runs", "text_key", "kept", "SPANS")
-        rows = in_order(remove(docs, "text", window, 12 * window))
+        with session_settings(spark, SPLIT_SKEWED_JOINS):
+            rows = in_order(remove(docs, "text", window, 3 * window))
         assert [row[-4:] for row in rows] == plain(texts, window)
         assert {(row.key, row.runs, row.text_key) for row in rows} == {("decoy",) * 3}
 
@@ -116,13 +144,16 @@ class TestRemoval:
         docs = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string")
         assert [row[-4:] for row in remove(docs, window=window).collect()] == plain(texts, window)
 
-    def test_an_empty_table(self, spark, remove, plain, window):
-        assert remove(documents(spark, [])).collect() == []
+    @pytest.mark.parametrize("texts", [[], [None, ""]])
+    def test_a_table_without_rows_or_without_text(self, spark, remove, plain, window, texts):
+        assert [row[-4:] for row in remove(documents(spark, texts)).collect()] == plain(texts, window)
 
 
 def test_the_jobs_report_what_each_document_loses(spark, tiny_dir):
     texts = input_table(tiny_dir, "documents").sort_by("doc_id")["text"].to_pylist()
-    by_bytes = [(n, gone, len(spans), hashlib.sha256(kept).hexdigest()) for n, gone, spans, kept in plain_bytes(texts, 200)]
+    by_bytes = [
+        (n, gone, len(spans), hashlib.sha256(kept).hexdigest()) for n, gone, spans, kept in plain_bytes(texts, 200)
+    ]
     by_words = [(n, gone, hashlib.sha256(kept.encode()).hexdigest()) for n, gone, _, kept in plain_words(texts, 35)]
     assert [row[1:] for row in in_order(queries.suffix_array_dedup(spark, tiny_dir))] == by_bytes
     assert [row[1:] for row in in_order(queries.word_substring_dedup(spark, tiny_dir))] == by_words

@@ -17,18 +17,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import arrow_function, binary_array, bounded_slices, byte_view, offsets_of, ranges
-from tickloom.llm.staging import busy_tasks, column, digest, stage, unused_name, with_fields
+from tickloom.llm.batches import arrow_function, binary_array, bounded_slices, byte_view, map_groups, offsets_of, ranges
+from tickloom.llm.staging import column, digest, stage, unused_name, with_fields
 from tickloom.session import ship_with_tasks
 
 SPANS = "array<struct<start:int,end:int>>"
 _SLICE_BYTES = 1 << 18
+# An anchor is dealt again if its distinct passages would fill more than so many ordinary shards.
+_CROWDED_SHARDS = 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,7 +49,7 @@ class Bytes:
 
     def hashes(self) -> tuple[np.ndarray, int]:
         """A value for each unit, and the bits that it takes."""
-        return self.data.astype(np.uint64), 8
+        return self.data, 8
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The text of each range of units."""
@@ -110,24 +113,30 @@ class RepeatSearch:
     find: Callable[[Bytes, np.ndarray, int], np.ndarray]
     shard_units: int
 
-    def anchor(self, batch: pa.RecordBatch, gram: int) -> pa.RecordBatch:
-        """The passages of each text: their first window, their number of windows and their anchor."""
-        units, choices = self.units(batch["text"]), self.window - gram + 1
+    def _choices(self, units: Bytes, gram: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Block by block, the windows that start a text or pick another gram than the one before, and their anchors."""
         values, bits = units.hashes()
-        grams = _mix(
-            _fold(values, gram, lambda left, right, done: (left << np.uint64(done * bits) if done * bits < 64 else _mix(left)) + right)
-        )
-        ranked = grams << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
-        chosen = _fold(ranked, choices, lambda left, right, _: np.minimum(left, right))
 
-        changed = np.ones(len(chosen), bool)
-        changed[1:] = chosen[1:] != chosen[:-1]
-        changed[units.offsets[units.offsets < len(chosen)]] = True
-        firsts = np.flatnonzero(changed)
+        def append(left: np.ndarray, right: np.ndarray, covered: int) -> np.ndarray:
+            return (left << np.uint64(covered * bits) if covered * bits < 64 else _mix(left)) + right
+
+        for first in range(0, len(values) + 1, _SLICE_BYTES):
+            grams = _mix(_fold(values[first : first + _SLICE_BYTES + self.window - 1].astype(np.uint64), gram, append))
+            ranked = grams << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
+            chosen = _fold(ranked, self.window - gram + 1, lambda left, right, _: np.minimum(left, right))
+            changed, text_starts = np.ones(len(chosen), bool), units.offsets - first
+            changed[1:] = chosen[1:] != chosen[:-1]
+            changed[text_starts[(text_starts >= 0) & (text_starts < len(chosen))]] = True
+            at = np.flatnonzero(changed)
+            yield first + at, grams[chosen[at] & np.uint64(0xFFFFFFFF)]
+
+    def anchor(self, batch: pa.RecordBatch, gram: int) -> pa.RecordBatch:
+        """The passages of each text: their first window, their number of windows and their anchor."""
+        units = self.units(batch["text"])
+        firsts, anchors = map(np.concatenate, zip(*self._choices(units, gram)))
         rows = np.searchsorted(units.offsets, firsts, "right") - 1
-        sizes = np.minimum(np.append(firsts, len(chosen))[1:], units.offsets[rows + 1] - self.window + 1) - firsts
-        firsts, rows, sizes = firsts[sizes > 0], rows[sizes > 0], sizes[sizes > 0]
-        anchors = grams[chosen[firsts] & np.uint64(0xFFFFFFFF)]
+        sizes = np.minimum(np.append(firsts, units.offsets[-1])[1:], units.offsets[rows + 1] - self.window + 1) - firsts
+        firsts, anchors, rows, sizes = (values[sizes > 0] for values in (firsts, anchors, rows, sizes))
 
         # Periodic text picks the same gram at every period. Such runs are joined, up to a bounded length.
         heads = np.ones(len(firsts), bool)
@@ -154,30 +163,16 @@ class RepeatSearch:
         owner = {name: batch[name].take(rows) for name in ("key", "copies")}
         return pa.record_batch(owner | {"start": start, "windows": windows, "anchor": anchor, "text": text})
 
-    def judge(self, shard: pa.RecordBatch) -> pa.RecordBatch:
-        """The runs of repeated windows in each passage of a shard."""
-        units = self.units(shard["text"])
+    def judge(self, shard: pa.Table) -> Iterator[pa.RecordBatch]:
+        """The runs of repeated windows in each passage of a shard that has any."""
+        units = self.units(shard["text"].combine_chunks())
         repeated = self.find(units, shard["copies"].to_numpy(), self.window)
         edges = np.flatnonzero(np.diff(np.insert(repeated, units.offsets, False)))
         bounds = units.offsets + np.arange(len(units.offsets))
-        rows = np.searchsorted(bounds, edges[::2], "right") - 1
-        first, end = ((edges[side::2] - bounds[rows]).astype(np.int32) for side in (0, 1))
-        return pa.record_batch({"key": shard["key"].take(rows), "first": first, "end": end})
-
-    def judge_sorted(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut passages that are sorted by anchor into shards, never within an anchor, and judge each."""
-        rest = None
-        for batch in batches:
-            rest = batch if rest is None else pa.concat_batches([rest, batch])
-            heads = np.flatnonzero(np.diff(rest["anchor"].to_numpy())) + 1
-            laps = offsets_of(rest["windows"].to_numpy() + self.window)[heads] // self.shard_units
-            first = 0
-            for end in heads[np.diff(laps, prepend=0) > 0].tolist():
-                yield self.judge(rest[first:end])
-                first = end
-            rest = rest[first:]
-        if rest:
-            yield self.judge(rest)
+        offsets = np.searchsorted(edges[::2], bounds).astype(np.int32)
+        first, end = ((edges[side::2] - np.repeat(bounds[:-1], np.diff(offsets))).astype(np.int32) for side in (0, 1))
+        runs = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([first, end], ["first", "end"]))
+        yield pa.record_batch({"key": shard["key"].combine_chunks(), "runs": runs}).filter(np.diff(offsets) > 0)
 
 
 def _map_texts(texts: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], returns: str) -> DataFrame:
@@ -188,38 +183,54 @@ def _map_texts(texts: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch
     return texts.mapInArrow(apply, returns)
 
 
-def _repeated_windows(texts: DataFrame, search: RepeatSearch, grams: Sequence[int]) -> DataFrame:
-    """The runs (key, first, end) of repeated windows in ``texts`` (key, copies, text)."""
-    gram, *longer = grams
-    copies = F.sum("copies").alias("copies")
+def _one_of_each(texts: DataFrame) -> DataFrame:
+    return texts.groupBy("key").agg(F.sum("copies").alias("copies"), F.first("text").alias("text"))
+
+
+def _shared_passages(texts: DataFrame, distinct: DataFrame, search: RepeatSearch, gram: int) -> DataFrame:
+    """The passages whose anchor occurs more than once in ``texts``, cut from the ``distinct`` ones."""
     anchors = stage(
-        _map_texts(texts, lambda batch: search.anchor(batch, gram), "key binary, start int, windows int, anchor long, sightings long")
+        _map_texts(
+            texts, partial(search.anchor, gram=gram), "key binary, start int, windows int, anchor long, sightings long"
+        )
     )
-    # Both sides of each join are stored tables, which lets Spark split the partition of a hot key.
+    # With stored tables on both sides of a join, Spark can split the partition of a hot key.
     shared = stage(anchors.groupBy("anchor").agg(F.sum("sightings").alias("seen")).where("seen > 1").select("anchor"))
-    wanted = stage(
-        anchors.join(shared, "anchor").groupBy("key").agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("wanted"))
-    )
-    passages = stage(
-        _map_texts(
-            texts.groupBy("key").agg(copies, F.first("text").alias("text")).join(wanted, "key"),
-            search.cut,
-            "key binary, copies long, start int, windows int, anchor long, text binary",
-        ).withColumns({"owner": F.col("key"), "key": digest(F.col("text"))})
+    wanted = F.collect_set(F.struct("start", "windows", "anchor")).alias("wanted")
+    passages = _map_texts(
+        distinct.join(anchors.join(shared, "anchor").groupBy("key").agg(wanted), "key"),
+        search.cut,
+        "key binary, copies long, start int, windows int, anchor long, text binary",
     )
-    distinct = stage(passages.groupBy("key", "anchor", "windows", "text").agg(copies))
+    return stage(passages.withColumns({"owner": F.col("key"), "key": digest(F.col("text"))}))
 
-    runs = []
+
+def _repeated_windows(texts: DataFrame, distinct: DataFrame, search: RepeatSearch, grams: Sequence[int]) -> DataFrame:
+    """The maximal ``runs`` (first, end) of repeated windows, for each key of ``texts`` (key, copies, text) with any."""
+    gram, *longer = grams
+    passages = _shared_passages(texts, distinct, search, gram)
+    calm = variants = stage(passages.groupBy("key", "anchor", "windows", "text").agg(F.sum("copies").alias("copies")))
+    units, verdicts = F.sum(F.col("windows") + search.window).alias("units"), []
     if longer:
-        load = distinct.groupBy("anchor").agg(F.sum(F.col("windows") + search.window).alias("units"))
-        crowded = stage(load.where(F.col("units") > search.shard_units).select("anchor"))
+        load = variants.groupBy("anchor").agg(units)
+        crowded = stage(load.where(F.col("units") > _CROWDED_SHARDS * search.shard_units).select("anchor"))
         if not crowded.isEmpty():
-            runs.append(_repeated_windows(distinct.join(crowded, "anchor").select("key", "copies", "text"), search, longer))
-            distinct = distinct.join(crowded, "anchor", "left_anti")
-    shards = distinct.repartition(busy_tasks(texts), "anchor").sortWithinPartitions("anchor")
-    found = shards.mapInArrow(search.judge_sorted, "key binary, first int, end int")
-    found = stage(found.unionByName(runs[0]) if runs else found)
-    return passages.join(found, "key").selectExpr("owner AS key", "start + first AS first", "start + end AS end")
+            again, calm = variants.join(crowded, "anchor").select(texts.columns), calm.join(crowded, "anchor", "anti")
+            verdicts.append(_repeated_windows(again, again, search, longer))
+    n_shards = 1 + (variants.agg(units).first()[0] or 0) // search.shard_units
+    shards = calm.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)))
+    verdicts.append(map_groups(shards, ["shard"], search.judge, "key binary, runs array<struct<first:int,end:int>>"))
+
+    firsts, ends = (
+        F.expr(f"flatten(collect_list(transform(runs, run -> start + run.{edge})))") for edge in ("first", "end")
+    )
+    # Where one run ends at the start of the next, both edges go.
+    joined_up = F.arrays_zip(
+        F.sort_array(F.array_except(firsts, ends)).alias("first"),
+        F.sort_array(F.array_except(ends, firsts)).alias("end"),
+    )
+    judged = passages.join(stage(reduce(DataFrame.union, verdicts)), "key")
+    return judged.groupBy(F.col("owner").alias("key")).agg(joined_up.alias("runs"))
 
 
 def _union_of_runs(runs: pa.ListArray, offsets: np.ndarray, window: int) -> tuple[pa.ListArray, np.ndarray]:
@@ -245,11 +256,7 @@ def remove_repeats(docs: DataFrame, text: str, search: RepeatSearch, names: Sequ
     texts = docs.select(digest(content).alias("key"), F.lit(1).cast("long").alias("copies"), content.alias("text"))
     grams = sorted({-(-search.window // 6), search.window - search.window // 6, search.window})
     key, runs = unused_name(docs, "text_key"), unused_name(docs, "runs")
-    by_text = stage(
-        _repeated_windows(texts, search, grams)
-        .groupBy(F.col("key").alias(key))
-        .agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias(runs))
-    )
+    by_text = stage(_repeated_windows(texts, _one_of_each(texts), search, grams).toDF(key, runs))
 
     def apply(batch: pa.StructArray) -> pa.Array:
         units = search.units(batch.field(0))
