@@ -1,7 +1,7 @@
 """Quality rules that compare each document with what is usual in its language, with DataFrame functions only.
 
-Two histograms describe a document: its characters by class, and its terms by the language's most common
-words. Each is compared with the language's reference by Jensen-Shannon distance. Symbol noise and shouting
+Two histograms describe a document: its characters by class, and its words by the language's most common
+ones. Each is compared with the language's reference by Jensen-Shannon distance. Symbol noise and shouting
 show in the first; menus, lists and keyword spam show in the second.
 
 A reference holds the median share of each bin over the whole corpus, so junk or one much-copied text does not
@@ -11,20 +11,26 @@ shift it. Texts are read twice and never shuffled; everything else works on one
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.staging import WORD, column, let, stage, with_fields
+from tickloom.llm.staging import column, let, stage, with_fields
 from tickloom.operators.joins import join_lookup
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 # The character classes besides white space, lower-case or caseless letters, and everything else.
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\-‘’“”«»。、，""")
 _SYMBOLS = "#*$%&|<>"
-# A longer document has more weight in a reference, up to so many characters or terms.
+# Short words mark prose on any topic. A longer word is common only where its topic is.
+_FUNCTION_WORD_LETTERS = 4
+# A longer document has more weight in a reference, up to so many characters or words.
 _FULL_WEIGHT = 2_000
+_PLACE_BITS = 0x7FFFFFFF
 
 
 @dataclass(frozen=True)
@@ -53,6 +59,10 @@ class QualityRules:
     common_words: int = 24
     min_reference_docs: int = 10
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.common_words <= 255:
+            raise ValueError("A histogram takes 1 to 255 common words")
+
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
@@ -67,87 +77,119 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     def surprise(own: Column, other: Column) -> Column:
         return F.when(own == 0, 0.0).otherwise(own * F.log2(2 * own / (own + other)))
 
-    return F.sqrt(F.abs(_total(F.zip_with(shares(left), shares(right), lambda p, q: surprise(p, q) + surprise(q, p))) / 2))
+    terms = F.zip_with(shares(left), shares(right), lambda p, q: surprise(p, q) + surprise(q, p))
+    return F.sqrt(F.abs(_total(terms)) / 2)
+
+
+def _words(text: Column) -> Column:
+    """What lies between ASCII white space. Splitting at one fixed character needs no pattern matching."""
+    unusual = text.contains("\t") | text.contains("\v") | text.contains("\f") | text.contains("\r")
+    spaced = F.when(unusual, F.regexp_replace(text, r"[\x09-\x0D]", " "))
+    return F.array_remove(F.split(spaced.otherwise(F.replace(text, F.lit("\n"), F.lit(" "))), " "), "")
 
 
-def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries that share their ``key`` with another. Sorting must bring equal keys together."""
+def _window_hashes(words: Column) -> Column:
+    """For each 3-word window a long of its hash and its place, sorted so that equal windows come together."""
+    packed = F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda at: F.shiftleft(F.xxhash64(words[at], words[at + 1], words[at + 2]), 32) + at,
+    )
+    return F.when(F.size(words) > 3, F.sort_array(packed))
 
-    def beside_equal(ordered: Column) -> Column:
-        return F.filter(ordered, lambda entry, at: key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
 
-    return let(F.sort_array(entries), beside_equal)
+def _neighbours(ordered: Column, compare: Callable[[Column, Column], Column]) -> Column:
+    return F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), compare)
 
 
-def _repeat_words(words: Column) -> Column:
+def _repeat_words(words: Column, hashes: Column) -> Column:
     """How many words lie in a 3-word window that the text has twice. Hashes find suspects, words confirm them."""
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    packed = F.transform(starts, lambda at: F.shiftleft(F.xxhash64(words[at], words[at + 1], words[at + 2]), 32) + at)
-    suspects = F.transform(_with_twin(packed, lambda entry: F.shiftright(entry, 32)), lambda entry: entry.bitwiseAND(0x7FFFFFFF).cast("int"))
-    spelt = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("window"), at.alias("at")))
-    covered = F.transform(_with_twin(spelt, lambda entry: entry["window"]), lambda entry: F.sequence(entry["at"], entry["at"] + 2))
-    return F.when(F.size(words) > 3, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
 
+    def places_if_alike(left: Column, right: Column) -> Column:
+        both = F.shiftleft(left, 32) + right.bitwiseAND(_PLACE_BITS)
+        return F.when(F.shiftright(left, 32) == F.shiftright(right, 32), both).otherwise(-1)
 
-def _count_of(text: Column, members: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
+    def spell(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("window"), at.alias("at"))
 
+    def covered_if_equal(left: Column, right: Column) -> Column:
+        places = (side["at"] + step for side in (left, right) for step in range(3))
+        return F.when(left["window"] == right["window"], F.array(*places)).otherwise(F.array())
 
-def _measure(text: Column) -> Column:
-    """The word counts of a text, and its histogram of character classes."""
+    pairs = F.array_remove(_neighbours(hashes, places_if_alike), F.lit(-1).cast("long"))
+    suspects = F.flatten(F.transform(pairs, lambda pair: F.array(F.shiftright(pair, 32), pair.bitwiseAND(_PLACE_BITS))))
+    spelt = F.sort_array(F.transform(F.array_distinct(suspects.cast("array<int>")), spell))
+    covered = F.flatten(let(spelt, lambda windows: _neighbours(windows, covered_if_equal)))
+    return F.coalesce(F.array_size(F.array_distinct(covered)), F.lit(0))
 
-    def counts(words: Column, rare: Column, word_chars: Column) -> Column:
-        worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-        measures = {
-            "n_words": F.size(words),
-            "word_chars": word_chars,
-            "n_symbols": _count_of(rare, _SYMBOLS),
-            "n_dup_lines": let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-            "n_repeat_words": _repeat_words(words),
-        }
-        others = F.length(F.regexp_replace(rare, f"[{''.join(_RARER_CLASSES)}]+", ""))
-        classes = F.array(F.length(text) - word_chars, word_chars - F.length(rare), *(_count_of(rare, each) for each in _RARER_CLASSES), others)
-        return F.struct(F.struct(*(value.cast("long").alias(name) for name, value in measures.items())), classes)
 
-    # Dropping the two big classes first leaves little text for the other patterns.
-    rare = F.regexp_replace(text, r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "")
-    return let(
-        F.regexp_extract_all(text, F.lit(WORD), 0),
-        lambda words: let(rare, lambda rare: let(F.length(F.concat_ws("", words)), lambda chars: counts(words, rare, chars))),
-    )
+def _count_of(text: Column, members: str) -> Column:
+    return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}]+"), 0)
+def _word_histogram(words: Column, common: Column) -> Column:
+    """How often each of the ``common`` words occurs, and lastly how many other words there are."""
 
+    def ranks(listed: Column, longest: Column) -> Column:
+        short = F.filter(words, lambda word: F.octet_length(word) <= longest)
+        return F.array_remove(F.transform(short, lambda word: F.find_in_set(word, listed)), 0)
 
-def _word_histogram(text: Column, common: Column) -> Column:
-    """How often the text has each of the ``common`` words, and lastly how many other terms it has."""
+    def count(marks: Column) -> Column:
+        each = F.transform(common, lambda _, at: F.length(marks) - F.length(F.replace(marks, F.char(at + 1))))
+        return F.array_append(each, F.size(words) - F.length(marks))
 
-    def count(terms: Column, ranks: Column) -> Column:
-        each = F.transform(common, lambda _, at: F.size(ranks) - F.size(F.array_remove(ranks, (at + 1).cast("long"))))
-        return F.array_append(each, F.size(terms) - F.size(ranks))
+    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
+    found = let(F.array_join(common, ","), lambda listed: let(longest, lambda size: ranks(listed, size)))
+    # One character per occurrence lets the string functions do the counting.
+    return let(F.concat_ws("", F.transform(found, lambda rank: F.char(rank))), count)
 
-    def ranks(terms: Column) -> Column:
-        return F.array_remove(F.transform(terms, lambda term: F.array_position(common, term)), F.lit(0).cast("long"))
 
-    return let(_terms(text), lambda terms: let(ranks(terms), lambda found: count(terms, found)))
+def _profiles(texts: DataFrame) -> DataFrame:
+    """Per text its counts, and its histograms ``char`` and ``word``."""
+    text, words, rare, word_chars = map(F.col, ("text", "words", "rare", "word_chars"))
+    # Dropping the two big classes first leaves little text for the other patterns.
+    beyond_ascii = F.regexp_replace(text, f"[{string.ascii_lowercase} ]++", "")
+    parts = F.struct(_words(text), F.regexp_replace(beyond_ascii, r"[\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""))
+    derived = F.struct(_window_hashes(words), F.length(F.concat_ws("", words)))
+    worded_lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(" \t\v\f\r")) != "")
+    counts = (
+        F.size(words),
+        word_chars,
+        _count_of(rare, _SYMBOLS),
+        let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        _repeat_words(words, F.col("hashes")),
+    )
+    classes = F.array(
+        F.length(text) - word_chars,
+        word_chars - F.length(rare),
+        *(_count_of(rare, members) for members in _RARER_CLASSES),
+        F.length(F.regexp_replace(rare, f"[{''.join(_RARER_CLASSES)}]+", "")),
+    )
+    return with_fields(with_fields(texts, parts, "words", "rare"), derived, "hashes", "word_chars").select(
+        "id",
+        "lang",
+        *(count.cast("long").alias(name) for name, count in zip(COUNTS, counts)),
+        classes.alias("char"),
+        _word_histogram(words, F.col("common")).alias("word"),
+    )
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """For each language, the terms that most of its documents use. Ties go to the first in sort order."""
-    uses = texts.where(F.col("lang") != "").select("lang", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "term"))
+    """For each language, the short words of letters that most of its documents use. Ties go by sort order."""
+    short = F.filter(_words(F.col("text")), lambda word: F.length(word) <= _FUNCTION_WORD_LETTERS)
+    uses = texts.where(F.col("lang") != "").select("lang", F.explode(F.array_distinct(short)).alias("word"))
+    counted = uses.groupBy("lang", "word").count()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     # Spark applies a limit on the rank within each task, so a language's vocabulary never meets in one.
-    best = uses.groupBy("lang", "term").count().withColumn("rank", rank).where(F.col("rank") <= count)
-    return best.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("common"))
+    best = counted.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z")).withColumn("rank", rank).where(f"rank <= {count}")
+    return best.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("common"))
 
 
 def _reference(profiles: DataFrame, histogram: str, min_docs: int) -> DataFrame:
     """For each language, the weighted median share of each bin. Shares are rounded, which bounds their number."""
-    sized = profiles.select("lang", histogram, F.explode(F.array(_total(F.col(histogram)))).alias("length")).where("length > 0")
     medians = (
-        sized.select("lang", "length", F.posexplode(histogram).alias("bin", "count"))
+        with_fields(profiles, F.struct(_total(F.col(histogram))), "length")
+        .where("length > 0")
+        .select("lang", "length", F.posexplode(histogram).alias("bin", "count"))
         .groupBy("lang", "bin", F.rint(F.col("count") * 10_000.0 / F.col("length")).alias("share"))
         .agg(F.sum(F.least("length", F.lit(_FULL_WEIGHT)).cast("long")).alias("weight"), F.count("*").alias("docs"))
         .groupBy("lang", "bin")
@@ -170,8 +212,7 @@ def assess_quality(
     content, language = (F.coalesce(column(name).cast("string"), F.lit("")) for name in (text, lang))
     texts = docs.select(column(key).alias("id"), language.alias("lang"), content.alias("text"))
     texts = join_lookup(texts, stage(_common_words(texts, rules.common_words)), ["lang"], "left")
-    measured = with_fields(texts, _measure(F.col("text")), "counts", "char")
-    profiles = stage(measured.select("id", "lang", "counts.*", "char", _word_histogram(F.col("text"), F.col("common")).alias("word")))
+    profiles = stage(_profiles(texts))
 
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -184,7 +225,7 @@ def assess_quality(
         reason = reason.when(F.col(f"{name}_distance") > rule.limit(counts), f"{name}_divergence")
     return judged.withColumn("reason", reason).select(
         F.col("id").alias(key),
-        *measured.schema["counts"].dataType.names,
+        *COUNTS,
         (too_short | repetitive).alias("base_failed"),
         F.isnull("reason").alias("kept"),
         "char_distance",
