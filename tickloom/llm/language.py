@@ -82,16 +82,14 @@ def _sparse_features(texts: pa.Array) -> pa.Array:
 
 def _train_machine(examples: pa.Table, cost: float = 4.0, tolerance: float = 0.02) -> Iterator[pa.RecordBatch]:
     """A squared-hinge SVM by dual coordinate descent (Hsieh and others, 2008). The last weight is the bias."""
-    examples = examples.sort_by([("draw", "ascending"), ("side", "ascending")])
-    slots, values = (examples[name].combine_chunks() for name in ("slots", "values"))
-    bounds = np.cumsum(slots.value_lengths().to_numpy())[:-1]
-    slots, values = (np.split(lists.flatten().to_numpy(), bounds) for lists in (slots, values))
+    order = pc.sort_indices(examples, [("draw", "ascending"), ("side", "ascending")]).to_numpy()
+    slots, values = ([row.values.to_numpy() for row in examples[name]] for name in ("slots", "values"))
     sides = examples["side"].to_pylist()
     weights, duals, ridge = np.zeros(_FEATURES + 1, np.float32), [0.0] * len(sides), 0.5 / cost
     shuffler = np.random.default_rng(0)
     for _ in range(40):
         largest = 0.0
-        for at in shuffler.permutation(len(sides)).tolist():
+        for at in shuffler.permutation(order).tolist():
             slope = sides[at] * float(weights.take(slots[at]) @ values[at] + weights[-1]) - 1 + ridge * duals[at]
             if step := max(-duals[at], -slope / (2 + ridge)):
                 duals[at] += step
