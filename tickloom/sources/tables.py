@@ -46,9 +46,15 @@ def symbol_bucket() -> Column:
 
 class _Table:
     def __init__(
-        self, spark: SparkSession, folder: str, name: str, partition_by: str | None = None, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        **write_options: str,
     ) -> None:
-        self.spark, self.partition_by, self.file_format = spark, partition_by, file_format
+        self.spark, self.partition_by, self.file_format, self._options = spark, partition_by, file_format, write_options
         self._at = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._at(folder, name).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(self._at(folder, name)).toString()
@@ -113,7 +119,7 @@ class _Table:
         if label:
             self._files.createNewFile(self._at(self._attempts(label), str(number)))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(self._folder(number), self.file_format, "append", self.partition_by)
+        writer.save(self._folder(number), self.file_format, "append", self.partition_by, **self._options)
         return Commit(number, self._folder(number), **described)
 
     def _load(self, paths: Sequence[str], newest: Commit) -> DataFrame:
