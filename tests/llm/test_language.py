@@ -12,6 +12,12 @@ from tickloom.llm import queries
 from tickloom.llm.language import identify_languages, train_language_model
 
 LANGS = ["en"] * 300 + [*COMMON_WORDS] * 40
+UNLEARNED = [
+    "今天天气很好，我们一起去公园散步，然后在湖边吃午饭。",
+    "Σήμερα ο καιρός είναι πολύ καλός και θα πάμε βόλτα στη θάλασσα.",
+    "오늘은 날씨가 좋아서 친구와 함께 공원에 갔습니다.",
+    "xqzj kqwv zzxq vbnm qwrt jjkx wwqz",
+]
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +43,16 @@ def test_close_languages_are_told_apart_in_short_unseen_texts(model):
     assert all(0 <= score <= 1 for score in found.field("score").to_pylist())
 
 
+def test_unlearned_scripts_and_gibberish_score_low(model):
+    assert max(model.predict(pa.array(UNLEARNED)).field("score").to_pylist()) < 0.2
+
+
+def test_a_language_without_a_rival_still_tells_its_own_texts_from_others(labelled):
+    alone = train_language_model(labelled.where("lang = 'en'"))
+    own, *others = alone.predict(pa.array([prose("en", 12, -1), *UNLEARNED])).field("score").to_pylist()
+    assert own == 1 and max(others) < 0.05
+
+
 def test_a_prediction_does_not_depend_on_its_neighbours(model):
     texts = ["a", prose("pt", 30, 0), "ß", prose("nl", 5, 1).upper()]
     assert model.predict(pa.array(texts)).to_pylist() == [model.predict(pa.array([text]))[0].as_py() for text in texts]
@@ -45,6 +61,7 @@ def test_a_prediction_does_not_depend_on_its_neighbours(model):
 def test_order_and_repeats_of_rows_do_not_change_the_model(labelled, model):
     again = train_language_model(labelled.union(labelled.where("doc_id % 3 = 0")).repartition(5), sample_per_side=60)
     np.testing.assert_array_equal(np.vstack([again.between, *again.within]), np.vstack([model.between, *model.within]))
+    np.testing.assert_array_equal(np.vstack(again.profiles), np.vstack(model.profiles))
 
 
 def test_odd_rows(spark, model):

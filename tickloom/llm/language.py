@@ -2,6 +2,7 @@
 
 Both steps are tournaments of one-versus-one linear support vector machines over hashed character n-grams.
 A machine within a family sees only two close languages, so its weights go to what separates them.
+A tournament always has a winner, so the score also falls if the text is unlike the language that won.
 
 Each machine is trained in its own task on a bounded sample. Prediction is a map without a shuffle.
 """
@@ -9,6 +10,7 @@ Each machine is trained in its own task on a bounded sample. Prediction is a map
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import arrow_function, byte_view, map_groups, offsets_of
 from tickloom.llm.staging import column, stage, with_fields
+from tickloom.session import ship_with_tasks
 
 UNDETERMINED = "und"
 # ISO 639-1 codes by family. Any other label is a family of its own.
@@ -38,7 +41,7 @@ FAMILIES = {
     "turkic": "az kk ky tr tt uz",
     "uralic": "et fi hu",
 }
-# Bounds the model that is collected and broadcast, at 32 KiB a machine.
+# Bounds the model that is collected and broadcast, at 32 KiB for each machine and each language.
 MOST_MACHINES = 4_096
 
 _FEATURE_BITS = 13
@@ -47,6 +50,12 @@ _SLICE_BYTES = 1 << 19
 # A margin of 1, which training asks of every example, stands for a confidence of 0.98.
 _MARGIN_SCALE = 4.0
 _DRAWS = 1 << 40
+# Shares are summed as whole multiples of one in so many, which gives the same sum in any order.
+_SHARE_UNITS = 1 << 30
+# At least so much of a language's profile is spread evenly, for the grams that its sample lacks.
+_UNSEEN_SHARE = 0.05
+# Grams that are on average 0.25 nats less likely in a language than by chance leave 1/e of the score.
+_STRANGENESS_SCALE = 4.0
 
 
 def _features(texts: pa.Array) -> np.ndarray:
@@ -80,6 +89,43 @@ def _sparse_features(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["slots", "values"])
 
 
+def _sum_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each label and slot, how many of a task's texts use it, and their summed shares."""
+    totals = defaultdict(lambda: np.zeros((2, _FEATURES), np.int64))
+    for label, *features in (row for batch in batches for row in zip(*batch.columns)):
+        (uses, shares), (slots, values) = totals[label.as_py()], (part.values.to_numpy() for part in features)
+        uses[slots] += 1
+        shares[slots] += (values**2 * _SHARE_UNITS).astype(np.int64)
+    for label, (uses, shares) in totals.items():
+        slots = {"label": pa.repeat(label, _FEATURES), "slot": np.arange(_FEATURES)}
+        yield pa.record_batch(slots | {"uses": uses, "share": shares})
+
+
+def _fit_profiles(sample: DataFrame) -> dict[str, np.ndarray]:
+    """For each language and slot, the log of how much likelier a gram falls there than by chance.
+
+    The smaller a language's sample, the flatter its profile. With fewer grams than slots it finds nothing strange.
+    """
+    ship_with_tasks()
+    totals = (
+        sample.select("label", "slots", "values")
+        .mapInArrow(_sum_shares, "label string, slot long, uses long, share long")
+        .groupBy("label", "slot")
+        .agg(F.sum("uses").alias("uses"), F.sum("share").alias("share"))
+        .toArrow()
+        .sort_by([("label", "ascending"), ("slot", "ascending")])
+    )
+    uses, shares = (totals[name].to_numpy().reshape(-1, _FEATURES) for name in ("uses", "share"))
+    unseen = np.clip(1 / uses.mean(1, keepdims=True), _UNSEEN_SHARE, 1)
+    odds = (1 - unseen) * shares / shares.mean(1, keepdims=True) + unseen
+    return dict(zip(totals["label"][::_FEATURES].to_pylist(), np.log(odds).astype(np.float32)))
+
+
+def _likeness(features: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """1 for a row whose grams its profile explains at least as well as chance does, and towards 0 below that."""
+    return np.exp(_STRANGENESS_SCALE * np.minimum(np.einsum("rf,rf,rf->r", features, features, profiles), 0))
+
+
 def _train_machine(examples: pa.Table, cost: float = 4.0, tolerance: float = 0.02) -> Iterator[pa.RecordBatch]:
     """A squared-hinge SVM by dual coordinate descent (Hsieh and others, 2008). The last weight is the bias."""
     order = pc.sort_indices(examples, [("draw", "ascending"), ("side", "ascending")]).to_numpy()
@@ -115,11 +161,12 @@ def _tournament(features: np.ndarray, machines: np.ndarray, players: int) -> tup
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages of each family, the machines between families, and those within each family."""
+    """The languages of each family, the machines between families, and each family's machines and profiles."""
 
     languages: list[list[str]]
     between: np.ndarray
     within: list[np.ndarray]
+    profiles: list[np.ndarray]
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The language and the score of each text."""
@@ -131,6 +178,7 @@ class LanguageModel:
             for family in np.unique(families):
                 rows, names = families == family, np.array(self.languages[family], object)
                 winners, confidence = _tournament(features[rows], self.within[family], len(names))
+                confidence *= _likeness(features[rows], self.profiles[family][winners])
                 labels[worded[rows]], scores[worded[rows]] = names[winners], family_scores[rows] * confidence
         return pa.StructArray.from_arrays([pa.array(labels, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
@@ -145,6 +193,41 @@ def _group_by_family(labels: Sequence[str], families: Mapping[str, str]) -> list
     return list(groups.values())
 
 
+def _small_table(like: DataFrame, rows: list[dict]) -> DataFrame:
+    """A broadcast table of rows whose number ``MOST_MACHINES`` bounds."""
+    return F.broadcast(like.sparkSession.createDataFrame(pa.Table.from_pylist(rows)))
+
+
+def _draw_sample(labelled: DataFrame, sizes: Mapping[str, int], per_language: int) -> DataFrame:
+    """The stored features of somewhat more than ``per_language`` distinct texts of each language."""
+    # Drawing a few more than needed before the shuffle keeps a dominant language out of one task.
+    odds = [{"label": name, "odds": (1.25 * per_language + 50) / size} for name, size in sizes.items()]
+    drawn = labelled.join(_small_table(labelled, odds), "label").where(F.col("draw") < F.col("odds") * _DRAWS)
+    describe = arrow_function(
+        lambda: _sparse_features, "slots array<smallint>, values array<float>", _SLICE_BYTES, _FEATURES // 4
+    )
+    return stage(with_fields(drawn.dropDuplicates(["label", "draw"]), describe("text"), "slots", "values").drop("text"))
+
+
+def _fit_machines(sample: DataFrame, duels: Sequence[tuple[list[str], list[str]]], per_side: int) -> np.ndarray:
+    """The weights of one machine for each duel of two teams of languages."""
+    weights = np.zeros((len(duels), _FEATURES + 1), np.float32)
+    if not duels:
+        return weights
+    seats = [
+        {"label": name, "machine": machine, "side": side, "places": max(1, per_side // len(team))}
+        for machine, duel in enumerate(duels)
+        for side, team in zip((1, -1), duel)
+        for name in team
+    ]
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw")).alias("place")
+    seated = sample.select("label", "draw", place).join(_small_table(sample, seats), "label").where("place <= places")
+    examples = sample.join(seated, ["label", "draw"]).select("machine", "draw", "side", "slots", "values")
+    trained = map_groups(examples, ["machine"], _train_machine, "machine long, weights array<float>").toArrow()
+    weights[trained["machine"].to_numpy()] = np.stack(trained["weights"].to_numpy())
+    return weights
+
+
 def train_language_model(
     docs: DataFrame,
     text: str = "text",
@@ -158,7 +241,6 @@ def train_language_model(
     family share its side evenly. Rows with a null or ``und`` label or without a letter teach nothing, and
     a model that learned nothing predicts ``und``. Labels that need over ``MOST_MACHINES`` raise ``ValueError``.
     """
-    spark = docs.sparkSession
     labelled = (
         docs.select(column(label).cast("string").alias("label"), F.make_valid_utf8(column(text)).alias("text"))
         .where((F.col("label") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
@@ -170,40 +252,23 @@ def train_language_model(
     bounds = np.cumsum([len(players) * (len(players) - 1) // 2 for players in tournaments])
     if bounds[-1] > MOST_MACHINES:
         raise ValueError(f"These labels need over {MOST_MACHINES} machines; group them into families")
+    if not languages:
+        return LanguageModel([], np.zeros((0, _FEATURES + 1), np.float32), [], [])
 
-    weights = np.zeros((bounds[-1], _FEATURES + 1), np.float32)
-    if len(weights):
-        duels = [duel for players in tournaments for duel in combinations(players, 2)]
-        seats = [
-            {"label": name, "machine": machine, "side": side, "places": max(1, sample_per_side // len(team))}
-            for machine, duel in enumerate(duels)
-            for side, team in zip((1, -1), duel)
-            for name in team
-        ]
-        # Drawing a few more than needed before the shuffle keeps a dominant language out of one task.
-        odds = [{"label": name, "odds": (1.25 * sample_per_side + 50) / size} for name, size in sizes.items()]
-        seats, odds = (F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows))) for rows in (seats, odds))
-        drawn = labelled.join(odds, "label").where(F.col("draw") < F.col("odds") * _DRAWS)
-        describe = arrow_function(
-            lambda: _sparse_features, "slots array<smallint>, values array<float>", _SLICE_BYTES, _FEATURES // 4
-        )
-        sample = stage(
-            with_fields(drawn.dropDuplicates(["label", "draw"]), describe("text"), "slots", "values").drop("text")
-        )
-        place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-        seated = sample.select("label", "draw", place.alias("place")).join(seats, "label").where("place <= places")
-        examples = sample.join(seated, ["label", "draw"]).select("machine", "draw", "side", "slots", "values")
-        trained = map_groups(examples, ["machine"], _train_machine, "machine long, weights array<float>").toArrow()
-        weights[trained["machine"].to_numpy()] = np.stack(trained["weights"].to_numpy())
-    between, *within = np.split(weights, bounds[:-1])
-    return LanguageModel(languages, between, within)
+    sample = _draw_sample(labelled, sizes, sample_per_side)
+    duels = [duel for players in tournaments for duel in combinations(players, 2)]
+    between, *within = np.split(_fit_machines(sample, duels, sample_per_side), bounds[:-1])
+    profile_of = _fit_profiles(sample)
+    profiles = [np.stack([profile_of[name] for name in family]) for family in languages]
+    return LanguageModel(languages, between, within, profiles)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1), from the whole text and from nothing else.
 
-    A text that is null or has no letter is ``und`` with score 0. An exact tie goes to the first label in
-    sort order. Each row gives one row. Other columns pass through, unless they have one of the two names.
+    A text that is null or has no letter is ``und`` with score 0. One in a script that was never learned gets
+    some learned label and a low score. An exact tie goes to the first label in sort order. Each row gives
+    one row. Other columns pass through, unless they have one of the two names.
     """
     tables = docs.sparkSession.sparkContext.broadcast(vars(model))
     predict = arrow_function(
