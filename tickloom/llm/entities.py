@@ -25,9 +25,16 @@ GIVEN_NAMES = {
 _TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Mme|Mlle|Sr|Sra)\.?|Herr|Frau|Monsieur|Madame|Señor|Señora|[Гг]-н|[Гг]-жа)"
 # Endings of surnames and patronymics that show the bearer's gender.
 _GENDERED_ENDING = "(?:ович|евич|овна|евна|ский|ская|ова|ева|ина|ов|ев|ин|ski|ska|ová|son|dóttir|ος|ου|ης|ας)$"
+# Words for a street: after its name in English, joined to it in German, and before it in Romance languages.
+_STREET_AFTER = "(?:Street|Avenue|Road|Lane|Drive|Boulevard|St|Ave|Rd|Blvd)"
+_STREET_JOINED = "(?:straße|strasse|gasse|allee)"
+_STREET_FRENCH = "(?:rue|avenue|boulevard|allée|impasse)"
+_STREET_IBERIAN = "(?:Calle|Avenida|Paseo|Rua)"
+_PARTICLES = "(?: (?:de|del|des|du|da|do|la|las|los)){0,2}"
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]*+"
+_STREET_NAME = rf"{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _SECRET_NAME = "(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secret)[_-]?key)"
@@ -62,16 +69,20 @@ NATIONAL_ID = Kind("national_id", ignored=r"\D", kept_head=r"^\d")
 IBAN = Kind("iban", ignored=" ", kept_head="^[a-z]{2}")
 IPV4 = Kind("ipv4")
 IPV6 = Kind("ipv6")
+MAC = Kind("mac", ignored=":")
 SECRET = Kind("secret", folds_case=False)
+# Only the street's name is replaced, so that neighbours stay neighbours.
+STREET = Kind("street", ignored=r"[\d,]", kept_tail=f"(?i)(?: {_STREET_AFTER}|{_STREET_JOINED} )$")
 GIVEN_NAME = Kind("given_name")
 SURNAME = Kind("surname", kept_tail=f"(?<=..){_GENDERED_ENDING}")
-KINDS = (EMAIL, PHONE, CARD, NATIONAL_ID, IBAN, IPV4, IPV6, SECRET, GIVEN_NAME, SURNAME)
+KINDS = (EMAIL, PHONE, CARD, NATIONAL_ID, IBAN, IPV4, IPV6, MAC, SECRET, STREET, GIVEN_NAME, SURNAME)
 
 # Where two forms start at the same place, the earlier one wins.
 FORMS = (
     Form(EMAIL, r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
     Form(SECRET, "[A-Z0-9]{16}", "A[KS]IA"),
     Form(SECRET, r"[\w-]{19,}[A-Za-z0-9]", "(?:gh[pousr]_|xox[abprs]-|[sp]k_(?:live|test)_|sk-|AIza)"),
+    Form(SECRET, r"[\w-]{10,}+\.[\w-]{10,}+\.[\w-]{9,}[A-Za-z0-9]", "(?:Bearer )?eyJ"),
     Form(SECRET, r"[\w.~+/-]{19,}[A-Za-z0-9]", "Bearer "),
     Form(SECRET, r"[A-Za-z0-9+/=\s]{31,}[A-Za-z0-9]", "PRIVATE KEY-----(?<=BEGIN [A-Z ]{0,12}PRIVATE KEY-----)"),
     Form(SECRET, r"""[^\s"',;]{5,}[\p{L}\p{N}]""", _SETTING + r"""[ \t]*(?:=[ \t]*|:[ \t]*(?=["']|\S{0,64}\d))["']?"""),
@@ -80,6 +91,11 @@ FORMS = (
     Form(NATIONAL_ID, r"\d{3}-\d\d-\d{4}"),
     Form(IPV4, rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Form(IPV6, rf"{_HEXTET}+:(?:(?:{_HEXTET}:){{6}}|(?:{_HEXTET}:){{1,5}}:(?:{_HEXTET}:){{0,4}}){_HEXTET}"),
+    Form(MAC, "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}"),
+    Form(STREET, f"{_STREET_NAME} {_STREET_AFTER}", r"\d{1,5}+[A-Za-z]? "),
+    Form(STREET, _STREET_NAME, rf"\d{{1,4}}+,? {_STREET_FRENCH}{_PARTICLES} "),
+    Form(STREET, rf"{_STREET_NAME},? \d{{1,4}}", f"{_STREET_IBERIAN}{_PARTICLES} "),
+    Form(STREET, rf"(?=\p{{Lu}}\p{{Ll}}{{7,40}}+ \d)\p{{L}}{{3,}}{_STREET_JOINED} \d{{1,4}}"),
     Form(PHONE, r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[.-]\d{4}", r"(?:\+?1[ .-]?)?"),
     Form(
         PHONE, r"(?=(?:[ .()-]{0,2}\d){7})\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}", r"\+(?:[17]|\d{3}(?=[ .(-])|\d\d)[ .-]?"

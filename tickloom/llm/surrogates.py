@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.llm.entities import CARD, GIVEN_NAMES, IBAN, IPV4, IPV6, KINDS, SECRET, Kind
+from tickloom.llm.entities import CARD, GIVEN_NAMES, IBAN, IPV4, IPV6, KINDS, MAC, SECRET, Kind
 from tickloom.llm.staging import let
 
 
@@ -123,7 +123,7 @@ def look_alike(kind: Column, value: Column, seed: Column, extra: int) -> Column:
     ends = by_kind(
         kind, lambda each: F.array(*(F.regexp_extract(value, kept, 0) for kept in (each.kept_head, each.kept_tail)))
     )
-    is_hex = kind.isin(SECRET.name, IPV6.name) & value.rlike(r"^[0-9A-Fa-f:-]+$")
+    is_hex = kind.isin(SECRET.name, IPV6.name, MAC.name) & value.rlike(r"^[0-9A-Fa-f:-]+$")
 
     def between(ends: Column) -> Column:
         head, tail = ends[0], ends[1]
