@@ -6,16 +6,21 @@ the columns of ``documents``; further columns are ignored, and an empty table gi
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.bpe import load_vocabulary, round_trip
+from tickloom.llm.cli import common_options, start_session
 from tickloom.llm.language import UNDETERMINED, identify_languages, train_language_model
 from tickloom.llm.mixing import mix
 from tickloom.llm.pii import replace_personal_data
 from tickloom.llm.queries import TRAINING_MIX, is_held_out, read_documents, surrogate_secret, token_digests, with_domain
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.session import output_folder
+from tickloom.sources.tables import SnapshotTable
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Two decisions that are both a toss-up score 0.25.
@@ -65,11 +70,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to ``<output_dir>/<stage>`` and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, job_run_id: str = "") -> DataFrame:
+    """Apply the stages to ``documents``. Each result is stored as table ``<output_dir>/<stage>`` and read by the next.
+
+    A run that repeats a ``job_run_id`` goes on from the first stage that has no complete result under that id.
+    Any other run computes all stages, and adds a snapshot to each table.
+    """
     folder, docs = output_folder(spark, output_dir), read_documents(spark, sf_dir)
     for name, apply in STAGES:
-        result = apply(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        table = SnapshotTable(spark, folder, name, compression="zstd")
+        done = table.find(job_run_id)
+        docs = table.read_commit(done) if done else table.replace(apply(spark, docs, sf_dir), job_run_id)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0], parents=[common_options()])
+    parser.add_argument("--job-run-id", default="", help="repeat an id to resume that run")
+    options = parser.parse_args(argv)
+    run(start_session("corpus pipeline", options.secret_file), options.data_dir, options.output_dir, options.job_run_id)
+
+
+if __name__ == "__main__":
+    main()

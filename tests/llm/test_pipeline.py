@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_decoys
 from tests.support import keyed
+from tickloom.sources.tables import SnapshotTable
 
 # The address is made up for the test.
 ADDRESS = "someone@mail.example.org"
@@ -21,6 +22,7 @@ ODD = [
     (204, LONG, None, None, None),
     (205, LONG + " ende", "de", "src1", 1),
     *[(206, f"{prose('es', 80, -2)} {ADDRESS}", "es", "src2", 1)] * 2,
+    (207, "今天天气很好，我们一起去公园散步，然后在湖边吃午饭。", None, "src1", 26),
     (None, prose("en", 80, -3), "en", "src3", 1),
 ]
 
@@ -31,9 +33,9 @@ def stages(spark, tmp_path_factory) -> dict[str, dict]:
     docs = documents(spark, TEXTS, LANGS).union(spark.createDataFrame(ODD, DOCUMENTS))
     with_decoys(docs, "score", "lang_pred", "domain").write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, str(folder), str(folder))
-    stored = {name: spark.read.parquet(f"{folder}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]}
+    stored = {name: SnapshotTable(spark, str(folder), name).read() for name, _ in corpus_pipeline.STAGES[:-1]}
     assert all(rows.dtypes == docs.dtypes for rows in stored.values())
-    assert stored.pop("language_id").count() == docs.count() - 3
+    assert stored.pop("language_id").count() == docs.count() - 4
     return {name: keyed(rows, "doc_id") for name, rows in (stored | {"bpe": result}).items()}
 
 
@@ -64,6 +66,28 @@ def test_the_mix_thins_out_a_flooding_source(spark):
     assert dict(mixed.groupBy("source").count().collect()) == {"flood": 67, "src1": 30}
 
 
+def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        return docs.where("assert_true(doc_id < 2) IS NULL") if started.count("second") == 1 else docs
+
+    started, folders = [], ["--data-dir", str(tmp_path), "--output-dir", str(tmp_path)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    documents(spark, TEXTS[:3]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.main([*folders, "--job-run-id", "monday"])
+    corpus_pipeline.main([*folders, "--job-run-id", "monday"])
+    finished = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path), "monday")
+    assert started == ["first", "second", "second"]
+    assert sorted(row.doc_id for row in finished.collect()) == [1, 2]
+    corpus_pipeline.main(folders)
+    assert started[3:] == ["first", "second"]
+
+
 @pytest.mark.parametrize("stage, n_kept", list(zip(dict(corpus_pipeline.STAGES).values(), [0, 1, 2, 0, 2])))
 def test_each_stage_takes_rows_of_nulls_and_an_empty_table(spark, stage, n_kept):
     nulls = with_decoys(spark.createDataFrame([(None,) * 5] * 2, DOCUMENTS), "row", "epoch", "n_replaced", "decoded")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +50,10 @@ def is_held_out() -> Column:
 
 def surrogate_secret(spark: SparkSession) -> str:
     """The session's secret for surrogates. The default is public, so set your own before you release a corpus."""
-    return spark.conf.get(SECRET_SETTING, "tickloom")
+    if secret := spark.conf.get(SECRET_SETTING, None):
+        return secret
+    logging.getLogger(__name__).warning("%s is not set, so anyone can test guesses against surrogates", SECRET_SETTING)
+    return "tickloom"
 
 
 def with_domain(docs: DataFrame) -> DataFrame:
@@ -126,3 +131,17 @@ def hash_shards(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Write the documents as shards of at most 16 MiB of text, and report where each one went."""
     stored = sharding.write_shards(read_documents(spark, data_dir), output_folder(spark, output_dir), SHARD_BYTES)
     return stored.select("doc_id", "shard", "depth", "n_bytes")
+
+
+JOBS = (
+    language_id,
+    quality_divergence,
+    simhash_near_duplicates,
+    embedding_near_duplicates,
+    suffix_array_dedup,
+    word_substring_dedup,
+    pii_surrogates,
+    source_mix,
+    hash_shards,
+    bpe_round_trip,
+)
