@@ -11,7 +11,16 @@ from tests.support import assert_same_rows, records, settings
 from tickloom.operators import blocks, windows
 from tickloom.operators.blocks import BLOCK, plan_cuts
 from tickloom.operators.joins import SALT, Lookup, measured_bytes, salt_hot_keys
-from tickloom.operators.ordered import group_max, group_min, group_size, position, previous, running_max, scan
+from tickloom.operators.ordered import (
+    copy_number,
+    group_max,
+    group_min,
+    group_size,
+    position,
+    previous,
+    running_max,
+    scan,
+)
 from tickloom.sizing import BLOCK_ROWS, BROADCAST_BYTES
 
 SCHEMA = "key string, time int, id int, value double"
@@ -60,6 +69,27 @@ def test_scan_equals_a_walk_along_each_group(spark, any_limits, copies):
     assert_same_rows(scan_everything(spark.createDataFrame(rows, SCHEMA), ["key"]), scanned_plainly(rows))
 
 
+@pytest.mark.parametrize("copies", [3, 400])
+def test_copies_are_numbered_in_the_order_of_their_positions(spark, any_limits, copies):
+    rows, seen, expected = skewed_rows(copies), Counter(), []
+    for row in scanned_plainly(rows):
+        seen[row["id"]] += 1
+        expected.append(dict(id=row["id"], no=row["no"], copy=seen[row["id"]]))
+    scanned = scan(spark.createDataFrame(rows, SCHEMA), ["key"], ["time", "id"], no=position(), copy=copy_number())
+    assert_same_rows(scanned.select("id", "no", "copy"), expected)
+
+
+@pytest.mark.parametrize("copies", [0, 400])
+def test_a_further_step_sees_every_group_once_and_whole(spark, any_limits, copies):
+    def summed(numbered):
+        return numbered.groupBy("key").agg(F.sum("no").alias("total"))
+
+    rows = skewed_rows(copies)
+    expected = [dict(key=key, total=n * (n + 1) // 2) for key, n in Counter(row[0] for row in rows).items()]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    assert_same_rows(scan(frame, ["key"], ["time", "id"], then=summed, no=position()), expected)
+
+
 def test_scan_without_keys_takes_all_rows_as_one_series(spark, tight_limits):
     rows = skewed_rows()
     assert_same_rows(scan_everything(spark.createDataFrame(rows, SCHEMA), []), scanned_plainly(rows, grouped=False))

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from tests.support import settings
 from tickloom import sizing
 from tickloom.operators.changes import change_feed
+from tickloom.operators.preparation import prepare_samples, readiness
 from tickloom.operators.quantiles import baseline_profile
 from tickloom.plans import downloads, forecasts, prices, questions, risk, samples, search
+from tickloom.session import materialize
 from tickloom.sources.inputs import read_input
 
 
@@ -38,6 +41,24 @@ def test_windows_of_long_series_are_cut_after_the_last_shuffle(plan_of, tight_li
     assert not re.search(r"Exchange\nInput .*sequence#", plan)
 
 
+def prepared_samples(spark, data_dir):
+    bars, configs = (read_input(spark, data_dir, name) for name in ("price_bars", "series_configs"))
+    return prepare_samples(bars, materialize(readiness(bars, configs)))
+
+
+def test_samples_with_their_ids_take_one_scan_and_one_shuffle(plan_of):
+    plan = plan_of(prepared_samples)
+    assert (len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)), shuffles(plan)) == (1, 1)
+
+
+@pytest.mark.parametrize("job", [prepared_samples, prices.sliding_price_windows, risk.rolling_window_risk])
+def test_only_the_long_series_are_shuffled_a_second_time_for_their_windows(spark, plan_of, job):
+    with settings(spark, {sizing.BLOCK_ROWS.setting: "100"}):
+        tree = plan_of(job).partition("\n\n")[0]
+    short, long = re.split(r"\n +\+- ", tree.partition("Union")[2], maxsplit=1)
+    assert [(branch.count("Scan parquet"), branch.count(" Exchange")) for branch in (short, long)] == [(1, 1), (2, 4)]
+
+
 def test_the_change_feed_shuffles_each_window_once(plan_of):
     def feed(spark, data_dir):
         return change_feed(read_input(spark, data_dir, "stored_samples"), *samples.SAMPLE_KEYS, samples.PAYLOAD)

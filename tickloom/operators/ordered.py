@@ -19,6 +19,8 @@ from tickloom.operators.joins import join_null_safe
 from tickloom.session import materialize
 from tickloom.sizing import spread
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Series:
@@ -58,6 +60,8 @@ class Measure:
     carry: Callable[[str, Frames], Column]
     # The result, from the value in the block and the carry; the carry may be null.
     combine: Callable[[str, str], Column]
+    # Whether it numbers the rows that tie in the order.
+    counts_copies: bool = False
 
 
 def position() -> Measure:
@@ -70,6 +74,15 @@ def position() -> Measure:
     )
 
 
+def copy_number() -> Measure:
+    """The row's number among those that tie with it, from 1. Ties share a block, so nothing is carried."""
+
+    def among_ties(frames: Frames) -> Column:
+        return (F.row_number().over(frames.ordered) - F.rank().over(frames.ordered) + 1).cast("bigint")
+
+    return replace(position(), in_block=among_ties, combine=lambda own, _: F.col(own), counts_copies=True)
+
+
 def previous(value: ColumnOrName) -> Measure:
     """The value of the row before; ``value`` must never be null."""
     return Measure(
@@ -114,26 +127,46 @@ def group_max(value: ColumnOrName) -> Measure:
     return _of_whole_group(F.max(value), F.max)
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], then: Step | None = None, **measures: Measure
+) -> DataFrame:
     """Add one column per measure, computed along each group in ``order``, nulls last.
 
     Without ``keys`` all rows form one group. ``rows`` is read up to three times but shuffled
     once, so materialize it first if it is costly to compute.
+
+    ``then`` is a further step that works on each group by itself. It gets the short groups apart
+    from the long ones, for one more read, so that only the long ones are shuffled again for it.
     """
+    finish = then or (lambda scanned: scanned)
     if not keys:
-        return scan(rows.withColumn("_all", F.lit(0)), ["_all"], order, **measures).drop("_all")
+        return finish(scan(rows.withColumn("_all", F.lit(0)), ["_all"], order, **measures).drop("_all"))
     cuts = plan_cuts(rows, keys, order)
     if cuts is None:
-        frames = Frames(keys, order)
-        return spread(rows, *keys).withColumns({name: measure.in_block(frames) for name, measure in measures.items()})
+        return finish(_scan_whole(spread(rows, *keys), Frames(keys, order), measures))
     if cuts.has_heavy_ties:
-        # No cut can fall between copies until they are told apart, by an id that is stored.
-        told_apart = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
-        return scan(told_apart, keys, [*order, "_copy"], **measures).drop("_copy")
-    return _scan_blocks(rows, cuts, measures)
+        return finish(_scan_copies(rows, keys, order, measures))
+    if then is None:
+        return _scan_blocks(rows, cuts, measures, "left")
+    short = _scan_whole(cuts.uncut(rows), Frames(keys, order), measures)
+    return then(short).unionByName(then(_scan_blocks(rows, cuts, measures, "inner")))
+
+
+def _scan_whole(rows: DataFrame, frames: Frames, measures: dict[str, Measure]) -> DataFrame:
+    return rows.withColumns({name: measure.in_block(frames) for name, measure in measures.items()})
 
 
-def _scan_blocks(rows: DataFrame, cuts: Cuts, measures: dict[str, Measure]) -> DataFrame:
+def _scan_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """No cut can fall between copies until they are told apart, by an id that is stored."""
+    told_apart = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
+    if of_copies := {name: position() for name, measure in measures.items() if measure.counts_copies}:
+        told_apart = materialize(scan(told_apart, [*keys, *order], ["_copy"], **of_copies))
+    others = {name: measure for name, measure in measures.items() if name not in of_copies}
+    return (scan(told_apart, keys, [*order, "_copy"], **others) if others else told_apart).drop("_copy")
+
+
+def _scan_blocks(rows: DataFrame, cuts: Cuts, measures: dict[str, Measure], how: str) -> DataFrame:
+    """The rows of the groups that are cut if ``how`` is ``inner``, and of all groups if it is ``left``."""
     block = [*cuts.keys, BLOCK]
     within, across = Frames(block, cuts.order), Frames(cuts.keys, [BLOCK])
     key = sort_key(cuts.order)
@@ -145,9 +178,7 @@ def _scan_blocks(rows: DataFrame, cuts: Cuts, measures: dict[str, Measure]) -> D
     carries = summaries.select(
         *block, *(measure.carry(name, across).alias(f"_carry_{name}") for name, measure in measures.items())
     )
-    windowed = cuts.locate(rows, "left").withColumns(
-        {name: measure.in_block(within) for name, measure in measures.items()}
-    )
+    windowed = _scan_whole(cuts.locate(rows, how), within, measures)
     # There is one carry per block of a cut group, so no more than twice MAX_CUTS.
     return (
         join_null_safe(windowed, F.broadcast(carries), block, "left")

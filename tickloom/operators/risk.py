@@ -65,9 +65,11 @@ def rolling_risk(rows: DataFrame, series: Series, length: int) -> DataFrame:
             offsets, pa.StructArray.from_arrays(columns, ["volatility", "max_drawdown"])
         )
 
-    numbered = scan(rows, series.keys, series.order, seq_no=position())
+    def runs(numbered: DataFrame) -> DataFrame:
+        return pack_runs(numbered, series.keys, length - 1, [*series.order, series.value])
+
     return (
-        pack_runs(numbered, series.keys, length - 1, [*series.order, series.value])
+        scan(rows, series.keys, series.order, then=runs, seq_no=position())
         .select(
             *series.keys,
             F.expr(f"slice(run, {length}, size(run)) AS last"),

@@ -71,8 +71,11 @@ def scale_with_train_range(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def sliding_price_windows(spark: SparkSession, data_dir: DataDir, *, length: int = WINDOW) -> DataFrame:
     """Every symbol's whole history as scaled windows, each labelled with the close that follows."""
-    scaled = scale_series(read_closes(spark, data_dir), CLOSES)
-    return sliding_windows(scaled, CLOSES.keys, "scaled_target", length, keep=["bar_time"])
+    return scale_series(
+        read_closes(spark, data_dir),
+        CLOSES,
+        then=lambda scaled: sliding_windows(scaled, CLOSES.keys, "scaled_target", length, keep=["bar_time"]),
+    )
 
 
 def export_latest_windows(
