@@ -44,6 +44,27 @@ def test_links_around_the_threshold_and_in_a_crowd_match_brute_force(spark, dime
     assert in_order(embedding_components(table, tile_rows=tile_rows), "vec_id") == brute_force(vectors, labels)
 
 
+def low_rank_crowd(draw: np.random.Generator) -> np.ndarray:
+    """Scattered vectors, of which a third are near copies that vary in only three directions."""
+    vectors = draw.standard_normal((3_000, 64))
+    vectors[:1_000] = vectors[0] + 0.3 * draw.standard_normal((1_000, 3)) @ draw.standard_normal((3, 64))
+    return vectors
+
+
+def uneven_dimensions(draw: np.random.Generator) -> np.ndarray:
+    """Long vectors whose variance lies mostly in a few dimensions."""
+    return draw.standard_normal((1_500, 768)) / np.arange(1, 769) ** 1.5
+
+
+@pytest.mark.parametrize("make_vectors", [low_rank_crowd, uneven_dimensions])
+def test_links_that_run_straight_across_a_cell_border_match_brute_force(spark, make_vectors):
+    vectors = make_vectors(np.random.default_rng(0))
+    table = spark.createDataFrame([(no, vector, 0) for no, vector in enumerate(vectors.tolist())], EMBEDDINGS)
+    found, expected = in_order(embedding_components(table), "vec_id"), brute_force(vectors, np.zeros(len(vectors)))
+    assert sum(row[1] for row in found) // 2 == sum(row[1] for row in expected) // 2
+    assert found == expected
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
     rows = [(no, vector, 1) for no, vector in enumerate(unusable)] + [(12, [1.0, 1.0], None), (13, [1.0, 1.0], None)]

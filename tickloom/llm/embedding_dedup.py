@@ -5,7 +5,8 @@ a correction factor: the cosine between the offset and its code. A code and its
 of the inner product with any query, and a bound on the error. Only pairs whose upper bound reaches the
 threshold are recomputed exactly, so no link is false.
 
-Every distinct vector lives in the cell of its nearest centre, and queries the cells whose border is near.
+Every distinct vector lives in the cell of its nearest centre, and queries each cell whose border is within half of
+the longest possible link. So at least one end of every link queries the other's cell, however the data is shaped.
 A large cell is cut into tiles of bounded size. A tile returns link counts and a spanning forest, never pairs.
 """
 
@@ -131,9 +132,11 @@ class _Index:
             closeness = _closeness(points, centres)
             home = closeness.argmax(1)
             own = centres[home]
-            # Across a border, one end of a link is within half of the link's extent along the border's normal.
-            reach = (2 - 2 * self.threshold) ** 0.5 * min(1.0, self.sigmas / length**0.5) / 2
-            gaps = np.sqrt(np.maximum((own**2).sum(1, keepdims=True) - 2 * _closeness(own, centres), 0))
+            # Whatever its direction, a link across a border has one end within half of its length from that border.
+            reach = (2 - 2 * self.threshold) ** 0.5 / 2
+            # Single precision would round the gap between two centres in a tight crowd to zero.
+            wide = centres.astype(np.float64)
+            gaps = np.sqrt(np.maximum((wide**2).sum(1)[home, None] - 2 * _closeness(wide[home], wide), 0))
             near = closeness.max(1, keepdims=True) - closeness <= reach * gaps + 1e-4
             cells = pa.ListArray.from_arrays(
                 offsets_of(near.sum(1)).astype(np.int32), np.nonzero(near)[1].astype(np.int32)
@@ -206,7 +209,7 @@ def embedding_components(
     """For each row its ``key``, ``n_links``, ``component_id`` (the smallest key reachable) and ``kept``.
 
     Rows of equal label and length link if their cosine, in double precision, is at least ``threshold``.
-    Estimates and cell borders allow for ``sigmas`` standard errors; at 4, the estimate of a link at the very
+    Cells lose no link. Estimates allow for ``sigmas`` standard errors; at 4, the estimate of a link at the very
     threshold falls short about once in 30,000 times at most.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero, or holds a null or
