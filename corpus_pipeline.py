@@ -7,7 +7,11 @@ the columns of ``documents``; further columns are ignored, and an empty table gi
 from __future__ import annotations
 
 import argparse
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from itertools import count
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +24,6 @@ from tickloom.llm.pii import replace_personal_data
 from tickloom.llm.queries import TRAINING_MIX, is_held_out, read_documents, surrogate_secret, token_digests, with_domain
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.session import output_folder
-from tickloom.sources.tables import SnapshotTable
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Two decisions that are both a toss-up score 0.25.
@@ -70,17 +73,32 @@ STAGES = [
 ]
 
 
+def _find_attempt(spark: SparkSession, stage_folder: str) -> tuple[str, bool]:
+    """The folder for a stage's result, and whether it is complete. What a stopped write left is passed over."""
+    at = spark._jvm.org.apache.hadoop.fs.Path
+    files = at(stage_folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    for number in count(1):
+        path = f"{stage_folder}/attempt-{number}"
+        done = files.exists(at(path, "_SUCCESS"))
+        if done or not files.exists(at(path)):
+            return path, done
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, job_run_id: str = "") -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as table ``<output_dir>/<stage>`` and read by the next.
+    """Apply the stages to ``documents``. Each result is stored as plain Parquet and read by the next.
 
+    It lies in ``<output_dir>/run-<job_run_id>/<stage>/attempt-<n>``, and is complete once ``_SUCCESS`` is there.
     A run that repeats a ``job_run_id`` goes on from the first stage that has no complete result under that id.
-    Any other run computes all stages, and adds a snapshot to each table.
+    A run without one gets a new id that begins with the time.
     """
-    folder, docs = output_folder(spark, output_dir), read_documents(spark, sf_dir)
+    run_id = quote(job_run_id, safe="") if job_run_id else f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
+    folder, docs = f"{output_folder(spark, output_dir)}/run-{run_id}", read_documents(spark, sf_dir)
     for name, apply in STAGES:
-        table = SnapshotTable(spark, folder, name, compression="zstd")
-        done = table.find(job_run_id)
-        docs = table.read_commit(done) if done else table.replace(apply(spark, docs, sf_dir), job_run_id)
+        path, done = _find_attempt(spark, f"{folder}/{name}")
+        if not done:
+            writer = apply(spark, docs, sf_dir).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(path, compression="zstd")
+        docs = spark.read.parquet(path)
     return docs
 
 

@@ -7,7 +7,6 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_decoys
 from tests.support import keyed
-from tickloom.sources.tables import SnapshotTable
 
 # The address is made up for the test.
 ADDRESS = "someone@mail.example.org"
@@ -33,7 +32,8 @@ def stages(spark, tmp_path_factory) -> dict[str, dict]:
     docs = documents(spark, TEXTS, LANGS).union(spark.createDataFrame(ODD, DOCUMENTS))
     with_decoys(docs, "score", "lang_pred", "domain").write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, str(folder), str(folder))
-    stored = {name: SnapshotTable(spark, str(folder), name).read() for name, _ in corpus_pipeline.STAGES[:-1]}
+    (run,) = folder.glob("run-*")
+    stored = {name: spark.read.parquet(f"{run}/{name}/attempt-1") for name, _ in corpus_pipeline.STAGES[:-1]}
     assert all(rows.dtypes == docs.dtypes for rows in stored.values())
     assert stored.pop("language_id").count() == docs.count() - 4
     return {name: keyed(rows, "doc_id") for name, rows in (stored | {"bpe": result}).items()}
@@ -88,6 +88,25 @@ def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, tmp_path, monkeyp
     assert started[3:] == ["first", "second"]
 
 
+def test_stages_are_plain_parquet_and_count_only_with_their_marker(spark, tmp_path, monkeypatch):
+    def run(job_run_id: str) -> list[int]:
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), str(out), job_run_id).collect())
+
+    out, conditions = tmp_path / "out", iter(["doc_id = 0", "doc_id > 0", "false"])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda spark, docs, sf_dir: docs.where(next(conditions)))])
+    documents(spark, TEXTS[:3]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert run("monday") == [0]
+    first = out / "run-monday/only/attempt-1"
+    assert list(out.rglob("_*")) == [first / "_SUCCESS"]
+
+    (first / "_SUCCESS").unlink()
+    left_behind = set(first.iterdir())
+    assert run("monday") == run("monday") == [1, 2]
+    assert set(first.iterdir()) == left_behind
+    assert run("../*: {ç}=%") == run("../*: {ç}=%") == []
+    assert len(list(out.iterdir())) == 2
+
+
 @pytest.mark.parametrize("stage, n_kept", list(zip(dict(corpus_pipeline.STAGES).values(), [0, 1, 2, 0, 2])))
 def test_each_stage_takes_rows_of_nulls_and_an_empty_table(spark, stage, n_kept):
     nulls = with_decoys(spark.createDataFrame([(None,) * 5] * 2, DOCUMENTS), "row", "epoch", "n_replaced", "decoded")
