@@ -95,7 +95,7 @@ class Retriever:
         halves = (F.bit_xor(F.xxhash64(F.lit(half), "term", "weight")).alias(half) for half in ("high", "low"))
         copies = self._postings.groupBy("doc_no").agg(F.struct(*halves).alias("digest"))
         contenders = top_per_group(copies, ["digest"], [F.desc("doc_no")], self.k)
-        postings = self._postings.join(contenders, "doc_no", "left_semi")
+        postings = join_lookup(self._postings, contenders.select("doc_no"), ["doc_no"], "left_semi")
 
         best = top_documents(self.index.vectorize(texts, "query_id", "_text"), postings, self.k, self.caution)
         in_order = "sort_array(collect_list(struct(hit_rank, struct(doc_no, score) AS hit))).hit AS hits"

@@ -1,37 +1,39 @@
 """The best documents for many queries over a large corpus, without scoring every pair.
 
-Some terms occur in nearly every document, so a plain join on terms would pair every query
-with every document. This follows the threshold algorithm (Fagin, Lotem and Naor, 2001):
-
-1. Each term's postings are sorted by falling weight and cut into pages.
-2. A query reads the first page of each of its terms. The k-th best of these partial scores
-   is a floor that the true k-th best can't be below.
-3. It reads 1, 2, 4, ... pages of a term, going deeper first where a page lowers the bound on unread
-   weights most, until no document that it has not met can reach the floor.
-4. Of the documents it met, only those that could still reach the floor are scored in full.
+Some terms occur in nearly every document, so a join on terms would shuffle postings once for every
+query that reads them. Instead, whole vectors are shuffled, a few times each:
+
+1. Queries are dealt into groups and documents into shards. Each group meets each shard in one task, a
+   tile, which holds the queries while the documents stream past in chunks, with their weights rounded up.
+2. A tile follows the threshold algorithm (Fagin, Lotem and Naor, 2001). A query's k-th best score so far is
+   its floor. It reads 1, 2, 4, ... pages of a term's heaviest postings, until no unmet document can reach that.
+3. Only the documents that are among a query's k best, or within the rounding of them, leave the tiles.
+   They are scored in full, with their true weights.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.kernels.pruning import Rules, Vectors, best_pairs
 from tickloom.kernels.scoring import TIE_DECIMALS
-from tickloom.operators.joins import Lookup, join_lookup
-from tickloom.operators.ordered import position, scan, top_per_group
+from tickloom.operators.joins import Lookup
+from tickloom.operators.ordered import top_per_group
 from tickloom.session import materialize, ship_with_tasks
-from tickloom.sizing import BLOCK_ROWS, task_count
+from tickloom.sizing import TILE_TERMS
 
 PAGE_POSTINGS = 64
-# A page takes about as much memory as this many ordinary rows.
-_ROWS_PER_PAGE = 8
 
-# How much of its upper bound an unread weight is taken to be. All of it gives the exact result;
-# less reads and scores fewer documents, and misses a few of the best.
+# How much of its upper bound a weight beyond the first page is taken to be, and how much of the rounding is allowed
+# for. All of it gives the exact result; less reads and scores fewer documents, and misses a few of the best.
 EXACT = 1.0
 APPROXIMATE = 0.4
 
@@ -39,168 +41,105 @@ APPROXIMATE = 0.4
 _UNMET_SHARE = 0.8
 # Floors are lowered by this much, so that a document that ties after rounding survives.
 _TIE_MARGIN = 10.0 ** (1 - TIE_DECIMALS)
+# A weight travels as a two-byte level, and is exp(-level / _LEVELS) there: at most 0.2% too high.
+_LEVELS = 512
+# A score in a tile is at most this many levels too high: one for either weight, and room for single precision.
+_ROUNDING = 2.25
+# Every shard has to find a query's floor for itself, so a grid has this many times more groups than shards.
+_GROUPS_PER_SHARD = 3
 
 
 def top_documents(queries: DataFrame, postings: DataFrame, k: int, caution: float = EXACT) -> DataFrame:
     """Rows (query_id, doc_no, score, hit_rank), from (query_id, term, weight) and (doc_no, term, weight)."""
-    queries = materialize(queries.selectExpr("query_id", "term", "weight AS query_weight"))
+    ship_with_tasks()
+    queries = materialize(queries.select("query_id", "term", "weight"))
     asked = Lookup(queries.select("term").distinct().withColumn("term_id", F.monotonically_increasing_id()), ["term"])
-    postings = materialize(asked.attach(postings).select("term_id", "doc_no", "weight"))
-    pages = Lookup(_pages(postings, max(k, PAGE_POSTINGS)), ["term_id", "page"])
-    vectors = materialize(_query_vectors(queries, _term_bounds(pages.table, k).join(asked.table, "term_id")))
-
-    seeds = _meet(_first_look(vectors), pages)
-    met = materialize(_meet(_deep_look(vectors.join(_floors(seeds, k), "query_id"), caution), pages))
-    raised = _floors(met, k).join(vectors, "query_id")
-    raised = raised.selectExpr("query_id", "floor", "terms.term_id AS term_ids", "terms.query_weight AS query_weights")
-    contenders = materialize(join_lookup(met, raised, ["query_id"]).where("at_most >= floor"))
+    vectors, documents = _vectors(asked.attach(queries), "query_id"), _vectors(asked.attach(postings), "doc_no")
+
+    floor_share = math.exp(-caution * _ROUNDING / _LEVELS)
+    rules = Rules(k, max(k, PAGE_POSTINGS), caution, _UNMET_SHARE, floor_share, _TIE_MARGIN)
+    search = partial(_search_tile, rules=rules, chunk_postings=max(1, TILE_TERMS.of(documents) // 2))
+    met = materialize(_tiles(vectors, documents).mapInArrow(search, "query_id bigint, doc_no bigint, at_most double"))
+    contenders = met.join(_floors(met, rules), "query_id").where("at_most >= floor").select("query_id", "doc_no")
+    contenders = materialize(contenders).join(vectors.withColumnRenamed("weights", "query_weights"), "query_id")
     ranking = [F.round("score", TIE_DECIMALS).desc(), F.desc("doc_no")]
-    return top_per_group(_full_scores(contenders, postings), ["query_id"], ranking, k, "hit_rank")
+    return top_per_group(_full_scores(contenders, documents), ["query_id"], ranking, k, "hit_rank")
 
 
-def _pages(postings: DataFrame, size: int) -> DataFrame:
-    negated = postings.withColumn("lightness", -F.col("weight"))
-    return (
-        scan(negated, ["term_id"], ["lightness", "doc_no"], rank=position())
-        .groupBy("term_id", F.expr(f"(rank - 1) div {size} AS page"))
-        .agg(F.expr("collect_list(struct(doc_no, weight)) AS entries"))
-        .selectExpr("term_id", "page", "entries.doc_no AS doc_nos", "entries.weight AS weights")
-    )
+def _vectors(weights: DataFrame, key: str) -> DataFrame:
+    """One stored row per ``key``, with its ``term_ids`` and their ``weights``."""
+    listed = weights.groupBy(key).agg(F.expr("collect_list(struct(term_id, weight)) AS entries"))
+    return materialize(listed.selectExpr(key, "entries.term_id AS term_ids", "entries.weight AS weights"))
 
 
-def _term_bounds(pages: DataFrame, k: int) -> DataFrame:
-    """Per term: ``n_pages``, its ``kth_weight``, and as ``ceilings`` the highest weights beyond 1, 2, 4, ... pages.
+def _tiles(queries: DataFrame, documents: DataFrame) -> DataFrame:
+    """One partition per group and shard, queries first.
 
-    ``steps`` tells how far each doubling lowers the ceiling, and the best fall per page from there on.
+    There is about one tile per core, and there are more only if a group would not fit a task.
     """
-    falls = "transform(ceilings, (ceiling, depth) -> ceiling - nvl(get(ceilings, depth + 1), 0D))"
-    rates = "transform(falls, (fall, depth) -> fall / least(shiftleft(1L, depth), n_pages - shiftleft(1L, depth)))"
-    steps = "transform(falls, (fall, depth) -> struct(array_max(slice(rates, depth + 1, size(rates))) AS rate, fall))"
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_terms = queries.selectExpr("sum(size(term_ids))").first()[0] or 0
+    shards = max(1, round(math.sqrt(cores / _GROUPS_PER_SHARD)))
+    side_by_side = max(1, cores // shards)
+    groups = side_by_side * max(1, math.ceil(n_terms / TILE_TERMS.of(queries) / side_by_side))
+
+    def dealt(vectors: DataFrame, key: str, n_copies: int, tile: str) -> DataFrame:
+        return vectors.selectExpr(
+            f"{key == 'doc_no'} AS is_document",
+            f"bigint({key}) AS id",
+            "term_ids",
+            f"transform(weights, weight -> smallint(floor(-ln(weight) * {_LEVELS}))) AS levels",
+        ).selectExpr("*", f"explode(transform(sequence(0, {n_copies - 1}), copy -> int({tile}))) AS tile")
+
+    asking = dealt(queries, "query_id", shards, f"pmod(xxhash64(id), {groups}) * {shards} + copy")
+    named = documents.where("doc_no IS NOT NULL")
     return (
-        pages.groupBy("term_id")
-        .agg(
-            F.expr("count(1) AS n_pages"),
-            F.expr(f"nvl(max(get(sort_array(weights, false), {k - 1})) FILTER (WHERE page = 0), 0D) AS kth_weight"),
-            F.expr(
-                "sort_array(collect_list(array_max(weights)) FILTER (WHERE bit_count(page) = 1), false) AS ceilings"
-            ),
-        )
-        .withColumn("falls", F.expr(falls))
-        .withColumn("rates", F.expr(rates))
-        .selectExpr("term_id", "n_pages", "kth_weight", "ceilings", f"{steps} AS steps")
+        asking.unionByName(dealt(named, "doc_no", groups, f"copy * {shards} + pmod(xxhash64(id), {shards})"))
+        .repartitionById(groups * shards, F.col("tile"))
+        .drop("tile")
+        .sortWithinPartitions("is_document", "id")
     )
 
 
-def _query_vectors(queries: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Per query: its ``terms``, and a score that k documents reach through one term alone."""
-    return (
-        join_lookup(queries, bounds, ["term"])
-        .groupBy("query_id")
-        .agg(
-            F.expr("collect_list(struct(term_id, query_weight, n_pages, ceilings, steps)) AS terms"),
-            F.expr("max(query_weight * kth_weight) AS assured"),
-        )
-    )
+def _search_tile(batches: Iterator[pa.RecordBatch], rules: Rules, chunk_postings: int) -> Iterator[pa.RecordBatch]:
+    parts = groupby(_cut_at_chunks(batches, chunk_postings), lambda piece: piece[0])
+    chunks = ((number, _as_vectors([rows for _, rows in pieces])) for number, pieces in parts)
+    number, queries = next(chunks, (0, None))
+    if number < 0:
+        for pairs in best_pairs(queries, (documents for _, documents in chunks), rules):
+            yield pa.record_batch(pairs, ["query_id", "doc_no", "at_most"])
 
 
-def _first_look(vectors: DataFrame) -> DataFrame:
-    """The reading plan for the first pages, which takes unread weights as 0."""
-    return vectors.selectExpr(
-        "query_id",
-        f"assured - {_TIE_MARGIN}D AS floor",
-        "0D AS unmet",
-        "1L AS n_parts",
-        "inline(terms)",
-        "0D AS unread",
-        "0L AS page",
-    )
+def _cut_at_chunks(batches: Iterator[pa.RecordBatch], chunk_postings: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A tile's rows under the number of their chunk, which is -1 for the queries."""
+    seen = 0
+    for batch in batches:
+        is_document = batch["is_document"].to_numpy(zero_copy_only=False)
+        sizes = batch["term_ids"].value_lengths().to_numpy() * is_document
+        numbers = np.where(is_document, (seen + sizes.cumsum()) // chunk_postings, -1)
+        seen += int(sizes.sum())
+        for start, end in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-2)), len(batch)]):
+            yield numbers[start], batch[start:end]
 
 
-def _deep_look(vectors: DataFrame, caution: float) -> DataFrame:
-    """The plan with one row per query and page that it must read.
-
-    ``unread`` bounds a term's weight beyond these pages, and ``unmet`` is the score that a
-    document would have with all such weights.
-    """
-    cheapest_first = f"""sort_array(flatten(transform(terms, term -> transform(term.steps, step -> struct(
-        term.query_weight * step.rate AS rate, {caution}D * term.query_weight * step.fall AS fall)))))"""
-    # The doublings that gain least are left out, for as long as what they would rule out stays below the floor.
-    least_rate = f"""aggregate({cheapest_first}, struct(0D AS unmet, double('inf') AS rate), (so_far, step) -> struct(
-        so_far.unmet + step.fall AS unmet,
-        if(so_far.unmet + step.fall < {_UNMET_SHARE}D * floor, so_far.rate, least(so_far.rate, step.rate)) AS rate)
-    ).rate"""
-    depths = "transform(terms, term -> size(filter(term.steps, step -> term.query_weight * step.rate >= least_rate)))"
-    reads = f"""zip_with(terms, {depths}, (term, depth) -> struct(
-        term.term_id, term.query_weight, {caution}D * nvl(get(term.ceilings, depth), 0D) AS unread,
-        least(term.n_pages, shiftleft(1L, depth)) AS n_pages))"""
-    pages_read = "aggregate(reads, 0L, (n, term) -> n + term.n_pages)"
-    planned = vectors.withColumn("least_rate", F.expr(f"explode(array({least_rate}))"))
-    return (
-        materialize(planned.selectExpr("query_id", "floor", f"{reads} AS reads"))
-        .selectExpr(
-            "*",
-            "aggregate(reads, 0D, (sum, term) -> sum + term.query_weight * term.unread) AS unmet",
-            f"ceil({pages_read} * {_ROWS_PER_PAGE} / {BLOCK_ROWS.of(vectors)}) AS n_parts",
-        )
-        .selectExpr("query_id", "floor", "unmet", "n_parts", "inline(reads)")
-        .withColumn("page", F.expr("explode(sequence(0L, n_pages - 1))"))
-    )
+def _as_vectors(pieces: list[pa.RecordBatch]) -> Vectors:
+    rows = pa.concat_batches(pieces)
+    starts = np.append(0, rows["term_ids"].value_lengths().to_numpy().cumsum())
+    weights = np.exp(rows["levels"].flatten().to_numpy() / -_LEVELS).astype(np.float32)
+    return Vectors(rows["id"].to_numpy(), starts, rows["term_ids"].flatten().to_numpy(), weights)
 
 
-def _meet(plan: DataFrame, pages: Lookup) -> DataFrame:
-    """The documents on a query's pages that can reach its floor, with their ``partial`` score and ``at_most``.
-
-    Pages travel whole to their queries, so the pairs in them are never shuffled. Only a query
-    with more postings than one task should hold is split into parts, by document.
-    """
-    ship_with_tasks()
-    pieces = """inline(if(n_parts = 1,
-        array(struct(0L AS part, doc_nos, weights)),
-        zip_with(doc_nos, weights, (doc_no, weight) -> struct(
-            pmod(xxhash64(doc_no), n_parts) AS part, array(doc_no) AS doc_nos, array(weight) AS weights))))"""
-    return (
-        pages.attach(plan.drop("n_pages", "ceilings", "steps"))
-        .selectExpr("query_id", "floor", "unmet", "query_weight", "unread", pieces)
-        .repartition(task_count(plan), "query_id", "part")
-        .groupBy("query_id", "part", "floor", "unmet")
-        .agg(F.expr("collect_list(struct(query_weight, unread, doc_nos, weights)) AS pages"))
-        .mapInArrow(_sum_pages, "query_id bigint, doc_no bigint, partial double, at_most double")
-    )
+def _floors(met: DataFrame, rules: Rules) -> DataFrame:
+    """What the k-th best document of each query scores at least. One that met fewer has met all there are."""
+    best = top_per_group(met, ["query_id"], [F.desc("at_most")], rules.k)
+    return best.groupBy("query_id").agg((F.min("at_most") * rules.floor_share - rules.margin).alias("floor"))
 
 
-def _sum_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for queries in batches:
-        pages = queries["pages"].flatten()
-        page_of = pc.list_parent_indices(pages.field("doc_nos")).to_numpy()
-        query_weight, unread = (pages.field(name).to_numpy()[page_of] for name in ("query_weight", "unread"))
-        weight = pages.field("weights").flatten().to_numpy()
-        entries = {
-            "row": pc.list_parent_indices(queries["pages"]).to_numpy()[page_of],
-            "doc_no": pages.field("doc_nos").flatten(),
-            "partial": query_weight * weight,
-            "gain": query_weight * (weight - unread),
-        }
-        by_pair = pa.table(entries).group_by(["row", "doc_no"], use_threads=False)
-        for pairs in by_pair.aggregate([("partial", "sum"), ("gain", "sum")]).to_batches():
-            query = queries.select(["query_id", "floor", "unmet"]).take(pairs["row"])
-            at_most = pc.add(query["unmet"], pairs["gain_sum"])
-            met = {"query_id": query["query_id"], "doc_no": pairs["doc_no"], "partial": pairs["partial_sum"]}
-            yield pa.record_batch(met | {"at_most": at_most}).filter(pc.greater_equal(at_most, query["floor"]))
-
-
-def _floors(met: DataFrame, k: int) -> DataFrame:
-    """The k-th best partial score of each query. One that met fewer documents has met all there are."""
-    best = top_per_group(met, ["query_id"], [F.desc("partial")], k)
-    return best.groupBy("query_id").agg(F.expr(f"min(partial) - {_TIE_MARGIN}D AS floor"))
-
-
-def _full_scores(contenders: DataFrame, postings: DataFrame) -> DataFrame:
+def _full_scores(contenders: DataFrame, documents: DataFrame) -> DataFrame:
     """The cosine of each contender and its query, over all the terms they share."""
-    vector = F.expr("map_from_entries(collect_list(struct(term_id, weight))) AS vector")
+    products = "zip_with(term_ids, query_weights, (term_id, weight) -> weight * nvl(vector[term_id], 0D))"
     return (
-        Lookup(postings.groupBy("doc_no").agg(vector), ["doc_no"])
+        Lookup(documents.selectExpr("doc_no", "map_from_arrays(term_ids, weights) AS vector"), ["doc_no"])
         .attach(contenders)
-        .selectExpr("query_id", "doc_no", "vector", "query_weights", "posexplode(term_ids) AS (at, term_id)")
-        .groupBy("query_id", "doc_no")
-        .agg(F.expr("sum(query_weights[at] * vector[term_id]) AS score"))
+        .selectExpr("query_id", "doc_no", f"aggregate({products}, 0D, (sum, product) -> sum + product) AS score")
     )

@@ -32,6 +32,8 @@ BROADCAST_BYTES = Limit("spark.tickloom.broadcastBytes", 64 * _MB)
 INDEX_BROADCAST_BYTES = Limit("spark.tickloom.indexBroadcastBytes", 32 * _MB)
 # The most windows of one model that a task holds for training. More are streamed, to the same result.
 SHARD_WINDOWS = Limit("spark.tickloom.shardWindows", 32_768)
+# The most query terms that a searching task holds. Documents stream past them, half as many postings at a time.
+TILE_TERMS = Limit("spark.tickloom.tileTerms", 8_000_000)
 
 
 def input_bytes(rows: DataFrame) -> int:
