@@ -115,6 +115,10 @@ def test_approximate_search_finds_nine_in_ten_of_the_best_notes_for_less(spark,
     assert sum(hit["score"] >= lowest[hit["question_id"]] - 1e-6 for hit in found.values()) >= 0.9 * len(best)
 
 
+def test_approximate_search_shuffles_in_proportion_to_its_input(spark, monkeypatch):
+    assert growth_of_shuffled_bytes(spark, monkeypatch, topk.APPROXIMATE) <= 4
+
+
 def test_a_rebuild_replaces_the_saved_index(spark, tmp_path):
     for documents in (corpus(spark, "old words"), corpus(spark, "fresh", "new")):
         save_index(TfidfIndex.build(documents), str(tmp_path))
