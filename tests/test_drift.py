@@ -2,13 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import keyed, run_sql, runs
+from tests.support import keyed, run_sql, runs, settings
 from tickloom.functions.drift import DriftPolicy
+from tickloom.operators import quantiles
 from tickloom.operators.drift import drift_report, list_drift
 from tickloom.operators.quantiles import baseline_profile
 from tickloom.plans import drift
 from tickloom.plans.drift_sql import FEATURES
+from tickloom.sizing import BLOCK_ROWS
 
 TEENS, THIRTIES = list(range(10, 20)), list(range(30, 40))
 
@@ -74,6 +77,33 @@ def test_edges_and_counts_equal_numpy_to_the_last_bit(spark, any_limits, buckets
         assert profiles[key]["baseline_counts"] == counts + [0] * (buckets - len(counts))
 
 
+@pytest.fixture
+def most_ranked(spark, monkeypatch):
+    """Per ranking, the most values that one task sorts, when a block has 100 of them."""
+
+    def counted(*arguments, **options):
+        rows = ranked(*arguments, **options)
+        per_task = rows.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("past").alias("n"))
+        sizes.append(max(row.n for row in per_task.collect()))
+        return rows
+
+    sizes, ranked = [], quantiles._ranked
+    monkeypatch.setattr(quantiles, "_ranked", counted)
+    with settings(spark, {BLOCK_ROWS.setting: "100"}):
+        yield sizes
+
+
+@pytest.mark.parametrize(
+    "key, value",
+    [("id % 2000", "id"), ("greatest(id % 2000, 200)", "if(key = 200, 7, id)")],
+    ids=["short_groups", "a_long_tie"],
+)
+def test_more_values_are_ranked_by_more_tasks_and_not_by_larger_ones(spark, most_ranked, key, value):
+    values = spark.range(40_000).selectExpr("id", f"{key} AS key").selectExpr("key", f"double({value}) AS value")
+    assert sum(row.n_baseline for row in baseline_profile(values, ["key"]).collect()) == 40_000
+    assert max(most_ranked) < 2_000
+
+
 def values_of(side: str, data_dir: str, *keys: str) -> dict:
     sql = f"WITH {FEATURES} SELECT {', '.join(keys)}, list(value) AS xs FROM {side} GROUP BY ALL"
     return {key: row["xs"] for key, row in keyed(run_sql(sql, data_dir), *keys).items()}

@@ -7,6 +7,7 @@ sample decides only how work is spread, never a result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -66,21 +67,28 @@ class Cuts:
 
 def plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Choose cuts for the groups that exceed a block; ``None`` if no group does."""
+    return plan_blocks(rows, keys, order)[0]
+
+
+def plan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Cuts | None, int]:
+    """The cuts of :func:`plan_cuts`, and about how many blocks all the rows would fill."""
     block_rows = BLOCK_ROWS.of(rows)
     if input_bytes(rows) <= block_rows * _STORED_ROW_BYTES:
-        return None
+        return None, 1
     positions = rows.select(*keys, *order)
     per_block = min(SAMPLES_PER_BLOCK, block_rows)
-    found = _cut_sample(positions.sample(per_block / block_rows, seed=1), keys, order, per_block)
+    fraction = per_block / block_rows
+    found = _cut_sample(positions.sample(fraction, seed=1), keys, order, per_block)
     if found["overflowed"][0].as_py():
         fraction = 0.9 * MAX_CUTS * per_block / positions.count()
         found = _cut_sample(positions.sample(fraction, seed=1), keys, order, per_block)
+    n_blocks = math.ceil((found["sampled"][0].as_py() or 0) / fraction / block_rows)
     facts = found.select(["most_per_group", "has_heavy_ties"]).to_pylist()[0]
     if not facts["most_per_group"]:
-        return None
+        return None, n_blocks
     groups = pa.Table.from_struct_array(found["groups"].combine_chunks().flatten())
     schema = positions.select(*keys, F.array(sort_key(order)).alias("_cuts")).schema
-    return Cuts(rows.sparkSession.createDataFrame(groups, schema), keys, order, **facts)
+    return Cuts(rows.sparkSession.createDataFrame(groups, schema), keys, order, **facts), n_blocks
 
 
 def _cut_sample(sample: DataFrame, keys: Sequence[str], order: Sequence[str], per_block: int) -> pa.Table:
@@ -96,6 +104,7 @@ def _cut_sample(sample: DataFrame, keys: Sequence[str], order: Sequence[str], pe
         .withColumn("_group", F.struct(*keys, "_cuts"))
         .selectExpr(
             "collect_list(_group) FILTER (WHERE size(_cuts) > 0) AS groups",
+            "sum(_sampled) AS sampled",
             f"sum(_sampled) = {most_samples} AS overflowed",
             "max(size(_cuts)) AS most_per_group",
             f"any(size(_cuts) < _sampled div {per_block}) AS has_heavy_ties",

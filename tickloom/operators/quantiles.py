@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.drift import DriftPolicy, interpolate
 from tickloom.functions.numeric import ColumnOrName
-from tickloom.operators.blocks import BLOCK, Cuts, plan_cuts
+from tickloom.operators.blocks import BLOCK, Cuts, plan_blocks
 from tickloom.operators.joins import join_null_safe
 from tickloom.operators.ordered import Frames
 
 # The sketch misplaces a quantile by at most one in this many rows.
 SKETCH_ACCURACY = 4_000
+# A task sorts about this many blocks of values, so a larger input takes more tasks and not more memory.
+BLOCKS_PER_TASK = 10
+
+_WHOLE_GROUP = ("0L AS start", "NULL AS n_baseline")
 
 
 def baseline_profile(values: DataFrame, keys: Sequence[str], policy: DriftPolicy = DriftPolicy()) -> DataFrame:
@@ -25,11 +30,17 @@ def baseline_profile(values: DataFrame, keys: Sequence[str], policy: DriftPolicy
     """
     # Adding zero turns -0.0 into 0.0, so that the two can't become different edges.
     values = values.selectExpr(*keys, "value + 0D AS value")
-    cuts = plan_cuts(values, keys, ["value"])
+    cuts, n_blocks = plan_blocks(values, keys, ["value"])
+    tasks = max(values.sparkSession.sparkContext.defaultParallelism, math.ceil(n_blocks / BLOCKS_PER_TASK))
     if cuts is None:
-        ranked = _ranked(values.selectExpr("*", "0L AS start", "NULL AS n_baseline"), keys, merge_ties=False)
+        ranked = _ranked(values.selectExpr("*", *_WHOLE_GROUP), keys, tasks)
+    elif cuts.has_heavy_ties:
+        # Merging ties keeps every distinct value of an input task in memory, so the short groups do without.
+        short = _ranked(cuts.uncut(values).selectExpr("*", *_WHOLE_GROUP), keys, tasks)
+        long = _ranked(_blocks_with_an_edge(values, cuts, policy, "inner"), [*keys, BLOCK], tasks, merge_ties=True)
+        ranked = short.unionByName(long.drop(BLOCK))
     else:
-        ranked = _ranked(_blocks_with_an_edge(values, cuts, policy), [*keys, BLOCK], cuts.has_heavy_ties)
+        ranked = _ranked(_blocks_with_an_edge(values, cuts, policy, "left"), [*keys, BLOCK], tasks)
     around_edges = (
         ranked.where(_holds_an_edge("first", "past", policy))
         .groupBy(*keys, "n_baseline")
@@ -44,13 +55,14 @@ def _holds_an_edge(first: str, past: str, policy: DriftPolicy) -> str:
     return " OR ".join(f"({first} <= floor({rank}) + 1 AND floor({rank}) < {past})" for rank in ranks)
 
 
-def _ranked(values: DataFrame, part: Sequence[str], merge_ties: bool) -> DataFrame:
+def _ranked(values: DataFrame, part: Sequence[str], tasks: int, merge_ties: bool = False) -> DataFrame:
     """Give each row its ranks, ``first`` up to ``past``, and the number of values ``below`` it.
 
     A part's ranks go on from its ``start``. It is a whole group unless it brings ``n_baseline`` along.
     """
     frames, start, size = Frames(part, ["value"]), F.col("start"), F.sum("count")
     counted = values.groupBy(values.columns).count() if merge_ties else values.withColumn("count", F.lit(1))
+    counted = counted.repartition(tasks, *part) if part else counted
     first = start + size.over(frames.so_far) - F.col("count")
     return counted.withColumns(
         {
@@ -61,8 +73,8 @@ def _ranked(values: DataFrame, part: Sequence[str], merge_ties: bool) -> DataFra
     ).withColumn("past", F.expr("first + count"))
 
 
-def _blocks_with_an_edge(values: DataFrame, cuts: Cuts, policy: DriftPolicy) -> DataFrame:
-    """In one scan, the values of the short groups and of those blocks of the long ones that hold an edge."""
+def _blocks_with_an_edge(values: DataFrame, cuts: Cuts, policy: DriftPolicy, how: str) -> DataFrame:
+    """In one scan, the long groups' blocks that hold an edge, and all short groups too if ``how`` is ``left``."""
     block, across, size = [*cuts.keys, BLOCK], Frames(cuts.keys, [BLOCK]), F.sum("count")
     wanted = (
         cuts.locate(values, "inner")
@@ -73,7 +85,7 @@ def _blocks_with_an_edge(values: DataFrame, cuts: Cuts, policy: DriftPolicy) ->
         .drop("count")
     )
     # These are some of the blocks of the cut groups, whose number is bounded.
-    located = join_null_safe(cuts.locate(values, "left"), F.broadcast(wanted), block, "left")
+    located = join_null_safe(cuts.locate(values, how), F.broadcast(wanted), block, how)
     return located.where(f"{BLOCK} IS NULL OR start IS NOT NULL").fillna(0, ["start"])
 
 
