@@ -1,10 +1,12 @@
 """Quantile edges and the stability index, against NumPy and known values."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import keyed, run_sql, runs, settings
+from tests.support import add_file, keyed, run_sql, runs, settings
 from tickloom.functions.drift import DriftPolicy
 from tickloom.operators import quantiles
 from tickloom.operators.drift import drift_report, list_drift
@@ -104,6 +106,14 @@ def test_more_values_are_ranked_by_more_tasks_and_not_by_larger_ones(spark, most
     assert max(most_ranked) < 2_000
 
 
+def test_the_histogram_of_many_bars_ranks_few_of_them_per_task(spark, most_ranked, tmp_path):
+    symbols = [f"S{max(no % 2000, 200)}" for no in range(40_000)]
+    bars = [dict(symbol=symbol, bar_time=datetime(2020, 1, 1), volume=no) for no, symbol in enumerate(symbols)]
+    add_file(tmp_path, "price_bars", bars)
+    assert sum(row.n_baseline for row in drift.drift_bucket_histogram(spark, str(tmp_path)).collect()) == 40_000
+    assert max(most_ranked) < 2_000
+
+
 def values_of(side: str, data_dir: str, *keys: str) -> dict:
     sql = f"WITH {FEATURES} SELECT {', '.join(keys)}, list(value) AS xs FROM {side} GROUP BY ALL"
     return {key: row["xs"] for key, row in keyed(run_sql(sql, data_dir), *keys).items()}
