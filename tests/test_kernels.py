@@ -1,5 +1,7 @@
 """The network's passes and its fitting."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -53,6 +55,22 @@ def test_the_gradient_matches_finite_differences():
     np.testing.assert_allclose(loss_and_gradient(weights)[1], slopes, atol=1e-8)
 
 
+def test_a_gradient_takes_under_twice_the_memory_of_a_prediction():
+    def peak_bytes(run) -> int:
+        network = Network(random_weights(50).astype(np.float32), 50)
+        tracemalloc.start()
+        try:
+            run(network)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    draw = np.random.default_rng(0)
+    windows, targets = draw.random((32, 60), np.float32), draw.random(32, np.float32)
+    predicting = peak_bytes(lambda network: network.predict(windows))
+    assert peak_bytes(lambda network: network.loss_and_gradient(windows, targets, 0.2, draw)) < 2 * predicting
+
+
 def test_fitting_learns_a_sine_wave_and_repeats_under_a_seed():
     recipe, validation = Recipe(units=12, learning_rate=0.01), sine_samples(300, 350)
     first, second = (fit(recipe, sine_samples(0, 300), validation, 20, 16, seed=0) for _ in range(2))
