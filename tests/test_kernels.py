@@ -78,6 +78,18 @@ def test_fitting_learns_a_sine_wave_and_repeats_under_a_seed():
     np.testing.assert_array_equal(first.weights, second.weights)
 
 
+@pytest.mark.parametrize("replicas", [1, 3])
+def test_all_epochs_of_a_fit_work_in_the_arrays_of_one_network(monkeypatch, replicas):
+    def noted(network, *arguments):
+        networks.add(network)
+        return loss_and_gradient(network, *arguments)
+
+    networks, loss_and_gradient = set(), Network.loss_and_gradient
+    monkeypatch.setattr(Network, "loss_and_gradient", noted)
+    fitted = fit(Recipe(units=4, replicas=replicas), sine_samples(0, 40), sine_samples(40, 50), 3, 16, seed=0)
+    assert (len(fitted.val_loss), len(networks)) == (3, 1)
+
+
 def test_fitting_stops_early_and_keeps_the_best_weights():
     fitting = sine_samples(0, 100)
     contrary = Samples(fitting.windows, 1 - fitting.targets)
