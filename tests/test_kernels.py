@@ -7,7 +7,7 @@ import pytest
 
 from tests.plain_models import network_outputs, recursive_outputs
 from tickloom.kernels.fitting import Recipe, Samples, fit
-from tickloom.kernels.lstm import Network, initial_weights, weight_count
+from tickloom.kernels.lstm import Network, _Memory, initial_weights, weight_count
 
 
 def random_weights(units: int) -> np.ndarray:
@@ -71,6 +71,13 @@ def test_a_gradient_takes_under_twice_the_memory_of_a_prediction():
     assert peak_bytes(lambda network: network.loss_and_gradient(windows, targets, 0.2, draw)) < 2 * predicting
 
 
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+def test_working_arrays_start_on_a_cache_line(dtype):
+    memory = _Memory(dtype)
+    arrays = [memory.take(f"array{n}", n, 3) for n in range(1, 200)]
+    assert {array.ctypes.data % 64 for array in arrays} == {0}
+
+
 def test_fitting_learns_a_sine_wave_and_repeats_under_a_seed():
     recipe, validation = Recipe(units=12, learning_rate=0.01), sine_samples(300, 350)
     first, second = (fit(recipe, sine_samples(0, 300), validation, 20, 16, seed=0) for _ in range(2))

@@ -16,6 +16,8 @@ import numpy as np
 
 # Windows times units in one scoring batch: enough to hide call overhead, small enough for the cache.
 _SCORING_CELLS = 4_096
+# NumPy aligns arrays to 16 bytes only, so most of its wide loads and stores would straddle two cache lines.
+_CACHE_LINE_BYTES = 64
 
 
 def weight_count(units):
@@ -53,10 +55,11 @@ class _Memory:
         self._arrays = defaultdict(lambda: np.empty(0, dtype))
 
     def take(self, name: str, *shape: int) -> np.ndarray:
-        """An array of this shape, with undefined contents."""
+        """An array of this shape that starts on a cache line, with undefined contents."""
         size = math.prod(shape)
         if len(self._arrays[name]) < size:
-            self._arrays[name] = np.empty_like(self._arrays[name], shape=size)
+            roomy = np.empty_like(self._arrays[name], shape=size + _CACHE_LINE_BYTES)
+            self._arrays[name] = roomy[-roomy.ctypes.data % _CACHE_LINE_BYTES // roomy.itemsize :]
         return self._arrays[name][:size].reshape(shape)
 
 
@@ -82,7 +85,8 @@ class _Layer:
         self.last_pass = stacked[:-1], state[:-1], squashed, outputs
 
         # tanh(z) = 2 sigmoid(2z) - 1, so one exponential serves all four gates.
-        gain = np.repeat(np.array([1, 1, 2, 1], state.dtype), self.units * batch).reshape(-1, batch)
+        gain = take("gain", 4 * self.units, batch)
+        gain.reshape(4, -1)[:] = [[1], [1], [2], [1]]
         matrix = np.multiply(self.matrix.T, -gain[:, :1], take("matrix", *self.matrix.T.shape))
         one = np.ones((), state.dtype)
         kept, added = products = take("products", 2, self.units, batch)
@@ -109,7 +113,8 @@ class _Layer:
         # Every step works in these few arrays, which stay in the cache however long the windows are.
         d_gates, factor = take("d_gates", 4 * units, batch), take("factor", units, batch)
         d_in, d_forget, d_candidate, d_out = d_gates.reshape(4, units, batch)
-        d_cell, d_operands = np.zeros_like(factor), np.zeros_like(stacked[0, :-1])
+        d_cell, d_operands = take("d_cell", units, batch), take("d_operands", len(self.matrix) - 1, batch)
+        d_cell[:], d_operands[:] = 0, 0
         d_input, d_output = np.split(d_operands, [self.n_inputs])
         d_inputs, all_gates = take("d_inputs", steps, self.n_inputs, batch), take("all_gates", 4 * units, steps, batch)
         matrix, gates, one = self.matrix[:-1], state[:, 1:].reshape(steps, -1, batch), np.ones((), state.dtype)
