@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.plain_models import network_outputs, recursive_outputs
-from tickloom.kernels.fitting import Recipe, Samples, fit
+from tickloom.kernels.fitting import Learner, Recipe, Samples, fit
 from tickloom.kernels.lstm import Network, _Memory, initial_weights, weight_count
 
 
@@ -78,6 +78,19 @@ def test_working_arrays_start_on_a_cache_line(dtype):
     assert {array.ctypes.data % 64 for array in arrays} == {0}
 
 
+def test_an_adam_step_moves_by_the_learning_rate_without_copying_its_moments():
+    learner, gradient = Learner.new(Recipe(), 0), np.full(weight_count(50), 2, np.float32)
+    before = learner.network.weights.copy()
+    tracemalloc.start()
+    try:
+        learner._descend(gradient)
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(before - learner.network.weights, 0.001, atol=1e-6)
+    assert peak_bytes < 8 * len(gradient)
+
+
 def test_fitting_learns_a_sine_wave_and_repeats_under_a_seed():
     recipe, validation = Recipe(units=12, learning_rate=0.01), sine_samples(300, 350)
     first, second = (fit(recipe, sine_samples(0, 300), validation, 20, 16, seed=0) for _ in range(2))
