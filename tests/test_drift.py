@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tests.support import add_file, keyed, run_sql, runs, settings
 from tickloom.functions.drift import DriftPolicy
 from tickloom.operators import quantiles
-from tickloom.operators.drift import drift_report, list_drift
+from tickloom.operators.drift import Baseline, drift_report, list_drift
 from tickloom.operators.quantiles import baseline_profile
 from tickloom.plans import drift
 from tickloom.plans.drift_sql import FEATURES
-from tickloom.sizing import BLOCK_ROWS
+from tickloom.sizing import BLOCK_ROWS, BROADCAST_BYTES
 
 TEENS, THIRTIES = list(range(10, 20)), list(range(30, 40))
 
@@ -114,6 +114,16 @@ def test_the_histogram_of_many_bars_ranks_few_of_them_per_task(spark, most_ranke
     assert max(most_ranked) < 2_000
 
 
+@pytest.mark.parametrize("key", ["id % 2000", "greatest(id % 2000, 200)"], ids=["even_groups", "a_hot_group"])
+def test_more_values_meet_a_large_baseline_in_more_tasks_and_not_in_larger_ones(spark, key):
+    profile = spark.range(2_000).selectExpr("id AS key", "array(0D, 1e6) AS edges")
+    values = spark.range(40_000).selectExpr(f"{key} AS key", "double(id) AS value")
+    with settings(spark, {BLOCK_ROWS.setting: "100", BROADCAST_BYTES.setting: "0"}):
+        joined = Baseline(profile, ["key"]).profile.attach(values)
+        per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).agg(F.count("edges")).collect()]
+    assert sum(per_task) == 40_000 and max(per_task) < 2_000
+
+
 def values_of(side: str, data_dir: str, *keys: str) -> dict:
     sql = f"WITH {FEATURES} SELECT {', '.join(keys)}, list(value) AS xs FROM {side} GROUP BY ALL"
     return {key: row["xs"] for key, row in keyed(run_sql(sql, data_dir), *keys).items()}

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tickloom.session import materialize
-from tickloom.sizing import BLOCK_ROWS, BROADCAST_BYTES, measured_bytes, spark_broadcasts, task_count
+from tickloom.sizing import BLOCK_ROWS, BLOCKS_PER_TASK, BROADCAST_BYTES, measured_bytes, spark_broadcasts, task_count
 
 SALT = "_salt"
 SAMPLES_PER_SALT = 16
@@ -34,24 +36,33 @@ def salt_hot_keys(
     The rows of a hot key get one of several salts, and its table entries are repeated for
     each. All other keys get salt 0. ``rows`` is read an extra time, for a sample.
     """
+    return _salted(rows, table, keys, _sample_keys(rows, keys, rows_per_salt)[0])
+
+
+def _sample_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> tuple[pa.Table, int]:
+    """Each hot ``_key`` with its number of ``_salts``, and about how many salts all the rows would fill."""
     per_salt = min(SAMPLES_PER_SALT, rows_per_salt)
     # Keys are known by their hash, so the list stays small however long they are.
-    key_hash = F.xxhash64(*keys)
-    sampled = rows.select(key_hash.alias("_key")).sample(per_salt / rows_per_salt, seed=1)
-    hottest = (
-        sampled.groupBy("_key")
-        .agg(F.expr(f"int(least(ceil(count(1) / {per_salt}), {_SALTS_PER_TASK * task_count(rows)})) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
+    sampled = rows.select(F.xxhash64(*keys).alias("_key")).sample(per_salt / rows_per_salt, seed=1)
+    total_first = (
+        sampled.rollup("_key")
+        .agg(F.expr(f"ceil(count(1) / {per_salt}) AS filled"))
+        .where("filled > 1")
+        .orderBy(F.desc("filled"), F.asc_nulls_first("_key"))
+        .limit(1 + MAX_HOT_KEYS)
+        .selectExpr("*", f"int(least(filled, {_SALTS_PER_TASK * task_count(rows)})) AS _salts")
         .toArrow()
     )
+    return total_first[1:].drop_columns("filled"), max(total_first["filled"].to_pylist(), default=1)
+
+
+def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hottest: pa.Table) -> tuple[DataFrame, DataFrame]:
     if not len(hottest):
         return rows.withColumn(SALT, F.lit(0)), table.withColumn(SALT, F.lit(0))
     hot = F.broadcast(rows.sparkSession.createDataFrame(hottest))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", key_hash).join(hot, "_key", "left")
+        return side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
 
     salts = F.coalesce("_salts", F.lit(1))
     # A retried task gives each row the same salt, whatever order its rows come in.
@@ -67,7 +78,8 @@ def salt_hot_keys(
 class Lookup:
     """A table with few entries per key, stored and measured once, to join many rows to.
 
-    It is broadcast if it is within the limit. Otherwise the join shuffles, with hot keys salted.
+    It is broadcast if it is within the limit. Otherwise the join shuffles, with hot keys salted,
+    and more rows take more tasks and not more memory.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -82,7 +94,13 @@ class Lookup:
         """
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        rows, table = salt_hot_keys(rows, self.table, self.keys, hot_from or BLOCK_ROWS.of(rows))
+        hottest, n_blocks = _sample_keys(rows, self.keys, hot_from or BLOCK_ROWS.of(rows))
+        rows, table = _salted(rows, self.table, self.keys, hottest)
+        tasks = math.ceil(n_blocks / BLOCKS_PER_TASK)
+        if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            # Spark drops a constant salt from the join, and would then shuffle again without it.
+            keys = [*self.keys, SALT] if len(hottest) else self.keys
+            rows, table = (side.repartition(tasks, *keys) for side in (rows, table))
         return rows.join(table.hint("merge"), [*self.keys, SALT], how).drop(SALT)
 
 

@@ -13,11 +13,10 @@ from tickloom.functions.numeric import ColumnOrName
 from tickloom.operators.blocks import BLOCK, Cuts, plan_blocks
 from tickloom.operators.joins import join_null_safe
 from tickloom.operators.ordered import Frames
+from tickloom.sizing import BLOCKS_PER_TASK
 
 # The sketch misplaces a quantile by at most one in this many rows.
 SKETCH_ACCURACY = 4_000
-# A task sorts about this many blocks of values, so a larger input takes more tasks and not more memory.
-BLOCKS_PER_TASK = 10
 
 _WHOLE_GROUP = ("0L AS start", "NULL AS n_baseline")
 

@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 _MB = 1024 * 1024
 # Spark cuts files no finer than this, however many cores there are.
 SMALLEST_SPLIT_BYTES = 4 * _MB
+# A task sorts about this many blocks of rows, so a larger input takes more tasks and not more memory.
+BLOCKS_PER_TASK = 10
 
 
 @dataclass(frozen=True)
