@@ -1,15 +1,17 @@
 """Indexing and ranking."""
 
 import random
+import re
 
 import pytest
 
 from tests.support import SEARCH_BY_JOINS, assert_same_rows, keyed, records, run_sql, settings
 from tickloom.operators import topk
 from tickloom.operators.search import Retriever
-from tickloom.operators.tfidf import TfidfIndex
+from tickloom.operators.tfidf import TfidfIndex, count_terms
 from tickloom.plans import search, search_sql
-from tickloom.sizing import BLOCK_ROWS, BROADCAST_BYTES, TILE_TERMS, measured_bytes
+from tickloom.session import materialize
+from tickloom.sizing import BLOCK_ROWS, BROADCAST_BYTES, TILE_TERMS, input_bytes, measured_bytes
 from tickloom.sources.index import load_index, save_index
 
 
@@ -119,6 +121,35 @@ def test_approximate_search_shuffles_in_proportion_to_its_input(spark, monkeypat
     assert growth_of_shuffled_bytes(spark, monkeypatch, topk.APPROXIMATE, 16) <= 4
 
 
+def test_documents_are_written_once_however_many_tiles_read_them(spark, capsys):
+    def vectors(key: str, n: int):
+        return materialize(spark.range(n).selectExpr(f"id AS {key}", "array(id) AS term_ids", "array(1D) AS weights"))
+
+    queries, documents, read, written = vectors("query_id", 200), vectors("doc_no", 20_000), [], []
+    for most_terms in (200, 5):
+        with settings(spark, {TILE_TERMS.setting: str(most_terms)}):
+            tiles = topk._tiles(queries, documents)
+        tiles.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        read.append(tiles.where("is_document").count())
+        written.append(input_bytes(tiles))
+    assert read[1] >= 40 * 20_000 and written[1] < 1.2 * written[0]
+
+
+def test_terms_are_counted_without_being_shuffled(spark, capsys):
+    counts = count_terms(spark.createDataFrame([(1, "aa aa"), (1, "aa"), (None, "bb")], ["id", "text"]), "id", "text")
+    counts.explain("formatted")
+    assert not re.search(r"Exchange\nInput .*term#", capsys.readouterr().out)
+    assert set(counts.collect()) == {(1, "aa", 3), (1, "aa aa", 1), (None, "bb", 1)}
+
+
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_postings(spark):
+    documents = corpus(spark, *made_up_texts(40, 10, seed=3))
+    expected = records(TfidfIndex.build(documents).postings)
+    with settings(spark, {BROADCAST_BYTES.setting: "0"}):
+        assert_same_rows(TfidfIndex.build(documents).postings, expected)
+
+
 def test_a_rebuild_replaces_the_saved_index(spark, tmp_path):
     for documents in (corpus(spark, "old words"), corpus(spark, "fresh", "new")):
         save_index(TfidfIndex.build(documents), str(tmp_path))

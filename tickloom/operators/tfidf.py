@@ -15,10 +15,13 @@ from tickloom.functions.numeric import ColumnOrName
 from tickloom.functions.text import document_text, search_terms, tokenize
 from tickloom.operators.joins import Lookup, join_lookup
 from tickloom.session import materialize
+from tickloom.sizing import task_count
 
 
 def count_terms(texts: DataFrame, key: str, text: ColumnOrName) -> DataFrame:
     """One row per ``key`` and distinct ``term`` of its text, with ``term_count``."""
+    # A text is far smaller than the rows of its terms, so the texts are shuffled and the terms are counted in place.
+    texts = texts.repartition(task_count(texts), key)
     terms = texts.withColumn("tokens", tokenize(text)).select(key, F.explode(search_terms("tokens")).alias("term"))
     return terms.groupBy(key, "term").agg(F.count("*").alias("term_count"))
 
@@ -47,8 +50,15 @@ class TfidfIndex:
         """Index documents that have a unique ``doc_no``, a ``title`` and a ``content``."""
         counts = materialize(count_terms(documents, "doc_no", document_text()))
         frequencies = counts.groupBy("term").agg(F.count("*").alias("doc_freq"))
-        vocabulary = Lookup(frequencies.withColumn("idf", inverse_frequency(documents.count())), ["term"])
-        postings = unit_vectors(vocabulary.attach(counts), "doc_no")
+        idf = inverse_frequency(documents.count())
+        vocabulary = Lookup(frequencies.withColumn("idf", idf), ["term"])
+        if vocabulary.is_broadcast:
+            found = vocabulary.attach(counts)
+        else:
+            # Most terms of a large vocabulary occur in one document only, and those need no entry.
+            shared = Lookup(vocabulary.table.where("doc_freq > 1").drop("idf"), ["term"])
+            found = shared.attach(counts, "left").fillna(1, ["doc_freq"])
+        postings = unit_vectors(found.withColumn("idf", idf), "doc_no")
         return cls(documents, vocabulary, postings.select("doc_no", "term", "doc_freq", "idf", "weight"))
 
     def vectorize(self, queries: DataFrame, key: str, text: ColumnOrName) -> DataFrame:

@@ -1,7 +1,7 @@
 """The best documents for many queries over a large corpus, without scoring every pair.
 
 Some terms occur in nearly every document, so a join on terms would shuffle postings once for every
-query that reads them. Instead, whole vectors are shuffled, a few times each:
+query that reads them. Instead, whole vectors are stored once and read where they are needed:
 
 1. Queries are dealt into groups and documents into shards. Each group meets each shard in one task, a
    tile, which holds the queries while the documents stream past in chunks, with their weights rounded up.
@@ -47,6 +47,8 @@ _LEVELS = 512
 _ROUNDING = 2.25
 # Every shard has to find a query's floor for itself, so a grid has this many times more groups than shards.
 _GROUPS_PER_SHARD = 3
+# A group's queries are packed into this many rows, as the join compares every document with each row of a group.
+_BUNDLES_PER_GROUP = 32
 
 
 def top_documents(queries: DataFrame, postings: DataFrame, k: int, caution: float = EXACT) -> DataFrame:
@@ -75,7 +77,8 @@ def _vectors(weights: DataFrame, key: str) -> DataFrame:
 def _tiles(queries: DataFrame, documents: DataFrame) -> DataFrame:
     """One partition per group and shard, queries first.
 
-    There is about one tile per core, and there are more only if a group would not fit a task.
+    There is about one tile per core, and there are more only if a group would not fit a task. Tiles are the
+    Cartesian product of stored partitions, so no vector is written again for each tile that reads it.
     """
     cores = queries.sparkSession.sparkContext.defaultParallelism
     n_terms = queries.selectExpr("sum(size(term_ids))").first()[0] or 0
@@ -83,24 +86,38 @@ def _tiles(queries: DataFrame, documents: DataFrame) -> DataFrame:
     side_by_side = max(1, cores // shards)
     groups = side_by_side * max(1, math.ceil(n_terms / TILE_TERMS.of(queries) / side_by_side))
 
-    def dealt(vectors: DataFrame, key: str, n_copies: int, tile: str) -> DataFrame:
-        return vectors.selectExpr(
-            f"{key == 'doc_no'} AS is_document",
-            f"bigint({key}) AS id",
-            "term_ids",
-            f"transform(weights, weight -> smallint(floor(-ln(weight) * {_LEVELS}))) AS levels",
-        ).selectExpr("*", f"explode(transform(sequence(0, {n_copies - 1}), copy -> int({tile}))) AS tile")
-
-    asking = dealt(queries, "query_id", shards, f"pmod(xxhash64(id), {groups}) * {shards} + copy")
-    named = documents.where("doc_no IS NOT NULL")
+    asking = (
+        _dealt(queries, "query_id", groups)
+        .groupBy("part", F.expr(f"pmod(xxhash64(part, place), {_BUNDLES_PER_GROUP}) AS place"))
+        .agg(F.expr("sort_array(collect_list(vector)) AS asking"))
+    )
+    offered = _dealt(documents.where("doc_no IS NOT NULL"), "doc_no", shards).withColumn("offered", F.array("vector"))
+    # A shard's empty first row draws all the queries of a group; then the group's empty row draws each document.
     return (
-        asking.unionByName(dealt(named, "doc_no", groups, f"copy * {shards} + pmod(xxhash64(id), {shards})"))
-        .repartitionById(groups * shards, F.col("tile"))
-        .drop("tile")
-        .sortWithinPartitions("is_document", "id")
+        _stored(offered, "offered", shards)
+        .hint("shuffle_replicate_nl")
+        .join(_stored(asking, "asking", groups), F.expr("(offered IS NULL) != (asking IS NULL)"))
+        .selectExpr("inline(nvl(offered, asking))")
     )
 
 
+def _dealt(vectors: DataFrame, key: str, n_parts: int) -> DataFrame:
+    """Each ``vector`` as a tile reads it, with its ``part`` and its ``place`` there."""
+    levels = f"transform(weights, weight -> smallint(floor(-ln(weight) * {_LEVELS})))"
+    return vectors.withColumn("place", F.col(key).cast("bigint")).selectExpr(
+        f"int(pmod(xxhash64(place), {n_parts})) AS part",
+        "place",
+        f"struct({key == 'doc_no'} AS is_document, place AS id, term_ids, {levels} AS levels) AS vector",
+    )
+
+
+def _stored(rows: DataFrame, column: str, n_parts: int) -> DataFrame:
+    """One stored partition per ``part``: an empty row, then the values of ``column`` by ``place``."""
+    openers = rows.sparkSession.range(n_parts, numPartitions=1).selectExpr("int(id) AS part")
+    parts = rows.select("part", "place", column).unionByName(openers, allowMissingColumns=True)
+    return materialize(parts.repartitionById(n_parts, F.col("part")).sortWithinPartitions("place").select(column))
+
+
 def _search_tile(batches: Iterator[pa.RecordBatch], rules: Rules, chunk_postings: int) -> Iterator[pa.RecordBatch]:
     parts = groupby(_cut_at_chunks(batches, chunk_postings), lambda piece: piece[0])
     chunks = ((number, _as_vectors([rows for _, rows in pieces])) for number, pieces in parts)
